@@ -1,0 +1,171 @@
+"""Parquet tables that can be changed safely while they are being read.
+
+Every write goes to a new numbered folder and counts only once Spark has left its ``_SUCCESS``
+marker there. A stopped write is therefore invisible, a table can be rewritten from itself, and
+repeating a numbered write, as a restarted stream does, stores nothing twice. A table has one writer
+at a time. Nothing is ever deleted here; :meth:`VersionedTable.superseded` lists what may go.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from paxlake.operators.dedupe import dedupe_by_key
+from paxlake.operators.joins import join_null_safe
+from paxlake.sources.filesystem import Folder
+
+_FULL, _PART = "full", "part"
+_VERSION, _DELETED = "_version", "_deleted"
+
+
+class _Write(NamedTuple):
+    version: int
+    kind: str
+    uri: str
+
+
+class VersionedTable:
+    """A table made of its last full write and the parts appended since.
+
+    With a ``schema`` it reads as empty before the first write; without, it takes that write's schema.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, schema: StructType | None = None):
+        self.spark = spark
+        self.uri = uri
+        self.schema = schema
+
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The table as it is now or was ``before`` a version; ``since`` leaves earlier writes out."""
+        return self._scan([write for write in self._live(before) if write.version >= since])
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of one write."""
+        return self.read(before=version + 1, since=version)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows of the table's schema. Does nothing if ``version`` has been written already."""
+        if self.schema is None:
+            self.schema = self.read().schema if self.versions() else rows.schema
+        held, given = self.schema.simpleString(), rows.schema.simpleString()
+        if given != held:
+            raise ValueError(f"cannot append {given} to {self.uri}, which holds {held}")
+        self._write(rows, _PART, version)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Replace the content. Does nothing if ``version`` has been written already."""
+        self._write(rows, _FULL, version)
+        self.schema = rows.schema
+
+    def versions(self, before: int | None = None) -> list[int]:
+        """The versions that make up the table, oldest first."""
+        return [write.version for write in self._live(before)]
+
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
+    def superseded(self) -> list[str]:
+        """Folders that new readers no longer use, for a retention job to remove."""
+        oldest_live = min(self.versions(), default=0)
+        return [write.uri for write in self._writes() if write.version < oldest_live]
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        following = self.next_version()
+        if version is None or version >= following:
+            folder = f"{following if version is None else version:08d}-{kind}-{uuid4().hex[:8]}"
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{self.uri}/{folder}")
+
+    def _writes(self) -> list[_Write]:
+        writes = []
+        for marker in Folder(self.spark, self.uri).glob("[0-9]*-*-*/_SUCCESS"):
+            folder = marker.split("/")[0]
+            version, kind, _ = folder.split("-")
+            writes.append(_Write(int(version), kind, f"{self.uri}/{folder}"))
+        return sorted(writes)
+
+    def _live(self, before: int | None) -> list[_Write]:
+        writes = [write for write in self._writes() if before is None or write.version < before]
+        last_full = max((at for at, write in enumerate(writes) if write.kind == _FULL), default=0)
+        return writes[last_full:]
+
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        if self.schema is None and not writes:
+            raise FileNotFoundError(f"nothing has been written to {self.uri}")
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*(write.uri for write in writes))
+
+
+class KeyedTable:
+    """A table with one row per key, where an upsert costs as much as its changes, not as the table.
+
+    Changes are stored beside the last full write and applied when the table is read. Once there are
+    ``max_parts`` of them, the next upsert folds them in. In a key, null equals null.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        uri: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        max_parts: int = 32,
+    ):
+        self.keys = list(keys)
+        self.max_parts = max_parts
+        stamped = None if schema is None else StructType([*schema]).add(_VERSION, "long").add(_DELETED, "boolean")
+        self._stored = VersionedTable(spark, uri, stamped)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a version was written."""
+        versions = self._stored.versions(before)
+        if len(versions) < 2:
+            rows = self._stored.read(before)
+        else:
+            changes = self._stored.read(before, since=versions[1])
+            if len(versions) > 2:
+                changes = dedupe_by_key(changes, self.keys, [_VERSION])
+            rows = self._apply(self._stored.read_version(versions[0]), changes)
+        return _unstamp(rows)
+
+    def read_upserted(self, version: int) -> DataFrame:
+        """The rows that the upsert with this version inserted or updated."""
+        return _unstamp(self._stored.read_version(version).where(F.col(_VERSION) == version))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the content by ``rows``, one per key."""
+        version = self._stored.next_version()
+        self._stored.replace(_stamp(rows, version), version)
+
+    def upsert(self, rows: DataFrame, delete: Column | None = None, version: int | None = None) -> None:
+        """Insert or update ``rows``, one per key, but remove the keys of those where ``delete`` holds.
+
+        Columns whose names start with an underscore are not stored; ``delete`` may refer to them.
+        """
+        if version is None:
+            version = self._stored.next_version()
+        changes = _stamp(rows, version, delete)
+        if len(self._stored.versions(version)) <= self.max_parts:
+            self._stored.append(changes, version)
+        else:
+            merged = self._apply(_stamp(self.read(version), version - 1), changes)
+            self._stored.replace(merged.where(~F.col(_DELETED)), version)
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return join_null_safe(rows, changes.select(*self.keys), self.keys, "anti").unionByName(changes)
+
+
+def _stamp(rows: DataFrame, version: int, delete: Column | None = None) -> DataFrame:
+    columns = [name for name in rows.columns if not name.startswith("_")]
+    deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+    return rows.select(*columns, F.lit(version).cast("long").alias(_VERSION), deleted.alias(_DELETED))
+
+
+def _unstamp(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
