@@ -1,0 +1,151 @@
+"""The analyses, run on a dataset folder. What they store goes to ``output`` or to scratch space."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paxlake.analytics import customers, demand, estimates, history, journeys, traffic
+from paxlake.sources.dataset import Dataset
+from paxlake.sources.scratch import scratch_uri
+from paxlake.sources.tables import overwrite_table
+
+
+def status_intervals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the change log as a history table with the period in which each status held."""
+    intervals = history.status_intervals(Dataset(spark, folder).silver)
+    return overwrite_table(intervals, output or scratch_uri(spark, "status_intervals"))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and how fast, bookings move from one status to another."""
+    return history.status_transitions(Dataset(spark, folder).silver)
+
+
+def daily_net_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed seats gained and lost each day per origin airport, with the running balance."""
+    return history.daily_net_bookings(Dataset(spark, folder).silver)
+
+
+def leg_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline handovers, class changes and aircraft swaps between successive versions."""
+    return history.leg_attribute_changes(Dataset(spark, folder).silver)
+
+
+def stale_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs that still count as confirmed although the passenger's last envelope omits them."""
+    return history.stale_legs(Dataset(spark, folder).silver)
+
+
+def month_end_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed passengers per destination country at the end of each month of the report year."""
+    data = Dataset(spark, folder)
+    return history.month_end_snapshots(data.silver, data.airports)
+
+
+def booking_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How confirmed bookings build up before departure on each route."""
+    return demand.booking_curve(Dataset(spark, folder).silver)
+
+
+def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The cancellation rate by booking class and by how far ahead the leg was booked."""
+    return demand.cancellation_rates(Dataset(spark, folder).silver)
+
+
+def waitlist_clearance(spark: SparkSession, folder: str) -> DataFrame:
+    """How many waitlisted passengers get a seat, and how long they wait, per airline and class."""
+    return demand.waitlist_clearance(Dataset(spark, folder).silver)
+
+
+def booking_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily new bookings per origin country against their recent level, with surges flagged."""
+    data = Dataset(spark, folder)
+    return demand.booking_spikes(data.silver, data.airports)
+
+
+def age_bands_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Adults, children and average age of the confirmed passengers of every airline and route."""
+    return traffic.age_bands_by_route(Dataset(spark, folder).silver)
+
+
+def carrier_country_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's share, and its codeshare traffic, between every two countries."""
+    data = Dataset(spark, folder)
+    return traffic.carrier_country_shares(data.silver, data.airports)
+
+
+def passenger_kilometres(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked passenger-kilometres per airline, aircraft type and month of departure."""
+    data = Dataset(spark, folder)
+    return traffic.passenger_kilometres(data.silver, data.airports)
+
+
+def leg_passenger_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected passenger weight on each leg, with missing weights filled from similar passengers."""
+    return traffic.leg_passenger_weight(Dataset(spark, folder).silver)
+
+
+def peak_airborne_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """The most confirmed passengers each airline has in the air at once, per day of the report year."""
+    return traffic.peak_airborne_passengers(Dataset(spark, folder).silver)
+
+
+def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer passengers and their layovers at each airport."""
+    return journeys.hub_connections(Dataset(spark, folder).silver)
+
+
+def journey_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand between true origins and final destinations, from legs chained into journeys."""
+    return journeys.journey_markets(Dataset(spark, folder).silver)
+
+
+def overlapping_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers confirmed on two flights at once, a sign of double bookings or shared ids."""
+    return journeys.overlapping_bookings(Dataset(spark, folder).silver)
+
+
+def traveller_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per customer: activity, cancellations, countries and favourite destination."""
+    data = Dataset(spark, folder)
+    return customers.traveller_profiles(data.silver, data.airports)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new customers who book again in later months."""
+    return customers.cohort_retention(Dataset(spark, folder).silver)
+
+
+def destination_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Association rules between countries: customers who fly to these also fly to that one."""
+    data = Dataset(spark, folder)
+    return customers.destination_rules(data.silver, data.airports)
+
+
+def approx_unique_passengers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store a customer sketch per country and month, and estimate months, years and totals from them."""
+    data = Dataset(spark, folder)
+    sketches = estimates.monthly_customer_sketches(data.silver, data.airports)
+    return estimates.unique_customers(overwrite_table(sketches, output or scratch_uri(spark, "sketches")))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated median and upper percentiles of how far ahead passengers book, per origin airport."""
+    return estimates.lead_time_quantiles(Dataset(spark, folder).silver)
+
+
+def approx_heavy_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The routes that dominate booking traffic, with estimated row counts."""
+    return estimates.heavy_routes(Dataset(spark, folder).flights)
+
+
+def approx_country_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated number of customers that every two destination countries have in common."""
+    data = Dataset(spark, folder)
+    return estimates.country_overlap(data.silver, data.airports)
+
+
+def sampled_country_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the passengers per country from a one-in-ten sample of passenger-legs."""
+    data = Dataset(spark, folder)
+    return estimates.sampled_country_stats(data.silver, data.airports)

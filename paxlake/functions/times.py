@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -66,11 +67,17 @@ def utc_date(instant: Column | str) -> Column:
 
 def utc_month(instant: Column | str) -> Column:
     """The UTC month of an instant as ``yyyy-MM``."""
-    return month_label(utc_date(instant))
+    return F.date_format(utc_date(instant), "yyyy-MM")
 
 
-def month_label(day: Column | str) -> Column:
-    return F.date_format(day, "yyyy-MM")
+def month_number(day: Column) -> Column:
+    """The month of a date, counted from January 1970, so that months can be subtracted."""
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def month_label(number: Column) -> Column:
+    """A :func:`month_number` as ``yyyy-MM``."""
+    return F.date_format(F.add_months(F.lit(date(1970, 1, 1)), number), "yyyy-MM")
 
 
 def micros(span: timedelta) -> int:

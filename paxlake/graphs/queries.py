@@ -1,0 +1,47 @@
+"""The graph analyses, run on a dataset folder."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paxlake.graphs import communities, components, network, rank
+from paxlake.model import REPORT_YEAR
+from paxlake.sources.dataset import Dataset
+
+
+def passenger_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids that belong to one person, because a booked passenger appeared under both."""
+    return components.identity_clusters(Dataset(spark, folder).passengers)
+
+
+def travel_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """Circles of customers linked by shared bookings, such as households and colleagues."""
+    return components.travel_circles(Dataset(spark, folder).passengers)
+
+
+def airport_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports by their importance in the network of passenger flows."""
+    return rank.airport_rank(_routes(spark, folder))
+
+
+def airport_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of airports that mostly exchange passengers with each other."""
+    return communities.airport_communities(_routes(spark, folder))
+
+
+def fewest_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest legs from each home airport to every airport reachable over booked routes."""
+    return network.fewest_legs(_routes(spark, folder))
+
+
+def earliest_arrival(spark: SparkSession, folder: str, start: date = date(REPORT_YEAR, 7, 1)) -> DataFrame:
+    """The earliest time each airport abroad can be reached from home over the flights seen in bookings."""
+    data = Dataset(spark, folder)
+    return network.earliest_arrival(data.flights, data.airports, start)
+
+
+def _routes(spark: SparkSession, folder: str) -> DataFrame:
+    data = Dataset(spark, folder)
+    return network.booked_routes(data.silver, data.airports)

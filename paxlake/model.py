@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -75,7 +76,16 @@ _EVENT = _struct(DataElement=_struct(travelrecord=_TRAVEL_RECORD))
 
 BOOKING_SCHEMA = _struct(timestamp=_TEXT, event=_EVENT)
 DELIVERY_SCHEMA = _struct(record_id=_LONG, landed_at=_INSTANT, timestamp=_TEXT, event=_EVENT)
+BRONZE_SCHEMA = _struct(
+    file_name=_TEXT,
+    is_corrupt=BooleanType(),
+    corrupt_line=_TEXT,
+    timestamp=_TEXT,
+    event=_EVENT,
+    formatted_timestamp=_INSTANT,
+)
 
+TRAVEL_RECORDS_SCHEMA = StructType([*_TRAVEL_RECORD, StructField(EVENT_TIME, _INSTANT)])
 PASSENGERS_SCHEMA = _struct(
     envelop_number=_LONG,
     formatted_timestamp=_INSTANT,
@@ -104,6 +114,12 @@ PASSENGER_FIELDS = tuple(name for name in PASSENGERS_SCHEMA.names if name not in
 FLIGHT_FIELDS = tuple(name for name in FLIGHTS_SCHEMA.names if name not in ENVELOPE_KEY)
 
 
+def silver_schema(*columns: str) -> StructType:
+    """The schema of a table made of some silver columns."""
+    fields = {field.name: field for field in (*PASSENGERS_SCHEMA, *FLIGHTS_SCHEMA)}
+    return StructType([fields[name] for name in columns])
+
+
 class Silver(NamedTuple):
     """The flat history of the feed: one row per envelope and passenger, and per envelope and leg."""
 

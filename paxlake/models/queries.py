@@ -1,0 +1,47 @@
+"""The models, fitted and applied on a dataset folder."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paxlake.model import REPORT_YEAR
+from paxlake.models import age, anomalies, cancellation, destinations, forecast, segments
+from paxlake.sources.dataset import Dataset
+
+TRAINING_CUTOFF = date(REPORT_YEAR, 9, 1)
+FORECAST_START = date(REPORT_YEAR, 11, 4)
+
+
+def predict_cancellation(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """How likely each newly booked passenger-leg is to end up cancelled, learned from earlier bookings."""
+    return cancellation.predict_cancellation(Dataset(spark, folder).silver, cutoff)
+
+
+def impute_age(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """A predicted age for every distinct passenger row."""
+    return age.impute_age(Dataset(spark, folder).passengers, cutoff)
+
+
+def forecast_demand(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
+    """Daily departing passengers per origin country, four weeks ahead."""
+    data = Dataset(spark, folder)
+    return forecast.forecast_demand(data.silver, data.airports, start)
+
+
+def segment_travellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in five segments by travel volume, cancellations, airline loyalty and age."""
+    return segments.segment_travellers(Dataset(spark, folder).silver)
+
+
+def recommend_destinations(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Five new destination countries for each customer, learned from where similar customers fly."""
+    data = Dataset(spark, folder)
+    return destinations.recommend_destinations(data.silver, data.airports, cutoff)
+
+
+def unusual_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelopes scored by how unusual their passengers, itinerary and pattern of changes are."""
+    data = Dataset(spark, folder)
+    return anomalies.unusual_bookings(data.silver, data.airports)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,9 +41,24 @@ def share_within(count: str, *by: str) -> Column:
     return F.col(count) / F.sum(count).over(Window.partitionBy(*by))
 
 
+def daily_counts(rows: DataFrame, by: str, day: Column, first: date, last: date) -> DataFrame:
+    """The ``count`` of rows for every group and every ``day`` of a range, empty days included.
+
+    A group appears even if all its rows lie outside the range; ``first_day`` is its earliest day of all.
+    """
+    counts = rows.groupBy(by, day.alias("day")).count()
+    in_range = F.when(F.col("day").between(first, last), F.struct("day", "count"))
+    groups = counts.groupBy(by).agg(
+        F.min("day").alias("first_day"), F.map_from_entries(F.collect_list(in_range)).alias("counts")
+    )
+    calendar = groups.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return calendar.withColumn("count", F.zeroifnull(F.try_element_at("counts", "day"))).drop("counts")
+
+
 def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
-    """Several tables with the same columns as one, with each table's key in the column ``label``."""
-    return reduce(DataFrame.unionByName, (rows.withColumn(label, F.lit(key)) for key, rows in parts.items()))
+    """Several tables with the same columns as one, led by a column ``label`` with each table's key."""
+    labelled = (rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def count_side_by_side(by: Sequence[str], **tables: DataFrame) -> DataFrame:

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, midnight, parse_flight_time, shift
 from paxlake.model import CONFIRMED, EVENT_TIME, HOME_AIRLINE, HOME_COUNTRY
 
 
-def filter_event_dates(rows: DataFrame, start: date, end: date, whole_end_day: bool = True) -> DataFrame:
-    """Rows whose booking event, not their departure, lies in a range of UTC days.
+def in_event_dates(start: date, end: date, whole_end_day: bool = True) -> Column:
+    """Whether the booking event, not the departure, lies in a range of UTC days.
 
     Without ``whole_end_day`` the range stops at, and includes, the first instant of ``end``.
     """
     time = F.col(EVENT_TIME)
     before_end = time < shift(midnight(end), DAY) if whole_end_day else time <= midnight(end)
-    return rows.where((time >= midnight(start)) & before_end)
+    return (time >= midnight(start)) & before_end
+
+
+def filter_event_dates(rows: DataFrame, start: date, end: date, whole_end_day: bool = True) -> DataFrame:
+    return rows.where(in_event_dates(start, end, whole_end_day))
 
 
 def filter_carrier_origin(

@@ -6,10 +6,11 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import parse_flight_time
+from paxlake.functions.values import has_status
 from paxlake.functions.zones import day_of_week, to_local_time
 from paxlake.model import (
     CONFIRMED,
@@ -23,7 +24,7 @@ from paxlake.model import (
     Silver,
 )
 from paxlake.operators.enrich import COUNTRY, join_destination, join_origin, join_origin_zone
-from paxlake.operators.filters import filter_carrier_origin, filter_event_dates, filter_status
+from paxlake.operators.filters import filter_carrier_origin, filter_event_dates
 from paxlake.operators.versions import newest, versions
 
 GOLD_COLUMNS = (
@@ -79,6 +80,20 @@ class GoldRules:
         """The columns that identify a gold row."""
         return (self.identity, *LEG)
 
+    @property
+    def deciding_columns(self) -> tuple[str, ...]:
+        """The columns of a version that :meth:`is_wanted` looks at."""
+        return ("booking_status", "operating_airline") if self.follow_handovers else ("booking_status",)
+
+    def is_wanted(self) -> Column:
+        """Whether the newest version in scope puts its passenger-leg in gold."""
+        if self.follow_handovers:
+            return has_status(self.status) & F.col("operating_airline").eqNullSafe(self.airline)
+        return has_status(self.status)
+
+    def with_identity(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.identity, F.coalesce("crid", "uci")) if self.identify_by_uci else rows
+
     def corrected(self) -> GoldRules:
         """These rules without the three distortions that the established figures carry."""
         return replace(self, whole_end_day=True, identify_by_uci=True, follow_handovers=True)
@@ -86,25 +101,18 @@ class GoldRules:
 
 def build_gold(silver: Silver, airports: DataFrame, rules: GoldRules = GoldRules()) -> DataFrame:
     """One row per passenger-leg in scope whose newest version has the wanted status."""
-    columns = ["age", "booking_status"]
-    if rules.identify_by_uci:
-        columns.append("crid")
-    if rules.follow_handovers:
-        columns.append("operating_airline")
-    history = versions(silver_in_scope(silver, airports, rules), *columns, identity=rules.identity)
-    current = newest(history, keys=rules.keys).withColumn("origin_country", F.lit(rules.country))
-    if rules.follow_handovers:
-        current = filter_carrier_origin(current, rules.airline, rules.country)
-    kept = join_destination(filter_status(current, rules.status), airports, COUNTRY)
-    return gold_columns(_with_local_time(kept, airports, rules), rules.identity)
+    person = ("age", "crid") if rules.identify_by_uci else ("age",)
+    in_scope = silver_in_scope(silver, airports, rules)
+    history = versions(in_scope, *person, *rules.deciding_columns, identity=rules.identity)
+    kept = newest(history, keys=rules.keys).where(rules.is_wanted())
+    located = join_destination(kept, airports, COUNTRY).withColumn("origin_country", F.lit(rules.country))
+    return gold_columns(_with_local_time(located, airports, rules), rules.identity)
 
 
 def silver_in_scope(silver: Silver, airports: DataFrame, rules: GoldRules) -> Silver:
     """The silver rows that compete for gold. Filtering here keeps the rest out of every shuffle."""
     passengers = filter_event_dates(silver.passengers, rules.start, rules.end, rules.whole_end_day)
-    if rules.identify_by_uci:
-        passengers = passengers.withColumn(rules.identity, F.coalesce("crid", "uci"))
-    return Silver(passengers, legs_in_scope(silver.flights, airports, rules))
+    return Silver(rules.with_identity(passengers), legs_in_scope(silver.flights, airports, rules))
 
 
 def legs_in_scope(legs: DataFrame, airports: DataFrame, rules: GoldRules) -> DataFrame:

@@ -98,7 +98,7 @@ def merge_batches(spark: SparkSession, folder: str, output: str | None = None) -
     layers.merge_into_silver(lake, batch)
     layers.merge_into_silver(lake, batch)
     old, new = lake.flights.read(before=first_merge), lake.flights.read(since=first_merge)
-    return stack("is_new", {False: old, True: new})
+    return stack("is_new", {False: old, True: new}).select(*old.columns, "is_new")
 
 
 def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paxlake.model import FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
+from paxlake.model import BRONZE_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
 from paxlake.operators.flatten import flatten_flights, flatten_passengers, with_event_time
 from paxlake.sources.bookings import list_booking_files, read_bookings
 from paxlake.sources.versioned import VersionedTable
@@ -28,7 +28,7 @@ class FileLoader:
         self.files_per_batch = files_per_batch
         self._claims = VersionedTable(spark, f"{output_uri}/ledger/claimed", _FILE_LIST)
         self._ledger = VersionedTable(spark, f"{output_uri}/ledger/loaded", _FILE_LIST)
-        self._bronze = VersionedTable(spark, f"{output_uri}/bronze")
+        self._bronze = VersionedTable(spark, f"{output_uri}/bronze", BRONZE_SCHEMA)
         self._passengers = VersionedTable(
             spark, f"{output_uri}/silver/passengers", StructType([*PASSENGERS_SCHEMA, _FILE_NAME])
         )

@@ -1,0 +1,63 @@
+"""The quality checks, run on a dataset folder. What they set aside goes below ``output`` or to scratch space."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paxlake.operators.aggregates import stack
+from paxlake.quality import deliveries, lines, silver
+from paxlake.sources.dataset import Dataset
+from paxlake.sources.scratch import scratch_uri
+from paxlake.sources.tables import run_together
+
+
+def quarantine_booking_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the usable raw lines, set the others aside with a reason, and give every line's verdict."""
+    uri = output or scratch_uri(spark, "lines")
+    accepted, quarantined = lines.quarantine_lines(Dataset(spark, folder).booking_lines, uri)
+    columns = ("line_id", "file_name", "verdict")
+    return accepted.select(*columns).union(quarantined.select(*columns))
+
+
+def infer_booking_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and types that the raw booking files really hold, and when each first appeared."""
+    return lines.field_inventory(Dataset(spark, folder).booking_lines)
+
+
+def validate_silver_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Set aside the silver rows whose values would distort the reports, and count them per rule."""
+    data, root = Dataset(spark, folder), output or scratch_uri(spark, "quarantine")
+    passengers, flights = run_together(
+        spark,
+        lambda: silver.validate_rows(data.passengers, silver.passenger_rules(), f"{root}/passengers"),
+        lambda: silver.validate_rows(data.flights, silver.flight_rules(), f"{root}/flights"),
+    )
+    return stack("table_name", {"passengers": passengers, "flights": flights})
+
+
+def silver_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """A profile of the text columns of both silver tables."""
+    tables = Dataset(spark, folder).silver._asdict()
+    return stack("table_name", {name: silver.profile_text_columns(rows) for name, rows in tables.items()})
+
+
+def envelope_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The envelope keys on which pairing passengers with legs loses rows or mixes two bookings."""
+    return silver.envelope_key_audit(Dataset(spark, folder).silver)
+
+
+def unknown_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport codes in use that the directory cannot resolve cleanly, with the traffic affected."""
+    data = Dataset(spark, folder)
+    return silver.unknown_airport_codes(data.flights, data.airports)
+
+
+def gold_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows left after each stage between silver and gold."""
+    data = Dataset(spark, folder)
+    return silver.gold_row_funnel(data.silver, data.airports)
+
+
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily health of the feed: how late envelopes land and how many are delivered again."""
+    return deliveries.delivery_lateness(Dataset(spark, folder).booking_events)

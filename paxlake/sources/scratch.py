@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,12 @@ from paxlake.sources.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_uri(spark: SparkSession, label: str) -> str:
     """An unused location that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -41,8 +42,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    name = f"paxlake-{uuid4().hex}"
-    Folder(spark, shared_folder).create_temporary(name)
-    return f"{shared_folder}/{name}"
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        name = f"paxlake-{uuid4().hex}"
+        Folder(spark, shared).create_temporary(name)
+        _application_folders[owner] = f"{shared}/{name}"
+    return _application_folders[owner]

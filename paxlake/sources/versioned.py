@@ -138,9 +138,12 @@ class KeyedTable:
         """The rows that the upsert with this version inserted or updated."""
         return _unstamp(self._stored.read_version(version).where(F.col(_VERSION) == version))
 
+    def next_version(self) -> int:
+        return self._stored.next_version()
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the content by ``rows``, one per key."""
-        version = self._stored.next_version()
+        version = self.next_version()
         self._stored.replace(_stamp(rows, version), version)
 
     def upsert(self, rows: DataFrame, delete: Column | None = None, version: int | None = None) -> None:
@@ -149,7 +152,7 @@ class KeyedTable:
         Columns whose names start with an underscore are not stored; ``delete`` may refer to them.
         """
         if version is None:
-            version = self._stored.next_version()
+            version = self.next_version()
         changes = _stamp(rows, version, delete)
         if len(self._stored.versions(version)) <= self.max_parts:
             self._stored.append(changes, version)

@@ -1,0 +1,127 @@
+"""The streaming jobs, run until they have caught up with a dataset folder.
+
+Most jobs get their input in two deliveries, and are stopped and restarted in between, as a scheduled
+job is. Tables and checkpoints go below ``output`` or to scratch space.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paxlake.functions.times import midnight, utc_date
+from paxlake.model import DELIVERY_SCHEMA, EVENT_TIME, REPORT_YEAR
+from paxlake.operators.aggregates import count_side_by_side
+from paxlake.operators.flatten import envelope_sizes
+from paxlake.sources.archive import LandingFolder
+from paxlake.sources.dataset import Dataset
+from paxlake.sources.scratch import scratch_uri
+from paxlake.sources.tables import append_table, run_together
+from paxlake.streaming.activity import BookingSessions, CancellationAlerts, HourlyActivity
+from paxlake.streaming.feeds import BATCH_BYTES, stream_bookings, stream_table
+from paxlake.streaming.ingest import EnvelopeDeduplicator, FileIngest, LateEnvelopeRouter, PassengerLegJoin
+from paxlake.streaming.job import StreamJob
+from paxlake.streaming.status import CurrentStatus, LiveCountryStats
+
+RESTART_DAY = date(REPORT_YEAR, 7, 1)
+
+
+def stream_ingest_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the booking files into bronze and silver as they land, and count what was stored per day."""
+    lines, landing = Dataset(spark, folder).booking_lines, LandingFolder(spark)
+    job = FileIngest(spark, _root(spark, output))
+    lands_first = F.xxhash64("file_name") < 0
+    for delivery in (lands_first, ~lands_first):
+        landing.land(lines.where(delivery))
+        job.catch_up(stream_bookings(spark, landing.uri))
+
+    bronze, passengers, flights = (
+        table.read().withColumn("event_date", utc_date(EVENT_TIME))
+        for table in (job.bronze, job.passengers, job.flights)
+    )
+    return count_side_by_side(
+        ["event_date"],
+        num_lines=bronze,
+        num_corrupt=bronze.where("is_corrupt"),
+        num_passenger_rows=passengers,
+        num_flight_rows=flights,
+    )
+
+
+def stream_dedupe_envelopes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Pass each envelope on once, although the feed delivers some again."""
+    job = EnvelopeDeduplicator(spark, _root(spark, output))
+    _replay(job, "landed_at", Dataset(spark, folder).booking_events)
+    return envelope_sizes(job.read())
+
+
+def stream_join_passenger_legs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Pair the passenger stream with the flight stream as both silver tables grow."""
+    job = PassengerLegJoin(spark, _root(spark, output))
+    _replay(job, EVENT_TIME, *Dataset(spark, folder).silver)
+    return job.read()
+
+
+def stream_late_envelopes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Divert the envelopes that arrive far behind the feed's progress, and return them."""
+    job = LateEnvelopeRouter(spark, _root(spark, output))
+    # The files of one delivery are not in landing order, so each delivery has to be one batch.
+    _replay(job, "landed_at", Dataset(spark, folder).booking_events, batch_bytes=None)
+    return job.late.read().select("record_id", "landed_at", EVENT_TIME, "high_mark")
+
+
+def stream_current_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep a table of every passenger-leg's current status up to date."""
+    job = CurrentStatus(spark, _root(spark, output))
+    _replay(job, "landed_at", Dataset(spark, folder).booking_events)
+    return job.read()
+
+
+def stream_country_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep the country statistics up to date, also when passengers cancel."""
+    data = Dataset(spark, folder)
+    job = LiveCountryStats(spark, _root(spark, output), data.airports)
+    _replay(job, "landed_at", data.booking_events)
+    return job.read()
+
+
+def stream_hourly_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Hourly booking activity per origin country and status, by event time."""
+    data = Dataset(spark, folder)
+    job = HourlyActivity(spark, _root(spark, output), data.airports)
+    job.catch_up(_deliveries(data))
+    return job.read()
+
+
+def stream_cancellation_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Waves of cancellations at an airport within sliding 24-hour windows."""
+    job = CancellationAlerts(spark, _root(spark, output))
+    job.catch_up(_deliveries(Dataset(spark, folder)))
+    return job.read()
+
+
+def stream_booking_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each customer's bursts of booking changes as sessions."""
+    job = BookingSessions(spark, _root(spark, output))
+    job.catch_up(_deliveries(Dataset(spark, folder)))
+    return job.read()
+
+
+def _root(spark: SparkSession, output: str | None) -> str:
+    return output or scratch_uri(spark, "stream")
+
+
+def _deliveries(data: Dataset) -> DataFrame:
+    return stream_table(data.spark, data.uri("booking_events"), DELIVERY_SCHEMA)
+
+
+def _replay(job: StreamJob, time_column: str, *tables: DataFrame, batch_bytes: int | None = BATCH_BYTES) -> None:
+    """Feed a job the rows from before the restart day, let it stop, then feed it all the others."""
+    feeds = {scratch_uri(job.spark, "feed"): rows for rows in tables}
+    comes_first = (F.col(time_column) < midnight(RESTART_DAY)).eqNullSafe(True)
+    for delivery in (comes_first, ~comes_first):
+        run_together(job.spark, *(partial(append_table, rows.where(delivery), uri) for uri, rows in feeds.items()))
+        job.catch_up(*(stream_table(job.spark, uri, rows.schema, batch_bytes) for uri, rows in feeds.items()))

@@ -5,6 +5,8 @@ import pytest
 
 from paxlake.operators.ordered import MAX_GROUP_ROWS
 from paxlake.session import build_session
+from tests.awkward import write_awkward_dataset
+from tests.rows import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,31 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_data(data_dir) -> str:
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(data_dir) -> str:
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_groups(spark):
     """Treat every group of more than three rows as too large for one task."""
