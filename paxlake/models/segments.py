@@ -33,7 +33,8 @@ def segment_travellers(silver: Silver, num_segments: int = 5, seed: int = 0) ->
     scaled = [_standardise(feature, *moment) for feature, moment in zip(features, moments)]
     points = in_fixed_layout(customers, ["crid"], num_customers)
     vectors = points.select(array_to_vector(F.array(*scaled)).alias("features"))
-    fitted = KMeans(k=num_segments, seed=seed, tol=0.01).fit(vectors)
+    # The block solver fails when there are fewer distinct points than segments.
+    fitted = KMeans(k=num_segments, seed=seed, tol=0.01, solver="row").fit(vectors)
     centres = sorted(centre.round(_DECIMALS).tolist() for centre in fitted.clusterCenters())
 
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(scaled, centre)) for centre in centres))

@@ -30,7 +30,8 @@ def upsert_gold(
     silver = history.union(batch)
     touched = materialize(_touched_keys(silver, batch, airports, rules), "touched")
     related = Silver(
-        restrict_to(silver.passengers, touched, [rules.identity]), restrict_to(silver.flights, touched, LEG)
+        restrict_to(rules.with_identity(silver.passengers), touched, [rules.identity]),
+        restrict_to(silver.flights, touched, LEG),
     )
     rebuilt = restrict_to(build_gold(related, airports, rules), touched, rules.keys)
     stored = restrict_to(gold.read(), touched, rules.keys)

@@ -59,8 +59,24 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_groups(spark):
-    """Treat every group of more than three rows as too large for one task."""
-    spark.conf.set(MAX_GROUP_ROWS, "3")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS)
+def settings(spark):
+    """Changes session settings for one test."""
+    previous = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            previous.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tiny_groups(settings):
+    """Treats every group of more than three rows as too large for one task."""
+    settings({MAX_GROUP_ROWS: "3"})

@@ -69,7 +69,10 @@ def silver_of(spark, envelopes: list[dict]):
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]), path)
+    # The file appears in one step, so that a running stream never sees half of it.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]), hidden)
+    hidden.rename(path)
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
