@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from paxlake.catalog import all_queries
 from paxlake.functions.times import parse_day
-from paxlake.model import HOME_AIRLINE, HOME_COUNTRY, HOME_ZONE
 from paxlake.plans import end_to_end
 from paxlake.plans.gold import GoldRules
-from paxlake.plans.layers import Lake
+from paxlake.plans.layers import FeedFormat, Lake
 from paxlake.plans.reports import REPORTS
+from paxlake.schema import BOOKING_SCHEMA, HOME_AIRLINE, HOME_COUNTRY, HOME_ZONE
 from paxlake.session import build_session
+from paxlake.sources.bookings import infer_schema
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,8 +34,10 @@ def _run(options: argparse.Namespace) -> None:
     if options.corrected:
         rules = rules.corrected()
     spark = build_session()
-    stored = end_to_end.run(spark, options.input, options.airports, options.output, *dates, rules, options.reports)
-    for name in stored:
+    schema = infer_schema(spark, options.input) if options.infer_schema else BOOKING_SCHEMA
+    feed = FeedFormat(schema, options.passenger_spec, options.flight_spec, options.airport_spec)
+    locations = (options.input, options.airports, options.output)
+    for name in end_to_end.run(spark, *locations, *dates, rules, options.reports, feed, options.incremental):
         print(Lake(spark, options.output).report_uri(name))
 
 
@@ -52,26 +57,17 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _json_file(path: str) -> dict | list:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paxlake", description="Airline booking analytics on Spark.")
     commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", help="load booking files into a lake and rebuild gold and the reports")
-    run.set_defaults(command=_run)
-    run.add_argument("--input", required=True, metavar="URI", help="folder of *.json booking files")
-    run.add_argument("--airports", required=True, metavar="URI", help="headerless airport file")
-    run.add_argument("--output", required=True, metavar="URI", help="root folder of the lake")
-    run.add_argument("--start-date", required=True, metavar="YYYY-MM-DD", help="first day of booking events")
-    run.add_argument("--end-date", required=True, metavar="YYYY-MM-DD", help="events count until this day starts")
-    run.add_argument("--airline", default=HOME_AIRLINE, help="operating airline (default: %(default)s)")
-    run.add_argument("--country", default=HOME_COUNTRY, help="country of origin (default: %(default)s)")
-    run.add_argument("--zone", default=HOME_ZONE, help="clock for weekdays and seasons (default: %(default)s)")
-    run.add_argument("--reports", nargs="+", choices=REPORTS, default=list(REPORTS), metavar="NAME", help="default: all")
-    run.add_argument(
-        "--corrected",
-        action="store_true",
-        help="count the whole end day, keep passengers without a crid apart, and drop handed-over legs",
-    )
+    _add_run_options(commands.add_parser("run", help="load booking files into a lake and publish gold and the reports"))
 
     query = commands.add_parser("query", help="run a ready-made query on a dataset folder")
     query.set_defaults(command=_query)
@@ -83,5 +79,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_run_options(run: argparse.ArgumentParser) -> None:
+    run.set_defaults(command=_run, **FeedFormat()._asdict())
+    run.add_argument("--input", required=True, metavar="URI", help="folder of *.json booking files")
+    run.add_argument("--airports", required=True, metavar="URI", help="headerless airport file")
+    run.add_argument("--output", required=True, metavar="URI", help="root folder of the lake")
+    run.add_argument("--reports", nargs="+", choices=REPORTS, default=[*REPORTS], metavar="NAME", help="default: all")
+    run.add_argument("--incremental", action="store_true", help="same results, without rewriting the history")
+
+    gold = run.add_argument_group("what gold holds")
+    gold.add_argument("--start-date", required=True, metavar="YYYY-MM-DD", help="first day of booking events")
+    gold.add_argument("--end-date", required=True, metavar="YYYY-MM-DD", help="events count until this day starts")
+    gold.add_argument("--airline", default=HOME_AIRLINE, help="operating airline (default: %(default)s)")
+    gold.add_argument("--country", default=HOME_COUNTRY, help="country of origin (default: %(default)s)")
+    gold.add_argument("--zone", default=HOME_ZONE, help="clock for weekdays and seasons (default: %(default)s)")
+    gold.add_argument(
+        "--corrected",
+        action="store_true",
+        help="count the whole end day, keep passengers without a crid apart, and drop handed-over legs",
+    )
+
+    feed = run.add_argument_group("how the files are read")
+    feed.add_argument("--infer-schema", action="store_true", help="keep unlisted booking fields; costs one more scan")
+    feed.add_argument("--passenger-spec", type=_json_file, metavar="FILE", help="transform spec for passenger rows")
+    feed.add_argument("--flight-spec", type=_json_file, metavar="FILE", help="transform spec for flight rows")
+    feed.add_argument("--airport-spec", type=_json_file, metavar="FILE", help="names and types of the airport columns")
+
+
 if __name__ == "__main__":
     main()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import month_label, month_number, utc_date
 from paxlake.functions.values import has_status, is_customer
-from paxlake.model import CANCELLED, CONFIRMED, EVENT_TIME, HOME_COUNTRY, Silver
 from paxlake.operators.enrich import COUNTRY, join_destination
 from paxlake.operators.versions import customer_legs, first_bookings, newest, versions
+from paxlake.schema import CANCELLED, CONFIRMED, EVENT_TIME, HOME_COUNTRY, Silver
 from paxlake.sources.scratch import materialize
 
 

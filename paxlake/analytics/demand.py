@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, HOUR, elapsed, parse_flight_time, shift, utc_date
 from paxlake.functions.values import has_status
-from paxlake.model import CANCELLED, CONFIRMED, EVENT_TIME, PASSENGER_LEG, REPORT_YEAR, ROUTE, WAITLISTED, Silver
 from paxlake.operators.aggregates import daily_counts
 from paxlake.operators.enrich import COUNTRY, join_origin
 from paxlake.operators.filters import with_departure
 from paxlake.operators.joins import join_null_safe
 from paxlake.operators.ordered import value_at, value_ranks
 from paxlake.operators.versions import UNCONFIRMED, first_bookings, oldest, outcomes, version_order, versions
+from paxlake.schema import CANCELLED, CONFIRMED, EVENT_TIME, PASSENGER_LEG, REPORT_YEAR, ROUTE, WAITLISTED, Silver
 from paxlake.sources.scratch import materialize
 
 CHECKPOINT_DAYS = (180, 90, 60, 30, 14, 7, 1, 0)

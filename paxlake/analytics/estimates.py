@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, elapsed, utc_month
 from paxlake.functions.values import is_customer
-from paxlake.model import ENVELOPE_KEY, EVENT_TIME, ROUTE, Silver
 from paxlake.operators.enrich import COUNTRY, join_destination
 from paxlake.operators.filters import with_departure
 from paxlake.operators.joins import join_passenger_legs
 from paxlake.operators.versions import customer_legs, first_bookings
 from paxlake.plans.gold import GoldRules, build_gold
+from paxlake.schema import ENVELOPE_KEY, EVENT_TIME, ROUTE, Silver
 from paxlake.sources.scratch import materialize
 
 # 2**14 registers or hashes per sketch give a standard error of 0.8%.

@@ -9,23 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import HOUR, elapsed, month_label, month_number, utc_date
-from paxlake.functions.values import is_filled
-from paxlake.model import ENVELOPE_KEY, EVENT_TIME, LEG, PASSENGER_LEG, Silver
 from paxlake.operators.aggregates import passenger_count, share_within
-from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.operators.enrich import COUNTRY, join_destination
-from paxlake.operators.joins import join_null_safe
 from paxlake.operators.ordered import Scan, latest, total
-from paxlake.operators.versions import (
-    ALL_FIELDS,
-    UNCONFIRMED,
-    by_history,
-    confirmed_legs,
-    newest,
-    version_order,
-    versions,
-)
+from paxlake.operators.versions import ALL_FIELDS, UNCONFIRMED, by_history, newest, version_order, versions
 from paxlake.plans.gold import GoldRules, silver_in_scope
+from paxlake.schema import EVENT_TIME, LEG, PASSENGER_LEG, Silver
 
 TRACKED_ATTRIBUTES = ("operating_airline", "booking_class", "aircraft_type")
 
@@ -98,18 +87,6 @@ def leg_attribute_changes(silver: Silver, attributes: Sequence[str] = TRACKED_AT
     return per_leg.groupBy(*kind).agg(F.sum("count").alias("num_changes"), F.count("*").alias("num_passenger_legs"))
 
 
-def stale_legs(silver: Silver) -> DataFrame:
-    """Passenger-legs that still count as confirmed although the passenger's last envelope omits them."""
-    appearances = versions(silver.where_passengers(is_filled("uci")), identity="uci").select("uci", *ENVELOPE_KEY)
-    last_envelopes = dedupe_by_key(appearances, ["uci"], version_order(appearances))
-
-    confirmed = confirmed_legs(silver, "uci", EVENT_TIME).withColumnRenamed(EVENT_TIME, "confirmed_at")
-    placed = join_null_safe(confirmed.where(is_filled("uci")), last_envelopes, ["uci"])
-    listed = silver.flights.select(*ENVELOPE_KEY, *LEG).distinct()
-    stale = join_null_safe(placed, listed.hint("merge"), listed.columns, "anti")
-    return stale.select(*PASSENGER_LEG, "uci", "confirmed_at", F.col(EVENT_TIME).alias("last_envelope_at"))
-
-
 def month_end_snapshots(silver: Silver, airports: DataFrame, rules: GoldRules = GoldRules()) -> DataFrame:
     """Gold's passengers and legs per destination country as they stood at the end of each month.
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, HOUR, MINUTE, elapsed
-from paxlake.model import LEG, PASSENGER_LEG, ROUTE, Silver
 from paxlake.operators.filters import with_flight_times
 from paxlake.operators.ordered import Scan, by_ordered_group, latest, total
 from paxlake.operators.versions import customer_legs
+from paxlake.schema import LEG, PASSENGER_LEG, ROUTE, Silver
 
 MAX_LAYOVER = DAY
 TIGHT_LAYOVER = HOUR

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxlake.analytics import customers, demand, estimates, history, journeys, traffic
+from paxlake.analytics import customers, demand, estimates, history, journeys, replacements, traffic
 from paxlake.sources.dataset import Dataset
 from paxlake.sources.scratch import scratch_uri
 from paxlake.sources.tables import overwrite_table
@@ -33,7 +33,17 @@ def leg_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Legs that still count as confirmed although the passenger's last envelope omits them."""
-    return history.stale_legs(Dataset(spark, folder).silver)
+    return replacements.stale_legs(Dataset(spark, folder).silver)
+
+
+def retimed_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stale legs that were moved to another departure time, and by how much."""
+    return replacements.retimed_legs(Dataset(spark, folder).silver)
+
+
+def rebooking_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cancelled legs the same customer books again within a week, per route."""
+    return replacements.rebooking_rates(Dataset(spark, folder).silver)
 
 
 def month_end_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,3 @@
-WITH last_envelopes AS (
-    SELECT uci, envelop_number, formatted_timestamp FROM versions WHERE uci <> ''
-    QUALIFY recency = max(recency) OVER (PARTITION BY uci)
-)
 SELECT crid, departure_date, origin_airport, destination_airport, uci,
-       c.formatted_timestamp AS confirmed_at, e.formatted_timestamp AS last_envelope_at
-FROM confirmed c JOIN last_envelopes e USING (uci)
-WHERE NOT EXISTS (
-    SELECT 1 FROM flight_rows f
-    WHERE f.envelop_number = e.envelop_number AND f.formatted_timestamp = e.formatted_timestamp
-        AND f.departure_date IS NOT DISTINCT FROM c.departure_date
-        AND f.origin_airport IS NOT DISTINCT FROM c.origin_airport
-        AND f.destination_airport IS NOT DISTINCT FROM c.destination_airport
-)
+       formatted_timestamp AS confirmed_at, last_envelope_at
+FROM stale

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from paxlake.functions.geo import great_circle_km
 from paxlake.functions.times import DAY, midnight, shift, utc_date, utc_month
 from paxlake.functions.values import has_usable_weight
-from paxlake.model import LEG, REPORT_YEAR, ROUTE, Silver
 from paxlake.operators.aggregates import age_bands, mean_age, passenger_count, share_within
 from paxlake.operators.enrich import COUNTRY, enrich_flights
 from paxlake.operators.filters import with_departure, with_flight_times
 from paxlake.operators.joins import join_null_safe
 from paxlake.operators.versions import confirmed_legs
+from paxlake.schema import LEG, REPORT_YEAR, ROUTE, Silver
 from paxlake.sources.scratch import materialize
 
 

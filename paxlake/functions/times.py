@@ -62,7 +62,7 @@ def utc_clock(instant: Column | str) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
-    return utc_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int"))
 
 
 def utc_month(instant: Column | str) -> Column:

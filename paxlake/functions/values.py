@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paxlake.model import EVENT_TIME, MAX_AGE
+from paxlake.schema import EVENT_TIME, MAX_AGE
 
 
 def has_envelope_key() -> Column:

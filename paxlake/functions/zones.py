@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import utc_clock
-from paxlake.model import HOME_ZONE
+from paxlake.schema import HOME_ZONE
 
 MAX_OFFSET_HOURS = 18
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
@@ -18,7 +18,7 @@ _LEGACY_ZONES = {"EST": "-05:00", "HST": "-10:00", "MST": "-07:00", "ROC": "Asia
 
 
 @cache
-def _zone_ids() -> tuple[str, ...]:
+def zone_ids() -> tuple[str, ...]:
     """The IANA ids this JVM can convert to. Spark fails the whole job on any other name."""
     listed = SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds().toString()
     iana = [name for name in listed.strip("[]").split(", ") if not name.startswith("SystemV/")]
@@ -27,7 +27,7 @@ def _zone_ids() -> tuple[str, ...]:
 
 def zone_source(name: Column, offset: Column) -> Column:
     """What sets an airport's clocks: a valid zone ``name``, else its ``offset``, else the ``default``."""
-    known = F.split(F.lit(" ".join(_zone_ids())), " ")
+    known = F.split(F.lit(" ".join(zone_ids())), " ")
     return (
         F.when(F.array_contains(known, name), "name")
         .when(offset.between(-MAX_OFFSET_HOURS, MAX_OFFSET_HOURS), "offset")
@@ -53,7 +53,7 @@ def resolve_zone(name: Column, offset: Column, default: str = HOME_ZONE) -> Colu
 
 def to_local_time(instant: Column | str, zone: Column) -> Column:
     """What the clocks of ``zone`` show at an instant, as a ``timestamp_ntz``."""
-    return F.convert_timezone(F.lit("UTC"), zone, utc_clock(instant))
+    return utc_clock(F.from_utc_timestamp(instant, zone))
 
 
 def day_of_week(local: Column | str) -> Column:

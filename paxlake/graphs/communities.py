@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paxlake.model import ROUTE
+from paxlake.graphs.network import tasks_for
+from paxlake.schema import ROUTE
 from paxlake.sources.scratch import materialize
 
 
@@ -19,14 +20,16 @@ def airport_communities(routes: DataFrame, min_gain: float = 0.001) -> DataFrame
     """
     outbound = routes.select(*ROUTE, "num_passengers").toDF("a", "b", "weight")
     links = materialize(_summed(outbound.union(outbound.select("b", "a", "weight"))), "links")
-    members = _volumes(links, "a").toDF("airport", "num_passengers").withColumn("community", F.col("airport"))
-    total_volume = _sum_of(links, "weight")
+    totals = links.groupBy("a").agg(F.sum("weight")).toDF("airport", "num_passengers")
+    members = totals.withColumn("community", F.col("airport"))
+    tasks, total_volume = tasks_for(links), _sum_of(links, "weight")
 
     while total_volume:
-        proposals = materialize(_propose_merges(links, total_volume), "proposals")
+        links = links.coalesce(tasks)
+        proposals = materialize(_propose_merges(links, total_volume), "proposals").coalesce(tasks)
         if _sum_of(proposals, "gain") <= min_gain:
             break
-        merges = _accept_merges(proposals, total_volume)
+        merges = materialize(_accept_merges(proposals, total_volume), "merges")
         links = materialize(_summed(_relabel(_relabel(links, "a", merges), "b", merges)), "links")
         members = _relabel(members, "community", merges)
 
@@ -37,7 +40,9 @@ def airport_communities(routes: DataFrame, min_gain: float = 0.001) -> DataFrame
 
 def _propose_merges(links: DataFrame, total_volume: int) -> DataFrame:
     """Each community ``a`` with the neighbour ``b`` it gains most from, provided that one is the larger."""
-    sized = links.where(F.col("a") != F.col("b")).join(_volumes(links, "a"), "a").join(_volumes(links, "b"), "b")
+    # Links run both ways, and the directory bounds how many one community has.
+    volumes = {f"volume_{end}": F.sum("weight").over(Window.partitionBy(end)) for end in ("b", "a")}
+    sized = links.withColumns(volumes).where(F.col("a") != F.col("b"))
     gainful = sized.withColumn("gain", _gain(F.col("volume_b"), total_volume)).where(F.col("gain") > 0)
     size_a, size_b = (F.struct(f"volume_{end}", F.xxhash64(end), end) for end in ("a", "b"))
     preference = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("gain"), size_b.desc()))
@@ -70,9 +75,5 @@ def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def _volumes(links: DataFrame, end: str) -> DataFrame:
-    return links.groupBy("a").agg(F.sum("weight")).toDF(end, f"volume_{end}")
-
-
 def _sum_of(rows: DataFrame, column: str) -> float:
     return rows.agg(F.sum(column)).first()[0] or 0

@@ -1,4 +1,4 @@
-"""Connected components, and the groups of customers they reveal."""
+"""Connected components, and the customers and bookings that they group."""
 
 from __future__ import annotations
 
@@ -8,23 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_envelope_key, is_customer, is_filled
-from paxlake.model import ENVELOPE_KEY
-from paxlake.operators.joins import join_null_safe
+from paxlake.operators.joins import join_summary
+from paxlake.schema import ENVELOPE_KEY, EVENT_TIME
 from paxlake.sources.scratch import materialize
 
+# Under one hash a hub and its neighbours collapse in two passes; a new hash keeps long chains shrinking.
+_PASSES_PER_HASH = 3
+
 
 def identity_clusters(passengers: DataFrame) -> DataFrame:
     """Customer ids that belong to one person, because one booked passenger appeared under both."""
     customers = passengers.where(is_customer())
-    links = _links(customers.where(is_filled("uci")).select("uci", "crid").distinct(), ["uci"])
+    links = _links(customers.where(is_filled("uci")).select("uci", "crid").distinct(), ["uci"], "crid")
     return _name_groups(customers.select("crid").distinct(), links, "cluster")
 
 
 def travel_circles(passengers: DataFrame) -> DataFrame:
     """Circles of customers linked by chains of shared envelopes, such as households and colleagues."""
-    members = passengers.where(is_customer() & has_envelope_key()).select(*ENVELOPE_KEY, "crid").distinct()
+    members = _envelope_members(passengers, "crid")
     customers = members.groupBy("crid").agg(F.count("*").alias("num_envelopes"))
-    return _name_groups(customers, _links(members, ENVELOPE_KEY), "circle")
+    return _name_groups(customers, _links(members, ENVELOPE_KEY, "crid"), "circle")
+
+
+def reconstruct_bookings(passengers: DataFrame) -> DataFrame:
+    """One row per booking, which the feed has no id for: the envelopes connected by chains of shared ucis.
+
+    ``booking_id`` is the booking's smallest uci. Passengers who were added or removed later all count.
+    """
+    members = _envelope_members(passengers, "uci")
+    led = _with_leaders(members, _links(members, ENVELOPE_KEY, "uci"), "uci")
+    bookings = led.groupBy("leader").agg(
+        F.min("uci").alias("booking_id"),
+        F.count_distinct("uci").alias("num_passengers"),
+        F.count_distinct(*ENVELOPE_KEY).alias("num_envelopes"),
+        F.min(EVENT_TIME).alias("booked_at"),
+        F.max(EVENT_TIME).alias("last_changed_at"),
+    )
+    return bookings.drop("leader")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     edges = materialize(_simplified(edges), "edges")
     while not levels or not edges.isEmpty():
-        leaders = materialize(_pick_leaders(edges, salt=len(levels)), "leaders")
+        leaders = materialize(_pick_leaders(edges, salt=len(levels) // _PASSES_PER_HASH), "leaders")
         for end in ("a", "b"):
             edges = edges.join(leaders, F.col(end) == F.col("node")).withColumn(end, F.col("leader")).select("a", "b")
         edges = materialize(_simplified(edges), "edges")
@@ -61,17 +81,26 @@ def _pick_leaders(edges: DataFrame, salt: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
-def _links(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each customer of a group linked to its smallest, which connects them without forming all pairs."""
-    ends = members.groupBy(*group).agg(F.min("crid").alias("b"), F.max("crid").alias("largest"))
+def _envelope_members(passengers: DataFrame, node: str) -> DataFrame:
+    return passengers.where(is_filled(node) & has_envelope_key()).select(*ENVELOPE_KEY, node).distinct()
+
+
+def _links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
+    """Each ``node`` of a group linked to its smallest, which connects them without forming all pairs."""
+    ends = members.groupBy(*group).agg(F.min(node).alias("b"), F.max(node).alias("largest"))
     shared = ends.where(F.col("b") != F.col("largest"))
-    return join_null_safe(members, shared, group).select(F.col("crid").alias("a"), "b")
+    return join_summary(members, shared, group).select(F.col(node).alias("a"), "b")
+
+
+def _with_leaders(rows: DataFrame, links: DataFrame, node: str) -> DataFrame:
+    """Add the ``leader`` of each row's ``node``; one without links leads itself."""
+    led = rows.join(connected_components(links).withColumnRenamed("node", node), node, "left")
+    return led.withColumn("leader", F.coalesce("leader", node))
 
 
 def _name_groups(customers: DataFrame, links: DataFrame, kind: str) -> DataFrame:
     """Add ``<kind>_id``, the smallest crid that a customer is connected to, and ``<kind>_size``."""
-    led = customers.join(connected_components(links).withColumnRenamed("node", "crid"), "crid", "left")
-    led = materialize(led.withColumn("leader", F.coalesce("leader", "crid")), "members")
+    led = materialize(_with_leaders(customers, links, "crid"), "members")
     groups = led.groupBy("leader").agg(F.min("crid").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
-    named = join_null_safe(led, groups, ["leader"])
+    named = join_summary(led, groups, ["leader"])
     return named.select("crid", f"{kind}_id", f"{kind}_size", *customers.drop("crid").columns)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from paxlake.graphs import communities, components, network, rank
-from paxlake.model import REPORT_YEAR
+from paxlake.schema import REPORT_YEAR
 from paxlake.sources.dataset import Dataset
 
 
@@ -21,6 +21,11 @@ def travel_circles(spark: SparkSession, folder: str) -> DataFrame:
     return components.travel_circles(Dataset(spark, folder).passengers)
 
 
+def reconstruct_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The bookings behind the envelopes, with their size, number of changes and lifetime."""
+    return components.reconstruct_bookings(Dataset(spark, folder).passengers)
+
+
 def airport_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Airports by their importance in the network of passenger flows."""
     return rank.airport_rank(_routes(spark, folder))

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxlake.model import ROUTE
+from paxlake.graphs.network import tasks_for
 from paxlake.operators.aggregates import share_within
+from paxlake.schema import ROUTE
 from paxlake.sources.scratch import materialize
 
 STEPS_PER_PASS = 10
@@ -31,9 +32,10 @@ def airport_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e
     loops = codes.select("code", "code", F.lit(0), F.lit(0.0))
     links = materialize(flows.union(loops).toDF("airport", "target", "num_passengers", "share"), "links")
 
-    scores, change = codes.select(F.col("code").alias("airport"), F.lit(1.0).alias("score")), math.inf
+    scores = materialize(codes.select(F.col("code").alias("airport"), F.lit(1.0).alias("score")), "scores")
+    tasks, change = tasks_for(links), math.inf
     while change > tolerance:
-        scores, change = _extrapolate(materialize(_iterate(scores, links, damping), "scores"))
+        scores, change = _extrapolate(materialize(_iterate(scores.coalesce(tasks), links, damping), "scores"))
 
     arriving = links.groupBy(F.col("target").alias("airport")).agg(F.sum("num_passengers").alias("num_arriving"))
     normalised = scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())

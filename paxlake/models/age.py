@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import midnight
 from paxlake.functions.values import has_plausible_age, has_usable_weight
-from paxlake.model import EVENT_TIME
 from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.joins import join_null_safe
+from paxlake.schema import EVENT_TIME
 from paxlake.sources.scratch import materialize
 
 # Used only when there is not a single age to learn from.

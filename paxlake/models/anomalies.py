@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, elapsed, parse_flight_time, utc_date
 from paxlake.functions.values import has_envelope_key, has_status, is_customer, is_filled
-from paxlake.model import ADULT_AGE, CANCELLED, ENVELOPE_KEY, EVENT_TIME, LEG, MAX_AGE, Silver
 from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.enrich import COUNTRY, enrich_flights
-from paxlake.operators.joins import join_null_safe, join_passenger_legs
+from paxlake.operators.joins import join_passenger_legs, join_summary
+from paxlake.schema import ADULT_AGE, CANCELLED, ENVELOPE_KEY, EVENT_TIME, FLIGHT_FIELDS, LEG, MAX_AGE, Silver
 from paxlake.sources.scratch import materialize
 
 # A signal is given as a reason if at most one envelope in 2**5 has it as strongly.
@@ -31,29 +31,39 @@ def unusual_bookings(silver: Silver, airports: DataFrame) -> DataFrame:
     """
     envelopes = materialize(envelope_signals(silver, airports), "signals")
     names = envelopes.drop(*ENVELOPE_KEY).columns
-    bands = [
-        F.struct(F.lit(name).alias("signal"), F.floor(F.log2(F.col(name) + 1) * _BANDS_PER_DOUBLING).alias("band"))
-        for name in names
-    ]
-    banded = envelopes.select(*ENVELOPE_KEY, "num_passengers", "num_legs", F.inline(F.array(*bands)))
-
-    signal = Window.partitionBy("signal")
-    tail_share = F.sum("count").over(signal.orderBy(F.desc("band"))) / F.sum("count").over(signal)
-    histogram = banded.groupBy("signal", "band").count()
-    surprises = histogram.select("signal", "band", (-F.log2(tail_share)).cast("decimal(8,4)").alias("bits"))
-
-    scored = banded.join(materialize(surprises, "surprises"), ["signal", "band"])
-    strong = F.collect_list(F.when(F.col("bits") >= REASON_BITS, F.struct("bits", "signal")))
-    return scored.groupBy(*ENVELOPE_KEY, "num_passengers", "num_legs").agg(
-        F.sum("bits").cast("double").alias("score"),
-        F.array_join(F.slice(F.sort_array(strong, asc=False)["signal"], 1, MAX_REASONS), ",").alias("reasons"),
+    bands = {name: F.floor(F.log2(F.col(name) + 1) * _BANDS_PER_DOUBLING) for name in names}
+
+    bits = {name: F.col("surprises")[name][band] for name, band in bands.items()}
+    signals = F.array(*(F.struct(value.alias("bits"), F.lit(name).alias("name")) for name, value in bits.items()))
+    scored = envelopes.withColumn("surprises", _surprises(envelopes, bands)).withColumn("signals", signals)
+    strongest = F.sort_array(F.filter("signals", lambda signal: signal["bits"] >= REASON_BITS), asc=False)
+    return scored.select(
+        *ENVELOPE_KEY,
+        "num_passengers",
+        "num_legs",
+        F.aggregate("signals.bits", F.lit(0.0), lambda so_far, value: so_far + value).alias("score"),
+        F.array_join(F.slice(strongest["name"], 1, MAX_REASONS), ",").alias("reasons"),
     )
 
 
 def envelope_signals(silver: Silver, airports: DataFrame) -> DataFrame:
     """Per envelope, measures of its passengers, itinerary and changes. Higher is always more unusual."""
-    passengers, flights = (dedupe_rows(table.where(has_envelope_key())) for table in silver)
-    return join_passenger_legs(_itinerary_signals(flights, airports), _party_signals(passengers))
+    passengers, flights = (table.where(has_envelope_key()) for table in silver)
+    return join_passenger_legs(_itinerary_signals(flights, airports), _party_signals(dedupe_rows(passengers)))
+
+
+def _surprises(envelopes: DataFrame, bands: dict[str, Column]) -> Column:
+    """A map from signal to band to bits, for every task to look up. A signal has at most 256 bands."""
+    signal = Window.partitionBy("signal")
+    tail_share = F.sum("count").over(signal.orderBy(F.desc("band"))) / F.sum("count").over(signal)
+    cells = envelopes.withColumns(bands).unpivot([], list(bands), "signal", "band")
+    histogram = cells.groupBy("signal", "band").count().withColumn("bits", -F.log2(tail_share))
+    per_signal = histogram.groupBy("signal").agg(_as_map("band", "bits").alias("bands"))
+    return per_signal.agg(_as_map("signal", "bands")).scalar()
+
+
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
 def _party_signals(passengers: DataFrame) -> DataFrame:
@@ -63,7 +73,7 @@ def _party_signals(passengers: DataFrame) -> DataFrame:
 
     age = F.col("age")
     is_child_fare = F.col("passenger_type").isin("CHD", "INF")
-    envelopes = join_null_safe(passengers, changes.hint("merge"), ["uci"], "left").groupBy(*ENVELOPE_KEY)
+    envelopes = join_summary(passengers, changes.hint("merge"), ["uci"], "left").groupBy(*ENVELOPE_KEY)
     return envelopes.agg(
         F.count("*").alias("num_passengers"),
         F.count_if(~is_customer()).alias("anonymous_passengers"),
@@ -78,18 +88,18 @@ def _party_signals(passengers: DataFrame) -> DataFrame:
 def _itinerary_signals(flights: DataFrame, airports: DataFrame) -> DataFrame:
     departure, arrival = (parse_flight_time(F.col(name)) for name in ("departure_date", "arrival_date"))
     is_unlocated = F.col("origin_country").isNull() | F.col("destination_country").isNull()
-    legs = enrich_flights(flights, airports, COUNTRY).groupBy(*ENVELOPE_KEY, *LEG).agg(
-        F.count("*").alias("listings"),
+    listing = F.xxhash64(*FLIGHT_FIELDS)
+    legs = flights.groupBy(*ENVELOPE_KEY, *LEG).agg(
+        (F.min(listing) != F.max(listing)).alias("is_listed_twice"),
         F.bool_or(has_status(CANCELLED)).alias("is_cancelled"),
-        F.bool_or(is_unlocated).alias("is_unlocated"),
         F.bool_or(~(arrival > departure).eqNullSafe(True)).alias("is_mistimed"),
     )
-    envelopes = legs.withColumn("lead", elapsed(EVENT_TIME, departure, DAY)).groupBy(*ENVELOPE_KEY)
-    return envelopes.agg(
+    located = enrich_flights(legs, airports, COUNTRY).withColumn("lead", elapsed(EVENT_TIME, departure, DAY))
+    return located.groupBy(*ENVELOPE_KEY).agg(
         F.count("*").alias("num_legs"),
-        F.sum(F.col("listings") - 1).alias("repeated_legs"),
+        F.count_if("is_listed_twice").alias("repeated_legs"),
         F.count_if("is_cancelled").alias("cancelled_legs"),
-        F.count_if("is_unlocated").alias("unknown_airports"),
+        F.count_if(is_unlocated).alias("unknown_airports"),
         F.count_if("is_mistimed").alias("impossible_times"),
         F.greatest(F.max("lead"), F.lit(0.0)).alias("days_ahead"),
         F.greatest(-F.max("lead"), F.lit(0.0)).alias("days_after_travel"),

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, elapsed, midnight, parse_flight_time
 from paxlake.functions.values import is_customer
-from paxlake.model import CANCELLED, ENVELOPE_KEY, EVENT_TIME, PASSENGER_LEG, Silver
 from paxlake.models.layout import in_fixed_layout
 from paxlake.operators.dedupe import dedupe_rows
-from paxlake.operators.joins import join_null_safe
+from paxlake.operators.joins import join_summary
 from paxlake.operators.versions import outcomes
+from paxlake.schema import CANCELLED, ENVELOPE_KEY, EVENT_TIME, PASSENGER_LEG, Silver
 from paxlake.sources.scratch import materialize
 
 FEATURES = ("booking_class", "booking_status", "lead_band", "party_band")
@@ -50,7 +50,7 @@ def _examples(silver: Silver) -> DataFrame:
         "party_band": F.floor(F.log2("party_size")),
     }
     open_bookings = booked.where(~F.col("booking_status").eqNullSafe(CANCELLED))
-    return join_null_safe(open_bookings, parties.hint("merge"), ENVELOPE_KEY).select(
+    return join_summary(open_bookings, parties.hint("merge"), ENVELOPE_KEY).select(
         *PASSENGER_LEG,
         EVENT_TIME,
         F.col("current_status").eqNullSafe(CANCELLED).alias("is_cancelled"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paxlake.analytics.customers import baskets, frequent_sets, visits
 from paxlake.functions.times import midnight
-from paxlake.model import EVENT_TIME, Silver
+from paxlake.schema import EVENT_TIME, Silver
 from paxlake.sources.scratch import materialize
 
 # How many joint visits general popularity counts for in a country's affinities.

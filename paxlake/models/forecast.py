@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, utc_date
-from paxlake.model import Silver
 from paxlake.operators.aggregates import daily_counts
 from paxlake.operators.enrich import COUNTRY, join_origin
 from paxlake.operators.filters import with_departure
 from paxlake.operators.versions import confirmed_legs
+from paxlake.schema import Silver
 from paxlake.sources.scratch import materialize
 
 LOOKBACK_WEEKS = (1, 2, 4, 8, 13, 26)

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxlake.model import REPORT_YEAR
 from paxlake.models import age, anomalies, cancellation, destinations, forecast, segments
+from paxlake.schema import REPORT_YEAR
 from paxlake.sources.dataset import Dataset
 
 TRAINING_CUTOFF = date(REPORT_YEAR, 9, 1)

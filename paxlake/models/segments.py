@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_plausible_age, has_status, is_customer
-from paxlake.model import CANCELLED, HOME_AIRLINE, Silver
 from paxlake.models.layout import in_fixed_layout
 from paxlake.operators.versions import newest, versions
+from paxlake.schema import CANCELLED, HOME_AIRLINE, Silver
 from paxlake.sources.scratch import materialize
 
 # Fitted numbers are rounded to this many decimals, below which they depend on the order of summation.

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paxlake.model import ADULT_AGE
+from paxlake.schema import ADULT_AGE
 
 
 def passenger_count() -> Column:

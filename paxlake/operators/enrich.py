@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.zones import day_of_week, resolve_zone, to_local_time, zone_source
-from paxlake.model import EVENT_TIME, HOME_ZONE
+from paxlake.schema import EVENT_TIME, HOME_ZONE
 
 ROLE_ATTRIBUTES = ("country", "timezone", "airport_id", "altitude", "city")
 COUNTRY = ("country",)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, midnight, parse_flight_time, shift
-from paxlake.model import CONFIRMED, EVENT_TIME, HOME_AIRLINE, HOME_COUNTRY
+from paxlake.schema import CONFIRMED, EVENT_TIME, HOME_AIRLINE, HOME_COUNTRY
 
 
 def in_event_dates(start: date, end: date, whole_end_day: bool = True) -> Column:

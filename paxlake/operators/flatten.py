@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import parse_event_time
 from paxlake.functions.values import has_envelope_key
-from paxlake.model import EVENT_TIME, TRAVEL_RECORD, Silver
+from paxlake.schema import EVENT_TIME, TRAVEL_RECORD, Silver
 from paxlake.specs import load_spec
 
 Entries = Sequence[Mapping[str, str]]
@@ -74,8 +74,11 @@ def flatten_flights(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return apply_transform_spec(bronze, FLIGHT_ROWS, keep)
 
 
-def flatten_envelopes(bronze: DataFrame) -> Silver:
-    return Silver(flatten_passengers(bronze), flatten_flights(bronze))
+def flatten_envelopes(
+    bronze: DataFrame, passenger_spec: Mapping = PASSENGER_ROWS, flight_spec: Mapping = FLIGHT_ROWS
+) -> Silver:
+    """The passenger rows and the flight rows of a bronze batch."""
+    return Silver(apply_transform_spec(bronze, passenger_spec), apply_transform_spec(bronze, flight_spec))
 
 
 def flatten_passenger_legs(bronze: DataFrame) -> DataFrame:

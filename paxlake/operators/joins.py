@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxlake.model import ENVELOPE_KEY
+from paxlake.schema import ENVELOPE_KEY
 
 
 def join_passenger_legs(
@@ -28,6 +28,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give each row the one ``summary`` row of its key, even if a third of all rows share that key.
+
+    A plain join would reuse the shuffle that grouped the summary, and then adaptive execution cannot
+    split the hot key's partition. On null-safe keys Spark shuffles the small summary afresh, and it can.
+    """
+    return join_null_safe(rows, summary, keys, how)
+
+
 def restrict_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``wanted``, where null equals null.
 

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxlake.functions import times, zones
-from paxlake.model import (
+from paxlake.operators import aggregates, dedupe, enrich, filters, flatten, joins, ordered, versions
+from paxlake.operators.enrich import COUNTRY
+from paxlake.operators.versions import ALL_FIELDS
+from paxlake.schema import (
     ENVELOPE_KEY,
     EVENT_TIME,
     HOME_ZONE,
@@ -17,9 +20,6 @@ from paxlake.model import (
     PASSENGER_LEG,
     REPORT_YEAR,
 )
-from paxlake.operators import aggregates, dedupe, enrich, filters, flatten, joins, ordered, versions
-from paxlake.operators.enrich import COUNTRY
-from paxlake.operators.versions import ALL_FIELDS
 from paxlake.sources.dataset import Dataset
 from paxlake.sources.scratch import scratch_uri
 from paxlake.sources.tables import overwrite_table

@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_envelope_key, has_status, is_customer
-from paxlake.model import (
+from paxlake.operators.dedupe import dedupe_by_key
+from paxlake.operators.joins import join_passenger_legs
+from paxlake.operators.ordered import Scan, by_ordered_group, outsized_groups
+from paxlake.schema import (
     CONFIRMED,
     ENVELOPE_KEY,
     EVENT_TIME,
@@ -26,9 +29,6 @@ from paxlake.model import (
     PASSENGER_LEG,
     Silver,
 )
-from paxlake.operators.dedupe import dedupe_by_key
-from paxlake.operators.joins import join_passenger_legs
-from paxlake.operators.ordered import Scan, by_ordered_group, outsized_groups
 from paxlake.sources.tables import run_together
 
 UNCONFIRMED = "is_unconfirmed"
@@ -60,6 +60,11 @@ def versions(silver: Silver, *columns: str, identity: str = "crid") -> DataFrame
     return join_passenger_legs(flights, passengers)
 
 
+def narrow(pairs: DataFrame, *columns: str, keys: Sequence[str] = PASSENGER_LEG) -> DataFrame:
+    """Versions that are paired already, cut down to ``columns`` and those that take precedence over them."""
+    return pairs.select(*keys, *_deciding(version_order(pairs, keys), (UNCONFIRMED, *columns)))
+
+
 def newest(rows: DataFrame, *summaries: Column, keys: Sequence[str] = PASSENGER_LEG) -> DataFrame:
     """The newest of the given versions per key, with optional aggregates over all of them."""
     return dedupe_by_key(rows, keys, version_order(rows, keys), *summaries)

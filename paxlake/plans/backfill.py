@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paxlake.functions.times import utc_month
-from paxlake.model import EVENT_TIME
 from paxlake.operators.dedupe import merge_batches
+from paxlake.schema import EVENT_TIME
 from paxlake.sources.tables import read_table
 
 MONTH = "event_month"

@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from paxlake.functions.times import parse_day
-from paxlake.model import BOOKING_SCHEMA
-from paxlake.operators.dedupe import dedupe_by_key
+from paxlake.functions.zones import zone_ids
+from paxlake.operators.dedupe import dedupe_rows
+from paxlake.operators.flatten import travel_records
 from paxlake.plans.gold import GoldRules, build_gold
-from paxlake.plans.layers import Lake, build_bronze, clean_layer, load_silver
+from paxlake.plans.layers import FeedFormat, Lake, build_bronze, clean_layer, load_silver, merge_into_silver
 from paxlake.plans.reports import REPORTS
-from paxlake.sources.airports import AIRPORT_FIELDS, read_airport_lines
+from paxlake.plans.upserts import GoldTable
+from paxlake.sources.airports import read_directory
+from paxlake.sources.scratch import materialize
 from paxlake.sources.tables import overwrite_table, run_together
 
 
@@ -28,30 +32,58 @@ def run(
     end_date: str,
     rules: GoldRules = GoldRules(),
     reports: Sequence[str] = tuple(REPORTS),
-    schema: StructType = BOOKING_SCHEMA,
+    feed: FeedFormat = FeedFormat(),
+    incremental: bool = False,
 ) -> dict[str, DataFrame]:
-    """Load a folder of booking files into the lake at ``output_uri`` and rebuild gold and the reports.
+    """Load a folder of booking files into the lake at ``output_uri``, and overwrite gold and the reports.
 
     The dates, as ``YYYY-MM-DD``, take the place of those in ``rules``. Bad arguments and missing inputs
-    are rejected before anything is written. Silver keeps what earlier runs loaded and is cleaned of
-    repeats, so running again on the same files, also after a failure, changes no result.
+    are rejected before anything is written. Silver keeps what earlier runs loaded, without repeats, so
+    running again on the same files, also after a failure, changes no result.
+
+    By default all of silver is cleaned and paired again. An ``incremental`` run gives the same results,
+    but rewrites no history and pairs only the envelopes that were delivered.
 
     Returns the stored reports by name.
     """
     rules = replace(rules, start=parse_day(start_date), end=parse_day(end_date))
     if unknown := sorted(set(reports) - set(REPORTS)):
         raise ValueError(f"unknown reports {unknown}; choose from {sorted(REPORTS)}")
-    airport_lines = read_airport_lines(spark, airports_uri).drop("line_text")
-    airports = dedupe_by_key(airport_lines, ["airport_id", "iata"], ["line_order"]).select(*AIRPORT_FIELDS)
+    if rules.zone not in (None, *zone_ids()):
+        raise ValueError(f"unknown time zone {rules.zone!r}")
+    directory = read_directory(spark, airports_uri, feed.airport_spec)
 
     lake = Lake(spark, output_uri)
-    load_silver(lake, build_bronze(lake, input_uri, schema))
-    clean_layer(spark, lake.silver_uri)
-    gold = overwrite_table(build_gold(lake.read_silver(), airports, rules), lake.gold_uri)
-    return publish_reports(lake, gold, reports)
+    airports, bronze = run_together(
+        spark, partial(materialize, directory, "airports"), partial(build_bronze, lake, input_uri, feed.booking_schema)
+    )
+    if incremental:
+        lake.travel_records.replace(dedupe_rows(travel_records(bronze)))
+        merge_into_silver(lake, feed.flatten(bronze))
+        gold = _catch_up(lake, airports, rules)
+    else:
+        load_silver(lake, bronze, feed)
+        clean_layer(spark, lake.silver_uri)
+        gold = build_gold(lake.read_silver(), airports, rules)
+    return publish_reports(lake, overwrite_table(gold, lake.gold_uri), reports)
 
 
 def publish_reports(lake: Lake, gold: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
     """Overwrite the named reports, each in a folder of its own, and return them as stored."""
     writes = {name: partial(overwrite_table, REPORTS[name](gold), lake.report_uri(name)) for name in names}
     return dict(zip(writes, run_together(lake.spark, *writes.values())))
+
+
+def _catch_up(lake: Lake, airports: DataFrame, rules: GoldRules) -> DataFrame:
+    """Gold, from a table that takes in whichever silver versions it has not seen, a stopped run's included.
+
+    The table is named after the rules and the directory, so a change in either starts a new one.
+    """
+    directory_hash = airports.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+    edition = sha256(f"{rules} {directory_hash}".encode()).hexdigest()[:16]
+    table = GoldTable(lake.spark, f"{lake.root}/seats/{edition}", airports, rules)
+    if unseen := table.next_version():
+        table.upsert(lake.read_silver(), lake.read_silver(since=unseen), lake.silver_version())
+    else:
+        table.rebuild(lake.read_silver(), lake.silver_version())
+    return table.read()

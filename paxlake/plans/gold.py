@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from paxlake.functions.times import parse_flight_time
 from paxlake.functions.values import has_status
 from paxlake.functions.zones import day_of_week, to_local_time
-from paxlake.model import (
+from paxlake.operators.enrich import COUNTRY, join_destination, join_origin, join_origin_zone
+from paxlake.operators.filters import filter_carrier_origin, filter_event_dates
+from paxlake.operators.versions import UNCONFIRMED, newest, versions
+from paxlake.schema import (
     CONFIRMED,
     ENVELOPE_KEY,
     EVENT_TIME,
@@ -23,9 +26,6 @@ from paxlake.model import (
     REPORT_YEAR,
     Silver,
 )
-from paxlake.operators.enrich import COUNTRY, join_destination, join_origin, join_origin_zone
-from paxlake.operators.filters import filter_carrier_origin, filter_event_dates
-from paxlake.operators.versions import newest, versions
 
 GOLD_COLUMNS = (
     "crid",
@@ -82,14 +82,14 @@ class GoldRules:
 
     @property
     def deciding_columns(self) -> tuple[str, ...]:
-        """The columns of a version that :meth:`is_wanted` looks at."""
-        return ("booking_status", "operating_airline") if self.follow_handovers else ("booking_status",)
+        """The silver columns that :meth:`is_wanted` needs. Every version says whether it is confirmed."""
+        status = () if self.status == CONFIRMED else ("booking_status",)
+        return (*status, "operating_airline") if self.follow_handovers else status
 
     def is_wanted(self) -> Column:
         """Whether the newest version in scope puts its passenger-leg in gold."""
-        if self.follow_handovers:
-            return has_status(self.status) & F.col("operating_airline").eqNullSafe(self.airline)
-        return has_status(self.status)
+        wanted = ~F.col(UNCONFIRMED) if self.status == CONFIRMED else has_status(self.status)
+        return wanted & F.col("operating_airline").eqNullSafe(self.airline) if self.follow_handovers else wanted
 
     def with_identity(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.identity, F.coalesce("crid", "uci")) if self.identify_by_uci else rows
@@ -101,12 +101,21 @@ class GoldRules:
 
 def build_gold(silver: Silver, airports: DataFrame, rules: GoldRules = GoldRules()) -> DataFrame:
     """One row per passenger-leg in scope whose newest version has the wanted status."""
+    return select_gold(current_seats(silver, airports, rules), rules)
+
+
+def current_seats(silver: Silver, airports: DataFrame, rules: GoldRules) -> DataFrame:
+    """The newest version of every passenger-leg in scope, of any status, with its countries and local time."""
     person = ("age", "crid") if rules.identify_by_uci else ("age",)
     in_scope = silver_in_scope(silver, airports, rules)
     history = versions(in_scope, *person, *rules.deciding_columns, identity=rules.identity)
-    kept = newest(history, keys=rules.keys).where(rules.is_wanted())
-    located = join_destination(kept, airports, COUNTRY).withColumn("origin_country", F.lit(rules.country))
-    return gold_columns(_with_local_time(located, airports, rules), rules.identity)
+    located = join_destination(newest(history, keys=rules.keys), airports, COUNTRY)
+    return _with_local_time(located.withColumn("origin_country", F.lit(rules.country)), airports, rules)
+
+
+def select_gold(seats: DataFrame, rules: GoldRules) -> DataFrame:
+    """The rows and columns of :func:`current_seats` that make up gold."""
+    return gold_columns(seats.where(rules.is_wanted()), rules.identity)
 
 
 def silver_in_scope(silver: Silver, airports: DataFrame, rules: GoldRules) -> Silver:

@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paxlake.model import BOOKING_SCHEMA, ENVELOPE_KEY, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
+from paxlake.operators.aggregates import stack
 from paxlake.operators.dedupe import dedupe_rows
-from paxlake.operators.flatten import flatten_envelopes, travel_records, with_event_time
+from paxlake.operators.flatten import FLIGHT_ROWS, PASSENGER_ROWS, flatten_envelopes, travel_records, with_event_time
 from paxlake.operators.joins import restrict_to
+from paxlake.schema import BOOKING_SCHEMA, ENVELOPE_KEY, EVENT_TIME, Silver
+from paxlake.sources.airports import AIRPORT_COLUMNS
 from paxlake.sources.bookings import read_bookings
 from paxlake.sources.filesystem import Folder
 from paxlake.sources.tables import overwrite_table, run_together
+from paxlake.sources.typed_csv import ColumnSpec
 from paxlake.sources.versioned import VersionedTable
 
 
+class FeedFormat(NamedTuple):
+    """How the input files are read and flattened. Extend the defaults to carry more fields into silver."""
+
+    booking_schema: StructType = BOOKING_SCHEMA
+    passenger_spec: Mapping = PASSENGER_ROWS
+    flight_spec: Mapping = FLIGHT_ROWS
+    airport_spec: ColumnSpec = AIRPORT_COLUMNS
+
+    def flatten(self, bronze: DataFrame) -> Silver:
+        return flatten_envelopes(bronze, self.passenger_spec, self.flight_spec)
+
+
 class Lake:
     """The layers under one root folder. No table lies inside another one's folder."""
 
@@ -29,14 +45,19 @@ class Lake:
         self.silver_uri = f"{self.root}/silver"
         self.gold_uri = f"{self.root}/gold"
         self.travel_records = VersionedTable(spark, f"{self.silver_uri}/travelrecord")
-        self.passengers = VersionedTable(spark, f"{self.silver_uri}/passengers", PASSENGERS_SCHEMA)
-        self.flights = VersionedTable(spark, f"{self.silver_uri}/flights", FLIGHTS_SCHEMA)
+        self.passengers = VersionedTable(spark, f"{self.silver_uri}/passengers")
+        self.flights = VersionedTable(spark, f"{self.silver_uri}/flights")
 
     def report_uri(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
-    def read_silver(self) -> Silver:
-        return Silver(self.passengers.read(), self.flights.read())
+    def read_silver(self, since: int = 0) -> Silver:
+        """The flat history, or the part of it that was written ``since`` a version."""
+        return Silver(self.passengers.read(since=since), self.flights.read(since=since))
+
+    def silver_version(self) -> int:
+        """The last version that both flat tables have reached."""
+        return min(self.passengers.next_version(), self.flights.next_version()) - 1
 
     def append_silver(self, rows: Silver) -> None:
         run_together(
@@ -56,25 +77,27 @@ def store_bronze(lake: Lake, envelopes: DataFrame) -> DataFrame:
     return overwrite_table(with_event_time(envelopes), lake.bronze_uri)
 
 
-def load_silver(lake: Lake, bronze: DataFrame) -> None:
+def load_silver(lake: Lake, bronze: DataFrame, feed: FeedFormat = FeedFormat()) -> None:
     """Fan a bronze batch out: its travel records replace the last, its flat rows are appended."""
     run_together(
         lake.spark,
         partial(lake.travel_records.replace, travel_records(bronze)),
-        partial(lake.append_silver, flatten_envelopes(bronze)),
+        partial(lake.append_silver, feed.flatten(bronze)),
     )
 
 
 def clean_layer(spark: SparkSession, uri: str, tables: Sequence[str] | None = None) -> None:
     """Rewrite the named tables of a layer, by default all of them, without repeated rows.
 
-    Readers keep seeing the old table until the new one is complete.
+    Readers keep seeing the old table until the new one is complete. Each new file is in order of event
+    time, so that a date filter can skip most of it.
     """
 
     def clean(name: str) -> None:
         table = VersionedTable(spark, f"{uri}/{name}")
         if tables is not None or table.versions():
-            table.replace(dedupe_rows(table.read()))
+            rows = dedupe_rows(table.read())
+            table.replace(rows.sortWithinPartitions(EVENT_TIME) if EVENT_TIME in rows.columns else rows)
 
     names = Folder(spark, uri).glob("*") if tables is None else tables
     run_together(spark, *(partial(clean, name) for name in names))
@@ -88,7 +111,7 @@ def merge_into_silver(lake: Lake, batch: Silver) -> None:
     """
 
     def merge(table: VersionedTable, rows: DataFrame) -> None:
-        table.append(_missing_rows(table.read(), rows))
+        table.append(_missing_rows(table.read(), rows) if table.versions() else dedupe_rows(rows))
 
     run_together(
         lake.spark,
@@ -98,9 +121,6 @@ def merge_into_silver(lake: Lake, batch: Silver) -> None:
 
 
 def _missing_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
-    same_envelopes = restrict_to(history, batch, ENVELOPE_KEY)
-    both = same_envelopes.withColumn("is_stored", F.lit(True)).unionByName(
-        batch.withColumn("is_stored", F.lit(False))
-    )
+    both = stack("is_stored", {True: restrict_to(history, batch, ENVELOPE_KEY), False: batch})
     distinct = both.groupBy(*history.columns).agg(F.max("is_stored").alias("is_stored"))
     return distinct.where(~F.col("is_stored")).drop("is_stored")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import midnight, utc_date, utc_month
-from paxlake.model import ENVELOPE_KEY, EVENT_TIME, PASSENGER_LEG, PASSENGERS_SCHEMA, REPORT_YEAR, Silver
 from paxlake.operators.aggregates import count_side_by_side, stack
 from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.flatten import flatten_envelopes, flatten_passengers, with_event_time
@@ -21,28 +20,40 @@ from paxlake.plans.backfill import MONTH, MonthlyTable
 from paxlake.plans.gold import GoldRules
 from paxlake.plans.layers import Lake
 from paxlake.plans.resumable import FileLoader
-from paxlake.sources.archive import restore_booking_files, restore_text_file
+from paxlake.schema import ENVELOPE_KEY, EVENT_TIME, PASSENGER_LEG, PASSENGERS_SCHEMA, REPORT_YEAR
+from paxlake.sources.archive import restore_booking_files, restore_text_file, split_by_file
 from paxlake.sources.bookings import describe_lines
 from paxlake.sources.dataset import Dataset
 from paxlake.sources.scratch import materialize, scratch_uri
 from paxlake.sources.tables import overwrite_table, run_together
-from paxlake.sources.versioned import KeyedTable, VersionedTable
+from paxlake.sources.versioned import VersionedTable
 
+REPORT_DATES = (f"{REPORT_YEAR}-01-01", f"{REPORT_YEAR}-12-31")
 SECOND_BATCH_FROM = date(REPORT_YEAR, 7, 1)
 BACKFILL_MONTHS = tuple(f"{REPORT_YEAR}-{month:02d}" for month in (4, 5, 6))
 
 
 def run_end_to_end(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the raw booking files on top of the silver history, and return the stored country statistics."""
-    data, lake, rules = Dataset(spark, folder), _lake(spark, output), GoldRules()
+    data, lake = Dataset(spark, folder), _lake(spark, output)
     bookings_uri, airports_uri, _ = run_together(
         spark,
         lambda: restore_booking_files(data.booking_lines),
         lambda: restore_text_file(data.airport_lines),
         lambda: lake.append_silver(data.silver),
     )
-    dates = (rules.start.isoformat(), rules.end.isoformat())
-    stored = end_to_end.run(spark, bookings_uri, airports_uri, lake.root, *dates, reports=["country_stats"])
+    stored = end_to_end.run(spark, bookings_uri, airports_uri, lake.root, *REPORT_DATES, reports=["country_stats"])
+    return stored["country_stats"]
+
+
+def run_incremental(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the raw booking files in two incremental runs, and return the stored country statistics."""
+    data, lake = Dataset(spark, folder), _lake(spark, output)
+    lake.append_silver(data.silver)
+    airports_uri = restore_text_file(data.airport_lines)
+    for lines in split_by_file(data.booking_lines):
+        locations = (restore_booking_files(lines), airports_uri, lake.root)
+        stored = end_to_end.run(spark, *locations, *REPORT_DATES, reports=["country_stats"], incremental=True)
     return stored["country_stats"]
 
 
@@ -136,10 +147,9 @@ def backfill_month_partitions(spark: SparkSession, folder: str, output: str | No
 def upsert_gold(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store gold, apply the delivered events to it, and return the inserts, updates and deletes."""
     data = Dataset(spark, folder)
-    table = KeyedTable(spark, output or scratch_uri(spark, "gold"), PASSENGER_LEG)
-    table.replace(_gold(data))
-    batch = flatten_envelopes(with_event_time(data.booking_events))
-    changes = upserts.upsert_gold(table, data.silver, batch, data.airports)
+    table = upserts.GoldTable(spark, output or scratch_uri(spark, "gold"), data.airports)
+    table.rebuild(data.silver)
+    changes = table.upsert(data.silver, flatten_envelopes(with_event_time(data.booking_events)))
     return changes.select(*PASSENGER_LEG, "change", "age", "destination_country", *ENVELOPE_KEY)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from paxlake.functions.times import parse_flight_time
 from paxlake.functions.values import is_customer
 from paxlake.functions.zones import day_of_week, season, to_local_time
-from paxlake.model import ADULT_AGE, ENVELOPE_KEY, HOME_ZONE, LEG
 from paxlake.operators.aggregates import age_bands, mean_age, passenger_count, share_within
 from paxlake.operators.filters import filter_known_age
+from paxlake.schema import ADULT_AGE, ENVELOPE_KEY, HOME_ZONE, LEG
 
 GROUP_SIZE = 10
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paxlake.model import BRONZE_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
 from paxlake.operators.flatten import flatten_flights, flatten_passengers, with_event_time
+from paxlake.schema import BRONZE_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
 from paxlake.sources.bookings import list_booking_files, read_bookings
 from paxlake.sources.versioned import VersionedTable
 

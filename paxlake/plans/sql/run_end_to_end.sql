@@ -1,35 +1 @@
-WITH all_passengers AS (
-    SELECT envelop_number, formatted_timestamp, crid, age FROM passenger_rows
-    UNION
-    SELECT envelop_number, formatted_timestamp, p ->> 'crid',
-           try_cast(regexp_extract(p ->> 'age', '^[-+]?\d+$') AS BIGINT)
-    FROM (SELECT *, unnest(passengers) AS p FROM bronze_lines)
-), all_flights AS (
-    SELECT envelop_number, formatted_timestamp, booking_status, operating_airline,
-           departure_date, origin_airport, destination_airport
-    FROM flight_rows
-    UNION
-    SELECT envelop_number, formatted_timestamp, p ->> 'bookingStatus', p ->> '$.flight.operatingAirline',
-           p ->> '$.flight.departureDate', p ->> '$.flight.originAirport', p ->> '$.flight.destinationAirport'
-    FROM (SELECT *, unnest(products) AS p FROM bronze_lines)
-), countries AS (
-    SELECT iata, country FROM airport_file WHERE airport_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY iata ORDER BY airport_id, line_number DESC) = 1
-), newest AS (
-    SELECT booking_status, age, d.country AS destination_country
-    FROM all_passengers
-    JOIN all_flights USING (envelop_number, formatted_timestamp)
-    JOIN countries o ON o.iata = origin_airport
-    LEFT JOIN countries d ON d.iata = destination_airport
-    WHERE operating_airline = 'KL' AND o.country = 'Netherlands'
-        AND formatted_timestamp BETWEEN TIMESTAMP '2019-01-01' AND TIMESTAMP '2019-12-31'
-    QUALIFY row_number() OVER (
-        PARTITION BY crid, departure_date, origin_airport, destination_airport
-        ORDER BY formatted_timestamp DESC, envelop_number DESC,
-                 booking_status IS DISTINCT FROM 'CONFIRMED' DESC, age DESC NULLS LAST) = 1
-)
-SELECT destination_country, count(*) FILTER (age >= 18) AS num_adults,
-       count(*) FILTER (age < 18) AS num_children, avg(age) AS avg_age
-FROM newest
-WHERE booking_status = 'CONFIRMED' AND age IS NOT NULL
-GROUP BY ALL
+SELECT * FROM loaded_country_stats

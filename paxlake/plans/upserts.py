@@ -4,42 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxlake.model import ENVELOPE_KEY, LEG, Silver
 from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.operators.joins import restrict_to
-from paxlake.operators.versions import versions
-from paxlake.plans.gold import GoldRules, build_gold, silver_in_scope
+from paxlake.operators.versions import newest
+from paxlake.plans.gold import GoldRules, current_seats, select_gold
+from paxlake.schema import ENVELOPE_KEY, Silver
 from paxlake.sources.airports import AIRPORT_FIELDS, read_airport_lines
 from paxlake.sources.scratch import materialize
 from paxlake.sources.tables import overwrite_table
 from paxlake.sources.versioned import KeyedTable, VersionedTable
 
 
-def upsert_gold(
-    gold: KeyedTable, history: Silver, batch: Silver, airports: DataFrame, rules: GoldRules = GoldRules()
-) -> DataFrame:
-    """Bring stored gold to what a rebuild from ``history`` and ``batch`` would give.
+class GoldTable:
+    """Stored gold that takes in a batch by shuffling and writing only what the batch touches.
 
-    Only the passenger-legs that the batch touches are computed again, but from their whole history, so
-    an old version that arrives late cannot revive a cancelled booking. ``history`` may or may not hold
-    the batch already. Returns the rows that changed, with ``change`` as insert, update or delete.
+    Passenger-legs that dropped out of gold keep their newest version here, hidden from readers, so an old
+    version that arrives late cannot revive a cancelled booking. Other rules or airports need a rebuild.
     """
-    silver = history.union(batch)
-    touched = materialize(_touched_keys(silver, batch, airports, rules), "touched")
-    related = Silver(
-        restrict_to(rules.with_identity(silver.passengers), touched, [rules.identity]),
-        restrict_to(silver.flights, touched, LEG),
-    )
-    rebuilt = restrict_to(build_gold(related, airports, rules), touched, rules.keys)
-    stored = restrict_to(gold.read(), touched, rules.keys)
 
-    differences = compare_by_key(stored, rebuilt, rules.keys, only_old="delete")
-    changes = materialize(differences.where(F.col("change") != "unchanged"), "changes")
-    gold.upsert(changes.withColumnRenamed("change", "_change"), delete=F.col("_change") == "delete")
-    return changes
+    def __init__(self, spark: SparkSession, uri: str, airports: DataFrame, rules: GoldRules = GoldRules()):
+        self.airports = airports
+        self.rules = rules
+        self._seats = KeyedTable(spark, uri, rules.keys)
+
+    def read(self) -> DataFrame:
+        return select_gold(self._seats.read(), self.rules)
+
+    def next_version(self) -> int:
+        return self._seats.next_version()
+
+    def rebuild(self, silver: Silver, version: int | None = None) -> None:
+        self._seats.replace(current_seats(silver, self.airports, self.rules), version)
+
+    def upsert(self, history: Silver, batch: Silver, version: int | None = None) -> DataFrame:
+        """Bring gold to what a rebuild from ``history`` and ``batch`` would give.
+
+        ``history`` may or may not hold the batch already. It is needed because a row of the batch also
+        pairs with the rows that its envelope got earlier. Returns the gold rows that changed, with
+        ``change`` as insert, update or delete.
+        """
+        keys = self.rules.keys
+        envelopes = batch.passengers.select(*ENVELOPE_KEY).union(batch.flights.select(*ENVELOPE_KEY))
+        envelopes = materialize(envelopes.dropna().distinct(), "envelopes")
+        partners = Silver(*(rows.join(envelopes, list(ENVELOPE_KEY), "semi") for rows in history))
+
+        offered = materialize(current_seats(partners.union(batch), self.airports, self.rules), "offered")
+        old = materialize(restrict_to(self._seats.read(), offered, keys), "replaced")
+        new = newest(old.unionByName(offered), keys=keys)
+        self._seats.upsert(new, version=version)
+
+        changes = compare_by_key(select_gold(old, self.rules), select_gold(new, self.rules), keys, only_old="delete")
+        return changes.where(F.col("change") != "unchanged")
 
 
 def upsert_airports(directory: VersionedTable, file_uri: str, quarantine_uri: str) -> DataFrame:
@@ -79,11 +97,3 @@ def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], only_old
     )
     labelled = paired.select(F.coalesce("new", "old").alias("row"), change.alias("change"))
     return labelled.select("row.*", "change")
-
-
-def _touched_keys(silver: Silver, batch: Silver, airports: DataFrame, rules: GoldRules) -> DataFrame:
-    """The passenger-legs in scope that have a version in one of the batch's envelopes."""
-    envelopes = batch.passengers.select(*ENVELOPE_KEY).union(batch.flights.select(*ENVELOPE_KEY))
-    in_scope = silver_in_scope(silver, airports, rules)
-    in_batch = Silver(*(restrict_to(table, envelopes, ENVELOPE_KEY) for table in in_scope))
-    return versions(in_batch, identity=rules.identity).select(*rules.keys).distinct()

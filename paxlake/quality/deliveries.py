@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, SECOND, elapsed, utc_date
 from paxlake.functions.values import has_envelope_key
-from paxlake.model import ENVELOPE_KEY, ENVELOPE_NUMBER, EVENT_TIME
 from paxlake.operators.flatten import with_event_time
 from paxlake.operators.ordered import value_at, value_ranks
+from paxlake.schema import ENVELOPE_KEY, ENVELOPE_NUMBER, EVENT_TIME
 
 _DAY = "landed_date"
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import parse_event_time
-from paxlake.model import (
+from paxlake.operators.flatten import with_event_time
+from paxlake.quality.json_fields import FIELD_COUNTS, count_fields
+from paxlake.schema import (
     BOOKING_SCHEMA,
     ENVELOPE_NUMBER,
     EVENT_TIME,
@@ -14,8 +16,6 @@ from paxlake.model import (
     PRODUCT_LIST,
     TRAVEL_RECORD,
 )
-from paxlake.operators.flatten import with_event_time
-from paxlake.quality.json_fields import FIELD_COUNTS, count_fields
 from paxlake.sources.bookings import BOOKING_SUFFIX, is_blank, with_envelope
 from paxlake.sources.tables import read_table
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import parse_flight_time
-from paxlake.functions.values import has_envelope_key, has_status, is_customer
-from paxlake.model import ENVELOPE_KEY, MAX_AGE, ROUTE, STATUSES, Silver
+from paxlake.functions.values import has_envelope_key, is_customer
 from paxlake.operators.aggregates import count_side_by_side
 from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.enrich import COUNTRY, join_origin
@@ -15,6 +14,7 @@ from paxlake.operators.filters import in_event_dates
 from paxlake.operators.joins import join_passenger_legs
 from paxlake.operators.versions import newest, versions
 from paxlake.plans.gold import GoldRules, silver_in_scope
+from paxlake.schema import ENVELOPE_KEY, MAX_AGE, ROUTE, STATUSES, Silver
 from paxlake.sources.tables import overwrite_table
 
 
@@ -153,11 +153,12 @@ def gold_row_funnel(silver: Silver, airports: DataFrame, rules: GoldRules = Gold
         "origin": F.sum(people_in_range * F.col("home_legs")),
     }
 
-    history = versions(silver_in_scope(silver, airports, rules), "age", "booking_status", identity=rules.identity)
+    in_scope = silver_in_scope(silver, airports, rules)
+    history = versions(in_scope, "age", *rules.deciding_columns, identity=rules.identity)
     leg_stages = {
         "newest": F.count("*"),
-        "confirmed": F.count_if(has_status(rules.status)),
-        "with_age": F.count_if(has_status(rules.status) & F.col("age").isNotNull()),
+        "confirmed": F.count_if(rules.is_wanted()),
+        "with_age": F.count_if(rules.is_wanted() & F.col("age").isNotNull()),
     }
     early = _stage_rows(join_passenger_legs(legs, people), pair_stages, 1)
     return early.union(_stage_rows(newest(history, keys=rules.keys), leg_stages, 1 + len(pair_stages)))

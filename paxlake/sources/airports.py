@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.sources.typed_csv import ColumnSpec, read_csv_lines
 from paxlake.specs import load_spec
 
+# The fourteen fields of the airport file, in the order in which they stand in a line.
 AIRPORT_COLUMNS: ColumnSpec = load_spec("airport_columns")
 AIRPORT_FIELDS = tuple(column["name"] for column in AIRPORT_COLUMNS)
 NULL_MARKER = r"\N"
@@ -20,3 +22,9 @@ def read_airport_lines(spark: SparkSession, uri: str, spec: ColumnSpec = AIRPORT
 def read_airports(spark: SparkSession, uri: str, spec: ColumnSpec = AIRPORT_COLUMNS) -> DataFrame:
     """One typed row per non-empty line. Repeated lines, ids and codes all stay."""
     return read_airport_lines(spark, uri, spec).drop("line_text", "line_order")
+
+
+def read_directory(spark: SparkSession, uri: str, spec: ColumnSpec = AIRPORT_COLUMNS) -> DataFrame:
+    """The file as a directory to look codes up in. Of several lines with one id and code the last counts."""
+    lines = read_airport_lines(spark, uri, spec).drop("line_text")
+    return dedupe_by_key(lines, ["airport_id", "iata"], ["line_order"]).drop("line_order")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paxlake.sources.filesystem import Folder
 from paxlake.sources.scratch import scratch_uri
@@ -44,6 +45,12 @@ def restore_booking_files(lines: DataFrame) -> str:
     return landing.uri
 
 
+def split_by_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All archived booking lines as two deliveries of whole files."""
+    is_first = F.xxhash64("file_name") < 0
+    return lines.where(is_first), lines.where(~is_first)
+
+
 def restore_text_file(lines: DataFrame) -> str:
     """Write ``line_text`` in order of ``line_number`` to scratch space and return the URI."""
     uri = scratch_uri(lines.sparkSession, "text")

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from paxlake.model import BOOKING_SCHEMA, ENVELOPE_NUMBER, PASSENGER_LIST, PRODUCT_LIST
+from paxlake.schema import BOOKING_SCHEMA, ENVELOPE_NUMBER, PASSENGER_LIST, PRODUCT_LIST
 
 # Files that are still being written carry another ending, such as .json.tmp.
 BOOKING_SUFFIX = ".json"
 BOOKING_FILES = f"*{BOOKING_SUFFIX}"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
 
 def read_bookings(
     spark: SparkSession,
@@ -65,22 +67,24 @@ def decode_files(lines: DataFrame, schema: StructType = BOOKING_SCHEMA) -> DataF
 def with_envelope(lines: DataFrame, text: Column, schema: StructType = BOOKING_SCHEMA) -> DataFrame:
     """Add ``envelope``: the line as a ``schema`` struct, or null unless it is one JSON object.
 
-    The line is parsed to a variant and typed leaf by leaf, so that numbers may be quoted and a value
-    of the wrong kind becomes null without spoiling its neighbours. JSON lets a key occur twice in an
-    object, which the session has to be told; the last value counts.
+    Leaves are read as text and typed afterwards, so that numbers may be quoted and an unusable value
+    becomes null without spoiling its neighbours. Nearly every line takes one parse. Those that upset the
+    parser get a slower second look, which tells bad syntax from a list or object in the wrong place.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value. A line is therefore parsed as the first
-    # element of a list, and is whole only if its own checksum comes out as the second.
+    leaves = _with_text_leaves(schema)
+    # Spark ignores whatever follows the first JSON value. A line is therefore parsed inside a frame, and
+    # is whole only if the parser goes on to find the line's own checksum after it.
     checksum = F.xxhash64(text)
-    listed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
-    leaves = F.try_variant_get("_parsed", "$[0]", "variant").try_cast(_with_text_leaves(schema))
-    return (
-        lines.withColumn("_parsed", F.try_parse_json(listed))
-        .withColumn("envelope", F.when(is_whole, leaves.try_cast(schema)))
-        .drop("_parsed")
-    )
+    framed = F.concat(F.lit('{"line":'), text, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
+    frame = StructType().add("line", leaves).add("checksum", "long").add("error", "string")
+    parsed = F.col("_parsed")
+
+    is_well_formed = F.from_json(framed, "checksum long", _STRICT_JSON)["checksum"] == checksum
+    salvaged = F.coalesce(F.try_parse_json(text).try_cast(leaves), parsed["line"])
+    fits_schema = parsed["error"].isNull() & (parsed["checksum"] == checksum)
+    envelope = F.when(fits_schema, parsed["line"]).when(is_well_formed, salvaged)
+    decoded = lines.withColumn("_parsed", F.from_json(framed, frame, _STRICT_JSON))
+    return decoded.withColumn("envelope", envelope.try_cast(schema)).drop("_parsed")
 
 
 def describe_lines(lines: DataFrame, *keep: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paxlake.model import DELIVERY_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
+from paxlake.schema import DELIVERY_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
 from paxlake.sources.airports import AIRPORT_COLUMNS
 from paxlake.sources.tables import read_table
 

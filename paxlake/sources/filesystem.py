@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -28,12 +30,19 @@ class Folder:
         if not self._fs.rename(self._child(source), self._child(target)):
             raise OSError(f"cannot rename {source} to {target} in {self._root}")
 
-    def create_temporary(self, name: str) -> None:
-        """Create a new folder below this one that is removed when the Spark application ends."""
-        if self._fs.exists(self._child(name)):
-            raise FileExistsError(f"{name} already exists in {self._root}")
-        self.create(name)
-        self._fs.deleteOnExit(self._child(name))
-
     def _child(self, name: str):
         return self._path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name below ``parent``, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.uri = f"{parent}/paxlake-{uuid4().hex}"
+        super().__init__(spark, self.uri)
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

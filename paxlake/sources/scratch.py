@@ -4,20 +4,39 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxlake.sources.filesystem import Folder
+from paxlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_uri(spark: SparkSession, label: str) -> str:
-    """An unused location that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused location that every executor can reach.
+
+    It lasts as long as the application, or as the :func:`scratch_scope` it was asked for in.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block when it ends, so that a job that runs for months leaves none."""
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    outer = _scope_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -46,7 +65,5 @@ def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
-        name = f"paxlake-{uuid4().hex}"
-        Folder(spark, shared).create_temporary(name)
-        _application_folders[owner] = f"{shared}/{name}"
+        _application_folders[owner] = TemporaryFolder(spark, shared).uri
     return _application_folders[owner]

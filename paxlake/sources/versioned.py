@@ -141,9 +141,10 @@ class KeyedTable:
     def next_version(self) -> int:
         return self._stored.next_version()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the content by ``rows``, one per key."""
-        version = self.next_version()
+        if version is None:
+            version = self.next_version()
         self._stored.replace(_stamp(rows, version), version)
 
     def upsert(self, rows: DataFrame, delete: Column | None = None, version: int | None = None) -> None:

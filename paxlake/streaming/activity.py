@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from paxlake.functions.times import MINUTE, micros, shift
 from paxlake.functions.values import has_status, is_customer
-from paxlake.model import CANCELLED, CONFIRMED, EVENT_TIME, PASSENGER_LIST, WAITLISTED
 from paxlake.operators.aggregates import stack
 from paxlake.operators.enrich import COUNTRY, join_origin
 from paxlake.operators.flatten import flatten_flights, with_event_time
 from paxlake.operators.joins import restrict_to
 from paxlake.operators.ordered import Scan, by_ordered_group, greatest
+from paxlake.schema import CANCELLED, CONFIRMED, EVENT_TIME, PASSENGER_LIST, WAITLISTED
 from paxlake.sources.versioned import KeyedTable
 from paxlake.streaming.job import StreamJob
 
@@ -89,7 +89,7 @@ class BookingSessions(StreamJob):
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         customers = F.explode(F.array_distinct(f"{PASSENGER_LIST}.crid")).alias("crid")
         activities = with_event_time(deliveries).dropna(subset=EVENT_TIME).select(customers, EVENT_TIME)
-        return activities.where(is_customer()).writeStream.foreachBatch(self._absorb)
+        return self._per_batch(activities.where(is_customer()), self._absorb)
 
     def _absorb(self, activities: DataFrame, batch: int) -> None:
         # Activities within one stretch as long as the gap always share a session, so they travel as one.

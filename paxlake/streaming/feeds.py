@@ -12,7 +12,8 @@ BATCH_BYTES = 8 << 30
 
 def stream_bookings(spark: SparkSession, uri: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The decoded lines of the ``*.json`` files that land in a folder."""
-    return decode_files(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(uri, pathGlobFilter=BOOKING_FILES))
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return decode_files(reader.text(uri, pathGlobFilter=BOOKING_FILES))
 
 
 def stream_table(spark: SparkSession, uri: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:

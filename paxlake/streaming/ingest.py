@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from paxlake.functions.times import DAY, shift
-from paxlake.model import (
+from paxlake.operators.flatten import flatten_flights, flatten_passengers, travel_records, with_event_time
+from paxlake.operators.ordered import by_ordered_group, greatest
+from paxlake.schema import (
     BRONZE_SCHEMA,
     DELIVERY_SCHEMA,
     ENVELOPE_KEY,
@@ -21,8 +23,6 @@ from paxlake.model import (
     TRAVEL_RECORDS_SCHEMA,
     silver_schema,
 )
-from paxlake.operators.flatten import flatten_flights, flatten_passengers, travel_records, with_event_time
-from paxlake.operators.ordered import by_ordered_group, greatest
 from paxlake.sources.scratch import materialize
 from paxlake.sources.tables import read_table, run_together
 from paxlake.sources.versioned import VersionedTable
@@ -39,7 +39,7 @@ class FileIngest(StreamJob):
         self.flights = VersionedTable(spark, f"{uri}/silver/flights", FLIGHTS_SCHEMA)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return with_event_time(lines).writeStream.foreachBatch(self._store)
+        return self._per_batch(with_event_time(lines), self._store)
 
     def _store(self, lines: DataFrame, batch: int) -> None:
         self.bronze.append(lines, batch)
@@ -103,7 +103,7 @@ class LateEnvelopeRouter(StreamJob):
         self._progress = VersionedTable(spark, f"{uri}/progress", last_landing)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return with_event_time(deliveries).writeStream.foreachBatch(self._route)
+        return self._per_batch(with_event_time(deliveries), self._route)
 
     def _route(self, records: DataFrame, batch: int) -> None:
         marks = materialize(self._high_marks(records, self._progress.read(before=batch)), "marks")

@@ -9,12 +9,14 @@ stored twice.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paxlake.sources.scratch import scratch_scope
 from paxlake.sources.versioned import KeyedTable
 
 # Applied to a job's own stream, unless the session has made a choice.
@@ -24,6 +26,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition for a join of two streams, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _starting = Lock()
@@ -59,9 +63,18 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(*sources).awaitTermination()
 
+    def _per_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """A sink that hands each batch and its number to ``store``, and clears the scratch space it used."""
+
+        def scoped(batch_rows: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                store(batch_rows, batch)
+
+        return rows.writeStream.foreachBatch(scoped)
+
     def _upserting(self, aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
         """A sink that upserts the groups that each batch has changed."""
-        return aggregated.writeStream.outputMode("update").foreachBatch(partial(self._upsert, table))
+        return self._per_batch(aggregated, partial(self._upsert, table)).outputMode("update")
 
     @staticmethod
     def _upsert(table: KeyedTable, changed: DataFrame, batch: int) -> None:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import midnight, utc_date
-from paxlake.model import DELIVERY_SCHEMA, EVENT_TIME, REPORT_YEAR
 from paxlake.operators.aggregates import count_side_by_side
 from paxlake.operators.flatten import envelope_sizes
-from paxlake.sources.archive import LandingFolder
+from paxlake.schema import DELIVERY_SCHEMA, EVENT_TIME, REPORT_YEAR
+from paxlake.sources.archive import LandingFolder, split_by_file
 from paxlake.sources.dataset import Dataset
 from paxlake.sources.scratch import scratch_uri
 from paxlake.sources.tables import append_table, run_together
@@ -31,11 +31,9 @@ RESTART_DAY = date(REPORT_YEAR, 7, 1)
 
 def stream_ingest_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the booking files into bronze and silver as they land, and count what was stored per day."""
-    lines, landing = Dataset(spark, folder).booking_lines, LandingFolder(spark)
-    job = FileIngest(spark, _root(spark, output))
-    lands_first = F.xxhash64("file_name") < 0
-    for delivery in (lands_first, ~lands_first):
-        landing.land(lines.where(delivery))
+    job, landing = FileIngest(spark, _root(spark, output)), LandingFolder(spark)
+    for lines in split_by_file(Dataset(spark, folder).booking_lines):
+        landing.land(lines)
         job.catch_up(stream_bookings(spark, landing.uri))
 
     bronze, passengers, flights = (

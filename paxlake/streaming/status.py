@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from paxlake.model import ENVELOPE_KEY, LEG, PASSENGER_LEG, silver_schema
 from paxlake.operators.aggregates import age_bands
 from paxlake.operators.enrich import COUNTRY, join_destination
 from paxlake.operators.flatten import flatten_passenger_legs, with_event_time
 from paxlake.operators.joins import restrict_to
-from paxlake.operators.versions import newest, with_unconfirmed
+from paxlake.operators.versions import narrow, newest, with_unconfirmed
 from paxlake.plans.gold import GoldRules, legs_in_scope
+from paxlake.schema import ENVELOPE_KEY, LEG, PASSENGER_LEG, silver_schema
 from paxlake.sources.versioned import KeyedTable, VersionedTable
 from paxlake.streaming.job import StreamJob
 
@@ -39,7 +39,8 @@ class CurrentStatus(StreamJob):
         return self._table.read()
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return self._upserting(newest(_versions(deliveries)).select(*self.COLUMNS), self._table)
+        current = newest(narrow(_versions(deliveries), *self.COLUMNS))
+        return self._upserting(current.select(*self.COLUMNS), self._table)
 
 
 class LiveCountryStats(StreamJob):
@@ -62,9 +63,10 @@ class LiveCountryStats(StreamJob):
         return self._statistics.read().drop("age_sum")
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        in_scope = legs_in_scope(self.rules.with_identity(_versions(deliveries)), self.airports, self.rules)
-        current = newest(in_scope.drop("origin_country"), keys=self.rules.keys)
-        return current.writeStream.outputMode("update").foreachBatch(self._refresh)
+        rules = self.rules
+        in_scope = legs_in_scope(rules.with_identity(_versions(deliveries)), self.airports, rules)
+        current = newest(narrow(in_scope, "age", *rules.deciding_columns, keys=rules.keys), keys=rules.keys)
+        return self._per_batch(current, self._refresh).outputMode("update")
 
     def _refresh(self, current: DataFrame, batch: int) -> None:
         counts = self.rules.is_wanted() & F.col("age").isNotNull()

@@ -169,11 +169,11 @@ def _envelope(draw: random.Random) -> dict:
 
     def product() -> dict:
         fields = as_sent(_flight(draw))
-        own = {name: fields.pop(name) for name in ("aircraftType", "bookingClass", "bookingStatus", "codeshareAgreement")}
-        return own | {"flight": mostly(fields)}
+        own = ("aircraftType", "bookingClass", "bookingStatus", "codeshareAgreement")
+        return {name: fields.pop(name) for name in own} | {"flight": mostly(fields)}
 
     moment = draw.choice(MOMENTS)
-    forms = [moment.isoformat("T", "milliseconds") + "Z", moment.isoformat("T", "minutes"), moment.isoformat(" ", "minutes")]
+    forms = [moment.isoformat("T", "milliseconds") + "Z", *(moment.isoformat(gap, "minutes") for gap in "T ")]
     sent = envelope(
         mostly(draw.randrange(8)),
         draw.choice(forms if draw.random() < 0.9 else BAD_TIMES),

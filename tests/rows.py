@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from paxlake.model import DELIVERY_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA
 from paxlake.operators.flatten import flatten_envelopes, with_event_time
+from paxlake.schema import DELIVERY_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA
 from paxlake.sources.airports import AIRPORT_COLUMNS
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}

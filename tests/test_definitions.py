@@ -18,6 +18,7 @@ ORDERED_SCANS = [
     "hub_connections",
     "journey_markets",
     "overlapping_bookings",
+    "rebooking_rates",
     "delivery_lateness",
     "stream_booking_sessions",
     "stream_late_envelopes",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxlake.analytics import estimates, queries
-from paxlake.model import Silver
+from paxlake.schema import Silver
 from paxlake.sources.dataset import Dataset
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.rows import AIRPORTS, envelope, frame, leg, person, silver_of
@@ -116,4 +116,5 @@ def test_sampled_country_stats(spark, folder):
 def test_the_sample_does_not_depend_on_row_order(spark, small_data):
     data = Dataset(spark, small_data)
     shuffled = Silver(*(rows.repartition(7) for rows in data.silver))
-    assert_rows(estimates.sampled_country_stats(shuffled, data.airports), queries.sampled_country_stats(spark, small_data))
+    expected = queries.sampled_country_stats(spark, small_data)
+    assert_rows(estimates.sampled_country_stats(shuffled, data.airports), expected)

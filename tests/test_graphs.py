@@ -57,10 +57,20 @@ class TestComponents:
         sql = """SELECT DISTINCT envelop_number || '@' || formatted_timestamp AS envelope, crid
                  FROM passenger_rows WHERE crid <> '' AND envelope IS NOT NULL"""
         members = sql_rows(folder, sql)
-        envelopes = Counter(crid for _, crid in members)
-        expected = [(crid, min(circle), len(circle), envelopes[crid]) for crid, circle in components_of(members).items()]
+        envelopes, circles = Counter(crid for _, crid in members), components_of(members)
+        expected = [(crid, min(circle), len(circle), envelopes[crid]) for crid, circle in circles.items()]
         assert_rows(queries.travel_circles(spark, folder), expected)
 
+    def test_bookings(self, spark, folder):
+        sql = """SELECT DISTINCT envelop_number, formatted_timestamp, uci FROM passenger_rows
+                 WHERE uci <> '' AND envelop_number IS NOT NULL AND formatted_timestamp IS NOT NULL"""
+        members = [((time, number), uci) for number, time, uci in sql_rows(folder, sql)]
+        parties, envelopes = components_of(members), defaultdict(set)
+        for key, uci in members:
+            envelopes[min(parties[uci])].add(key)
+        expected = [(uci, len(parties[uci]), len(keys), min(keys)[0], max(keys)[0]) for uci, keys in envelopes.items()]
+        assert_rows(queries.reconstruct_bookings(spark, folder), expected)
+
     def test_a_long_chain_is_one_cluster(self, spark):
         crids = [f"c{number:03d}" for number in range(300)]
         rows = [{"uci": pair[0], "crid": crid} for pair in pairwise(crids) for crid in pair]
@@ -134,7 +144,7 @@ class TestCommunities:
         assert [row[:2] for row in rows] == list(zip(codes, weights.sum(axis=1)))
 
         community = {code: label for code, _, label in rows}
-        inside = [(route[:2], code) for route in routes if community[route[0]] == community[route[1]] for code in route[:2]]
+        inside = [((a, b), code) for a, b, *_ in routes if community[a] == community[b] for code in (a, b)]
         connected = components_of(inside + [(None, code) for code in codes])
         assert community == {code: min(members) for code, members in connected.items()}
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import midnight
-from paxlake.model import EVENT_TIME, PASSENGER_LEG, Silver
 from paxlake.models import age, anomalies, cancellation, destinations, forecast, queries, segments
 from paxlake.models.queries import FORECAST_START, TRAINING_CUTOFF
+from paxlake.schema import EVENT_TIME, PASSENGER_LEG, Silver
 from paxlake.sources.dataset import Dataset
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.rows import AIRPORTS, envelope, frame, leg, person, silver_of
@@ -99,13 +99,13 @@ class TestForecast:
         assert actuals == {(country, day): counts[country, day] for country in countries for day in range(28)}
         assert all(0 <= predicted < float("inf") for *_, predicted in rows)
         if has_signal:
-            last_week_error = sum(abs(actual - counts[country, day % 7 - 7]) for (country, day), actual in actuals.items())
+            last_week_error = sum(abs(counts[country, day] - counts[country, day % 7 - 7]) for country, day in actuals)
             assert sum(abs(actual - predicted) for *_, actual, predicted in rows) <= 0.85 * last_week_error
 
     def test_the_forecast_weeks_are_not_learned_from(self, spark, medium_data):
         data = Dataset(spark, medium_data)
         earlier = data.silver.where_flights(F.col("departure_date") < FORECAST_START.isoformat())
-        full, cut = (forecast.forecast_demand(silver, data.airports, FORECAST_START) for silver in (data.silver, earlier))
+        full, cut = (forecast.forecast_demand(rows, data.airports, FORECAST_START) for rows in (data.silver, earlier))
         assert_rows(cut.drop("actual_passengers"), full.drop("actual_passengers"))
 
 

@@ -5,10 +5,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from paxlake.model import PASSENGER_LEG
 from paxlake.operators.flatten import apply_transform_spec
 from paxlake.operators.ordered import by_ordered_group, greatest, latest, outsized_groups, total, value_ranks
 from paxlake.operators.versions import ALL_FIELDS, newest, oldest, versions
+from paxlake.schema import PASSENGER_LEG
 from paxlake.sources.dataset import Dataset
 from tests.compare import assert_rows
 from tests.rows import envelope, leg, person, silver_of
@@ -65,8 +65,8 @@ class TestVersions:
     @pytest.mark.parametrize("column", ["age", "uci", "booking_class", "arrival_date"])
     def test_reading_fewer_columns_picks_the_same_version(self, spark, awkward_data, pick, column):
         silver = Dataset(spark, awkward_data).silver
-        narrow, full = (pick(versions(silver, *wanted)).select(*PASSENGER_LEG, column) for wanted in ([column], ALL_FIELDS))
-        assert_rows(narrow, full)
+        few, full = pick(versions(silver, column)), pick(versions(silver, *ALL_FIELDS))
+        assert_rows(few.select(*PASSENGER_LEG, column), full.select(*PASSENGER_LEG, column))
 
 
 class TestOrderedScans:
@@ -74,7 +74,8 @@ class TestOrderedScans:
     def rows(self):
         draw = random.Random(1)
         keys = ["hot"] * 200 + [None] * 60 + [f"k{number % 20}" for number in range(40)]
-        return [(key, position or None, draw.choice([None] * 30 + [*range(-4, 5)])) for position, key in enumerate(keys)]
+        values = [None] * 30 + [*range(-4, 5)]
+        return [(key, position or None, draw.choice(values)) for position, key in enumerate(keys)]
 
     @pytest.mark.parametrize("descending", [False, True])
     def test_split_groups_match_a_plain_loop(self, spark, tiny_groups, rows, descending):

@@ -5,17 +5,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from paxlake.__main__ import main
-from paxlake.model import PASSENGERS_SCHEMA, Silver
 from paxlake.operators.flatten import flatten_envelopes, with_event_time
 from paxlake.plans import end_to_end, reports
 from paxlake.plans.backfill import MonthlyTable
 from paxlake.plans.gold import GoldRules, build_gold
 from paxlake.plans.layers import Lake, clean_layer, merge_into_silver
 from paxlake.plans.resumable import FileLoader
-from paxlake.plans.upserts import upsert_airports, upsert_gold
+from paxlake.plans.upserts import GoldTable, upsert_airports
+from paxlake.schema import PASSENGERS_SCHEMA, Silver
 from paxlake.sources.dataset import Dataset
 from paxlake.sources.scratch import materialize
-from paxlake.sources.versioned import KeyedTable, VersionedTable
+from paxlake.sources.versioned import VersionedTable
 from tests.compare import assert_rows, rows_of
 from tests.rows import AIRPORTS, airport_line, at, envelope, frame, leg, person, silver_of, write_lines
 
@@ -68,13 +68,14 @@ class TestEndToEnd:
             )
             assert_rows(stored["country_stats"], [("United States", 3, 1, 37.5), ("India", 1, 0, 18.0)])
             lake = Lake(spark, locations[2])
-            assert [table.read().count() for table in (lake.travel_records, lake.passengers, lake.flights)] == [11, 12, 12]
+            assert [rows.count() for rows in (lake.travel_records.read(), *lake.read_silver())] == [11, 12, 12]
 
     def test_a_later_delivery_cancels_what_an_earlier_run_loaded(self, spark, locations, tmp_path):
         end_to_end.run(spark, *locations, *YEAR, reports=[])
         cancellation = envelope(12, "2019-06-05T08:00", [person("d", 18)], [leg("RTM-DEL", "CANCELLED")])
         write_lines(tmp_path / "later" / "third.json", [cancellation])
-        stored = end_to_end.run(spark, str(tmp_path / "later"), *locations[1:], *YEAR, reports=["passengers_by_country"])
+        later = (str(tmp_path / "later"), *locations[1:])
+        stored = end_to_end.run(spark, *later, *YEAR, reports=["passengers_by_country"])
         assert_rows(stored["passengers_by_country"], [("United States", 4)])
 
     def test_command_line_with_corrected_rules(self, spark, locations, capsys):
@@ -109,7 +110,8 @@ class TestGold:
 
     def test_row_order_partitioning_and_repeats_change_nothing(self, spark, awkward_data):
         data = Dataset(spark, awkward_data)
-        shuffled = Silver(*(rows.repartition(5).sortWithinPartitions(F.rand(1)) for rows in data.silver.union(data.silver)))
+        doubled = data.silver.union(data.silver)
+        shuffled = Silver(*(rows.repartition(5).sortWithinPartitions(F.rand(1)) for rows in doubled))
         assert_rows(build_gold(shuffled, data.airports), build_gold(data.silver, data.airports))
 
     def test_every_breakdown_adds_up_to_gold(self, spark, small_data):
@@ -122,22 +124,22 @@ class TestGold:
     def test_an_upsert_equals_a_rebuild_and_repeating_it_changes_nothing(self, spark, awkward_data, tmp_path, rules):
         data = Dataset(spark, awkward_data)
         batch = flatten_envelopes(with_event_time(data.booking_events))
-        table = KeyedTable(spark, str(tmp_path), rules.keys)
-        table.replace(build_gold(data.silver, data.airports, rules))
+        table = GoldTable(spark, str(tmp_path), data.airports, rules)
+        table.rebuild(data.silver)
+        assert_rows(table.read(), build_gold(data.silver, data.airports, rules))
         rebuilt = rows_of(build_gold(data.silver.union(batch), data.airports, rules))
 
-        changes = upsert_gold(table, data.silver, batch, data.airports, rules)
+        changes = table.upsert(data.silver, batch)
         assert {row.change for row in changes.collect()} == {"insert", "update", "delete"}
         assert_rows(table.read(), rebuilt)
-        assert upsert_gold(table, data.silver.union(batch), batch, data.airports, rules).isEmpty()
+        assert table.upsert(data.silver.union(batch), batch).isEmpty()
         assert_rows(table.read(), rebuilt)
 
     def test_a_late_confirmation_does_not_revive_a_cancelled_booking(self, spark, tmp_path):
         confirmation, cancellation = (silver_of(spark, [sent]) for sent in WORKED_EXAMPLE[2:4])
-        airports = frame(spark, "airports", AIRPORTS)
-        table = KeyedTable(spark, str(tmp_path), GoldRules().keys)
-        table.replace(build_gold(cancellation, airports))
-        assert upsert_gold(table, cancellation, confirmation, airports).isEmpty()
+        table = GoldTable(spark, str(tmp_path), frame(spark, "airports", AIRPORTS))
+        table.rebuild(cancellation)
+        assert table.upsert(cancellation, confirmation).isEmpty()
         assert table.read().isEmpty()
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paxlake.model import PASSENGER_LIST, TRAVEL_RECORD
+from paxlake.schema import PASSENGER_LIST, TRAVEL_RECORD
 from paxlake.sources.airports import read_airport_lines, read_airports
 from paxlake.sources.archive import restore_booking_files
 from paxlake.sources.bookings import describe_lines, infer_schema, read_bookings
@@ -33,7 +33,8 @@ class TestBookingFiles:
 
     def test_a_corrupt_line_keeps_its_text_and_nothing_else(self, spark, tmp_path):
         # Deliberately broken lines, made up for the test.
-        broken = ['{"timestamp": "x", "event": {', '{"timestamp": "x"} tail', "{}{}", "{},{}", "[{}]", "7", '{"a": NaN}']
+        broken = ['{"timestamp": "x", "event": {', '{"timestamp": "x"} tail', "{}{}", "{},{}", "[{}]", "7", '""']
+        broken += ['{"a": NaN}', '{"a": 01}', r'{"timestamp": "\q"}', '{"event": {"a": [}}', '{},"checksum":1}']
         write_lines(tmp_path / "a.json", broken)
         assert_rows(read_bookings(spark, str(tmp_path)), [("a.json", True, line, None, None) for line in broken])
 
@@ -68,12 +69,13 @@ class TestBookingFiles:
 
 class TestCsv:
     def test_round_trip_changes_no_value(self, spark, tmp_path):
-        texts = [None, "", " ", " a ", r"\N", "null", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\0", "#", "川😀"]
+        texts = [None, "", " ", " a ", r"\N", "null", "a,b", '"', '""', "\\", '\\"', "#", "川😀"]
+        texts += ["a\nb", "a\r\nb", "\r", "\0"]
         numbers = [None, float("nan"), float("inf"), -float("inf"), 0.1 + 0.2, 5e-324]
         times = [None, at("2019-11-03 09:30:00.000001"), at("1500-01-01 00:00"), at("9999-12-31 23:59:59.999999")]
         rows = [{"a": text, "b": text} for text in texts] + [{"c": number} for number in numbers]
         rows += [{"d": time, "e": date(2019, 1, 2)} for time in times]
-        kinds = {"a": pa.string(), "b": pa.string(), "c": pa.float64(), "d": pa.timestamp("us", "UTC"), "e": pa.date32()}
+        kinds = {"a": pa.utf8(), "b": pa.utf8(), "c": pa.float64(), "d": pa.timestamp("us", "UTC"), "e": pa.date32()}
         table = spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(kinds)))
         write_typed_csv(table, str(tmp_path / "csv"), rows_per_file=2)
         spec = [{"name": name, "type": kind} for name, kind in table.dtypes]
@@ -85,7 +87,8 @@ class TestCsv:
             schema_from_spec([{"name": "id", "type": "integer"}, {"name": "other", "type": kind}])
 
     def test_untidy_airport_lines(self, spark, tmp_path):
-        lines = ['1," Big, ""Old"" ","",\\N,"AMS",,52.3,east,1.5', "", "new", '2,"a","b","c","d","e",1,2,3,4,f,g,h,i,extra']
+        lines = ['1," Big, ""Old"" ","",\\N,"AMS",,52.3,east,1.5', "", "new"]
+        lines += ['2,"a","b","c","d","e",1,2,3,4,f,g,h,i,extra']
         write_lines(tmp_path / "airports.dat", lines)
         assert_rows(
             read_airports(spark, str(tmp_path / "airports.dat")),

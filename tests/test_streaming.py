@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from paxlake.catalog import sql_definition
-from paxlake.model import DELIVERY_SCHEMA, EVENT_TIME, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA
 from paxlake.operators.flatten import envelope_sizes
+from paxlake.schema import DELIVERY_SCHEMA, EVENT_TIME, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA
 from paxlake.sources.dataset import Dataset
 from paxlake.streaming import queries
 from paxlake.streaming.activity import BookingSessions, CancellationAlerts, HourlyActivity
