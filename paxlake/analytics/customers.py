@@ -15,6 +15,9 @@ from paxlake.operators.versions import customer_legs, first_bookings, newest, ve
 from paxlake.schema import CANCELLED, CONFIRMED, EVENT_TIME, HOME_COUNTRY, Silver
 from paxlake.sources.scratch import materialize
 
+# The baskets with a popular country are mined by all tasks together until fewer items than this are left.
+MAX_ITEMS_PER_TASK = 1_000_000
+
 
 def traveller_profiles(silver: Silver, airports: DataFrame) -> DataFrame:
     """One row per customer: when they were active, their legs, countries and favourite destination."""
@@ -107,5 +110,6 @@ def frequent_sets(sorted_baskets: DataFrame, min_share: float, max_size: int) ->
     stop at a size, without which a few agencies that fly everywhere make every set frequent.
     """
     sequences = sorted_baskets.select(F.transform("countries", lambda country: F.array(country)).alias("sequence"))
-    found = PrefixSpan(minSupport=min_share, maxPatternLength=max_size).findFrequentSequentialPatterns(sequences)
+    miner = PrefixSpan(minSupport=min_share, maxPatternLength=max_size, maxLocalProjDBSize=MAX_ITEMS_PER_TASK)
+    found = miner.findFrequentSequentialPatterns(sequences)
     return found.select(F.flatten("sequence").alias("countries"), F.col("freq").alias("support"))

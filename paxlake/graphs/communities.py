@@ -26,10 +26,10 @@ def airport_communities(routes: DataFrame, min_gain: float = 0.001) -> DataFrame
 
     while total_volume:
         links = links.coalesce(tasks)
-        proposals = materialize(_propose_merges(links, total_volume), "proposals").coalesce(tasks)
+        proposals = materialize(_mark_accepted(_propose_merges(links, total_volume), total_volume), "proposals")
         if _sum_of(proposals, "gain") <= min_gain:
             break
-        merges = materialize(_accept_merges(proposals, total_volume), "merges")
+        merges = proposals.where("is_accepted").select("a", "b")
         links = materialize(_summed(_relabel(_relabel(links, "a", merges), "b", merges)), "links")
         members = _relabel(members, "community", merges)
 
@@ -49,16 +49,18 @@ def _propose_merges(links: DataFrame, total_volume: int) -> DataFrame:
     return gainful.withColumn("preference", preference).where(F.col("preference") == 1).where(size_b > size_a)
 
 
-def _accept_merges(proposals: DataFrame, total_volume: int) -> DataFrame:
-    """The proposals that can all be carried out together, each raising modularity.
+def _mark_accepted(proposals: DataFrame, total_volume: int) -> DataFrame:
+    """Add ``is_accepted`` to the proposals that can all be carried out together, each raising modularity.
 
     A community that others want to join stays put. It admits them, most attached first, for as long as
     each still gains given the volume of those before it.
     """
-    movers = proposals.join(proposals.select(F.col("b").alias("a")), "a", "anti")
-    queue = Window.partitionBy("b").orderBy((F.col("weight") / F.col("volume_a")).desc(), "a")
+    mentions = proposals.withColumn("named", F.explode(F.array("a", "b")))
+    counted = mentions.withColumn("may_move", F.count("*").over(Window.partitionBy("named")) == 1)
+    queue = Window.partitionBy("b", "may_move").orderBy((F.col("weight") / F.col("volume_a")).desc(), "a")
     grown = F.col("volume_b") + F.sum("volume_a").over(queue) - F.col("volume_a")
-    return movers.withColumn("gain", _gain(grown, total_volume)).where(F.col("gain") > 0).select("a", "b")
+    is_accepted = F.col("may_move") & (_gain(grown, total_volume) > 0)
+    return counted.where(F.col("named") == F.col("a")).select("a", "b", "gain", is_accepted.alias("is_accepted"))
 
 
 def _gain(host_volume: Column, total_volume: int) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from paxlake.operators.aggregates import share_within
 from paxlake.schema import ROUTE
 from paxlake.sources.scratch import materialize
 
-STEPS_PER_PASS = 10
+STEPS_PER_PASS = 18
 
 
 def airport_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -22,61 +21,60 @@ def airport_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e
 
     Airports without departures spread their score evenly, just as random jumps do. That only scales
     all scores by one factor, so it is left out of the iteration and restored by the final division.
-    ``tolerance`` bounds the summed change that one more step would make.
+    ``tolerance`` bounds the mean change that one more step would make to scores that start at 1.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    flows = routes.select(*ROUTE, "num_passengers", damping * share_within("num_passengers", "origin_airport"))
+    flows = routes.select(*ROUTE, damping * share_within("num_passengers", "origin_airport"))
     # A weightless loop keeps an airport without arrivals in the table and carries its earlier scores along.
-    codes = routes.select(F.explode(F.array(*ROUTE)).alias("code")).distinct()
-    loops = codes.select("code", "code", F.lit(0), F.lit(0.0))
-    links = materialize(flows.union(loops).toDF("airport", "target", "num_passengers", "share"), "links")
+    codes = routes.select(F.explode(F.array(*ROUTE)).alias("airport")).distinct()
+    loops = codes.select("airport", "airport", F.lit(0.0))
+    links = materialize(flows.union(loops).toDF("airport", "target", "share"), "links")
+    scores = links.where(F.col("airport") == F.col("target")).select("airport", F.lit(1.0).alias("score"))
 
-    scores = materialize(codes.select(F.col("code").alias("airport"), F.lit(1.0).alias("score")), "scores")
     tasks, change = tasks_for(links), math.inf
+    if tasks == 1:
+        links = F.broadcast(links)
     while change > tolerance:
         scores, change = _extrapolate(materialize(_iterate(scores.coalesce(tasks), links, damping), "scores"))
 
-    arriving = links.groupBy(F.col("target").alias("airport")).agg(F.sum("num_passengers").alias("num_arriving"))
+    arriving = routes.groupBy("destination_airport").agg(F.sum("num_passengers")).toDF("airport", "num_arriving")
     normalised = scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
-    return normalised.join(arriving, "airport")
+    return normalised.join(arriving, "airport", "left").fillna({"num_arriving": 0})
 
 
 def _iterate(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Take several steps in one job and keep each airport's score after every one, as ``score_<step>``."""
-    trail = scores.withColumnRenamed("score", "score_0")
-    is_loop = F.col("airport") == F.col("target")
-    for step in range(1, STEPS_PER_PASS + 1):
-        earlier = [F.max(F.when(is_loop, F.col(f"score_{at}"))).alias(f"score_{at}") for at in range(step)]
-        received = 1 - damping + F.sum(F.col(f"score_{step - 1}") * F.col("share"))
-        targets = trail.join(links, "airport").groupBy(F.col("target").alias("airport"))
-        trail = targets.agg(*earlier, received.alias(f"score_{step}"))
-    return trail
+    """Take several steps in one job, and keep the ``trail`` of scores that each airport goes through."""
+    own_trail = F.first(F.when(F.col("airport") == F.col("target"), F.col("trail")), ignorenulls=True)
+    received = 1 - damping + F.sum(F.element_at("trail", -1) * F.col("share"))
+    extended = F.array_append(own_trail, received).alias("trail")
 
+    trails = scores.select("airport", F.array("score").alias("trail"))
+    for _ in range(STEPS_PER_PASS):
+        trails = trails.join(links, "airport").groupBy(F.col("target").alias("airport")).agg(extended)
+    return trails
 
-def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
-    """The best scores that a trail of steps allows, and the mean change they are still subject to.
+
+def _extrapolate(trails: DataFrame) -> tuple[DataFrame, float]:
+    """The best scores that the trails allow, and the mean change they are still subject to.
 
     Plain steps gain only a factor of ``damping`` each. Reduced rank extrapolation mixes them so that
-    their changes cancel, which needs about a third as many. The mix is used only where it is provably
+    their changes cancel, which needs about half as many. The mix is used only where it is provably
     closer than the last step, so convergence is never lost.
     """
-    names = trail.columns[1:]
-    changes = F.array(*(F.col(later) - F.col(earlier) for earlier, later in pairwise(names)))
-    per_step = trail.select(changes.alias("changes")).select("changes", F.posexplode("changes"))
-    products = [F.avg(F.col("col") * F.col("changes")[at]) for at in range(STEPS_PER_PASS)]
-    moments = np.array(sorted(per_step.groupBy("pos").agg(F.avg(F.abs("col")), *products).collect()))
-    last_step = trail.select("airport", F.col(names[-1]).alias("score"))
-    last_change = moments[-1, 1] if moments.size else 0.0
-    if last_change == 0:
-        return last_step, 0.0
-
-    # The ridge stands for rounding noise: it keeps the system solvable and the estimate honest.
-    gram = moments[:, 2:] + 1e-14 * np.diag(np.diag(moments[:, 2:]))
-    weights = np.linalg.solve(gram, np.ones(STEPS_PER_PASS))
-    weights /= weights.sum()
-    mixed_change = math.sqrt(abs(weights @ gram @ weights))
-    if not mixed_change < last_change:
-        return last_step, last_change
-    mix = sum(F.col(name) * float(weight) for name, weight in zip(names[1:], weights))
-    return trail.select("airport", mix.alias("score")), mixed_change
+    before, after = (F.slice("trail", start, STEPS_PER_PASS) for start in (1, 2))
+    changes = trails.select(F.zip_with(before, after, lambda old, new: new - old).alias("changes"))
+    per_step = changes.select("changes", F.posexplode("changes").alias("step", "change")).groupBy("step")
+    products = [F.avg(F.col("change") * F.col("changes")[step]) for step in range(STEPS_PER_PASS)]
+    moments = np.array(sorted(per_step.agg(F.avg(F.abs("change")), *products).collect()))
+
+    weights, change = np.eye(STEPS_PER_PASS)[-1], moments[-1, 1] if moments.size else 0.0
+    if change > 0:
+        # The ridge stands for rounding noise: it keeps the system solvable and the estimate honest.
+        gram = moments[:, 2:] + 1e-14 * np.diag(np.diag(moments[:, 2:]))
+        mix = np.linalg.solve(gram, np.ones(STEPS_PER_PASS))
+        mix /= mix.sum()
+        if (mixed_change := math.sqrt(abs(mix @ gram @ mix))) < change:
+            weights, change = mix, mixed_change
+    terms = F.zip_with(after, F.lit(weights), lambda score, weight: score * weight)
+    return trails.select("airport", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("score")), change

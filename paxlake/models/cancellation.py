@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import DAY, elapsed, midnight, parse_flight_time
-from paxlake.functions.values import is_customer
+from paxlake.functions.values import has_status, is_customer
 from paxlake.models.layout import in_fixed_layout
-from paxlake.operators.dedupe import dedupe_rows
-from paxlake.operators.joins import join_summary
 from paxlake.operators.versions import outcomes
-from paxlake.schema import CANCELLED, ENVELOPE_KEY, EVENT_TIME, PASSENGER_LEG, Silver
+from paxlake.schema import CANCELLED, EVENT_TIME, PASSENGER_LEG, Silver
 from paxlake.sources.scratch import materialize
 
-FEATURES = ("booking_class", "booking_status", "lead_band", "party_band")
+FEATURES = ("booking_class", "booking_status", "lead_band")
 
 _HASHED_FEATURES = 1 << 12
 _SHRINKAGE = 1e-3
@@ -29,7 +27,7 @@ def predict_cancellation(silver: Silver, cutoff: date) -> DataFrame:
     """Score the customers' legs first booked from ``cutoff`` on, having learned from the earlier ones.
 
     A logistic regression sees only what the first envelope said: the class, the status, and roughly how
-    far ahead and for how many it was booked. Legs that were cancelled from the start are left out.
+    far ahead it was booked. Legs that were cancelled from the start are left out.
     """
     examples = materialize(_examples(silver), "examples")
     is_past = F.col(EVENT_TIME) < midnight(cutoff)
@@ -41,16 +39,13 @@ def predict_cancellation(silver: Silver, cutoff: date) -> DataFrame:
 
 def _examples(silver: Silver) -> DataFrame:
     booked = outcomes(silver.where_passengers(is_customer()), "booking_class")
-    parties = dedupe_rows(silver.passengers).groupBy(*ENVELOPE_KEY).agg(F.count("*").alias("party_size"))
     lead_days = elapsed(EVENT_TIME, parse_flight_time(F.col("departure_date")), DAY)
     features = {
         "booking_class": F.col("booking_class"),
         "booking_status": F.col("booking_status"),
         "lead_band": F.floor(F.log2(lead_days + 1)),
-        "party_band": F.floor(F.log2("party_size")),
     }
-    open_bookings = booked.where(~F.col("booking_status").eqNullSafe(CANCELLED))
-    return join_summary(open_bookings, parties.hint("merge"), ENVELOPE_KEY).select(
+    return booked.where(~has_status(CANCELLED)).select(
         *PASSENGER_LEG,
         EVENT_TIME,
         F.col("current_status").eqNullSafe(CANCELLED).alias("is_cancelled"),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-ROWS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 200_000
 
 
 def in_fixed_layout(rows: DataFrame, keys: Sequence[str], num_rows: int) -> DataFrame:
@@ -16,5 +14,4 @@ def in_fixed_layout(rows: DataFrame, keys: Sequence[str], num_rows: int) -> Data
 
     MLlib seeds its random choices per partition, so a seed alone does not make its results repeatable.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(num_rows / ROWS_PER_PARTITION))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(num_rows // ROWS_PER_PARTITION + 1, *keys).sortWithinPartitions(*keys)

@@ -59,9 +59,9 @@ def validate_transform_spec(spec: Mapping) -> None:
                 raise ValueError(f"an entry of '{part}' needs {sorted(required)}, got {entry!r}")
 
 
-def travel_records(bronze: DataFrame) -> DataFrame:
+def travel_records(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The fields of each travel record at top level, lists still nested, and its event time."""
-    return bronze.select(f"{TRAVEL_RECORD}.*", EVENT_TIME)
+    return bronze.select(f"{TRAVEL_RECORD}.*", EVENT_TIME, *keep)
 
 
 def flatten_passengers(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

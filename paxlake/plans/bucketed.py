@@ -1,0 +1,36 @@
+"""A copy of silver that is laid out for running many analyses on the same history."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paxlake.functions.values import has_envelope_key
+from paxlake.operators.dedupe import dedupe_rows
+from paxlake.schema import ENVELOPE_KEY, Silver
+from paxlake.sources.tables import run_together
+
+
+def write_bucketed_silver(silver: Silver, name: str, uri: str, num_buckets: int) -> Silver:
+    """Store the distinct keyed rows, bucketed by envelope, as ``<name>_passengers`` and ``<name>_flights``.
+
+    Nearly every analysis starts by dropping repeats and pairing passengers with legs. On these catalog
+    tables Spark does both without a shuffle, which leaves one shuffle of five. In return it cannot split
+    an envelope over tasks, so keep to plain silver if a single one has millions of different rows.
+    """
+
+    def write(table: str, rows: DataFrame) -> None:
+        # One task per bucket gives one file per bucket.
+        arranged = dedupe_rows(rows.where(has_envelope_key())).repartition(num_buckets, *ENVELOPE_KEY)
+        writer = arranged.write.bucketBy(num_buckets, *ENVELOPE_KEY).sortBy(*ENVELOPE_KEY)
+        writer.saveAsTable(f"{name}_{table}", format="parquet", mode="overwrite", path=f"{uri}/{table}")
+
+    spark = silver.flights.sparkSession
+    run_together(spark, *(partial(write, table, rows) for table, rows in silver._asdict().items()))
+    return read_bucketed_silver(spark, name)
+
+
+def read_bucketed_silver(spark: SparkSession, name: str) -> Silver:
+    """The tables that :func:`write_bucketed_silver` stored under a name."""
+    return Silver(*(spark.table(f"{name}_{table}") for table in Silver._fields))

@@ -54,18 +54,22 @@ class FileIngest(StreamJob):
 class EnvelopeDeduplicator(StreamJob):
     """Passes each keyed envelope of a stream of deliveries on once, however late it is sent again.
 
-    The state holds a SHA-256 digest per envelope rather than its lists.
+    The state holds a SHA-256 digest per envelope rather than its lists. A stream drops no repeats before
+    its shuffle, so a flood of copies is first thinned out in ``LANES`` separate places.
     """
 
+    LANES = 64
+
     def read(self) -> DataFrame:
         """The distinct travel records so far."""
         return read_table(self.spark, f"{self.uri}/envelopes", TRAVEL_RECORDS_SCHEMA)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        key = ["envelopNumber", EVENT_TIME]
-        digest = F.unhex(F.sha2(F.to_json(F.struct("passengersList", "productsList")), 256))
-        records = travel_records(with_event_time(deliveries)).dropna(subset=key).withColumn("digest", digest)
-        distinct = records.dropDuplicates([*key, "digest"]).drop("digest")
+        spread = with_event_time(deliveries).withColumn("lane", F.pmod(F.xxhash64("record_id"), F.lit(self.LANES)))
+        records = travel_records(spread, keep=["lane"]).dropna(subset=["envelopNumber", EVENT_TIME])
+        content = F.struct(F.unix_micros(EVENT_TIME), "envelopNumber", "passengersList", "productsList")
+        marked = records.withColumn("digest", F.unhex(F.sha2(F.to_json(content), 256)))
+        distinct = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]).drop("digest", "lane")
         return distinct.writeStream.format("parquet").option("path", f"{self.uri}/envelopes")
 
 

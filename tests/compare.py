@@ -49,6 +49,11 @@ def assert_matches_sql(result: DataFrame, folder, sql: str) -> None:
     assert_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as it stands after adaptive execution if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
 

@@ -10,7 +10,7 @@ from tests.rows import write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "paxlake-tests",
         {
@@ -18,6 +18,10 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Small inputs spend their time on compiling generated code and on clearing large memory pages.
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.buffer.pageSize": "2m",
             # Far from UTC and with daylight saving, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

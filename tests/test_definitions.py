@@ -1,9 +1,13 @@
 """Every ready-made query against the SQL that defines it."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paxlake.catalog import all_queries, sql_definition
-from tests.compare import assert_matches_sql
+from paxlake.operators.ordered import MAX_GROUP_ROWS
+from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
@@ -27,26 +31,66 @@ ORDERED_SCANS = [
 ROWS_WITHOUT_INPUT = {"validate_silver_rows": 9, "silver_column_profile": 13, "gold_row_funnel": 8}
 
 
-def check(spark, name, folder):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, folder), folder, sql_definition(query))
+@pytest.fixture(scope="class")
+def checks(request, check):
+    """The pending ``check`` of each query selected in a class. Small queries leave Spark idle, so they overlap."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(check, QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def against_sql(spark, folder):
+    return lambda query: assert_matches_sql(query(spark, folder), folder, sql_definition(query))
+
+
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def check(cls, spark, small_data):
+        return against_sql(spark, small_data)
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches_its_sql(self, checks, name):
+        checks[name].result()
+
+
+class TestOnAwkwardData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def check(cls, spark, awkward_data):
+        return against_sql(spark, awkward_data)
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches_its_sql(self, checks, name):
+        checks[name].result()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, small_data, name):
-    check(spark, name, small_data)
 
+class TestWithGroupsSplitOverTasks:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def check(cls, spark, awkward_data):
+        spark.conf.set(MAX_GROUP_ROWS, "3")
+        yield against_sql(spark, awkward_data)
+        spark.conf.unset(MAX_GROUP_ROWS)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data(spark, awkward_data, name):
-    check(spark, name, awkward_data)
+    @pytest.mark.parametrize("name", ORDERED_SCANS)
+    def test_matches_its_sql(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.parametrize("name", ORDERED_SCANS)
-def test_with_groups_split_over_tasks(spark, awkward_data, tiny_groups, name):
-    check(spark, name, awkward_data)
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def check(cls, spark, empty_data):
+        def run(query):
+            result = query(spark, empty_data)
+            return plan_of(result), result.collect()
 
+        return run
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_runs_without_a_cross_join_or_row_by_row_python(self, checks, name):
+        plan, rows = checks[name].result()
+        assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from paxlake.__main__ import main
-from paxlake.operators.flatten import flatten_envelopes, with_event_time
+from paxlake.operators.flatten import PASSENGER_ROWS, flatten_envelopes, with_event_time
 from paxlake.plans import end_to_end, reports
 from paxlake.plans.backfill import MonthlyTable
 from paxlake.plans.gold import GoldRules, build_gold
@@ -53,10 +54,17 @@ def locations(tmp_path) -> tuple[str, str, str]:
     return str(tmp_path / "in"), str(tmp_path / "airports.dat"), str(tmp_path / "lake")
 
 
+def run_command(locations) -> list[str]:
+    flags = zip(("--input", "--airports", "--output", "--start-date", "--end-date"), (*locations, *YEAR))
+    return ["run", *(f"{flag}={value}" for flag, value in flags)]
+
+
 class TestEndToEnd:
-    def test_worked_example_and_a_second_run(self, spark, locations):
+    @pytest.mark.parametrize("incremental", [False, True])
+    def test_worked_example_and_a_second_run(self, spark, locations, incremental):
+        wanted = ["passenger_report", "country_stats"]
         for _ in range(2):
-            stored = end_to_end.run(spark, *locations, *YEAR, reports=["passenger_report", "country_stats"])
+            stored = end_to_end.run(spark, *locations, *YEAR, reports=wanted, incremental=incremental)
             assert_rows(
                 stored["passenger_report"],
                 [
@@ -78,9 +86,50 @@ class TestEndToEnd:
         stored = end_to_end.run(spark, *later, *YEAR, reports=["passengers_by_country"])
         assert_rows(stored["passengers_by_country"], [("United States", 4)])
 
+    def test_an_incremental_run_takes_in_what_a_stopped_one_left_and_rewrites_nothing(self, spark, locations):
+        def passengers_by_country():
+            return end_to_end.run(spark, *locations, *YEAR, reports=["passengers_by_country"], incremental=True)
+
+        passengers_by_country()
+        lake = Lake(spark, locations[2])
+        cancellation = envelope(12, "2019-06-05T08:00", [person("d", 18)], [leg("RTM-DEL", "CANCELLED")])
+        merge_into_silver(lake, silver_of(spark, [cancellation]))
+        latecomer = envelope(1, "2019-03-01T10:00", [person("z")], [])
+        lake.passengers.append(silver_of(spark, [latecomer]).passengers)
+
+        assert_rows(*passengers_by_country().values(), [("United States", 5)])
+        assert lake.passengers.superseded() == lake.flights.superseded() == []
+
+    def test_an_incremental_run_follows_new_rules_and_a_new_directory(self, spark, locations, tmp_path):
+        def report(rules):
+            stored = end_to_end.run(spark, *locations, *YEAR, rules, ["passenger_report"], incremental=True)
+            return stored["passenger_report"]
+
+        report(GoldRules())
+        assert_rows(report(GoldRules().corrected()), CORRECTED_REPORT)
+        renamed = [airport_line(airport).replace("India", "Bharat") for airport in AIRPORTS]
+        write_lines(tmp_path / "airports.dat", renamed)
+        assert {row[0] for row in rows_of(report(GoldRules().corrected()))} == {"United States", "Bharat", None}
+
+    def test_command_line_carries_an_unlisted_field_into_silver(self, spark, locations, tmp_path):
+        write_lines(tmp_path / "in" / "seated.json", [envelope(20, "2019-03-01T10:00", [person("s", seat="3F")], [])])
+        spec = PASSENGER_ROWS | {"select": [*PASSENGER_ROWS["select"], {"name": "passenger.seat"}]}
+        (tmp_path / "spec.json").write_text(json.dumps(spec))
+        options = ["--infer-schema", f"--passenger-spec={tmp_path / 'spec.json'}", "--reports", "country_stats"]
+        main([*run_command(locations), *options])
+        passengers = Lake(spark, locations[2]).passengers.read()
+        assert_rows(passengers.dropna(subset="seat").select("crid", "seat"), [("s", "3F")])
+
+    def test_command_line_lists_and_runs_queries(self, spark, small_data, tmp_path, capsys):
+        main(["list"])
+        assert "passengers_by_weekday" in capsys.readouterr().out
+        main(["query", "passengers_by_weekday", f"--data={small_data}", f"--output={tmp_path / 'result'}"])
+        assert spark.read.parquet(str(tmp_path / "result")).count() == 7
+        with pytest.raises(SystemExit):
+            main(["query", "no_such_query", f"--data={small_data}"])
+
     def test_command_line_with_corrected_rules(self, spark, locations, capsys):
-        flags = zip(("--input", "--airports", "--output", "--start-date", "--end-date"), (*locations, *YEAR))
-        main(["run", *(f"{flag}={value}" for flag, value in flags), "--corrected"])
+        main([*run_command(locations), "--corrected"])
         assert len(capsys.readouterr().out.splitlines()) == len(reports.REPORTS)
         assert_rows(spark.read.parquet(f"{locations[2]}/reports/passenger_report"), CORRECTED_REPORT)
 
@@ -90,6 +139,12 @@ class TestEndToEnd:
             end_to_end.run(spark, *locations, *dates)
         assert not (tmp_path / "lake").exists()
 
+    @pytest.mark.parametrize("options", [{"reports": ["unheard_of"]}, {"rules": GoldRules(zone="Outer/Unknown")}])
+    def test_bad_options_are_rejected_before_writing(self, spark, locations, tmp_path, options):
+        with pytest.raises(ValueError):
+            end_to_end.run(spark, *locations, *YEAR, **options)
+        assert not (tmp_path / "lake").exists()
+
     def test_a_missing_airport_file_is_noticed_before_writing(self, spark, locations, tmp_path):
         with pytest.raises(AnalysisException):
             end_to_end.run(spark, locations[0], str(tmp_path / "missing.dat"), locations[2], *YEAR)

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from paxlake.schema import PASSENGER_LIST, TRAVEL_RECORD
 from paxlake.sources.airports import read_airport_lines, read_airports
 from paxlake.sources.archive import restore_booking_files
 from paxlake.sources.bookings import describe_lines, infer_schema, read_bookings
-from paxlake.sources.scratch import materialize
+from paxlake.sources.scratch import materialize, scratch_scope
 from paxlake.sources.tables import overwrite_table, query_layer
 from paxlake.sources.typed_csv import read_typed_csv, schema_from_spec, write_typed_csv
 from paxlake.sources.versioned import KeyedTable, VersionedTable
@@ -168,3 +169,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(Path(shared.removeprefix("file:")).as_posix() in uri for uri in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def exists(rows) -> bool:
+        return all(Path(urlparse(uri).path).exists() for uri in rows.inputFiles())
+
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        within = materialize(spark.range(3))
+        assert exists(within)
+    assert exists(before) and not exists(within) and exists(materialize(spark.range(3)))
