@@ -23,6 +23,9 @@ SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 1_000
 
+# Routes are divided among this many sketches, so that no one task has to merge those of all others.
+ROUTE_SKETCHES = 32
+
 _COUNTRY = "destination_country"
 
 
@@ -65,7 +68,9 @@ def heavy_routes(flights: DataFrame, min_share: float = 0.002, max_error: float
     cutoff = min_share - max_error
     routes = flights.dropna(subset=ROUTE).select(F.to_json(F.array(*ROUTE)).alias("route"))
     top = F.call_function("approx_top_k", F.col("route"), F.lit(math.ceil(1 / (cutoff - max_error))), F.lit(slots))
-    summary = routes.agg(top.alias("top"), F.count("*").alias("num_rows"))
+    shard = F.pmod(F.hash("route"), F.lit(ROUTE_SKETCHES))
+    shards = routes.groupBy(shard).agg(top.alias("top"), F.count("*").alias("rows"))
+    summary = shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("num_rows"))
     heavy = summary.select("num_rows", F.inline("top")).where(F.col("count") >= cutoff * F.col("num_rows"))
     codes = F.from_json("item", "array<string>")
     return heavy.select(*(codes[at].alias(name) for at, name in enumerate(ROUTE)), F.col("count").alias("approx_rows"))

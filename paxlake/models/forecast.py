@@ -27,8 +27,9 @@ _COUNTRY = "origin_country"
 def forecast_demand(silver: Silver, airports: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """Forecast each day from ``start`` on, next to its actual count, learning only from earlier days.
 
-    A forecast is a country's recent median level times its weekly pattern. A long look back evens out
-    noise and a short one follows a trend; the one that best predicts the weeks before ``start`` is used.
+    A forecast is a country's recent mean level times its weekly pattern, so forecasts can be added up
+    over days and countries. A long look back evens out noise and a short one follows a trend; the one that
+    best predicts the weeks before ``start`` is used.
     """
     trial_start = start - weeks * _WEEK
     departures = join_origin(with_departure(confirmed_legs(silver)), airports, COUNTRY).dropna(subset=_COUNTRY)
@@ -65,5 +66,5 @@ def _forecast(daily: DataFrame, start: date, lookbacks: Sequence[int]) -> DataFr
     candidates = patterned.withColumn("pattern", pattern).withColumn("lookback", F.explode(F.lit(list(lookbacks))))
 
     is_recent = F.datediff(F.lit(start), "day") <= 7 * F.col("lookback")
-    level = F.median(F.when(is_recent, known / F.col("pattern"))).over(Window.partitionBy(_COUNTRY, "lookback"))
+    level = F.avg(F.when(is_recent, known / F.col("pattern"))).over(Window.partitionBy(_COUNTRY, "lookback"))
     return candidates.withColumn("forecast", level * F.col("pattern")).where(F.col("day") >= start)

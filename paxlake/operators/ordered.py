@@ -58,17 +58,21 @@ def by_ordered_group(
     rows: DataFrame,
     keys: Sequence[str],
     transform: Callable[[DataFrame, Scan], DataFrame],
-    may_be_skewed: bool = True,
+    suspects: Column | bool = True,
 ) -> DataFrame:
     """Apply ``transform(rows, scan)``, which must treat each group of ``keys`` on its own.
 
     ``scan(rows, order, descending=False, **folds)`` adds the named folds, taken in the order of the
-    ``order`` columns with null lowest. Finding outsized groups takes a stored copy of the rows; a
-    caller that has ruled them out more cheaply passes ``may_be_skewed=False``.
+    ``order`` columns with null lowest. Finding outsized groups takes a stored copy of the rows. A caller
+    that knows more names the ``suspects`` to copy, by a condition on the keys, or says there are none.
     """
     whole, sliced = partial(_scan_whole, keys), partial(_scan_sliced, keys)
-    if not may_be_skewed:
+    if isinstance(suspects, Column):
+        cleared = transform(rows.where(~suspects.eqNullSafe(True)), whole)
+        return cleared.unionByName(by_ordered_group(rows.where(suspects), keys, transform))
+    if not suspects:
         return transform(rows, whole)
+
     rows = materialize(rows, "groups")
     hashes = outsized_groups(rows, keys)
     if not hashes:
@@ -91,14 +95,14 @@ def outsized_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def rank_versions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_be_skewed: bool = True
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], suspects: Column | bool = True
 ) -> DataFrame:
     """Add ``version_rank``, which numbers the rows of each key from 1, greatest ``order`` first."""
 
     def rank(part: DataFrame, scan: Scan) -> DataFrame:
         return scan(part, order, descending=True, version_rank=total(F.lit(1)))
 
-    ranked = by_ordered_group(rows, keys, rank, may_be_skewed)
+    ranked = by_ordered_group(rows, keys, rank, suspects)
     return ranked.withColumn("version_rank", (F.col("version_rank") + 1).cast("int"))
 
 

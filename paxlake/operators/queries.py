@@ -159,7 +159,7 @@ def rank_versions(spark: SparkSession, folder: str) -> DataFrame:
     silver = Dataset(spark, folder).silver
     history = versions.versions(silver, *ALL_FIELDS)
     order = versions.version_order(history)
-    ranked = ordered.rank_versions(history, PASSENGER_LEG, order, versions.has_long_histories(silver))
+    ranked = ordered.rank_versions(history, PASSENGER_LEG, order, versions.long_histories(silver))
     return ranked.select(
         *PASSENGER_LEG, "version_rank", *ENVELOPE_KEY, "booking_status", "operating_airline", "age"
     )

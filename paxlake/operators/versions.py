@@ -101,26 +101,27 @@ def outcomes(silver: Silver, *columns: str) -> DataFrame:
     return oldest(history, F.max(F.struct(*version_order(history)))["booking_status"].alias("current_status"))
 
 
-def has_long_histories(silver: Silver) -> bool:
-    """Whether a passenger-leg may have too many versions for one task, judged without a join.
+def long_histories(silver: Silver) -> Column | bool:
+    """Which passenger-legs may have too many versions for one task, judged without a join.
 
     That takes a leg with very many flight rows, or an envelope with very many rows of one crid.
     """
     passengers, flights = (table.where(has_envelope_key()) for table in silver)
-    return any(
-        run_together(
-            flights.sparkSession,
-            lambda: outsized_groups(flights, LEG),
-            lambda: outsized_groups(passengers, [*ENVELOPE_KEY, "crid"]),
-        )
+    busy_legs, crowded_envelopes = run_together(
+        flights.sparkSession,
+        lambda: outsized_groups(flights, LEG),
+        lambda: outsized_groups(passengers, [*ENVELOPE_KEY, "crid"]),
     )
+    if crowded_envelopes:
+        return True
+    return F.xxhash64(*LEG).isin(busy_legs) if busy_legs else False
 
 
 def by_history(
     silver: Silver, columns: Sequence[str], transform: Callable[[DataFrame, Scan], DataFrame]
 ) -> DataFrame:
     """Run ordered scans over the versions of each passenger-leg; see :func:`by_ordered_group`."""
-    return by_ordered_group(versions(silver, *columns), PASSENGER_LEG, transform, has_long_histories(silver))
+    return by_ordered_group(versions(silver, *columns), PASSENGER_LEG, transform, long_histories(silver))
 
 
 def _deciding(fields: Sequence[str], wanted: Collection[str]) -> Sequence[str]:

@@ -6,12 +6,13 @@ as the Spark application, and returns rows read from what it stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxlake.functions.times import midnight, utc_date, utc_month
+from paxlake.functions.times import midnight, parse_day, utc_date, utc_month
 from paxlake.operators.aggregates import count_side_by_side, stack
 from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.flatten import flatten_envelopes, flatten_passengers, with_event_time
@@ -28,12 +29,14 @@ from paxlake.sources.scratch import materialize, scratch_uri
 from paxlake.sources.tables import overwrite_table, run_together
 from paxlake.sources.versioned import VersionedTable
 
-REPORT_DATES = (f"{REPORT_YEAR}-01-01", f"{REPORT_YEAR}-12-31")
+START_DATE, END_DATE = f"{REPORT_YEAR}-01-01", f"{REPORT_YEAR}-12-31"
 SECOND_BATCH_FROM = date(REPORT_YEAR, 7, 1)
 BACKFILL_MONTHS = tuple(f"{REPORT_YEAR}-{month:02d}" for month in (4, 5, 6))
 
 
-def run_end_to_end(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def run_end_to_end(
+    spark: SparkSession, folder: str, output: str | None = None, start_date: str = START_DATE, end_date: str = END_DATE
+) -> DataFrame:
     """Load the raw booking files on top of the silver history, and return the stored country statistics."""
     data, lake = Dataset(spark, folder), _lake(spark, output)
     bookings_uri, airports_uri, _ = run_together(
@@ -42,8 +45,8 @@ def run_end_to_end(spark: SparkSession, folder: str, output: str | None = None)
         lambda: restore_text_file(data.airport_lines),
         lambda: lake.append_silver(data.silver),
     )
-    stored = end_to_end.run(spark, bookings_uri, airports_uri, lake.root, *REPORT_DATES, reports=["country_stats"])
-    return stored["country_stats"]
+    locations = (bookings_uri, airports_uri, lake.root)
+    return end_to_end.run(spark, *locations, start_date, end_date, reports=["country_stats"])["country_stats"]
 
 
 def run_incremental(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ def run_incremental(spark: SparkSession, folder: str, output: str | None = None)
     airports_uri = restore_text_file(data.airport_lines)
     for lines in split_by_file(data.booking_lines):
         locations = (restore_booking_files(lines), airports_uri, lake.root)
-        stored = end_to_end.run(spark, *locations, *REPORT_DATES, reports=["country_stats"], incremental=True)
+        stored = end_to_end.run(spark, *locations, START_DATE, END_DATE, reports=["country_stats"], incremental=True)
     return stored["country_stats"]
 
 
@@ -132,15 +135,17 @@ def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = No
     )
 
 
-def backfill_month_partitions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def backfill_month_partitions(
+    spark: SparkSession, folder: str, output: str | None = None, months: Sequence[str] = BACKFILL_MONTHS
+) -> DataFrame:
     """Store the passengers by month, backfill one quarter from the delivered events, and count each month."""
     data = Dataset(spark, folder)
     table = MonthlyTable(spark, output or scratch_uri(spark, "passengers"), PASSENGERS_SCHEMA)
     table.append(data.passengers)
     before = materialize(table.read().groupBy(MONTH).agg(F.count("*").alias("rows_before")))
-    table.backfill(flatten_passengers(with_event_time(data.booking_events)), BACKFILL_MONTHS)
-    months = table.read().groupBy(MONTH)
-    after = months.agg(F.count("*").alias("rows_after"), F.count_distinct("crid").alias("num_crids"))
+    table.backfill(flatten_passengers(with_event_time(data.booking_events)), months)
+    stored = table.read().groupBy(MONTH)
+    after = stored.agg(F.count("*").alias("rows_after"), F.count_distinct("crid").alias("num_crids"))
     return before.join(after, MONTH, "right").fillna({"rows_before": 0})
 
 
@@ -163,9 +168,10 @@ def upsert_airports(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def build_gold(
-    spark: SparkSession, folder: str, output: str | None = None, rules: GoldRules = GoldRules()
+    spark: SparkSession, folder: str, output: str | None = None, start_date: str = START_DATE, end_date: str = END_DATE
 ) -> DataFrame:
     """Store the confirmed passengers on the home airline's legs out of its home country."""
+    rules = GoldRules(parse_day(start_date), parse_day(end_date))
     return overwrite_table(_gold(Dataset(spark, folder), rules), _lake(spark, output).gold_uri)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ BOOKING_FILES = f"*{BOOKING_SUFFIX}"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# A JSON key that no delivered line holds.
+_MARK = f"mark_{uuid4().hex}"
+
 
 def read_bookings(
     spark: SparkSession,
@@ -72,19 +76,13 @@ def with_envelope(lines: DataFrame, text: Column, schema: StructType = BOOKING_S
     parser get a slower second look, which tells bad syntax from a list or object in the wrong place.
     """
     leaves = _with_text_leaves(schema)
-    # Spark ignores whatever follows the first JSON value. A line is therefore parsed inside a frame, and
-    # is whole only if the parser goes on to find the line's own checksum after it.
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit('{"line":'), text, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
-    frame = StructType().add("line", leaves).add("checksum", "long").add("error", "string")
-    parsed = F.col("_parsed")
-
-    is_well_formed = F.from_json(framed, "checksum long", _STRICT_JSON)["checksum"] == checksum
-    salvaged = F.coalesce(F.try_parse_json(text).try_cast(leaves), parsed["line"])
-    fits_schema = parsed["error"].isNull() & (parsed["checksum"] == checksum)
-    envelope = F.when(fits_schema, parsed["line"]).when(is_well_formed, salvaged)
-    decoded = lines.withColumn("_parsed", F.from_json(framed, frame, _STRICT_JSON))
-    return decoded.withColumn("envelope", envelope.try_cast(schema)).drop("_parsed")
+    frame = F.col("_frame")
+    parsed = F.get(frame[_MARK], 0).dropFields(_MARK)
+    is_well_formed = _is_intact(_parse_framed(text, StructType()))
+    salvaged = F.coalesce(F.try_parse_json(text).try_cast(leaves), parsed)
+    envelope = F.when(_is_intact(frame), parsed).when(is_well_formed, salvaged)
+    framed = lines.withColumn("_frame", _parse_framed(text, leaves))
+    return framed.withColumn("envelope", envelope.try_cast(schema)).drop("_frame")
 
 
 def describe_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -104,6 +102,22 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def _parse_framed(text: Column, fields: StructType) -> Column:
+    """Parse a line as the first element of a list, whose second element is a mark.
+
+    Spark ignores whatever follows the first JSON value, so on its own a line with a tail would pass.
+    """
+    element = StructType([*fields]).add(_MARK, "boolean")
+    frame = StructType().add(_MARK, ArrayType(element)).add("error", "string")
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    return F.from_json(framed, frame, _STRICT_JSON)
+
+
+def _is_intact(frame: Column) -> Column:
+    """Whether the parser met no error, and found the mark right after one whole value."""
+    return frame["error"].isNull() & F.get(frame[_MARK], 1)[_MARK]
+
+
 def _with_text_leaves(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in kind])

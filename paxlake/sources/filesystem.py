@@ -21,6 +21,9 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def create(self, name: str = ".") -> None:
         """Create this folder, or one below it."""
         if not self._fs.mkdirs(self._child(name)):

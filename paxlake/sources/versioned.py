@@ -40,6 +40,8 @@ class VersionedTable:
         self.spark = spark
         self.uri = uri
         self.schema = schema
+        self._folder = Folder(spark, uri)
+        self._complete: set[str] = set()
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The table as it is now or was ``before`` a version; ``since`` leaves earlier writes out."""
@@ -83,11 +85,16 @@ class VersionedTable:
             writer.parquet(f"{self.uri}/{folder}")
 
     def _writes(self) -> list[_Write]:
+        # A complete write stays complete, so a long-running stream looks only for its new markers.
+        self._complete = {
+            name
+            for name in self._folder.glob("[0-9]*-*-*")
+            if name in self._complete or self._folder.exists(f"{name}/_SUCCESS")
+        }
         writes = []
-        for marker in Folder(self.spark, self.uri).glob("[0-9]*-*-*/_SUCCESS"):
-            folder = marker.split("/")[0]
-            version, kind, _ = folder.split("-")
-            writes.append(_Write(int(version), kind, f"{self.uri}/{folder}"))
+        for name in self._complete:
+            version, kind, _ = name.split("-")
+            writes.append(_Write(int(version), kind, f"{self.uri}/{name}"))
         return sorted(writes)
 
     def _live(self, before: int | None) -> list[_Write]:

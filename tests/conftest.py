@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Small inputs spend their time on compiling generated code and on clearing large memory pages.
-            "spark.sql.codegen.cache.maxEntries": "10000",
+            # Tasks with a few rows would spend most of their time on clearing large memory pages.
             "spark.buffer.pageSize": "2m",
             # Far from UTC and with daylight saving, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

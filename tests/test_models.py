@@ -101,6 +101,7 @@ class TestForecast:
         if has_signal:
             last_week_error = sum(abs(counts[country, day] - counts[country, day % 7 - 7]) for country, day in actuals)
             assert sum(abs(actual - predicted) for *_, actual, predicted in rows) <= 0.85 * last_week_error
+            assert sum(predicted for *_, predicted in rows) == pytest.approx(sum(actuals.values()), rel=0.1)
 
     def test_the_forecast_weeks_are_not_learned_from(self, spark, medium_data):
         data = Dataset(spark, medium_data)

@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -26,6 +28,13 @@ def failing(rows):
     return rows.where(F.assert_true(F.col("id") != 2).isNull())
 
 
+def is_json_object(line: str) -> bool:
+    try:
+        return isinstance(json.loads(line), dict)
+    except ValueError:
+        return False
+
+
 class TestBookingFiles:
     def test_only_finished_files_and_non_blank_lines_are_read(self, spark, tmp_path):
         write_lines(tmp_path / "a b.json", [envelope(1, TIME, [person("a"), None], []), "", "  "])
@@ -39,6 +48,17 @@ class TestBookingFiles:
         write_lines(tmp_path / "a.json", broken)
         assert_rows(read_bookings(spark, str(tmp_path)), [("a.json", True, line, None, None) for line in broken])
 
+    def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(self, spark, tmp_path):
+        # Fragments and mistyped copies of one booking, made up for the test.
+        whole, draw = json.dumps(envelope(1, TIME, [person("a"), None], [leg(bookingClass="Y")])), random.Random(2)
+        starts = [position for position, character in enumerate(whole) if character == "{"]
+        lines = {whole[start : end + 1] for start in starts for end in range(start, len(whole))}
+        for position in draw.choices(range(len(whole)), k=6_000):
+            lines.add(whole[:position] + draw.choice(["", *'{}[]",:\\\t0-e\'']) + whole[position + draw.randrange(3) :])
+        write_lines(tmp_path / "a.json", sorted(lines))
+        corrupt = read_bookings(spark, str(tmp_path)).where("is_corrupt").select("corrupt_line")
+        assert_rows(corrupt, [(line,) for line in lines if not is_json_object(line)])
+
     def test_an_unusable_value_spoils_no_other(self, spark, tmp_path):
         people = [
             {"crid": "quoted", "age": "41", "weight": "80.5"},
