@@ -1,4 +1,4 @@
-"""Command line: ``python -m paxlake run | query | list``."""
+"""Command line: ``python -m paxlake run | superseded | query | list``."""
 
 from __future__ import annotations
 
@@ -41,6 +41,11 @@ def _run(options: argparse.Namespace) -> None:
         print(Lake(spark, options.output).report_uri(name))
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for uri in Lake(build_session(), options.lake).superseded():
+        print(uri)
+
+
 def _query(options: argparse.Namespace) -> None:
     queries = all_queries()
     if options.name not in queries:
@@ -69,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     _add_run_options(commands.add_parser("run", help="load booking files into a lake and publish gold and the reports"))
 
+    superseded = commands.add_parser("superseded", help="list the old silver writes of a lake that may be removed")
+    superseded.set_defaults(command=_superseded)
+    superseded.add_argument("lake", metavar="URI")
+
     query = commands.add_parser("query", help="run a ready-made query on a dataset folder")
     query.set_defaults(command=_query)
     query.add_argument("name")

@@ -29,9 +29,13 @@ def with_event_time(envelopes: DataFrame) -> DataFrame:
 
 
 def explode_paths(rows: DataFrame, explodes: Entries) -> DataFrame:
-    """Unnest lists one after another. Sibling lists multiply; a null or empty list drops its row."""
+    """Unnest lists one after another. Sibling lists multiply; a null or empty list drops its row.
+
+    A list that is a column of its own gives way to its elements.
+    """
     for entry in explodes:
-        rows = rows.withColumn(entry["alias"], F.explode(entry["column"]))
+        unnested = rows.withColumn(entry["alias"], F.explode(entry["column"]))
+        rows = unnested if entry["alias"] == entry["column"] else unnested.drop(entry["column"])
     return rows
 
 

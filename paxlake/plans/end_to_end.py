@@ -83,7 +83,7 @@ def _catch_up(lake: Lake, airports: DataFrame, rules: GoldRules) -> DataFrame:
     edition = sha256(f"{rules} {directory_hash}".encode()).hexdigest()[:16]
     table = GoldTable(lake.spark, f"{lake.root}/seats/{edition}", airports, rules)
     if unseen := table.next_version():
-        table.upsert(lake.read_silver(), lake.read_silver(since=unseen), lake.silver_version())
+        table.upsert(lake.read_silver(), lake.read_silver_since(unseen), lake.silver_version())
     else:
         table.rebuild(lake.read_silver(), lake.silver_version())
     return table.read()

@@ -51,14 +51,21 @@ class Lake:
     def report_uri(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
-    def read_silver(self, since: int = 0) -> Silver:
-        """The flat history, or the part of it that was written ``since`` a version."""
-        return Silver(self.passengers.read(since=since), self.flights.read(since=since))
+    def read_silver(self) -> Silver:
+        return Silver(self.passengers.read(), self.flights.read())
+
+    def read_silver_since(self, version: int) -> Silver:
+        """The part of the flat history that this version and later ones wrote."""
+        return Silver(self.passengers.read(since=version), self.flights.read(since=version))
 
     def silver_version(self) -> int:
         """The last version that both flat tables have reached."""
         return min(self.passengers.next_version(), self.flights.next_version()) - 1
 
+    def superseded(self) -> list[str]:
+        """The silver writes that later ones have replaced. They may be removed once no job reads them."""
+        return [uri for table in (self.travel_records, self.passengers, self.flights) for uri in table.superseded()]
+
     def append_silver(self, rows: Silver) -> None:
         run_together(
             self.spark,

@@ -8,6 +8,7 @@ at a time. Nothing is ever deleted here; :meth:`VersionedTable.superseded` lists
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,7 +22,9 @@ from paxlake.operators.joins import join_null_safe
 from paxlake.sources.filesystem import Folder
 
 _FULL, _PART = "full", "part"
+_WRITE_NAME = re.compile(rf"\d+-({_FULL}|{_PART})-\w+")
 _VERSION, _DELETED = "_version", "_deleted"
+_ADOPTED = -1
 
 
 class _Write(NamedTuple):
@@ -34,6 +37,7 @@ class VersionedTable:
     """A table made of its last full write and the parts appended since.
 
     With a ``schema`` it reads as empty before the first write; without, it takes that write's schema.
+    Plain Parquet files that lie in the folder already count as a full write that precedes all others.
     """
 
     def __init__(self, spark: SparkSession, uri: str, schema: StructType | None = None):
@@ -43,7 +47,7 @@ class VersionedTable:
         self._folder = Folder(spark, uri)
         self._complete: set[str] = set()
 
-    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+    def read(self, before: int | None = None, since: int = _ADOPTED) -> DataFrame:
         """The table as it is now or was ``before`` a version; ``since`` leaves earlier writes out."""
         return self._scan([write for write in self._live(before) if write.version >= since])
 
@@ -85,13 +89,15 @@ class VersionedTable:
             writer.parquet(f"{self.uri}/{folder}")
 
     def _writes(self) -> list[_Write]:
+        names = self._folder.glob("*")
         # A complete write stays complete, so a long-running stream looks only for its new markers.
         self._complete = {
             name
-            for name in self._folder.glob("[0-9]*-*-*")
+            for name in filter(_WRITE_NAME.fullmatch, names)
             if name in self._complete or self._folder.exists(f"{name}/_SUCCESS")
         }
-        writes = []
+        has_plain_files = any(name.endswith(".parquet") for name in names)
+        writes = [_Write(_ADOPTED, _FULL, f"{self.uri}/*.parquet")] if has_plain_files else []
         for name in self._complete:
             version, kind, _ = name.split("-")
             writes.append(_Write(int(version), kind, f"{self.uri}/{name}"))

@@ -54,40 +54,58 @@ class FileIngest(StreamJob):
 class EnvelopeDeduplicator(StreamJob):
     """Passes each keyed envelope of a stream of deliveries on once, however late it is sent again.
 
-    The state holds a SHA-256 digest per envelope rather than its lists. A stream drops no repeats before
-    its shuffle, so a flood of copies is first thinned out in ``LANES`` separate places.
+    The state holds a SHA-256 digest per envelope rather than its lists. A ``horizon`` such as
+    ``"90 days"`` bounds it, by forgetting an envelope that long after it landed.
     """
 
+    # A stream drops no repeats before its shuffle, so a flood of copies is first thinned out in lanes.
     LANES = 64
 
+    def __init__(self, spark: SparkSession, uri: str, horizon: str | None = None):
+        super().__init__(spark, uri)
+        self.horizon = horizon
+
     def read(self) -> DataFrame:
         """The distinct travel records so far."""
         return read_table(self.spark, f"{self.uri}/envelopes", TRAVEL_RECORDS_SCHEMA)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        spread = with_event_time(deliveries).withColumn("lane", F.pmod(F.xxhash64("record_id"), F.lit(self.LANES)))
-        records = travel_records(spread, keep=["lane"]).dropna(subset=["envelopNumber", EVENT_TIME])
+        records = travel_records(with_event_time(deliveries), keep=["record_id", "landed_at"])
         content = F.struct(F.unix_micros(EVENT_TIME), "envelopNumber", "passengersList", "productsList")
-        marked = records.withColumn("digest", F.unhex(F.sha2(F.to_json(content), 256)))
-        distinct = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]).drop("digest", "lane")
+        digest, lane = F.unhex(F.sha2(F.to_json(content), 256)), F.pmod(F.hash("record_id"), F.lit(self.LANES))
+        marked = records.dropna(subset=["envelopNumber", EVENT_TIME]).withColumns({"digest": digest, "lane": lane})
+
+        first_per = DataFrame.dropDuplicates
+        if self.horizon:
+            marked, first_per = marked.withWatermark("landed_at", self.horizon), DataFrame.dropDuplicatesWithinWatermark
+        distinct = first_per(first_per(marked, ["digest", "lane"]), ["digest"]).select(*TRAVEL_RECORDS_SCHEMA.names)
         return distinct.writeStream.format("parquet").option("path", f"{self.uri}/envelopes")
 
 
 class PassengerLegJoin(StreamJob):
-    """Pairs a stream of passenger rows with one of flight rows, whichever side of an envelope comes first."""
+    """Pairs a stream of passenger rows with one of flight rows, whichever side of an envelope comes first.
 
-    PASSENGER_COLUMNS = ("crid", "age")
-    FLIGHT_COLUMNS = (*LEG, "booking_status")
+    The state holds all rows of both. A ``horizon`` such as ``"90 days"`` bounds it, by giving up on the
+    envelopes whose event time lies that far behind the newest of both streams.
+    """
+
+    PASSENGER_COLUMNS = (*ENVELOPE_KEY, "crid", "age")
+    FLIGHT_COLUMNS = (*ENVELOPE_KEY, *LEG, "booking_status")
+
+    def __init__(self, spark: SparkSession, uri: str, horizon: str | None = None):
+        super().__init__(spark, uri)
+        self.horizon = horizon
 
     def read(self) -> DataFrame:
         """The pairs so far."""
-        schema = silver_schema(*ENVELOPE_KEY, *self.PASSENGER_COLUMNS, *self.FLIGHT_COLUMNS)
+        schema = silver_schema(*dict.fromkeys(self.PASSENGER_COLUMNS + self.FLIGHT_COLUMNS))
         return read_table(self.spark, f"{self.uri}/pairs", schema)
 
     def _writer(self, passengers: DataFrame, flights: DataFrame) -> DataStreamWriter:
-        people = passengers.select(*ENVELOPE_KEY, *self.PASSENGER_COLUMNS)
-        pairs = people.join(flights.select(*ENVELOPE_KEY, *self.FLIGHT_COLUMNS), list(ENVELOPE_KEY))
-        return pairs.writeStream.format("parquet").option("path", f"{self.uri}/pairs")
+        people, legs = passengers.select(*self.PASSENGER_COLUMNS), flights.select(*self.FLIGHT_COLUMNS)
+        if self.horizon:
+            people, legs = (side.withWatermark(EVENT_TIME, self.horizon) for side in (people, legs))
+        return people.join(legs, list(ENVELOPE_KEY)).writeStream.format("parquet").option("path", f"{self.uri}/pairs")
 
 
 class LateEnvelopeRouter(StreamJob):

@@ -1,9 +1,9 @@
 """What all streaming jobs share.
 
-The feed delivers envelopes weeks late, and no job may drop them, so none sets a watermark. Their state
-therefore keeps growing, and is held in RocksDB on disk rather than on the executors' heaps. Results go
-to tables whose writes are numbered by micro-batch, so a batch that is replayed after a stop is not
-stored twice.
+The feed delivers envelopes weeks late, and no job may drop them, so none sets a watermark unless asked
+to. Their state therefore keeps growing, and is held in RocksDB on disk rather than on the executors'
+heaps. Results go to tables whose writes are numbered by micro-batch, so a batch that is replayed after
+a stop is not stored twice.
 """
 
 from __future__ import annotations

@@ -58,8 +58,8 @@ def stream_dedupe_envelopes(spark: SparkSession, folder: str, output: str | None
 
 def stream_join_passenger_legs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Pair the passenger stream with the flight stream as both silver tables grow."""
-    job = PassengerLegJoin(spark, _root(spark, output))
-    _replay(job, EVENT_TIME, *Dataset(spark, folder).silver)
+    data, job = Dataset(spark, folder), PassengerLegJoin(spark, _root(spark, output))
+    _replay(job, EVENT_TIME, data.passengers.select(*job.PASSENGER_COLUMNS), data.flights.select(*job.FLIGHT_COLUMNS))
     return job.read()
 
 

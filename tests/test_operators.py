@@ -30,6 +30,11 @@ class TestTransformSpec:
         assert result.columns == ["id", "a label"]
         assert_rows(result, [(1, "x10"), (1, "x20"), (1, "y10"), (1, "y20")])
 
+    @pytest.mark.parametrize("alias", ["other", "others"])
+    def test_a_top_level_list_gives_way_to_its_elements(self, nested, alias):
+        spec = {"explodes": [{"column": "others", "alias": alias}], "select": [{"name": "*"}]}
+        assert_rows(apply_transform_spec(nested, spec).drop("parents"), [(1, 10), (1, 20), (2, 30)])
+
     def test_explodes_are_optional(self, nested):
         assert_rows(apply_transform_spec(nested, {"select": [{"name": "id + 1"}]}), [(2,), (3,), (4,)])
 

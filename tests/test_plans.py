@@ -86,6 +86,17 @@ class TestEndToEnd:
         stored = end_to_end.run(spark, *later, *YEAR, reports=["passengers_by_country"])
         assert_rows(stored["passengers_by_country"], [("United States", 4)])
 
+    @pytest.mark.parametrize("incremental", [False, True])
+    def test_a_history_of_plain_parquet_is_taken_over_in_place(self, spark, locations, capsys, incremental):
+        history = silver_of(spark, [envelope(30, "2019-02-01T10:00", [person("earlier")], [leg("AMS-DEL")])])
+        for name, rows in history._asdict().items():
+            rows.write.parquet(f"{locations[2]}/silver/{name}")
+        stored = end_to_end.run(spark, *locations, *YEAR, reports=["passengers_by_country"], incremental=incremental)
+        assert_rows(stored["passengers_by_country"], [("United States", 4), ("India", 2)])
+
+        main(["superseded", locations[2]])
+        assert (f"{locations[2]}/silver/flights/*.parquet" in capsys.readouterr().out) == (not incremental)
+
     def test_an_incremental_run_takes_in_what_a_stopped_one_left_and_rewrites_nothing(self, spark, locations):
         def passengers_by_country():
             return end_to_end.run(spark, *locations, *YEAR, reports=["passengers_by_country"], incremental=True)

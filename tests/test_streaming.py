@@ -163,3 +163,24 @@ def test_an_alert_is_withdrawn_when_late_seats_dilute_it(spark, uri, deliver):
     job.catch_up(deliver([seats(1, "CONFIRMED")]))
     assert job.read().isEmpty()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_horizon_forgets_only_what_landed_long_ago(spark, uri, deliver):
+    def landing(number: int, day: str) -> dict:
+        return envelope(number, "2019-03-01T10:00", [], [], record_id=at(day).toordinal(), landed_at=at(day))
+
+    job = EnvelopeDeduplicator(spark, uri, horizon="30 days")
+    job.catch_up(deliver([landing(1, "2019-03-01"), landing(1, "2019-03-02"), landing(2, "2019-09-01")]))
+    job.catch_up(deliver([landing(1, "2019-09-20"), landing(2, "2019-09-21")]))
+    assert_rows(job.read().select("envelopNumber"), [(1,), (1,), (2,)])
+
+
+def test_a_horizon_gives_up_only_on_envelopes_far_behind(spark, uri, deliver):
+    def key(day: str) -> dict:
+        return {"envelop_number": 1, "formatted_timestamp": at(day)}
+
+    old, recent, newest = key("2019-03-01"), key("2019-08-20"), key("2019-09-01")
+    job, passengers = PassengerLegJoin(spark, uri, "30 days"), deliver([old, recent, newest], "silver_passengers")
+    job.catch_up(passengers, deliver([newest], "silver_flights"))
+    job.catch_up(passengers, deliver([old, recent], "silver_flights"))
+    assert_rows(job.read().select(EVENT_TIME), [(at("2019-08-20"),), (at("2019-09-01"),)])
