@@ -59,7 +59,7 @@ def waitlist_clearance(silver: Silver) -> DataFrame:
     """Per airline and class, how many waitlisted passenger-legs were confirmed, and the exact median wait."""
     cabin = ("operating_airline", "booking_class")
     envelope = F.struct(EVENT_TIME, "envelop_number")
-    waits = oldest(versions(silver.where_flights(has_status(WAITLISTED)), *cabin))
+    waits = oldest(versions(silver.where_flights(has_status(WAITLISTED)), *cabin, probe=False))
     confirmations = versions(silver.where_flights(has_status(CONFIRMED))).select(
         *PASSENGER_LEG, envelope.alias("confirmation")
     )

@@ -11,7 +11,7 @@ from paxlake.functions.times import DAY, elapsed, utc_month
 from paxlake.functions.values import is_customer
 from paxlake.operators.enrich import COUNTRY, join_destination
 from paxlake.operators.filters import with_departure
-from paxlake.operators.joins import join_passenger_legs
+from paxlake.operators.joins import join_distinct_passenger_legs
 from paxlake.operators.versions import customer_legs, first_bookings
 from paxlake.plans.gold import GoldRules, build_gold
 from paxlake.schema import ENVELOPE_KEY, EVENT_TIME, ROUTE, Silver
@@ -31,9 +31,10 @@ _COUNTRY = "destination_country"
 
 def monthly_customer_sketches(silver: Silver, airports: DataFrame) -> DataFrame:
     """One mergeable HyperLogLog ``sketch`` of the customers per destination country and event month."""
-    customers = silver.passengers.where(is_customer()).select(*ENVELOPE_KEY, "crid").distinct()
-    countries = join_destination(silver.flights, airports, COUNTRY).select(*ENVELOPE_KEY, _COUNTRY).distinct()
-    months = join_passenger_legs(countries, customers).groupBy(_COUNTRY, utc_month(EVENT_TIME).alias("month"))
+    customers = silver.passengers.where(is_customer()).select(*ENVELOPE_KEY, "crid")
+    countries = join_destination(silver.flights, airports, COUNTRY).select(*ENVELOPE_KEY, _COUNTRY)
+    pairs = join_distinct_passenger_legs(countries, customers)
+    months = pairs.groupBy(_COUNTRY, utc_month(EVENT_TIME).alias("month"))
     return months.agg(F.hll_sketch_agg("crid", SKETCH_BITS).alias("sketch"))
 
 

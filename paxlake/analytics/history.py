@@ -12,8 +12,8 @@ from paxlake.functions.times import HOUR, elapsed, month_label, month_number, ut
 from paxlake.operators.aggregates import passenger_count, share_within
 from paxlake.operators.enrich import COUNTRY, join_destination
 from paxlake.operators.ordered import Scan, latest, total
-from paxlake.operators.versions import ALL_FIELDS, UNCONFIRMED, by_history, newest, version_order, versions
-from paxlake.plans.gold import GoldRules, silver_in_scope
+from paxlake.operators.versions import ALL_FIELDS, UNCONFIRMED, by_history, newest, version_order
+from paxlake.plans.gold import GoldRules, versions_in_scope
 from paxlake.schema import EVENT_TIME, LEG, PASSENGER_LEG, Silver
 
 TRACKED_ATTRIBUTES = ("operating_airline", "booking_class", "aircraft_type")
@@ -93,7 +93,7 @@ def month_end_snapshots(silver: Silver, airports: DataFrame, rules: GoldRules =
     The history is read once: a month's closing version holds until the next month with a version.
     """
     rules = replace(rules, whole_end_day=True)
-    history = versions(silver_in_scope(silver, airports, rules), *rules.deciding_columns, identity=rules.identity)
+    history = versions_in_scope(silver, airports, rules)
     closing = newest(history.withColumn("month", month_number(utc_date(EVENT_TIME))), keys=(*rules.keys, "month"))
 
     next_change = F.lead("month").over(Window.partitionBy(*rules.keys).orderBy("month"))

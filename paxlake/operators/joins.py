@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paxlake.functions.values import has_envelope_key
+from paxlake.operators.dedupe import dedupe_rows
+from paxlake.operators.skew import has_dominant_group
 from paxlake.schema import ENVELOPE_KEY
 
 
@@ -21,6 +24,19 @@ def join_passenger_legs(
     return passengers.hint("merge").join(flights, list(keys))
 
 
+def join_distinct_passenger_legs(flights: DataFrame, passengers: DataFrame, probe: bool = True) -> DataFrame:
+    """The distinct pairs. Repeats are removed from each side first, where they add up instead of multiplying.
+
+    The join's own shuffle and sort put repeats side by side, and if a ``probe`` of the keys shows that no
+    envelope would swamp a task, they are dropped there. Otherwise they go in a shuffle of their own, which
+    is safe for any data. Skip the probe for rows that are few, or costly to compute twice.
+    """
+    sides = [rows.where(has_envelope_key()) for rows in (flights, passengers)]
+    keys = DataFrame.union(*(rows.select(*ENVELOPE_KEY) for rows in sides))
+    is_even = probe and not has_dominant_group(keys, ENVELOPE_KEY)
+    return join_passenger_legs(*map(_dedupe_within_envelopes if is_even else dedupe_rows, sides))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -43,3 +59,9 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     Spark broadcasts the wanted keys if it finds them small enough, and then ``rows`` is not shuffled.
     """
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "semi")
+
+
+def _dedupe_within_envelopes(rows: DataFrame) -> DataFrame:
+    envelope = Window.partitionBy(*ENVELOPE_KEY).orderBy(*rows.drop(*ENVELOPE_KEY).columns)
+    is_first_copy = F.row_number().over(envelope) == F.rank().over(envelope)
+    return rows.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")

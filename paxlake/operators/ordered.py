@@ -16,13 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlake.operators.joins import join_null_safe
+from paxlake.operators.skew import outsized_groups, shuffle_partitions
 from paxlake.sources.scratch import materialize
 
-MAX_GROUP_ROWS = "spark.paxlake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 25_000
-
-# How many rows of a group at the size limit the sample is expected to hold.
-_SAMPLED_ROWS = 400
 _SLICE = "_slice"
 
 
@@ -81,31 +77,6 @@ def by_ordered_group(
     return transform(rows.where(~is_outsized), whole).unionByName(transform(rows.where(is_outsized), sliced))
 
 
-def outsized_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Key hashes of the groups estimated to exceed ``spark.paxlake.maxGroupRows``.
-
-    There are at most as many as shuffle partitions. Any further group is smaller than the average
-    partition, so it needs no splitting.
-    """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [group.key for group in largest.take(_shuffle_partitions(rows))]
-
-
-def rank_versions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], suspects: Column | bool = True
-) -> DataFrame:
-    """Add ``version_rank``, which numbers the rows of each key from 1, greatest ``order`` first."""
-
-    def rank(part: DataFrame, scan: Scan) -> DataFrame:
-        return scan(part, order, descending=True, version_rank=total(F.lit(1)))
-
-    ranked = by_ordered_group(rows, keys, rank, suspects)
-    return ranked.withColumn("version_rank", (F.col("version_rank") + 1).cast("int"))
-
-
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The distinct non-null values of each group and the ranks they cover, for exact quantiles.
 
@@ -151,7 +122,7 @@ def _scan_sliced(
     keys: Sequence[str], rows: DataFrame, order: Sequence[str], descending: bool = False, **folds: Fold
 ) -> DataFrame:
     # Range boundaries come from a sample, so the slices are stored before they are read twice.
-    ranged = rows.repartitionByRange(4 * _shuffle_partitions(rows), *keys, *_directed(order, descending))
+    ranged = rows.repartitionByRange(4 * shuffle_partitions(rows), *keys, *_directed(order, descending))
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
     summaries = sliced.groupBy(*keys, _SLICE).agg(
@@ -176,7 +147,3 @@ def _summarize(fold: Fold, order: Sequence[str], descending: bool) -> Column:
 
 def _directed(order: Sequence[str], descending: bool) -> list[Column]:
     return [F.desc(name) if descending else F.asc(name) for name in order]
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

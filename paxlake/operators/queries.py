@@ -9,17 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxlake.functions import times, zones
-from paxlake.operators import aggregates, dedupe, enrich, filters, flatten, joins, ordered, versions
+from paxlake.operators import aggregates, dedupe, enrich, filters, flatten, joins, versions
 from paxlake.operators.enrich import COUNTRY
 from paxlake.operators.versions import ALL_FIELDS
-from paxlake.schema import (
-    ENVELOPE_KEY,
-    EVENT_TIME,
-    HOME_ZONE,
-    LEG,
-    PASSENGER_LEG,
-    REPORT_YEAR,
-)
+from paxlake.schema import ENVELOPE_KEY, EVENT_TIME, HOME_ZONE, LEG, PASSENGER_LEG, REPORT_YEAR
 from paxlake.sources.dataset import Dataset
 from paxlake.sources.scratch import scratch_uri
 from paxlake.sources.tables import overwrite_table
@@ -156,13 +149,8 @@ def dedupe_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of each passenger-leg, numbered newest first."""
-    silver = Dataset(spark, folder).silver
-    history = versions.versions(silver, *ALL_FIELDS)
-    order = versions.version_order(history)
-    ranked = ordered.rank_versions(history, PASSENGER_LEG, order, versions.long_histories(silver))
-    return ranked.select(
-        *PASSENGER_LEG, "version_rank", *ENVELOPE_KEY, "booking_status", "operating_airline", "age"
-    )
+    ranked = versions.rank_versions(Dataset(spark, folder).silver)
+    return ranked.select(*PASSENGER_LEG, "version_rank", *ENVELOPE_KEY, "booking_status", "operating_airline", "age")
 
 
 def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:

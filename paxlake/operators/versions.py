@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_envelope_key, has_status, is_customer
 from paxlake.operators.dedupe import dedupe_by_key
-from paxlake.operators.joins import join_passenger_legs
-from paxlake.operators.ordered import Scan, by_ordered_group, outsized_groups
+from paxlake.operators.joins import join_distinct_passenger_legs
+from paxlake.operators.ordered import Scan, by_ordered_group, total
+from paxlake.operators.skew import outsized_groups
 from paxlake.schema import (
     CONFIRMED,
     ENVELOPE_KEY,
@@ -46,18 +47,17 @@ def version_order(rows: DataFrame, keys: Collection[str] = PASSENGER_LEG) -> lis
     return [name for name in _OLDEST_TO_NEWEST if name in rows.columns and name not in keys]
 
 
-def versions(silver: Silver, *columns: str, identity: str = "crid") -> DataFrame:
+def versions(silver: Silver, *columns: str, identity: str = "crid", probe: bool = True) -> DataFrame:
     """The versions with their keys, ``is_unconfirmed`` and at least the given ``columns``.
 
     Only those columns are read, and the ones that take precedence over them in the version order.
     Versions that agree on all of these come out as one, so ask for ``ALL_FIELDS`` to count versions.
-    Repeats are removed from each side first, where they add up instead of multiplying.
+    For ``probe``, see :func:`join_distinct_passenger_legs`.
     """
     person = dict.fromkeys([*_deciding(PASSENGER_FIELDS, columns), identity])
     leg = dict.fromkeys([*_deciding(FLIGHT_FIELDS, columns), *LEG, UNCONFIRMED])
-    passengers = silver.passengers.select(*ENVELOPE_KEY, *person).distinct()
-    flights = with_unconfirmed(silver.flights).select(*ENVELOPE_KEY, *leg).distinct()
-    return join_passenger_legs(flights, passengers)
+    flights = with_unconfirmed(silver.flights).select(*ENVELOPE_KEY, *leg)
+    return join_distinct_passenger_legs(flights, silver.passengers.select(*ENVELOPE_KEY, *person), probe)
 
 
 def narrow(pairs: DataFrame, *columns: str, keys: Sequence[str] = PASSENGER_LEG) -> DataFrame:
@@ -101,7 +101,27 @@ def outcomes(silver: Silver, *columns: str) -> DataFrame:
     return oldest(history, F.max(F.struct(*version_order(history)))["booking_status"].alias("current_status"))
 
 
-def long_histories(silver: Silver) -> Column | bool:
+def by_history(
+    silver: Silver, columns: Sequence[str], transform: Callable[[DataFrame, Scan], DataFrame]
+) -> DataFrame:
+    """Run ordered scans over the versions of each passenger-leg; see :func:`by_ordered_group`."""
+    history, suspects = run_together(
+        silver.flights.sparkSession, lambda: versions(silver, *columns), lambda: _long_histories(silver)
+    )
+    return by_ordered_group(history, PASSENGER_LEG, transform, suspects)
+
+
+def rank_versions(silver: Silver) -> DataFrame:
+    """All versions, with a ``version_rank`` that numbers those of each passenger-leg from 1, newest first."""
+
+    def count_newer(history: DataFrame, scan: Scan) -> DataFrame:
+        return scan(history, version_order(history), descending=True, newer=total(F.lit(1)))
+
+    counted = by_history(silver, ALL_FIELDS, count_newer)
+    return counted.withColumn("version_rank", (F.col("newer") + 1).cast("int")).drop("newer")
+
+
+def _long_histories(silver: Silver) -> Column | bool:
     """Which passenger-legs may have too many versions for one task, judged without a join.
 
     That takes a leg with very many flight rows, or an envelope with very many rows of one crid.
@@ -117,13 +137,6 @@ def long_histories(silver: Silver) -> Column | bool:
     return F.xxhash64(*LEG).isin(busy_legs) if busy_legs else False
 
 
-def by_history(
-    silver: Silver, columns: Sequence[str], transform: Callable[[DataFrame, Scan], DataFrame]
-) -> DataFrame:
-    """Run ordered scans over the versions of each passenger-leg; see :func:`by_ordered_group`."""
-    return by_ordered_group(versions(silver, *columns), PASSENGER_LEG, transform, long_histories(silver))
-
-
 def _deciding(fields: Sequence[str], wanted: Collection[str]) -> Sequence[str]:
     """The leading ``fields`` up to the last one that is wanted."""
     return fields[: max((at + 1 for at, name in enumerate(fields) if name in wanted), default=0)]

@@ -16,7 +16,7 @@ def write_bucketed_silver(silver: Silver, name: str, uri: str, num_buckets: int)
     """Store the distinct keyed rows, bucketed by envelope, as ``<name>_passengers`` and ``<name>_flights``.
 
     Nearly every analysis starts by dropping repeats and pairing passengers with legs. On these catalog
-    tables Spark does both without a shuffle, which leaves one shuffle of five. In return it cannot split
+    tables Spark does both without a shuffle, which leaves one shuffle of three. In return it cannot split
     an envelope over tasks, so keep to plain silver if a single one has millions of different rows.
     """
 

@@ -107,8 +107,7 @@ def build_gold(silver: Silver, airports: DataFrame, rules: GoldRules = GoldRules
 def current_seats(silver: Silver, airports: DataFrame, rules: GoldRules) -> DataFrame:
     """The newest version of every passenger-leg in scope, of any status, with its countries and local time."""
     person = ("age", "crid") if rules.identify_by_uci else ("age",)
-    in_scope = silver_in_scope(silver, airports, rules)
-    history = versions(in_scope, *person, *rules.deciding_columns, identity=rules.identity)
+    history = versions_in_scope(silver, airports, rules, *person)
     located = join_destination(newest(history, keys=rules.keys), airports, COUNTRY)
     return _with_local_time(located.withColumn("origin_country", F.lit(rules.country)), airports, rules)
 
@@ -118,10 +117,11 @@ def select_gold(seats: DataFrame, rules: GoldRules) -> DataFrame:
     return gold_columns(seats.where(rules.is_wanted()), rules.identity)
 
 
-def silver_in_scope(silver: Silver, airports: DataFrame, rules: GoldRules) -> Silver:
-    """The silver rows that compete for gold. Filtering here keeps the rest out of every shuffle."""
+def versions_in_scope(silver: Silver, airports: DataFrame, rules: GoldRules, *columns: str) -> DataFrame:
+    """The versions that compete for gold. Silver is filtered first, which keeps the rest out of every shuffle."""
     passengers = filter_event_dates(silver.passengers, rules.start, rules.end, rules.whole_end_day)
-    return Silver(rules.with_identity(passengers), legs_in_scope(silver.flights, airports, rules))
+    in_scope = Silver(rules.with_identity(passengers), legs_in_scope(silver.flights, airports, rules))
+    return versions(in_scope, *columns, *rules.deciding_columns, identity=rules.identity, probe=False)
 
 
 def legs_in_scope(legs: DataFrame, airports: DataFrame, rules: GoldRules) -> DataFrame:

@@ -12,8 +12,8 @@ from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.enrich import COUNTRY, join_origin
 from paxlake.operators.filters import in_event_dates
 from paxlake.operators.joins import join_passenger_legs
-from paxlake.operators.versions import newest, versions
-from paxlake.plans.gold import GoldRules, silver_in_scope
+from paxlake.operators.versions import newest
+from paxlake.plans.gold import GoldRules, versions_in_scope
 from paxlake.schema import ENVELOPE_KEY, MAX_AGE, ROUTE, STATUSES, Silver
 from paxlake.sources.tables import overwrite_table
 
@@ -153,8 +153,7 @@ def gold_row_funnel(silver: Silver, airports: DataFrame, rules: GoldRules = Gold
         "origin": F.sum(people_in_range * F.col("home_legs")),
     }
 
-    in_scope = silver_in_scope(silver, airports, rules)
-    history = versions(in_scope, "age", *rules.deciding_columns, identity=rules.identity)
+    history = versions_in_scope(silver, airports, rules, "age")
     leg_stages = {
         "newest": F.count("*"),
         "confirmed": F.count_if(rules.is_wanted()),

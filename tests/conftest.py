@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from paxlake.operators.ordered import MAX_GROUP_ROWS
+from paxlake.operators.skew import MAX_GROUP_ROWS
 from paxlake.session import build_session
 from tests.awkward import write_awkward_dataset
 from tests.rows import write_dataset

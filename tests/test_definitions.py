@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from paxlake.catalog import all_queries, sql_definition
-from paxlake.operators.ordered import MAX_GROUP_ROWS
+from paxlake.operators.skew import MAX_GROUP_ROWS
 from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = all_queries()

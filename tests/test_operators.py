@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxlake.operators.flatten import apply_transform_spec
-from paxlake.operators.ordered import by_ordered_group, greatest, latest, outsized_groups, total, value_ranks
+from paxlake.operators.ordered import by_ordered_group, greatest, latest, total, value_ranks
+from paxlake.operators.skew import outsized_groups
 from paxlake.operators.versions import ALL_FIELDS, newest, oldest, versions
 from paxlake.schema import PASSENGER_LEG
 from paxlake.sources.dataset import Dataset

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paxlake.operators.flatten import flatten_flights, with_event_time
 from paxlake.operators.joins import join_passenger_legs, join_summary
-from paxlake.operators.versions import confirmed_legs
+from paxlake.operators.versions import ALL_FIELDS, confirmed_legs, versions
 from paxlake.plans.bucketed import write_bucketed_silver
 from paxlake.plans.gold import build_gold
 from paxlake.schema import Silver
@@ -66,6 +66,13 @@ def test_only_the_directory_is_broadcast_and_only_while_it_is_small(data, settin
     assert_rows(gold, expected)
 
 
+def test_even_envelopes_take_one_shuffle_per_side_for_the_same_versions(spark, awkward_data):
+    silver = Dataset(spark, awkward_data).silver
+    probed, cautious = (versions(silver, *ALL_FIELDS, probe=probe) for probe in (True, False))
+    assert [plan_of(rows).count("Exchange") for rows in (probed, cautious)] == [2, 4]
+    assert_rows(probed, cautious)
+
+
 def test_bucketed_silver_is_paired_without_a_shuffle(spark, awkward_data, tmp_path):
     silver = Dataset(spark, awkward_data).silver
     confirmed = confirmed_legs(write_bucketed_silver(silver, "arranged", str(tmp_path), num_buckets=4), "age")
@@ -77,7 +84,9 @@ def test_copies_on_both_sides_do_not_multiply(spark):
     silver = silver_of(spark, [envelope(1, "2019-03-01T10:00", [person("a")], [leg()])])
     copy = F.explode(F.sequence(F.lit(1), F.lit(200_000)))
     flooded = Silver(*(rows.withColumn("copy", copy).drop("copy") for rows in silver))
-    assert_rows(confirmed_legs(flooded), confirmed_legs(silver))
+    confirmed = confirmed_legs(flooded)
+    assert "Window" not in plan_of(confirmed)
+    assert_rows(confirmed, confirmed_legs(silver))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, small_partitions):
