@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from paxlake.sources.bookings import infer_schema
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("paxlake").setLevel(logging.INFO)
     try:
         options.command(options)
     except ValueError as error:
@@ -78,10 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     superseded.set_defaults(command=_superseded)
     superseded.add_argument("lake", metavar="URI")
 
-    query = commands.add_parser("query", help="run a ready-made query on a dataset folder")
+    query = commands.add_parser("query", help="run a ready-made query on a lake or a dataset folder")
     query.set_defaults(command=_query)
     query.add_argument("name")
-    query.add_argument("--data", required=True, metavar="URI", help="dataset folder")
+    query.add_argument("--data", required=True, metavar="URI", help="root folder of a lake, or a dataset folder")
     query.add_argument("--output", metavar="URI", help="new folder for the result; without it a preview is shown")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)

@@ -55,7 +55,7 @@ def apply_transform_spec(rows: DataFrame, spec: Mapping, keep: Sequence[str] = (
 
 def validate_transform_spec(spec: Mapping) -> None:
     """Raise ``ValueError`` unless ``spec`` has the shape of a transform spec."""
-    if not spec.get("select"):
+    if not isinstance(spec, Mapping) or not spec.get("select"):
         raise ValueError("a transform spec needs a non-empty 'select' list")
     for part, required in (("explodes", {"column", "alias"}), ("select", {"name"})):
         for entry in spec.get(part, ()):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 from paxlake.functions.times import parse_day
 from paxlake.functions.zones import zone_ids
 from paxlake.operators.dedupe import dedupe_rows
-from paxlake.operators.flatten import travel_records
+from paxlake.operators.flatten import travel_records, validate_transform_spec
 from paxlake.plans.gold import GoldRules, build_gold
-from paxlake.plans.layers import FeedFormat, Lake, build_bronze, clean_layer, load_silver, merge_into_silver
+from paxlake.plans.layers import FeedFormat, Lake, clean_layer, load_silver, merge_into_silver, store_bronze
 from paxlake.plans.reports import REPORTS
 from paxlake.plans.upserts import GoldTable
 from paxlake.sources.airports import read_directory
-from paxlake.sources.scratch import materialize
+from paxlake.sources.bookings import read_bookings
 from paxlake.sources.tables import overwrite_table, run_together
 
+log = logging.getLogger(__name__)
+
 
 def run(
     spark: SparkSession,
@@ -46,26 +49,28 @@ def run(
 
     Returns the stored reports by name.
     """
-    rules = replace(rules, start=parse_day(start_date), end=parse_day(end_date))
-    if unknown := sorted(set(reports) - set(REPORTS)):
-        raise ValueError(f"unknown reports {unknown}; choose from {sorted(REPORTS)}")
-    if rules.zone not in (None, *zone_ids()):
-        raise ValueError(f"unknown time zone {rules.zone!r}")
+    lake, rules = Lake(spark, output_uri), replace(rules, start=parse_day(start_date), end=parse_day(end_date))
+    _check_arguments(lake, (input_uri, airports_uri), rules, reports, feed)
     directory = read_directory(spark, airports_uri, feed.airport_spec)
+    bookings = read_bookings(spark, input_uri, feed.booking_schema)
 
-    lake = Lake(spark, output_uri)
+    log.info("Storing %s as bronze", input_uri)
     airports, bronze = run_together(
-        spark, partial(materialize, directory, "airports"), partial(build_bronze, lake, input_uri, feed.booking_schema)
+        spark, partial(overwrite_table, directory, lake.airports_uri), partial(store_bronze, lake, bookings)
     )
+    log.info("Adding the delivery to silver")
     if incremental:
         lake.travel_records.replace(dedupe_rows(travel_records(bronze)))
         merge_into_silver(lake, feed.flatten(bronze))
-        gold = _catch_up(lake, airports, rules)
     else:
         load_silver(lake, bronze, feed)
         clean_layer(spark, lake.silver_uri)
-        gold = build_gold(lake.read_silver(), airports, rules)
-    return publish_reports(lake, overwrite_table(gold, lake.gold_uri), reports)
+
+    log.info("Building gold from the events of %s to %s", rules.start, rules.end)
+    gold = _catch_up(lake, airports, rules) if incremental else build_gold(lake.read_silver(), airports, rules)
+    gold = overwrite_table(gold, lake.gold_uri)
+    log.info("Publishing %s", ", ".join(reports))
+    return publish_reports(lake, gold, reports)
 
 
 def publish_reports(lake: Lake, gold: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -74,6 +79,19 @@ def publish_reports(lake: Lake, gold: DataFrame, names: Sequence[str]) -> dict[s
     return dict(zip(writes, run_together(lake.spark, *writes.values())))
 
 
+def _check_arguments(
+    lake: Lake, inputs: Sequence[str], rules: GoldRules, reports: Sequence[str], feed: FeedFormat
+) -> None:
+    if endangered := [uri for uri in inputs if lake.overwrites(uri)]:
+        raise ValueError(f"the run would overwrite its own input {endangered}")
+    if unknown := sorted(set(reports) - set(REPORTS)):
+        raise ValueError(f"unknown reports {unknown}; choose from {sorted(REPORTS)}")
+    if rules.zone not in (None, *zone_ids()):
+        raise ValueError(f"unknown time zone {rules.zone!r}")
+    validate_transform_spec(feed.passenger_spec)
+    validate_transform_spec(feed.flight_spec)
+
+
 def _catch_up(lake: Lake, airports: DataFrame, rules: GoldRules) -> DataFrame:
     """Gold, from a table that takes in whichever silver versions it has not seen, a stopped run's included.
 

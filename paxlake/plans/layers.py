@@ -41,15 +41,22 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.airports_uri = f"{self.root}/airports"
         self.bronze_uri = f"{self.root}/bronze"
         self.silver_uri = f"{self.root}/silver"
         self.gold_uri = f"{self.root}/gold"
+        self.reports_uri = f"{self.root}/reports"
         self.travel_records = VersionedTable(spark, f"{self.silver_uri}/travelrecord")
         self.passengers = VersionedTable(spark, f"{self.silver_uri}/passengers")
         self.flights = VersionedTable(spark, f"{self.silver_uri}/flights")
 
     def report_uri(self, name: str) -> str:
-        return f"{self.root}/reports/{name}"
+        return f"{self.reports_uri}/{name}"
+
+    def overwrites(self, uri: str) -> bool:
+        """Whether a location lies in one of the folders that every run replaces."""
+        replaced = (self.airports_uri, self.bronze_uri, self.gold_uri, self.reports_uri)
+        return any(Folder(self.spark, uri).is_within(Folder(self.spark, folder)) for folder in replaced)
 
     def read_silver(self) -> Silver:
         return Silver(self.passengers.read(), self.flights.read())

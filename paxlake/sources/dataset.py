@@ -1,15 +1,21 @@
-"""A dataset: one folder that holds the feed's six tables as ``<name>.parquet``."""
+"""A dataset: one folder that holds the feed's six tables as ``<name>.parquet``.
+
+The root of a lake serves as one too. It has the silver tables and the airports, but no pending deliveries.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paxlake.schema import DELIVERY_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
 from paxlake.sources.airports import AIRPORT_COLUMNS
+from paxlake.sources.filesystem import Folder
 from paxlake.sources.tables import read_table
+from paxlake.sources.versioned import VersionedTable
 
 _AIRPORTS_SCHEMA = ", ".join(f"{column['name']} {column['type']}" for column in AIRPORT_COLUMNS)
 
@@ -22,12 +28,12 @@ class Dataset:
     @property
     def passengers(self) -> DataFrame:
         """The passenger rows loaded so far, not yet cleaned."""
-        return self._read("silver_passengers", PASSENGERS_SCHEMA)
+        return self._read_silver("passengers", PASSENGERS_SCHEMA)
 
     @property
     def flights(self) -> DataFrame:
         """The flight rows loaded so far, not yet cleaned."""
-        return self._read("silver_flights", FLIGHTS_SCHEMA)
+        return self._read_silver("flights", FLIGHTS_SCHEMA)
 
     @property
     def silver(self) -> Silver:
@@ -54,7 +60,16 @@ class Dataset:
         return self._read("airport_lines", "line_number bigint, line_text string")
 
     def uri(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{table}" if self._is_lake else f"{self.folder}/{table}.parquet"
+
+    @cached_property
+    def _is_lake(self) -> bool:
+        return Folder(self.spark, self.folder).exists("silver")
+
+    def _read_silver(self, table: str, schema: StructType) -> DataFrame:
+        if self._is_lake:
+            return VersionedTable(self.spark, self.uri(f"silver/{table}"), schema).read()
+        return self._read(f"silver_{table}", schema)
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return read_table(self.spark, self.uri(table), schema)

@@ -24,6 +24,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_within(self, other: Folder) -> bool:
+        """Whether this is the other folder or lies below it, however the two URIs are spelled."""
+        own, outer = (f"{folder._fs.makeQualified(folder._root).toString()}/" for folder in (self, other))
+        return own.startswith(outer)
+
     def create(self, name: str = ".") -> None:
         """Create this folder, or one below it."""
         if not self._fs.mkdirs(self._child(name)):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paxlake.__main__ import main
 from paxlake.operators.flatten import PASSENGER_ROWS, flatten_envelopes, with_event_time
-from paxlake.plans import end_to_end, reports
+from paxlake.plans import end_to_end, queries, reports
 from paxlake.plans.backfill import MonthlyTable
 from paxlake.plans.gold import GoldRules, build_gold
 from paxlake.plans.layers import Lake, clean_layer, merge_into_silver
@@ -144,6 +144,17 @@ class TestEndToEnd:
         assert len(capsys.readouterr().out.splitlines()) == len(reports.REPORTS)
         assert_rows(spark.read.parquet(f"{locations[2]}/reports/passenger_report"), CORRECTED_REPORT)
 
+    def test_ready_made_queries_run_on_the_lake(self, spark, locations):
+        stored = end_to_end.run(spark, *locations, *YEAR, reports=["top_countries"])
+        assert_rows(queries.top_countries(spark, locations[2]), stored["top_countries"])
+
+    def test_an_input_inside_an_overwritten_folder_is_left_alone(self, spark, locations, tmp_path):
+        airports = tmp_path / "lake" / "airports" / "airports.dat"
+        write_lines(airports, [airport_line(AIRPORTS[0])])
+        with pytest.raises(ValueError, match="its own input"):
+            end_to_end.run(spark, locations[0], airports.as_uri(), locations[2], *YEAR)
+        assert airports.exists()
+
     @pytest.mark.parametrize("dates", [("2019-1-1", "2019-12-31"), ("2019-01-01", "31/12/2019"), YEAR[::-1]])
     def test_bad_dates_are_rejected_before_writing(self, spark, locations, tmp_path, dates):
         with pytest.raises(ValueError):
@@ -156,9 +167,11 @@ class TestEndToEnd:
             end_to_end.run(spark, *locations, *YEAR, **options)
         assert not (tmp_path / "lake").exists()
 
-    def test_a_missing_airport_file_is_noticed_before_writing(self, spark, locations, tmp_path):
+    @pytest.mark.parametrize("missing", [0, 1], ids=["bookings", "airports"])
+    def test_a_missing_input_is_noticed_before_writing(self, spark, locations, tmp_path, missing):
+        uris = [f"{uri}.missing" if position == missing else uri for position, uri in enumerate(locations)]
         with pytest.raises(AnalysisException):
-            end_to_end.run(spark, locations[0], str(tmp_path / "missing.dat"), locations[2], *YEAR)
+            end_to_end.run(spark, *uris, *YEAR)
         assert not (tmp_path / "lake").exists()
 
 
