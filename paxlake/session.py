@@ -23,3 +23,8 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "paxlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. The master and resources come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -9,13 +9,15 @@ a stop is not stored twice.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paxlake.session import is_local
 from paxlake.sources.scratch import scratch_scope
 from paxlake.sources.versioned import KeyedTable
 
@@ -48,16 +50,8 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``"1 minute"``; by default, until the input runs out."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self._writer(*sources).option("checkpointLocation", f"{self.uri}/checkpoint").trigger(**trigger)
-        # A stream copies the session's settings when it starts.
-        with _starting:
-            unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-            try:
-                for name in unset:
-                    self.spark.conf.set(name, STATE_SETTINGS[name])
-                return writer.start()
-            finally:
-                for name in unset:
-                    self.spark.conf.unset(name)
+        with _starting, _stream_defaults(self.spark):
+            return writer.start()
 
     def catch_up(self, *sources: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -83,3 +77,20 @@ class StreamJob(ABC):
             changed.write.format("noop").mode("overwrite").save()
         else:
             table.upsert(changed, version=batch)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just long enough for a starting stream to copy them."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Partitions of state are never merged, and Spark's default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -63,20 +63,19 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def settings(spark):
-    """Changes session settings for one test."""
+    """Changes session settings for one test. ``None`` leaves a setting open."""
     previous = {}
 
-    def change(values: dict[str, str]) -> None:
+    def change(values: dict[str, str | None]) -> None:
         for name, value in values.items():
             previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    change(previous)
 
 
 @pytest.fixture

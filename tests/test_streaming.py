@@ -184,3 +184,12 @@ def test_a_horizon_gives_up_only_on_envelopes_far_behind(spark, uri, deliver):
     job.catch_up(passengers, deliver([newest], "silver_flights"))
     job.catch_up(passengers, deliver([old, recent], "silver_flights"))
     assert_rows(job.read().select(EVENT_TIME), [(at("2019-08-20"),), (at("2019-09-01"),)])
+
+
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_state_has_one_partition_per_core_unless_the_session_chooses(spark, tmp_path, uri, deliver, settings, chosen):
+    settings({"spark.sql.shuffle.partitions": chosen})
+    CancellationAlerts(spark, uri).catch_up(deliver([envelope(1, "2019-03-01T06:00", [], [leg()])]))
+    partitions = list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*"))
+    assert len(partitions) == int(chosen or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) == chosen
