@@ -15,6 +15,11 @@ class Folder:
         self._root = self._path(uri)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_uri(self) -> str:
+        """The folder's URI with its scheme, for readers and writers that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1

@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame
 
 from paxlake.catalog import with_terms
 
-TABLES = ("silver_flights", "silver_passengers", "booking_events", "booking_lines", "airports", "airport_lines")
-
 
 def run_sql(folder, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
