@@ -18,7 +18,6 @@ from paxlake.schema import HOME_COUNTRY, ROUTE, Silver
 from paxlake.sources.scratch import materialize
 
 MIN_CONNECTION = 45 * MINUTE
-ROUTES_PER_TASK = 250_000
 
 
 def booked_routes(silver: Silver, airports: DataFrame) -> DataFrame:
@@ -28,15 +27,6 @@ def booked_routes(silver: Silver, airports: DataFrame) -> DataFrame:
     return materialize(_between_listed_airports(routes, airports), "routes")
 
 
-def tasks_for(routes: DataFrame) -> int:
-    """How many tasks an iteration over a stored network is worth.
-
-    The network grows with the airport directory, not with the bookings. While it is small, shuffling it
-    at every step would take far longer than the steps themselves.
-    """
-    return routes.count() // ROUTES_PER_TASK + 1
-
-
 def fewest_legs(routes: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
     """From each home airport to every airport it can reach: the fewest legs and the smallest first stop."""
     direct = routes.where(F.col("origin_country") == home_country).select(

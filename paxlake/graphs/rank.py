@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxlake.graphs.network import tasks_for
 from paxlake.operators.aggregates import share_within
 from paxlake.schema import ROUTE
 from paxlake.sources.scratch import materialize
@@ -32,11 +31,9 @@ def airport_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e
     links = materialize(flows.union(loops).toDF("airport", "target", "share"), "links")
     scores = links.where(F.col("airport") == F.col("target")).select("airport", F.lit(1.0).alias("score"))
 
-    tasks, change = tasks_for(links), math.inf
-    if tasks == 1:
-        links = F.broadcast(links)
+    change = math.inf
     while change > tolerance:
-        scores, change = _extrapolate(materialize(_iterate(scores.coalesce(tasks), links, damping), "scores"))
+        scores, change = _extrapolate(materialize(_iterate(scores, links, damping), "scores"))
 
     arriving = routes.groupBy("destination_airport").agg(F.sum("num_passengers")).toDF("airport", "num_arriving")
     normalised = scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+MIN_PARTITIONS = 4
 ROWS_PER_PARTITION = 200_000
 
 
@@ -14,4 +15,4 @@ def in_fixed_layout(rows: DataFrame, keys: Sequence[str], num_rows: int) -> Data
 
     MLlib seeds its random choices per partition, so a seed alone does not make its results repeatable.
     """
-    return rows.repartition(num_rows // ROWS_PER_PARTITION + 1, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(num_rows // ROWS_PER_PARTITION + MIN_PARTITIONS, *keys).sortWithinPartitions(*keys)
