@@ -34,9 +34,14 @@ def reconstruct_bookings(passengers: DataFrame) -> DataFrame:
     """One row per booking, which the feed has no id for: the envelopes connected by chains of shared ucis.
 
     ``booking_id`` is the booking's smallest uci. Passengers who were added or removed later all count.
+    A key under which two passengers hold the same place (``tattoo``) belongs to two bookings. It links nobody, and
+    counts as an envelope of each booking that has a passenger in it.
     """
     members = _envelope_members(passengers, "uci")
-    led = _with_leaders(members, _links(members, ENVELOPE_KEY, "uci"), "uci")
+    places = passengers.where(has_envelope_key()).dropna(subset="tattoo").groupBy(*ENVELOPE_KEY, "tattoo")
+    mixed = places.agg((F.min("uci") != F.max("uci")).alias("is_shared")).where("is_shared").select(*ENVELOPE_KEY)
+    linking = join_summary(members, mixed.distinct(), ENVELOPE_KEY, "anti")
+    led = _with_leaders(members, _links(linking, ENVELOPE_KEY, "uci"), "uci")
     bookings = led.groupBy("leader").agg(
         F.min("uci").alias("booking_id"),
         F.count_distinct("uci").alias("num_passengers"),

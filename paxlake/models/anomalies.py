@@ -9,7 +9,7 @@ from paxlake.functions.times import DAY, elapsed, parse_flight_time, utc_date
 from paxlake.functions.values import has_envelope_key, has_status, is_customer, is_filled
 from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.enrich import COUNTRY, enrich_flights
-from paxlake.operators.joins import join_passenger_legs, join_summary
+from paxlake.operators.joins import join_summary
 from paxlake.schema import ADULT_AGE, CANCELLED, ENVELOPE_KEY, EVENT_TIME, FLIGHT_FIELDS, LEG, MAX_AGE, Silver
 from paxlake.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ _BANDS_PER_DOUBLING = 4
 
 
 def unusual_bookings(silver: Silver, airports: DataFrame) -> DataFrame:
-    """Score every envelope that has passengers and legs by how rare its signals are.
+    """Score every envelope, also one that lacks passengers or legs, by how rare its signals are.
 
     A signal scores the surprise, in bits, of being at least that high: 10 if one envelope in 1,024 is.
     ``score`` adds these up, and ``reasons`` names the strongest, so that staff can see what to look at.
@@ -49,7 +49,9 @@ def unusual_bookings(silver: Silver, airports: DataFrame) -> DataFrame:
 def envelope_signals(silver: Silver, airports: DataFrame) -> DataFrame:
     """Per envelope, measures of its passengers, itinerary and changes. Higher is always more unusual."""
     passengers, flights = (table.where(has_envelope_key()) for table in silver)
-    return join_passenger_legs(_itinerary_signals(flights, airports), _party_signals(dedupe_rows(passengers)))
+    both = _party_signals(dedupe_rows(passengers)).join(_itinerary_signals(flights, airports), [*ENVELOPE_KEY], "full")
+    lacks = {f"no_{part}": F.isnull(f"num_{part}").cast("long") for part in ("passengers", "legs")}
+    return both.withColumns(lacks).fillna(0)
 
 
 def _surprises(envelopes: DataFrame, bands: dict[str, Column]) -> Column:

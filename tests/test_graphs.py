@@ -22,6 +22,17 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def spread_out(settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
 def route_table(spark, routes):
     schema = "origin_airport string, destination_airport string, num_passengers long, origin_country string"
     return spark.createDataFrame(routes, schema)
@@ -65,7 +76,10 @@ class TestComponents:
         sql = """SELECT DISTINCT envelop_number, formatted_timestamp, uci FROM passenger_rows
                  WHERE uci <> '' AND envelop_number IS NOT NULL AND formatted_timestamp IS NOT NULL"""
         members = [((time, number), uci) for number, time, uci in sql_rows(folder, sql)]
-        parties, envelopes = components_of(members), defaultdict(set)
+        sql = """SELECT formatted_timestamp, envelop_number FROM passenger_rows WHERE tattoo IS NOT NULL
+                 GROUP BY formatted_timestamp, envelop_number, tattoo HAVING count(DISTINCT uci) > 1"""
+        mixed = set(sql_rows(folder, sql))
+        parties, envelopes = components_of((None if key in mixed else key, uci) for key, uci in members), defaultdict(set)
         for key, uci in members:
             envelopes[min(parties[uci])].add(key)
         expected = [(uci, len(parties[uci]), len(keys), min(keys)[0], max(keys)[0]) for uci, keys in envelopes.items()]
@@ -88,6 +102,9 @@ class TestRank:
     def test_matches_the_exact_solution(self, spark, folder):
         self.check(queries.airport_rank(spark, folder), sql_rows(folder, ROUTES))
 
+    def test_matches_it_on_several_partitions_without_any_broadcast(self, spark, small_data, spread_out):
+        self.check(queries.airport_rank(spark, small_data), sql_rows(small_data, ROUTES))
+
     def test_a_long_cycle_with_a_source_and_a_dead_end(self, spark):
         cycle = [f"A{number:02d}" for number in range(14)]
         routes = [(a, b, 3, None) for a, b in pairwise(["SRC", *cycle, cycle[0]])] + [("A05", "END", 1, None)]
@@ -169,3 +186,9 @@ class TestCommunities:
         random.Random(seed).shuffle(routes)
         split = communities.airport_communities(route_table(spark, routes))
         assert all(label == f"{code[0]}0" for code, _, label in rows_of(split))
+
+
+def test_communities_are_the_same_on_several_partitions(spark, small_data, request):
+    expected = rows_of(queries.airport_communities(spark, small_data))
+    request.getfixturevalue("spread_out")
+    assert_rows(queries.airport_communities(spark, small_data), expected)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import midnight
-from paxlake.models import age, anomalies, cancellation, destinations, forecast, queries, segments
+from paxlake.models import age, anomalies, cancellation, destinations, forecast, layout, queries, segments
 from paxlake.models.queries import FORECAST_START, TRAINING_CUTOFF
 from paxlake.schema import EVENT_TIME, PASSENGER_LEG, Silver
 from paxlake.sources.dataset import Dataset
@@ -126,7 +126,8 @@ class TestSegments:
             within = scaled - scaled.groupby(rows.segment).transform("mean")
             assert (within**2).sum().sum() <= 0.6 * (scaled**2).sum().sum()
 
-    def test_segments_do_not_depend_on_the_layout(self, spark, medium_data, settings):
+    def test_segments_do_not_depend_on_the_layout(self, spark, medium_data, settings, monkeypatch):
+        monkeypatch.setattr(layout, "ROWS_PER_PARTITION", 500)
         silver = Dataset(spark, medium_data).silver
         expected = rows_of(segments.segment_travellers(silver))
         settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -174,7 +175,8 @@ class TestRecommendations:
 class TestUnusualBookings:
     def test_scores_every_envelope_with_passengers_and_legs(self, spark, awkward_data):
         result = queries.unusual_bookings(spark, awkward_data)
-        keys = sql_rows(awkward_data, "SELECT DISTINCT envelop_number, formatted_timestamp FROM versions")
+        sql = " UNION ".join(f"SELECT envelop_number, {EVENT_TIME} FROM {side}_rows" for side in ("passenger", "flight"))
+        keys = [key for key in sql_rows(awkward_data, sql) if None not in key]
         assert_rows(result.where("score >= 0").select("envelop_number", EVENT_TIME), keys)
 
     def test_planted_oddities_come_first_with_their_reason(self, spark):
@@ -184,9 +186,11 @@ class TestUnusualBookings:
             envelope(1, time, [person(f"member{number}") for number in range(40)], [flight]),
             envelope(2, time, [person("grown", 45, passengerType="CHD")], [flight]),
             envelope(3, time, [person("backwards")], [leg(arrival="2019-07-31T18:00:00Z")]),
+            envelope(4, time, [], [flight]),
+            envelope(5, time, [person("grounded")], []),
         ]
         scored = anomalies.unusual_bookings(silver_of(spark, envelopes), frame(spark, "airports", AIRPORTS))
         assert_rows(
-            scored.where("score > 0").select("envelop_number", "reasons"),
-            [(1, "num_passengers"), (2, "adults_on_child_fares"), (3, "impossible_times")],
+            scored.where("score > 1").select("envelop_number", "reasons"),
+            enumerate(["num_passengers", "adults_on_child_fares", "impossible_times", "no_passengers", "no_legs"], 1),
         )
