@@ -98,6 +98,8 @@ def test_a_bad_zone_falls_back_and_never_fails(spark):
         ("Asia/Kathmandu", 0.0, "name", at("2019-07-01 17:45")),
         ("EST", None, "name", at("2019-07-01 07:00")),
         ("ROC", None, "name", at("2019-07-01 20:00")),
+        ("GMT+0", 3.0, "name", at("2019-07-01 12:00")),
+        ("GMT-0", None, "name", at("2019-07-01 12:00")),
         ("asia/kathmandu", -3.5, "offset", at("2019-07-01 08:30")),
         ("SystemV/AST4", -0.25, "offset", at("2019-07-01 11:45")),
         ("+05:00", 18.0, "offset", at("2019-07-02 06:00")),
