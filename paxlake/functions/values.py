@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,8 @@ def has_usable_weight() -> Column:
     """Whether the weight is finite and above zero. Spark sorts NaN above infinity."""
     weight = F.col("weight")
     return weight.isNotNull() & (weight > 0) & (weight < float("inf"))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for lambda functions and branches, where Spark would compute the value at every mention."""
+    return F.transform(F.array(value), lambda known: use(known))[0]

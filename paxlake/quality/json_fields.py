@@ -1,55 +1,57 @@
-"""Counting the paths and types in batches of JSON objects. This module runs inside Spark tasks."""
+"""Listing the paths and types in JSON objects of any depth, as a column expression."""
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
-
-# Sent along with the task, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FIELD_COUNTS = "path string, json_type string, values long, lines long, first long"
-
-# Objects are decoded to tuples of pairs, so that a repeated key keeps all its values.
-_JSON_TYPES = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-
-def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (JSON text, time) into the values, lines and first time of each path and type."""
-    decode = json.JSONDecoder(parse_int=float, object_pairs_hook=tuple).decode
-    for batch in batches:
-        values, lines, first = Counter(), Counter(), {}
-        for text, time in zip(*(column.to_pylist() for column in batch.columns)):
-            fields = [] if text is None else _fields_of(decode(text))
-            distinct = set(fields)
-            values.update(fields)
-            lines.update(distinct)
-            if time is not None:
-                first.update((field, time) for field in distinct if time <= first.get(field, time))
-        yield pa.record_batch(
-            {
-                "path": pa.array([path.encode(errors="replace") for path, _ in values], pa.string()),
-                "json_type": pa.array([json_type for _, json_type in values], pa.string()),
-                "values": pa.array(values.values(), pa.int64()),
-                "lines": pa.array([lines[field] for field in values], pa.int64()),
-                "first": pa.array([first.get(field) for field in values], pa.int64()),
-            }
-        )
-
-
-def _fields_of(document: tuple) -> list[tuple[str, str]]:
-    """The path and JSON type of every value below the root."""
-    fields, waiting = [], list(document)
-    while waiting:
-        path, value = waiting.pop()
-        fields.append((path, _JSON_TYPES[type(value)]))
-        if isinstance(value, tuple):
-            waiting += [(f"{path}.{key}", child) for key, child in value]
-        elif isinstance(value, list):
-            waiting += [(f"{path}[]", child) for child in value]
-    return fields
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from paxlake.functions.values import computed_once
+
+_STRING_OR_BETWEEN = r'"(?:[^"\\]++|\\.)*+"|[^"]++'
+
+
+def json_fields(text: Column) -> Column:
+    """For a well-formed JSON object, ``<type>:<path>`` of every value below its root.
+
+    The object is parsed into a variant and taken apart level by level. A variant cannot hold a key twice, so
+    for such an object the keys are first made unique by numbering them.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_BETWEEN), 0)
+    numbered = F.transform(tokens, lambda token, number: F.regexp_replace(token, F.lit('^"'), F.format_string('"%d:', number)))
+
+    def walk(plain: Column) -> Column:
+        def key_of(member: Column) -> Column:
+            return F.when(plain.isNull(), F.regexp_replace(member["key"], r"^\d+:", "")).otherwise(member["key"])
+
+        def children(node: Column) -> Column:
+            members = F.transform(
+                node["members"], lambda member: _node(F.concat_ws(".", node["path"], key_of(member)), member["value"])
+            )
+            elements = F.transform(node["elements"], lambda element: _node(F.concat(node["path"], F.lit("[]")), element))
+            return F.coalesce(members, elements, F.array())
+
+        def descend(state: Column, _: Column) -> Column:
+            def note(level: Column) -> Column:
+                return F.struct(level.alias("level"), F.concat(state["found"], F.transform(level, _label)).alias("found"))
+
+            below = F.flatten(F.transform(state["level"], children))
+            return F.when(F.size(state["level"]) == 0, state).otherwise(computed_once(below, note))
+
+        root = _node(F.lit(None).cast("string"), F.coalesce(plain, F.parse_json(F.array_join(numbered, ""))))
+        start = F.struct(F.array(root).alias("level"), F.array().cast("array<string>").alias("found"))
+        # No object has more levels than opening brackets.
+        return F.aggregate(F.regexp_extract_all(text, F.lit(r"[\[{]"), 0), start, descend)["found"]
+
+    return computed_once(F.try_parse_json(text), walk)
+
+
+def _node(path: Column, value: Column) -> Column:
+    members, elements = F.map_entries(value.try_cast("map<string, variant>")), value.try_cast("array<variant>")
+    return F.struct(path.alias("path"), value.alias("value"), members.alias("members"), elements.alias("elements"))
+
+
+def _label(node: Column) -> Column:
+    scalars = F.map_from_arrays(F.lit(["STRING", "BOOLEAN", "VOID"]), F.lit(["string", "boolean", "null"]))
+    scalar = F.coalesce(F.try_element_at(scalars, F.schema_of_variant(node["value"])), F.lit("number"))
+    kind = F.when(node["members"].isNotNull(), "object").when(node["elements"].isNotNull(), "array").otherwise(scalar)
+    return F.concat(kind, F.lit(":"), node["path"])

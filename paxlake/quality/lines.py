@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import parse_event_time
 from paxlake.operators.flatten import with_event_time
-from paxlake.quality.json_fields import FIELD_COUNTS, count_fields
+from paxlake.quality.json_fields import json_fields
 from paxlake.schema import (
     BOOKING_SCHEMA,
     ENVELOPE_NUMBER,
@@ -63,17 +63,19 @@ def quarantine_lines(lines: DataFrame, uri: str) -> tuple[DataFrame, DataFrame]:
 def field_inventory(lines: DataFrame) -> DataFrame:
     """Every JSON path and type that the booking files hold, how often, and since which event time.
 
-    Spark cannot walk JSON of unknown depth, so Python does. Each batch of lines is summed up on the
-    spot, and only its few distinct paths are shuffled.
+    Each line's values are counted within its own row, so only the few distinct paths of a task are shuffled.
     """
     text = F.col("line_text")
     decoded = with_envelope(lines.where(F.col("file_name").endswith(BOOKING_SUFFIX)), text, BOOKING_SCHEMA[:1])
-    objects = decoded.select(
-        F.when(F.col("envelope").isNotNull(), text), F.unix_micros(parse_event_time(F.col("envelope.timestamp")))
-    )
-    counts = objects.toDF("text", "time").mapInArrow(count_fields, FIELD_COUNTS)
-    return counts.groupBy("path", "json_type").agg(
-        F.sum("values").alias("num_values"),
-        F.sum("lines").alias("num_lines"),
-        F.timestamp_micros(F.min("first")).alias("first_seen"),
+    # A generator is evaluated once, however many later expressions use its result.
+    fields = F.explode(F.array(F.when(F.col("envelope").isNotNull(), F.sort_array(json_fields(text)))))
+    listed = decoded.select(parse_event_time(F.col("envelope.timestamp")).alias(EVENT_TIME), fields.alias("fields"))
+    before = F.array_prepend(F.slice("fields", 1, F.greatest(F.size("fields") - 1, F.lit(0))), "")
+    values = listed.select(EVENT_TIME, F.inline(F.arrays_zip("fields", before)).alias("field", "before")).dropna(subset="field")
+    counts = values.groupBy("field").agg(
+        F.count("*").alias("num_values"),
+        F.count_if(F.col("field") != F.col("before")).alias("num_lines"),
+        F.min(EVENT_TIME).alias("first_seen"),
     )
+    parts = F.split("field", ":", 2)
+    return counts.select(parts[1].alias("path"), parts[0].alias("json_type"), *counts.columns[1:])

@@ -90,7 +90,7 @@ class TestOnEmptyTables:
         return run
 
     @pytest.mark.parametrize("name", QUERIES)
-    def test_runs_without_a_cross_join_or_row_by_row_python(self, checks, name):
+    def test_runs_without_a_cross_join_or_python_in_its_tasks(self, checks, name):
         plan, rows = checks[name].result()
         assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
