@@ -1,4 +1,4 @@
-"""Command line: ``python -m paxlake run | superseded | query | list``."""
+"""Command line: ``python -m paxlake run | compact | erase | superseded | query | list``."""
 
 from __future__ import annotations
 
@@ -12,12 +12,15 @@ from pathlib import Path
 from paxlake.catalog import all_queries
 from paxlake.functions.times import parse_day
 from paxlake.plans import end_to_end
+from paxlake.plans.erasure import erase_customers
 from paxlake.plans.gold import GoldRules
-from paxlake.plans.layers import FeedFormat, Lake
+from paxlake.plans.layers import FeedFormat, Lake, compact_layer
 from paxlake.plans.reports import REPORTS
 from paxlake.schema import BOOKING_SCHEMA, HOME_AIRLINE, HOME_COUNTRY, HOME_ZONE
 from paxlake.session import build_session
 from paxlake.sources.bookings import infer_schema
+from paxlake.sources.parquet_table import TARGET_FILE_BYTES
+from paxlake.sources.tables import read_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,19 +34,35 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
+def _rules(options: argparse.Namespace) -> GoldRules:
+    days = map(parse_day, (options.start_date, options.end_date))
+    rules = GoldRules(*days, airline=options.airline, country=options.country, zone=options.zone)
+    return rules.corrected() if options.corrected else rules
+
+
 def _run(options: argparse.Namespace) -> None:
-    dates = (options.start_date, options.end_date)
-    rules = GoldRules(*map(parse_day, dates), airline=options.airline, country=options.country, zone=options.zone)
-    if options.corrected:
-        rules = rules.corrected()
+    dates, rules = (options.start_date, options.end_date), _rules(options)
     spark = build_session()
     schema = infer_schema(spark, options.input) if options.infer_schema else BOOKING_SCHEMA
-    feed = FeedFormat(schema, options.passenger_spec, options.flight_spec, options.airport_spec)
+    feed = FeedFormat(schema, options.passenger_spec, options.flight_spec, options.airport_spec, options.keep_unlisted)
     locations = (options.input, options.airports, options.output)
     for name in end_to_end.run(spark, *locations, *dates, rules, options.reports, feed, options.incremental):
         print(Lake(spark, options.output).report_uri(name))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    lake = Lake(build_session(), options.lake)
+    compact_layer(lake.spark, lake.silver_uri, options.target_mb << 20)
+    lake.bronze_history.compact(options.target_mb << 20)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    rules, lake = _rules(options), Lake(build_session(), options.lake)
+    customers, airports = (read_table(lake.spark, uri) for uri in (options.customers, lake.airports_uri))
+    for uri in erase_customers(lake, customers, airports, rules):
+        print(uri)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for uri in Lake(build_session(), options.lake).superseded():
         print(uri)
@@ -77,7 +96,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     _add_run_options(commands.add_parser("run", help="load booking files into a lake and publish gold and the reports"))
 
-    superseded = commands.add_parser("superseded", help="list the old silver writes of a lake that may be removed")
+    compact = commands.add_parser("compact", help="merge the small files of a lake's history")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("lake", metavar="URI")
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
+
+    erase = commands.add_parser("erase", help="erase customers from a lake, and list the old files left to remove")
+    erase.set_defaults(command=_erase)
+    erase.add_argument("lake", metavar="URI")
+    erase.add_argument("--customers", required=True, metavar="URI", help="Parquet table with a column crid")
+    _add_gold_options(erase)
+
+    superseded = commands.add_parser("superseded", help="list the replaced files of a lake that may be removed")
     superseded.set_defaults(command=_superseded)
     superseded.add_argument("lake", metavar="URI")
 
@@ -91,15 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_run_options(run: argparse.ArgumentParser) -> None:
-    run.set_defaults(command=_run, **FeedFormat()._asdict())
-    run.add_argument("--input", required=True, metavar="URI", help="folder of *.json booking files")
-    run.add_argument("--airports", required=True, metavar="URI", help="headerless airport file")
-    run.add_argument("--output", required=True, metavar="URI", help="root folder of the lake")
-    run.add_argument("--reports", nargs="+", choices=REPORTS, default=[*REPORTS], metavar="NAME", help="default: all")
-    run.add_argument("--incremental", action="store_true", help="same results, without rewriting the history")
-
-    gold = run.add_argument_group("what gold holds")
+def _add_gold_options(command: argparse.ArgumentParser) -> None:
+    gold = command.add_argument_group("what gold holds")
     gold.add_argument("--start-date", required=True, metavar="YYYY-MM-DD", help="first day of booking events")
     gold.add_argument("--end-date", required=True, metavar="YYYY-MM-DD", help="events count until this day starts")
     gold.add_argument("--airline", default=HOME_AIRLINE, help="operating airline (default: %(default)s)")
@@ -111,8 +134,19 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
         help="count the whole end day, keep passengers without a crid apart, and drop handed-over legs",
     )
 
+
+def _add_run_options(run: argparse.ArgumentParser) -> None:
+    run.set_defaults(command=_run, **FeedFormat()._asdict())
+    run.add_argument("--input", required=True, metavar="URI", help="folder of *.json booking files")
+    run.add_argument("--airports", required=True, metavar="URI", help="headerless airport file")
+    run.add_argument("--output", required=True, metavar="URI", help="root folder of the lake")
+    run.add_argument("--reports", nargs="+", choices=REPORTS, default=[*REPORTS], metavar="NAME", help="default: all")
+    run.add_argument("--incremental", action="store_true", help="same results, without rewriting the history")
+    _add_gold_options(run)
+
     feed = run.add_argument_group("how the files are read")
-    feed.add_argument("--infer-schema", action="store_true", help="keep unlisted booking fields; costs one more scan")
+    feed.add_argument("--keep-unlisted", action="store_true", help="also keep each line and travel record as JSON text")
+    feed.add_argument("--infer-schema", action="store_true", help="make columns of unlisted fields; costs one more scan")
     feed.add_argument("--passenger-spec", type=_json_file, metavar="FILE", help="transform spec for passenger rows")
     feed.add_argument("--flight-spec", type=_json_file, metavar="FILE", help="transform spec for flight rows")
     feed.add_argument("--airport-spec", type=_json_file, metavar="FILE", help="names and types of the airport columns")

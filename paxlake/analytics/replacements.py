@@ -11,32 +11,43 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxlake.functions.times import DAY, HOUR, MINUTE, elapsed
-from paxlake.functions.values import has_envelope_key, has_status, is_customer, is_filled
+from paxlake.functions.times import DAY, HOUR, MINUTE, elapsed, utc_date
+from paxlake.functions.values import has_envelope_key, has_plausible_age, has_status, is_customer, is_filled
 from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.operators.filters import with_departure
 from paxlake.operators.joins import join_null_safe, join_summary
 from paxlake.operators.ordered import Scan, by_ordered_group, latest
+from paxlake.operators.skew import measure_skew
 from paxlake.operators.versions import confirmed_legs, newest, versions
-from paxlake.schema import CANCELLED, ENVELOPE_KEY, EVENT_TIME, LEG, PASSENGER_LEG, ROUTE, Silver
+from paxlake.schema import CANCELLED, ENVELOPE_KEY, EVENT_TIME, LEG, PASSENGER_LEG, ROUTE, STATUSES, Silver
+from paxlake.sources.scratch import materialize
 
 REBOOKING_PERIOD = 7 * DAY
+# One person's stated ages lie at most this many years apart, beyond the time between their bookings.
+MAX_AGE_SPREAD = 3
 
 
 def stale_legs(silver: Silver) -> DataFrame:
     """Passenger-legs that still count as confirmed although the passenger's last envelope omits them."""
-    return _stale(silver).select(*PASSENGER_LEG, "uci", "confirmed_at", F.col(EVENT_TIME).alias("last_envelope_at"))
+    stale = _stale(silver, _confirmed(silver))
+    return stale.select(*PASSENGER_LEG, "uci", "confirmed_at", F.col(EVENT_TIME).alias("last_envelope_at"))
 
 
 def retimed_legs(silver: Silver) -> DataFrame:
-    """The stale legs whose route the last envelope still lists, with its nearest departure there.
+    """The stale legs that were moved to another departure, so that their passenger is counted twice.
 
-    Such a passenger may be counted twice, once for the old time and once for the new.
+    The new leg is on the same route in the passenger's last envelope, first appeared in that booking after the old
+    one was last confirmed, and is confirmed now. Of several, the nearest departure counts.
     """
-    listed = with_departure(_listed_legs(silver)).withColumnsRenamed(
+    confirmed = materialize(_confirmed(silver), "confirmed")
+    first_seen = versions(silver.where_passengers(is_filled("uci")), identity="uci").groupBy("uci", *LEG)
+    successors = confirmed.select("uci", *LEG, *ENVELOPE_KEY).distinct()
+    successors = successors.join(first_seen.agg(F.min(EVENT_TIME).alias("booked_at")), ["uci", *LEG])
+    successors = with_departure(successors).withColumnsRenamed(
         {"departure_date": "new_departure_date", "departure": "new_departure"}
     )
-    candidates = with_departure(_stale(silver)).join(listed, [*ENVELOPE_KEY, *ROUTE])
+    candidates = with_departure(_stale(silver, confirmed)).join(successors, ["uci", *ENVELOPE_KEY, *ROUTE])
+    candidates = candidates.where(F.col("booked_at") > F.col("confirmed_at"))
     shift = elapsed("departure", "new_departure", MINUTE)
     moves = candidates.select(
         *PASSENGER_LEG, "new_departure_date", shift.alias("shift_minutes"), F.abs(shift).alias("distance")
@@ -47,23 +58,28 @@ def retimed_legs(silver: Silver) -> DataFrame:
 def rebooking_rates(silver: Silver, period: timedelta = REBOOKING_PERIOD) -> DataFrame:
     """Per route, the customers' cancelled legs, and those followed by a new booking of the same route.
 
-    A leg is cancelled as of its current version and booked as of its oldest. The new booking has to come
-    after the cancellation, by at most ``period``. One sweep back in time finds it, without forming pairs.
+    A leg is cancelled as of its current version. The new leg must be live now (confirmed, waitlisted or requested),
+    and have become so with the cancellation or at most ``period`` after it. One sweep back in time finds it, without
+    forming pairs. Under a customer id that several people share, such as an agency's, each ``uci`` is a traveller.
     """
-    routed = Silver(silver.passengers.where(is_customer()), silver.flights.dropna(subset=ROUTE))
-    legs = newest(versions(routed, "booking_status"), F.min(EVENT_TIME).alias("booked_at"))
-    booking = F.struct(F.col("booked_at").alias("at"), F.lit(False).alias("is_cancellation"))
-    cancellation = F.struct(F.col(EVENT_TIME).alias("at"), F.lit(True).alias("is_cancellation"))
-    happenings = F.when(has_status(CANCELLED), F.array(booking, cancellation)).otherwise(F.array(booking))
+    routed = Silver(_travellers(silver.passengers), silver.flights.dropna(subset=ROUTE))
+    is_live = F.col("booking_status").isin(*(status for status in STATUSES if status != CANCELLED))
+    legs = newest(
+        versions(routed, "booking_status", identity="traveller", skew=measure_skew(silver)),
+        F.min(F.when(is_live, F.col(EVENT_TIME))).alias("booked_at"),
+        keys=["traveller", *LEG],
+    )
+    at = F.when(is_live, F.col("booked_at")).otherwise(F.col(EVENT_TIME))
+    events = legs.where(is_live | has_status(CANCELLED)).select("traveller", *ROUTE, at.alias("at"), is_live.alias("is_live"))
 
-    def with_next_booking(events: DataFrame, scan: Scan) -> DataFrame:
-        booked_at = F.when(~F.col("is_cancellation"), F.col("at"))
-        return scan(events, ["at", "is_cancellation"], descending=True, next_booking=latest(booked_at))
+    def with_next_booking(rows: DataFrame, scan: Scan) -> DataFrame:
+        booked_at = F.when(F.col("is_live"), F.col("at"))
+        return scan(rows, ["at", "is_live"], descending=True, next_booking=latest(booked_at))
 
-    swept = by_ordered_group(legs.select("crid", *ROUTE, F.inline(happenings)), ["crid", *ROUTE], with_next_booking)
+    swept = by_ordered_group(events, ["traveller", *ROUTE], with_next_booking)
     hours = elapsed("at", "next_booking", HOUR)
     in_time = F.when(hours <= period / HOUR, hours)
-    routes = swept.where("is_cancellation").groupBy(*ROUTE)
+    routes = swept.where("NOT is_live").groupBy(*ROUTE)
     return routes.agg(
         F.count("*").alias("num_cancelled"),
         F.count(in_time).alias("num_rebooked"),
@@ -72,13 +88,32 @@ def rebooking_rates(silver: Silver, period: timedelta = REBOOKING_PERIOD) -> Dat
     )
 
 
-def _stale(silver: Silver) -> DataFrame:
+def _travellers(passengers: DataFrame) -> DataFrame:
+    """The customers' rows with a ``traveller`` that stands for one person; those where none is known drop out.
+
+    An id is shared if it has two passengers in one envelope, or ages that no one person can have.
+    """
+    customers = passengers.where(is_customer() & has_envelope_key())
+    born = F.when(has_plausible_age(), F.year(utc_date(EVENT_TIME)) - F.col("age"))
+    envelopes = customers.groupBy("crid", *ENVELOPE_KEY).agg(
+        (F.min("uci") != F.max("uci")).alias("is_party"), F.min(born).alias("eldest"), F.max(born).alias("youngest")
+    )
+    is_shared = F.bool_or("is_party") | (F.max("youngest") - F.min("eldest") > MAX_AGE_SPREAD)
+    shared = envelopes.groupBy("crid").agg(is_shared.alias("is_shared")).where("is_shared")
+    known = join_summary(customers, shared, ["crid"], "left").where(F.isnull("is_shared") | is_filled("uci"))
+    return known.withColumn("traveller", F.to_json(F.array("crid", F.when(F.col("is_shared"), F.col("uci")))))
+
+
+def _confirmed(silver: Silver) -> DataFrame:
+    return confirmed_legs(silver, "uci", *ENVELOPE_KEY).where(is_filled("uci"))
+
+
+def _stale(silver: Silver, confirmed: DataFrame) -> DataFrame:
     """The stale passenger-legs with their ``uci``, ``confirmed_at`` and the key of that uci's last envelope."""
     appearances = silver.passengers.where(is_filled("uci") & has_envelope_key()).select("uci", *ENVELOPE_KEY)
     with_legs = silver.flights.select(*ENVELOPE_KEY).distinct().hint("merge")
     last_envelopes = newest(join_summary(appearances, with_legs, ENVELOPE_KEY), keys=["uci"])
 
-    confirmed = confirmed_legs(silver, "uci", *ENVELOPE_KEY).where(is_filled("uci"))
     confirmed = confirmed.withColumnsRenamed({"envelop_number": "confirmed_in", EVENT_TIME: "confirmed_at"})
     was_sent_again = (F.col("confirmed_at") != F.col(EVENT_TIME)) | (F.col("confirmed_in") != F.col("envelop_number"))
     suspects = join_summary(confirmed, last_envelopes, ["uci"]).where(was_sent_again)

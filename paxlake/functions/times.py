@@ -70,6 +70,12 @@ def utc_month(instant: Column | str) -> Column:
     return F.date_format(utc_date(instant), "yyyy-MM")
 
 
+def months_from_to(start: date, end: date) -> list[str]:
+    """The months from that of ``start`` through that of ``end``, as ``yyyy-MM``."""
+    numbers = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
+
+
 def month_number(day: Column) -> Column:
     """The month of a date, counted from January 1970, so that months can be subtracted."""
     return (F.year(day) - 1970) * 12 + F.month(day) - 1

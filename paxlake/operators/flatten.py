@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.times import parse_event_time
 from paxlake.functions.values import has_envelope_key
-from paxlake.schema import EVENT_TIME, TRAVEL_RECORD, Silver
+from paxlake.schema import EVENT_TIME, LINE_JSON, RECORD_JSON, TRAVEL_RECORD, Silver
 from paxlake.specs import load_spec
 
 Entries = Sequence[Mapping[str, str]]
@@ -64,8 +64,12 @@ def validate_transform_spec(spec: Mapping) -> None:
 
 
 def travel_records(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The fields of each travel record at top level, lists still nested, and its event time."""
-    return bronze.select(f"{TRAVEL_RECORD}.*", EVENT_TIME, *keep)
+    """The fields of each travel record at top level, lists still nested, and its event time.
+
+    Where bronze keeps whole lines, the record's own JSON text comes along.
+    """
+    whole = F.get_json_object(LINE_JSON, f"$.{TRAVEL_RECORD}").alias(RECORD_JSON)
+    return bronze.select(f"{TRAVEL_RECORD}.*", EVENT_TIME, *keep, *([whole] if LINE_JSON in bronze.columns else []))
 
 
 def flatten_passengers(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,46 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_envelope_key
 from paxlake.operators.dedupe import dedupe_rows
-from paxlake.operators.skew import has_dominant_group
-from paxlake.schema import ENVELOPE_KEY
+from paxlake.operators.skew import Skew, measure_skew, shuffle_partitions
+from paxlake.schema import ENVELOPE_KEY, Silver
 
+# A wide envelope is paired in this many lanes at most, each of which gets a copy of its smaller side.
+_MAX_LANES = 1024
 
-def join_passenger_legs(
-    flights: DataFrame, passengers: DataFrame, keys: Sequence[str] = ENVELOPE_KEY
-) -> DataFrame:
+_Step = Callable[[DataFrame], DataFrame]
+
+
+def join_passenger_legs(flights: DataFrame, passengers: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Every passenger of an envelope with every leg of it. Rows without an envelope key drop out.
 
-    Neither side is ever broadcast: a sort-merge join spills to disk, and adaptive execution splits
-    the partitions of an outsized envelope.
+    Neither side is ever broadcast. An envelope with too many pairs for one task is spread over many. Finding those
+    takes a pass over the keys, unless the ``skew`` of these rows, or of tables that include them, is given.
     """
-    return passengers.hint("merge").join(flights, list(keys))
+    return _pair(Silver(passengers, flights), skew, lambda rows: rows, lambda rows: rows)
 
 
-def join_distinct_passenger_legs(flights: DataFrame, passengers: DataFrame, probe: bool = True) -> DataFrame:
+def join_distinct_passenger_legs(flights: DataFrame, passengers: DataFrame, skew: Skew | None = None) -> DataFrame:
     """The distinct pairs. Repeats are removed from each side first, where they add up instead of multiplying.
 
-    The join's own shuffle and sort put repeats side by side, and if a ``probe`` of the keys shows that no
-    envelope would swamp a task, they are dropped there. Otherwise they go in a shuffle of their own, which
-    is safe for any data. Skip the probe for rows that are few, or costly to compute twice.
+    The join's own shuffle and sort put the repeats of an ordinary envelope side by side, and they are dropped there.
     """
-    sides = [rows.where(has_envelope_key()) for rows in (flights, passengers)]
-    keys = DataFrame.union(*(rows.select(*ENVELOPE_KEY) for rows in sides))
-    is_even = probe and not has_dominant_group(keys, ENVELOPE_KEY)
-    return join_passenger_legs(*map(_dedupe_within_envelopes if is_even else dedupe_rows, sides))
+    return _pair(Silver(passengers, flights), skew, _dedupe_within_envelopes, dedupe_rows)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner``, ``left``, ``semi`` or ``anti`` join in which null keys match each other."""
+    """An ``inner``, ``left``, ``full``, ``semi`` or ``anti`` join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,6 +62,37 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "semi")
 
 
+def _pair(silver: Silver, skew: Skew | None, prepare_ordinary: _Step, prepare_wide: _Step) -> DataFrame:
+    skew = skew or measure_skew(silver)
+    keyed = [rows.where(has_envelope_key()) for rows in silver]
+    envelope, wide = F.xxhash64(*ENVELOPE_KEY), skew.many_passengers + skew.many_flights
+
+    passengers, flights = (prepare_ordinary(rows.where(~envelope.isin(wide)) if wide else rows) for rows in keyed)
+    pairs = passengers.hint("merge").join(flights, [*ENVELOPE_KEY])
+    for envelopes, larger_first in ((skew.many_passengers, keyed), (skew.many_flights, keyed[::-1])):
+        if envelopes:
+            sides = (prepare_wide(rows.where(envelope.isin(envelopes))) for rows in larger_first)
+            pairs = pairs.unionByName(_pair_in_lanes(*sides))
+    return pairs
+
+
+def _pair_in_lanes(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+    """Deal the larger side out by a hash of its rows, which a repeated task does alike. Copies of a row share out."""
+    partitions = shuffle_partitions(larger)
+    lanes, keys = min(4 * partitions, _MAX_LANES), [*ENVELOPE_KEY, "_lane"]
+    shares = dedupe_rows(larger, "_copies").withColumn("_share", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(lanes)))))
+    dealt = shares.withColumns(
+        {
+            "_lane": (F.pmod(F.xxhash64(*larger.columns), lanes) + F.col("_share")) % lanes,
+            "_copies": F.floor((F.col("_copies") - F.col("_share")) / lanes) + 1,
+        }
+    )
+    copied = smaller.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1).cast("long"))))
+    # Few bytes make many pairs here, so adaptive execution must not merge the partitions.
+    pairs = dealt.repartition(partitions, *keys).hint("merge").join(copied.repartition(partitions, *keys), keys)
+    return pairs.withColumn("_share", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_lane", "_share", "_copies")
+
+
 def _dedupe_within_envelopes(rows: DataFrame) -> DataFrame:
     envelope = Window.partitionBy(*ENVELOPE_KEY).orderBy(*rows.drop(*ENVELOPE_KEY).columns)
     is_first_copy = F.row_number().over(envelope) == F.rank().over(envelope)

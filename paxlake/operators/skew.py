@@ -1,20 +1,59 @@
 """Finding the groups that are too large for one task, from a sample of their keys.
 
-The answers only choose between plans that give the same result, so an estimate is good enough.
+The answers only decide which groups are spread over several tasks, so an estimate is good enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxlake.functions.values import has_envelope_key
+from paxlake.schema import ENVELOPE_KEY, LEG, Silver
+
 MAX_GROUP_ROWS = "spark.paxlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 25_000
 
 # How many rows of a group at the size limit the sample is expected to hold.
 _SAMPLED_ROWS = 400
+# Forming a pair is far cheaper than sorting a row, so a task may form this many for each row it may hold.
+_PAIRS_PER_ROW = 20
+
+
+class Skew(NamedTuple):
+    """The outsized groups of silver, each as the ``xxhash64`` of its key."""
+
+    many_passengers: list[int]  # envelopes with too many pairs, and at least as many passenger rows as flight rows
+    many_flights: list[int]  # the other envelopes with too many pairs
+    busy_legs: list[int]  # legs with too many flight rows
+
+
+def measure_skew(silver: Silver, legs: bool = False) -> Skew:
+    """Look for wide envelopes, and on request for busy ``legs``, in one pass over the keys of each table.
+
+    There are at most as many of either as shuffle partitions; a further one is below a partition's average load.
+    """
+    limit = _limit(silver.flights)
+    passengers, flights = (rows.where(has_envelope_key()) for rows in silver)
+    envelope = F.xxhash64(*ENVELOPE_KEY)
+    flight_keys = F.create_map(F.lit("flights"), envelope, *([F.lit("leg"), F.xxhash64(*LEG)] if legs else []))
+    keys = _sample(passengers.select(*ENVELOPE_KEY)).select(F.lit("passengers").alias("kind"), envelope.alias("key"))
+    keys = keys.union(_sample(flights.select(*ENVELOPE_KEY, *(LEG if legs else ()))).select(F.explode(flight_keys)))
+
+    kinds = ("passengers", "flights", "leg")
+    sizes = keys.groupBy("key").agg(*((F.count_if(F.col("kind") == kind) / _share(keys)).alias(kind) for kind in kinds))
+    # A side that the sample has missed may still have as many rows as one sampled row stands for.
+    pairs = F.greatest("passengers", "flights") * F.greatest(F.least("passengers", "flights"), F.lit(1 / _share(keys)))
+    load = F.greatest(pairs / _PAIRS_PER_ROW, *kinds)
+    outsized = sizes.where(load > limit).orderBy(load.desc()).take((1 + legs) * shuffle_partitions(keys))
+    return Skew(
+        [group.key for group in outsized if group.passengers and group.passengers >= group.flights],
+        [group.key for group in outsized if group.flights > group.passengers],
+        [group.key for group in outsized if group.leg],
+    )
 
 
 def outsized_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -23,24 +62,21 @@ def outsized_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     There are at most as many as shuffle partitions. Any further group is smaller than the average
     partition, so it needs no splitting.
     """
-    largest = _group_sizes(rows, keys).where(F.col("size") > _limit(rows)).orderBy(F.desc("size"))
+    groups = _sample(rows.select(*keys)).groupBy(F.xxhash64(*keys).alias("key")).count()
+    largest = groups.where(F.col("count") / _share(rows) > _limit(rows)).orderBy(F.desc("count"))
     return [group.key for group in largest.take(shuffle_partitions(rows))]
 
 
-def has_dominant_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a group exceeds ``spark.paxlake.maxGroupRows`` and also half an average shuffle partition."""
-    largest, total = _group_sizes(rows, keys).agg(F.max("size"), F.sum("size")).first()
-    return largest is not None and largest > max(_limit(rows), total / shuffle_partitions(rows) / 2)
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    fraction = min(1.0, _SAMPLED_ROWS / _limit(rows))
-    groups = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key"))
-    return groups.agg((F.count("*") / fraction).alias("size"))
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_share(rows), seed=0)
+
+
+def _share(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLED_ROWS / _limit(rows))
 
 
 def _limit(rows: DataFrame) -> int:

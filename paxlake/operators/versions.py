@@ -15,11 +15,11 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxlake.functions.values import has_envelope_key, has_status, is_customer
+from paxlake.functions.values import has_status, is_customer
 from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.operators.joins import join_distinct_passenger_legs
 from paxlake.operators.ordered import Scan, by_ordered_group, total
-from paxlake.operators.skew import outsized_groups
+from paxlake.operators.skew import Skew, measure_skew
 from paxlake.schema import (
     CONFIRMED,
     ENVELOPE_KEY,
@@ -30,7 +30,6 @@ from paxlake.schema import (
     PASSENGER_LEG,
     Silver,
 )
-from paxlake.sources.tables import run_together
 
 UNCONFIRMED = "is_unconfirmed"
 ALL_FIELDS = (*PASSENGER_FIELDS, *FLIGHT_FIELDS)
@@ -47,17 +46,17 @@ def version_order(rows: DataFrame, keys: Collection[str] = PASSENGER_LEG) -> lis
     return [name for name in _OLDEST_TO_NEWEST if name in rows.columns and name not in keys]
 
 
-def versions(silver: Silver, *columns: str, identity: str = "crid", probe: bool = True) -> DataFrame:
+def versions(silver: Silver, *columns: str, identity: str = "crid", skew: Skew | None = None) -> DataFrame:
     """The versions with their keys, ``is_unconfirmed`` and at least the given ``columns``.
 
     Only those columns are read, and the ones that take precedence over them in the version order.
     Versions that agree on all of these come out as one, so ask for ``ALL_FIELDS`` to count versions.
-    For ``probe``, see :func:`join_distinct_passenger_legs`.
+    For ``skew``, see :func:`paxlake.operators.joins.join_passenger_legs`.
     """
     person = dict.fromkeys([*_deciding(PASSENGER_FIELDS, columns), identity])
     leg = dict.fromkeys([*_deciding(FLIGHT_FIELDS, columns), *LEG, UNCONFIRMED])
     flights = with_unconfirmed(silver.flights).select(*ENVELOPE_KEY, *leg)
-    return join_distinct_passenger_legs(flights, silver.passengers.select(*ENVELOPE_KEY, *person), probe)
+    return join_distinct_passenger_legs(flights, silver.passengers.select(*ENVELOPE_KEY, *person), skew)
 
 
 def narrow(pairs: DataFrame, *columns: str, keys: Sequence[str] = PASSENGER_LEG) -> DataFrame:
@@ -105,10 +104,8 @@ def by_history(
     silver: Silver, columns: Sequence[str], transform: Callable[[DataFrame, Scan], DataFrame]
 ) -> DataFrame:
     """Run ordered scans over the versions of each passenger-leg; see :func:`by_ordered_group`."""
-    history, suspects = run_together(
-        silver.flights.sparkSession, lambda: versions(silver, *columns), lambda: _long_histories(silver)
-    )
-    return by_ordered_group(history, PASSENGER_LEG, transform, suspects)
+    skew = measure_skew(silver, legs=True)
+    return by_ordered_group(versions(silver, *columns, skew=skew), PASSENGER_LEG, transform, _long_histories(skew))
 
 
 def rank_versions(silver: Silver) -> DataFrame:
@@ -121,20 +118,11 @@ def rank_versions(silver: Silver) -> DataFrame:
     return counted.withColumn("version_rank", (F.col("newer") + 1).cast("int")).drop("newer")
 
 
-def _long_histories(silver: Silver) -> Column | bool:
-    """Which passenger-legs may have too many versions for one task, judged without a join.
-
-    That takes a leg with very many flight rows, or an envelope with very many rows of one crid.
-    """
-    passengers, flights = (table.where(has_envelope_key()) for table in silver)
-    busy_legs, crowded_envelopes = run_together(
-        flights.sparkSession,
-        lambda: outsized_groups(flights, LEG),
-        lambda: outsized_groups(passengers, [*ENVELOPE_KEY, "crid"]),
-    )
-    if crowded_envelopes:
+def _long_histories(skew: Skew) -> Column | bool:
+    """Which passenger-legs may have too many versions for one task: those of a busy leg, or any of a wide envelope."""
+    if skew.many_passengers or skew.many_flights:
         return True
-    return F.xxhash64(*LEG).isin(busy_legs) if busy_legs else False
+    return F.xxhash64(*LEG).isin(skew.busy_legs) if skew.busy_legs else False
 
 
 def _deciding(fields: Sequence[str], wanted: Collection[str]) -> Sequence[str]:

@@ -1,56 +1,23 @@
-"""Silver rows partitioned by event month, so that a late delivery rewrites only its own months."""
+"""Taking a late delivery into some months of a history, and leaving all other months as they are."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame
 
-from paxlake.functions.times import utc_month
 from paxlake.operators.dedupe import merge_batches
-from paxlake.schema import EVENT_TIME
-from paxlake.sources.tables import read_table
+from paxlake.sources.parquet_table import UNKNOWN_MONTH, ParquetTable
 
-MONTH = "event_month"
-UNKNOWN_MONTH = "unknown"
 
+def backfill(table: ParquetTable, delivery: DataFrame, months: Sequence[str]) -> None:
+    """Make each of ``months`` the distinct rows of what it holds and what the delivery has for it.
 
-class MonthlyTable:
-    """A Parquet table with one partition per UTC month of the event time, and one for rows without."""
-
-    def __init__(self, spark: SparkSession, uri: str, schema: StructType):
-        self.spark = spark
-        self.uri = uri
-        self.schema = StructType([*schema, StructField(MONTH, StringType())])
-
-    def read(self) -> DataFrame:
-        return read_table(self.spark, self.uri, self.schema)
-
-    def append(self, rows: DataFrame) -> None:
-        _by_month(_with_month(rows)).parquet(self.uri, mode="append")
-
-    def backfill(self, delivery: DataFrame, months: Sequence[str]) -> None:
-        """Make each of ``months`` the distinct rows of what it holds and what the delivery has for it.
-
-        The other months are neither read nor written. Spark stages the new partitions and swaps them
-        in only after all tasks have succeeded.
-        """
-        for month in months:
-            if month != UNKNOWN_MONTH and not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
-                raise ValueError(f"expected a month as YYYY-MM, got {month!r}")
-        wanted = F.col(MONTH).isin(*months)
-        merged = merge_batches(self.read().where(wanted), _with_month(delivery).where(wanted))
-        _by_month(merged).option("partitionOverwriteMode", "dynamic").parquet(self.uri, mode="overwrite")
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(MONTH, F.coalesce(utc_month(EVENT_TIME), F.lit(UNKNOWN_MONTH)))
-
-
-def _by_month(rows: DataFrame) -> DataFrameWriter:
-    # Ranges of equal size give each task few months, and spread a large month over many tasks. The row
-    # hash also splits the month of the untimed rows.
-    return rows.repartitionByRange(MONTH, EVENT_TIME, F.xxhash64(*rows.columns)).write.partitionBy(MONTH)
+    The other months are neither read nor written.
+    """
+    for month in months:
+        if month != UNKNOWN_MONTH and not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
+            raise ValueError(f"expected a month as YYYY-MM, got {month!r}")
+    late = delivery.where(table.months.value.isin(*months))
+    table.rewrite(lambda stored: merge_batches(stored, late), months, distinct=True)

@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from paxlake.functions.times import parse_day
 from paxlake.functions.zones import zone_ids
 from paxlake.operators.dedupe import dedupe_rows
+from paxlake.operators.enrich import COUNTRY, airport_role
 from paxlake.operators.flatten import travel_records, validate_transform_spec
 from paxlake.plans.gold import GoldRules, build_gold
-from paxlake.plans.layers import FeedFormat, Lake, clean_layer, load_silver, merge_into_silver, store_bronze
+from paxlake.plans.layers import FeedFormat, Lake, clean_layer, load_silver, merge_into_silver
 from paxlake.plans.reports import REPORTS
 from paxlake.plans.upserts import GoldTable
 from paxlake.sources.airports import read_directory
-from paxlake.sources.bookings import read_bookings
+from paxlake.sources.bookings import read_booking_lines
+from paxlake.sources.parquet_table import Months, ParquetTable, Receipt
 from paxlake.sources.tables import overwrite_table, run_together
 
 log = logging.getLogger(__name__)
 
+_GOLD_WRITER = "incremental-run"
+
 
 def run(
     spark: SparkSession,
@@ -44,19 +48,22 @@ def run(
     are rejected before anything is written. Silver keeps what earlier runs loaded, without repeats, so
     running again on the same files, also after a failure, changes no result.
 
-    By default all of silver is cleaned and paired again. An ``incremental`` run gives the same results,
-    but rewrites no history and pairs only the envelopes that were delivered.
+    By default the event months that the delivery touches are cleaned, and the report's months are paired again.
+    An ``incremental`` run gives the same results, but rewrites no history, pairs only the envelopes that were
+    delivered, and keeps gold by departure month, so as to replace only the months that change.
 
     Returns the stored reports by name.
     """
     lake, rules = Lake(spark, output_uri), replace(rules, start=parse_day(start_date), end=parse_day(end_date))
     _check_arguments(lake, (input_uri, airports_uri), rules, reports, feed)
     directory = read_directory(spark, airports_uri, feed.airport_spec)
-    bookings = read_bookings(spark, input_uri, feed.booking_schema)
+    bookings = feed.decode(read_booking_lines(spark, input_uri))
 
     log.info("Storing %s as bronze", input_uri)
     airports, bronze = run_together(
-        spark, partial(overwrite_table, directory, lake.airports_uri), partial(store_bronze, lake, bookings)
+        spark,
+        partial(overwrite_table, directory, lake.airports_uri),
+        partial(overwrite_table, bookings, lake.bronze_uri),
     )
     log.info("Adding the delivery to silver")
     if incremental:
@@ -67,8 +74,10 @@ def run(
         clean_layer(spark, lake.silver_uri)
 
     log.info("Building gold from the events of %s to %s", rules.start, rules.end)
-    gold = _catch_up(lake, airports, rules) if incremental else build_gold(lake.read_silver(), airports, rules)
-    gold = overwrite_table(gold, lake.gold_uri)
+    if incremental:
+        gold = _catch_up(lake, airports, rules)
+    else:
+        gold = overwrite_table(build_gold(lake.read_silver(rules.months), airports, rules), lake.gold_uri)
     log.info("Publishing %s", ", ".join(reports))
     return publish_reports(lake, gold, reports)
 
@@ -95,13 +104,21 @@ def _check_arguments(
 def _catch_up(lake: Lake, airports: DataFrame, rules: GoldRules) -> DataFrame:
     """Gold, from a table that takes in whichever silver versions it has not seen, a stopped run's included.
 
-    The table is named after the rules and the directory, so a change in either starts a new one.
+    The table is named after the rules and what they use of the directory, so a change in either starts a new one.
     """
-    directory_hash = airports.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+    used = airport_role(airports, "origin", COUNTRY if rules.zone else (*COUNTRY, "timezone", "zone_name"))
+    directory_hash = used.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
     edition = sha256(f"{rules} {directory_hash}".encode()).hexdigest()[:16]
-    table = GoldTable(lake.spark, f"{lake.root}/seats/{edition}", airports, rules)
-    if unseen := table.next_version():
-        table.upsert(lake.read_silver(), lake.read_silver_since(unseen), lake.silver_version())
+    table = GoldTable(lake.spark, f"{lake.seats_uri}/{edition}", airports, rules)
+
+    unseen, version = table.seats.next_version(), lake.silver_version()
+    if unseen:
+        table.upsert(lake.read_silver, lake.read_silver(rules.months, since=unseen), version)
     else:
-        table.rebuild(lake.read_silver(), lake.silver_version())
-    return table.read()
+        table.rebuild(lake.read_silver(rules.months), version)
+
+    gold = ParquetTable(lake.spark, lake.gold_uri, months=Months.of_departure())
+    was_current = gold.last_batch(_GOLD_WRITER) == f"{edition}-{unseen - 1}"
+    changed = table.seats.months_upserted() if was_current else None
+    gold.replace(table.read(changed), changed, Receipt(_GOLD_WRITER, f"{edition}-{version}"))
+    return gold.read()

@@ -9,11 +9,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxlake.functions.times import parse_flight_time
+from paxlake.functions.times import months_from_to, parse_flight_time
 from paxlake.functions.values import has_status
 from paxlake.functions.zones import day_of_week, to_local_time
 from paxlake.operators.enrich import COUNTRY, join_destination, join_origin, join_origin_zone
 from paxlake.operators.filters import filter_carrier_origin, filter_event_dates
+from paxlake.operators.skew import measure_skew
 from paxlake.operators.versions import UNCONFIRMED, newest, versions
 from paxlake.schema import (
     CONFIRMED,
@@ -26,6 +27,7 @@ from paxlake.schema import (
     REPORT_YEAR,
     Silver,
 )
+from paxlake.sources.tables import run_together
 
 GOLD_COLUMNS = (
     "crid",
@@ -75,6 +77,11 @@ class GoldRules:
     def identity(self) -> str:
         return "passenger_id" if self.identify_by_uci else "crid"
 
+    @property
+    def months(self) -> list[str]:
+        """The event months that gold draws on."""
+        return months_from_to(self.start, self.end)
+
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that identify a gold row."""
@@ -108,7 +115,12 @@ def current_seats(silver: Silver, airports: DataFrame, rules: GoldRules) -> Data
     """The newest version of every passenger-leg in scope, of any status, with its countries and local time."""
     person = ("age", "crid") if rules.identify_by_uci else ("age",)
     history = versions_in_scope(silver, airports, rules, *person)
-    located = join_destination(newest(history, keys=rules.keys), airports, COUNTRY)
+    return locate_seats(newest(history, keys=rules.keys), airports, rules)
+
+
+def locate_seats(seats: DataFrame, airports: DataFrame, rules: GoldRules) -> DataFrame:
+    """Add all that gold takes from the directory to passenger-legs out of the home country."""
+    located = join_destination(seats, airports, COUNTRY)
     return _with_local_time(located.withColumn("origin_country", F.lit(rules.country)), airports, rules)
 
 
@@ -119,9 +131,13 @@ def select_gold(seats: DataFrame, rules: GoldRules) -> DataFrame:
 
 def versions_in_scope(silver: Silver, airports: DataFrame, rules: GoldRules, *columns: str) -> DataFrame:
     """The versions that compete for gold. Silver is filtered first, which keeps the rest out of every shuffle."""
-    passengers = filter_event_dates(silver.passengers, rules.start, rules.end, rules.whole_end_day)
-    in_scope = Silver(rules.with_identity(passengers), legs_in_scope(silver.flights, airports, rules))
-    return versions(in_scope, *columns, *rules.deciding_columns, identity=rules.identity, probe=False)
+    timed = Silver(*(filter_event_dates(rows, rules.start, rules.end, rules.whole_end_day) for rows in silver))
+    in_scope, skew = run_together(
+        airports.sparkSession,
+        lambda: Silver(rules.with_identity(timed.passengers), legs_in_scope(silver.flights, airports, rules)),
+        lambda: measure_skew(timed),
+    )
+    return versions(in_scope, *columns, *rules.deciding_columns, identity=rules.identity, skew=skew)
 
 
 def legs_in_scope(legs: DataFrame, airports: DataFrame, rules: GoldRules) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,47 @@ from paxlake.operators.flatten import FLIGHT_ROWS, PASSENGER_ROWS, flatten_envel
 from paxlake.operators.joins import restrict_to
 from paxlake.schema import BOOKING_SCHEMA, ENVELOPE_KEY, EVENT_TIME, Silver
 from paxlake.sources.airports import AIRPORT_COLUMNS
-from paxlake.sources.bookings import read_bookings
+from paxlake.sources.bookings import decode_files, read_booking_lines
 from paxlake.sources.filesystem import Folder
+from paxlake.sources.parquet_table import TARGET_FILE_BYTES, Months, ParquetTable, Receipt
 from paxlake.sources.tables import overwrite_table, run_together
 from paxlake.sources.typed_csv import ColumnSpec
-from paxlake.sources.versioned import VersionedTable
+
+_TRAVEL_RECORDS = "travelrecord"
 
 
 class FeedFormat(NamedTuple):
-    """How the input files are read and flattened. Extend the defaults to carry more fields into silver."""
+    """How the input files are read and flattened. Extend the defaults to carry more fields into silver.
+
+    With ``keep_unlisted``, bronze also holds each whole line as ``line_json``, and the travel records theirs as
+    ``record_json``. A spec can then select any field, whenever the feed starts to send it.
+    """
 
     booking_schema: StructType = BOOKING_SCHEMA
     passenger_spec: Mapping = PASSENGER_ROWS
     flight_spec: Mapping = FLIGHT_ROWS
     airport_spec: ColumnSpec = AIRPORT_COLUMNS
+    keep_unlisted: bool = False
+
+    def decode(self, lines: DataFrame) -> DataFrame:
+        """The bronze rows of a text scan, batch or streaming, of booking files."""
+        return with_event_time(decode_files(lines, self.booking_schema, self.keep_unlisted))
 
     def flatten(self, bronze: DataFrame) -> Silver:
         return flatten_envelopes(bronze, self.passenger_spec, self.flight_spec)
 
+    def carrying(self, column: str) -> FeedFormat:
+        """This format with a bronze column added to the passenger rows and the flight rows."""
+        specs = {name: getattr(self, name) for name in ("passenger_spec", "flight_spec")}
+        return self._replace(**{name: {**spec, "select": [*spec["select"], {"name": column}]} for name, spec in specs.items()})
+
 
 class Lake:
-    """The layers under one root folder. No table lies inside another one's folder."""
+    """The layers under one root folder, all plain Parquet. No table lies inside another one's folder.
+
+    ``bronze`` is the delivery of the last batch load; restartable and streaming loads add to ``bronze_history``.
+    All three kinds of load extend the same ``passengers`` and ``flights``, which are kept by event month.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,46 +64,69 @@ class Lake:
         self.airports_uri = f"{self.root}/airports"
         self.bronze_uri = f"{self.root}/bronze"
         self.silver_uri = f"{self.root}/silver"
+        self.seats_uri = f"{self.root}/seats"
         self.gold_uri = f"{self.root}/gold"
         self.reports_uri = f"{self.root}/reports"
-        self.travel_records = VersionedTable(spark, f"{self.silver_uri}/travelrecord")
-        self.passengers = VersionedTable(spark, f"{self.silver_uri}/passengers")
-        self.flights = VersionedTable(spark, f"{self.silver_uri}/flights")
+
+    @cached_property
+    def bronze_history(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.root}/bronze_history")
+
+    @cached_property
+    def travel_records(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.silver_uri}/{_TRAVEL_RECORDS}")
+
+    @cached_property
+    def passengers(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.silver_uri}/passengers", months=Months.of_instant())
+
+    @cached_property
+    def flights(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.silver_uri}/flights", months=Months.of_instant())
 
     def report_uri(self, name: str) -> str:
         return f"{self.reports_uri}/{name}"
 
     def overwrites(self, uri: str) -> bool:
         """Whether a location lies in one of the folders that every run replaces."""
-        replaced = (self.airports_uri, self.bronze_uri, self.gold_uri, self.reports_uri)
+        replaced = (self.airports_uri, self.bronze_uri, self.travel_records.uri, self.gold_uri, self.reports_uri)
         return any(Folder(self.spark, uri).is_within(Folder(self.spark, folder)) for folder in replaced)
 
-    def read_silver(self) -> Silver:
-        return Silver(self.passengers.read(), self.flights.read())
-
-    def read_silver_since(self, version: int) -> Silver:
-        """The part of the flat history that this version and later ones wrote."""
-        return Silver(self.passengers.read(since=version), self.flights.read(since=version))
+    def read_silver(self, months: Collection[str] | None = None, since: int = 0) -> Silver:
+        """The flat history, or that of some event ``months``, or what has been stored ``since`` a version."""
+        return Silver(self.passengers.read(months, since), self.flights.read(months, since))
 
     def silver_version(self) -> int:
         """The last version that both flat tables have reached."""
-        return min(self.passengers.next_version(), self.flights.next_version()) - 1
+        return min(self.passengers.version(), self.flights.version())
+
+    def tables_below(self, uri: str) -> list[ParquetTable]:
+        return [ParquetTable(self.spark, f"{uri}/{name}") for name in Folder(self.spark, uri).glob("[!_.]*")]
 
     def superseded(self) -> list[str]:
-        """The silver writes that later ones have replaced. They may be removed once no job reads them."""
-        return [uri for table in (self.travel_records, self.passengers, self.flights) for uri in table.superseded()]
+        """The files of earlier runs whose rows have been stored anew or replaced. They may be removed."""
+        folders = (self.root, self.silver_uri, self.seats_uri, self.reports_uri)
+        return [uri for folder in folders for table in self.tables_below(folder) for uri in table.superseded()]
 
-    def append_silver(self, rows: Silver) -> None:
+    def append_silver(self, rows: Silver, receipt: Receipt | None = None) -> None:
         run_together(
             self.spark,
-            partial(self.passengers.append, rows.passengers),
-            partial(self.flights.append, rows.flights),
+            partial(self.passengers.append, rows.passengers, receipt),
+            partial(self.flights.append, rows.flights, receipt),
         )
 
 
-def build_bronze(lake: Lake, input_uri: str, schema: StructType = BOOKING_SCHEMA) -> DataFrame:
+def lake_for_feed(spark: SparkSession, root: str, feed: FeedFormat) -> Lake:
+    """A lake whose history tables read as empty, with the feed's columns, until something is loaded."""
+    lake, bronze = Lake(spark, root), feed.decode(spark.read.text([]))
+    lake.bronze_history.schema = bronze.schema
+    lake.passengers.schema, lake.flights.schema = (rows.schema for rows in feed.flatten(bronze))
+    return lake
+
+
+def build_bronze(lake: Lake, input_uri: str, feed: FeedFormat = FeedFormat()) -> DataFrame:
     """Replace bronze by the booking files of a folder. Corrupt lines and unreadable times stay."""
-    return store_bronze(lake, read_bookings(lake.spark, input_uri, schema))
+    return overwrite_table(feed.decode(read_booking_lines(lake.spark, input_uri)), lake.bronze_uri)
 
 
 def store_bronze(lake: Lake, envelopes: DataFrame) -> DataFrame:
@@ -101,31 +144,28 @@ def load_silver(lake: Lake, bronze: DataFrame, feed: FeedFormat = FeedFormat())
 
 
 def clean_layer(spark: SparkSession, uri: str, tables: Sequence[str] | None = None) -> None:
-    """Rewrite the named tables of a layer, by default all of them, without repeated rows.
+    """Remove the repeated rows of the named tables of a layer, by default of all.
 
-    Readers keep seeing the old table until the new one is complete. Each new file is in order of event
-    time, so that a date filter can skip most of it.
+    Only the months that have gained rows since their last cleaning are read and written.
     """
+    run_together(spark, *(table.deduplicate for table in _layer_tables(spark, uri, tables)))
 
-    def clean(name: str) -> None:
-        table = VersionedTable(spark, f"{uri}/{name}")
-        if tables is not None or table.versions():
-            rows = dedupe_rows(table.read())
-            table.replace(rows.sortWithinPartitions(EVENT_TIME) if EVENT_TIME in rows.columns else rows)
 
-    names = Folder(spark, uri).glob("*") if tables is None else tables
-    run_together(spark, *(partial(clean, name) for name in names))
+def compact_layer(spark: SparkSession, uri: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files that many loads have left in the tables of a layer. No row changes."""
+    run_together(spark, *(partial(table.compact, target_bytes) for table in _layer_tables(spark, uri)))
 
 
 def merge_into_silver(lake: Lake, batch: Silver) -> None:
     """Append the rows of a batch that silver lacks, so that a clean layer stays clean.
 
-    Unlike appending and cleaning again, this never rewrites the history, and merging the same batch
-    twice adds nothing.
+    Unlike appending and cleaning again, this rewrites nothing, and it reads only the batch's months.
+    Merging the same batch twice adds nothing.
     """
 
-    def merge(table: VersionedTable, rows: DataFrame) -> None:
-        table.append(_missing_rows(table.read(), rows) if table.versions() else dedupe_rows(rows))
+    def merge(table: ParquetTable, rows: DataFrame) -> None:
+        missing = _missing_rows(table.read(table.months.found_in(rows)), rows) if table.exists() else dedupe_rows(rows)
+        table.append(missing, distinct=True)
 
     run_together(
         lake.spark,
@@ -134,6 +174,18 @@ def merge_into_silver(lake: Lake, batch: Silver) -> None:
     )
 
 
+def _layer_tables(spark: SparkSession, uri: str, names: Sequence[str] | None = None) -> list[ParquetTable]:
+    """The tables of a layer. A history is kept by event month; the travel records are a single delivery."""
+    tables = []
+    for name in Folder(spark, uri).glob("[!_.]*") if names is None else names:
+        table = ParquetTable(spark, f"{uri}/{name}", months=None if name == _TRAVEL_RECORDS else Months.of_instant())
+        if names is not None or table.exists():
+            if name not in (_TRAVEL_RECORDS, *Silver._fields) and EVENT_TIME not in table.read().columns:
+                table.months = None
+            tables.append(table)
+    return tables
+
+
 def _missing_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
     both = stack("is_stored", {True: restrict_to(history, batch, ENVELOPE_KEY), False: batch})
     distinct = both.groupBy(*history.columns).agg(F.max("is_stored").alias("is_stored"))

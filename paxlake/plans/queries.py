@@ -6,32 +6,44 @@ as the Spark application, and returns rows read from what it stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxlake.functions.times import midnight, parse_day, utc_date, utc_month
+from paxlake.functions.values import is_customer
 from paxlake.operators.aggregates import count_side_by_side, stack
-from paxlake.operators.dedupe import dedupe_rows
-from paxlake.operators.flatten import flatten_envelopes, flatten_passengers, with_event_time
-from paxlake.plans import end_to_end, gold, layers, reports, upserts
-from paxlake.plans.backfill import MONTH, MonthlyTable
+from paxlake.operators.flatten import apply_transform_spec, flatten_envelopes, flatten_passengers, with_event_time
+from paxlake.operators.joins import join_null_safe
+from paxlake.plans import end_to_end, erasure, gold, layers, reports, upserts
+from paxlake.plans.backfill import backfill
 from paxlake.plans.gold import GoldRules
-from paxlake.plans.layers import Lake
+from paxlake.plans.layers import FeedFormat, Lake
 from paxlake.plans.resumable import FileLoader
-from paxlake.schema import ENVELOPE_KEY, EVENT_TIME, PASSENGER_LEG, PASSENGERS_SCHEMA, REPORT_YEAR
-from paxlake.sources.archive import restore_booking_files, restore_text_file, split_by_file
+from paxlake.schema import ENVELOPE_KEY, EVENT_TIME, PASSENGER_LEG, REPORT_YEAR, TRAVEL_RECORD, Silver, silver_schema
+from paxlake.sources.airports import read_directory
+from paxlake.sources.archive import restore_booking_files, restore_text_file, split_at_file, split_by_file
 from paxlake.sources.bookings import describe_lines
 from paxlake.sources.dataset import Dataset
+from paxlake.sources.parquet_table import MONTH, TARGET_FILE_BYTES, Months, ParquetTable
 from paxlake.sources.scratch import materialize, scratch_uri
-from paxlake.sources.tables import overwrite_table, run_together
-from paxlake.sources.versioned import VersionedTable
+from paxlake.sources.tables import append_table, overwrite_table, read_table, run_together
+from paxlake.sources.typed_csv import ColumnSpec
+from paxlake.specs import load_spec
+from paxlake.streaming.feeds import stream_booking_lines
+from paxlake.streaming.ingest import FileIngest
 
 START_DATE, END_DATE = f"{REPORT_YEAR}-01-01", f"{REPORT_YEAR}-12-31"
-SECOND_BATCH_FROM = date(REPORT_YEAR, 7, 1)
+MIDYEAR = date(REPORT_YEAR, 7, 1)
+SECOND_DELIVERY_FROM = f"bookings_{MIDYEAR:%Y-%m}"
 BACKFILL_MONTHS = tuple(f"{REPORT_YEAR}-{month:02d}" for month in (4, 5, 6))
+SALES_DETAILS = load_spec("sales_details")
+AIRPORT_HEADINGS = load_spec("airport_headings")
+
+_TABLE_AND_MONTH = ("table_name", MONTH)
 
 
 def run_end_to_end(
@@ -70,7 +82,7 @@ def load_silver(spark: SparkSession, folder: str, output: str | None = None) ->
     """Load the delivered events as two batches, and count each silver table per event month."""
     data, lake = Dataset(spark, folder), _lake(spark, output)
     lake.append_silver(data.silver)
-    is_first = F.col("landed_at") < midnight(SECOND_BATCH_FROM)
+    is_first = F.col("landed_at") < midnight(MIDYEAR)
     for in_batch in (is_first, ~is_first):
         layers.load_silver(lake, layers.store_bronze(lake, data.booking_events.where(in_batch)))
 
@@ -94,36 +106,117 @@ def clean_layer(spark: SparkSession, folder: str, output: str | None = None) ->
         tables = lake.read_silver()._asdict()
         return stack("table_name", {name: rows.select(day) for name, rows in tables.items()})
 
-    before = event_dates()
+    keys = ["table_name", "event_date"]
+    before = materialize(count_side_by_side(keys, rows_before=event_dates()))
     layers.clean_layer(spark, lake.silver_uri)
-    return count_side_by_side(["table_name", "event_date"], rows_before=before, rows_after=event_dates())
+    return join_null_safe(before, count_side_by_side(keys, rows_after=event_dates()), keys)
 
 
-def merge_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the delivered events into clean silver tables twice, and return the flights, new ones marked."""
+def compact_silver(
+    spark: SparkSession, folder: str, output: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files that weekly loads leave in silver, and count each month's rows and files."""
+    lake = _lake(spark, output)
+    records = with_event_time(Dataset(spark, folder).booking_events)
+    loads = FeedFormat().carrying("week").flatten(records.withColumn("week", F.trunc(utc_date("landed_at"), "week")))
+    tables = zip((lake.passengers, lake.flights), loads)
+    run_together(spark, *(partial(table.append, rows, split_by="week") for table, rows in tables))
+
+    def per_month(rows: DataFrame, **counts) -> DataFrame:
+        months = rows.groupBy("table_name", Months.of_instant().value.alias(MONTH))
+        return months.agg(*(count.alias(name) for name, count in counts.items()))
+
+    weeks = stack("table_name", {name: rows.select(EVENT_TIME, "week") for name, rows in loads._asdict().items()})
+    before = materialize(per_month(_silver_folders(lake), files_before=F.count_distinct("file_path")))
+    layers.compact_layer(spark, lake.silver_uri, target_bytes)
+    after = per_month(
+        _silver_folders(lake),
+        num_rows=F.count("*"),
+        num_envelopes=F.count_distinct(*ENVELOPE_KEY),
+        files_after=F.count_distinct("file_path"),
+    )
+    counts = per_month(weeks, num_loads=F.count_distinct("week")).join(after, [*_TABLE_AND_MONTH])
+    return counts.join(before, [*_TABLE_AND_MONTH]).select(*counts.columns[:-1], "files_before", "files_after")
+
+
+def share_silver(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Let a batch, a restartable and a streaming load extend plain Parquet silver, and count it from outside."""
+    data, lake = Dataset(spark, folder), _lake(spark, output)
+    early_files, late_files, *_ = run_together(
+        spark,
+        *(partial(restore_booking_files, lines) for lines in split_at_file(data.booking_lines, SECOND_DELIVERY_FROM)),
+        *(partial(append_table, rows, f"{lake.silver_uri}/{name}") for name, rows in data.silver._asdict().items()),
+    )
+    layers.load_silver(lake, layers.store_bronze(lake, data.booking_events))
+    FileLoader(spark, early_files, lake.root).run()
+    FileIngest(spark, lake.root).catch_up(stream_booking_lines(spark, late_files))
+
+    def counted(name: str) -> DataFrame:
+        return _silver_folders(lake).groupBy("table_name", utc_month(EVENT_TIME).alias(MONTH)).agg(F.count("*").alias(name))
+
+    loaded = materialize(counted("rows_loaded"))
+    layers.clean_layer(spark, lake.silver_uri)
+    return join_null_safe(loaded, counted("rows_cleaned"), _TABLE_AND_MONTH)
+
+
+def keep_unlisted_fields(
+    spark: SparkSession, folder: str, output: str | None = None, spec: Mapping = SALES_DETAILS
+) -> DataFrame:
+    """Load two deliveries with all their fields, and select some that no schema lists from stored bronze."""
+    lake, feed = _lake(spark, output), FeedFormat(keep_unlisted=True)
+    for lines in split_at_file(Dataset(spark, folder).booking_lines, SECOND_DELIVERY_FROM):
+        bronze = layers.build_bronze(lake, restore_booking_files(lines), feed)
+        run_together(spark, partial(lake.bronze_history.append, bronze), partial(layers.load_silver, lake, bronze, feed))
+    return apply_transform_spec(lake.bronze_history.read().where(F.col(TRAVEL_RECORD).isNotNull()), spec)
+
+
+def erase_customers(spark: SparkSession, folder: str, output: str | None = None, active_since: date = MIDYEAR) -> DataFrame:
+    """Erase the customers not seen since a day from bronze, silver and gold, and count what each month has left."""
     data, lake = Dataset(spark, folder), _lake(spark, output)
     run_together(
         spark,
-        lambda: lake.passengers.replace(dedupe_rows(data.passengers)),
-        lambda: lake.flights.replace(dedupe_rows(data.flights)),
+        lambda: layers.store_bronze(lake, data.booking_events),
+        lambda: lake.append_silver(data.silver),
+        lambda: overwrite_table(_gold(data), lake.gold_uri),
     )
+
+    def per_month(**counts) -> DataFrame:
+        tables = {
+            "bronze": flatten_passengers(read_table(spark, lake.bronze_uri)),
+            "passengers": lake.passengers.read(),
+            "gold": read_table(spark, lake.gold_uri),
+        }
+        people = stack("table_name", {name: rows.select(EVENT_TIME, "crid") for name, rows in tables.items()})
+        months = people.groupBy("table_name", utc_month(EVENT_TIME).alias(MONTH))
+        return months.agg(*(count.alias(name) for name, count in counts.items()))
+
+    before = materialize(per_month(rows_before=F.count("*")))
+    erasure.erase_customers(lake, erasure.expired_customers(lake, active_since), data.airports)
+    after = per_month(rows_after=F.count("*"), customers_after=F.count_distinct(F.when(is_customer(), F.col("crid"))))
+    return join_null_safe(before, after, _TABLE_AND_MONTH, "full").fillna(0)
+
+
+def merge_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the delivered events into clean silver tables twice, and return the flights, new ones marked."""
+    data, lake = Dataset(spark, folder), _lake(spark, output)
+    layers.merge_into_silver(lake, data.silver)
     batch = flatten_envelopes(with_event_time(data.booking_events))
-    first_merge = lake.flights.next_version()
+    history, first_merge = lake.flights.files(), lake.flights.version() + 1
     layers.merge_into_silver(lake, batch)
     layers.merge_into_silver(lake, batch)
-    old, new = lake.flights.read(before=first_merge), lake.flights.read(since=first_merge)
+    old, new = lake.flights.read_files(history), lake.flights.read(since=first_merge)
     return stack("is_new", {False: old, True: new}).select(*old.columns, "is_new")
 
 
 def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stop a load between its two silver appends, restart it twice, and count what each file left."""
     bookings_uri = restore_booking_files(Dataset(spark, folder).booking_lines)
-    output = output or scratch_uri(spark, "lake")
-    stopped = FileLoader(spark, bookings_uri, output)
+    output, feed = output or scratch_uri(spark, "lake"), FeedFormat().carrying("file_name")
+    stopped = FileLoader(spark, bookings_uri, output, feed)
     if (batch := stopped.open_batch()) is not None:
         stopped.store_passengers(batch)
 
-    restarted = FileLoader(spark, bookings_uri, output)
+    restarted = FileLoader(spark, bookings_uri, output, feed)
     restarted.run()
     restarted.run()
     silver = restarted.read_silver()
@@ -140,11 +233,11 @@ def backfill_month_partitions(
 ) -> DataFrame:
     """Store the passengers by month, backfill one quarter from the delivered events, and count each month."""
     data = Dataset(spark, folder)
-    table = MonthlyTable(spark, output or scratch_uri(spark, "passengers"), PASSENGERS_SCHEMA)
+    table = ParquetTable(spark, output or scratch_uri(spark, "passengers"), months=Months.of_instant())
     table.append(data.passengers)
-    before = materialize(table.read().groupBy(MONTH).agg(F.count("*").alias("rows_before")))
-    table.backfill(flatten_passengers(with_event_time(data.booking_events)), months)
-    stored = table.read().groupBy(MONTH)
+    before = materialize(table.read().withColumn(*table.months).groupBy(MONTH).agg(F.count("*").alias("rows_before")))
+    backfill(table, flatten_passengers(with_event_time(data.booking_events)), months)
+    stored = table.read().withColumn(*table.months).groupBy(MONTH)
     after = stored.agg(F.count("*").alias("rows_after"), F.count_distinct("crid").alias("num_crids"))
     return before.join(after, MONTH, "right").fillna({"rows_before": 0})
 
@@ -154,7 +247,7 @@ def upsert_gold(spark: SparkSession, folder: str, output: str | None = None) ->
     data = Dataset(spark, folder)
     table = upserts.GoldTable(spark, output or scratch_uri(spark, "gold"), data.airports)
     table.rebuild(data.silver)
-    changes = table.upsert(data.silver, flatten_envelopes(with_event_time(data.booking_events)))
+    changes = table.upsert(data.silver_covering, flatten_envelopes(with_event_time(data.booking_events)))
     return changes.select(*PASSENGER_LEG, "change", "age", "destination_country", *ENVELOPE_KEY)
 
 
@@ -162,11 +255,21 @@ def upsert_airports(spark: SparkSession, folder: str, output: str | None = None)
     """Merge the new airport file into the directory, and say of each entry how it changed."""
     data = Dataset(spark, folder)
     output = output or scratch_uri(spark, "airports")
-    directory = VersionedTable(spark, f"{output}/directory")
+    directory = ParquetTable(spark, f"{output}/directory")
     directory.replace(data.airports)
     return upserts.upsert_airports(directory, restore_text_file(data.airport_lines), f"{output}/quarantine")
 
 
+def restate_gold(
+    spark: SparkSession, folder: str, output: str | None = None, columns: ColumnSpec = AIRPORT_HEADINGS
+) -> DataFrame:
+    """Correct stored gold for a new airport file with its own column names, and count who changes country."""
+    data, lake = Dataset(spark, folder), _lake(spark, output)
+    directory = materialize(read_directory(spark, restore_text_file(data.airport_lines), columns), "airports")
+    overwrite_table(_gold(data), lake.gold_uri)
+    return upserts.restate_gold(lake.gold_uri, data.silver_covering(GoldRules().months), directory)
+
+
 def build_gold(
     spark: SparkSession, folder: str, output: str | None = None, start_date: str = START_DATE, end_date: str = END_DATE
 ) -> DataFrame:
@@ -239,8 +342,14 @@ def _lake(spark: SparkSession, output: str | None) -> Lake:
     return Lake(spark, output or scratch_uri(spark, "lake"))
 
 
+def _silver_folders(lake: Lake) -> DataFrame:
+    """The envelope key and file of every flat silver row, as a reader finds them who knows only the folders."""
+    tables = {name: read_table(lake.spark, f"{lake.silver_uri}/{name}", silver_schema(*ENVELOPE_KEY)) for name in Silver._fields}
+    return stack("table_name", {name: rows.select(*ENVELOPE_KEY, "_metadata.file_path") for name, rows in tables.items()})
+
+
 def _gold(data: Dataset, rules: GoldRules = GoldRules()) -> DataFrame:
-    return gold.build_gold(data.silver, data.airports, rules)
+    return gold.build_gold(data.silver_covering(rules.months), data.airports, rules)
 
 
 def _publish(spark: SparkSession, folder: str, output: str | None, report: str) -> DataFrame:

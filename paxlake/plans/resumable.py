@@ -2,79 +2,118 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import unquote
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from paxlake.plans.layers import FeedFormat, lake_for_feed
+from paxlake.schema import Silver
+from paxlake.sources.bookings import list_booking_files
+from paxlake.sources.filesystem import escape_glob
+from paxlake.sources.parquet_table import ParquetTable, Receipt
+from paxlake.sources.scratch import materialize
+
+_WRITER = "file-loader"
+_FILE_LIST = StructType().add("file_path", "string")
+_MAX_SMALL_FILES = 32
 
-from paxlake.operators.flatten import flatten_flights, flatten_passengers, with_event_time
-from paxlake.schema import BRONZE_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
-from paxlake.sources.bookings import list_booking_files, read_bookings
-from paxlake.sources.versioned import VersionedTable
 
-_FILE_NAME = StructField("file_name", StringType())
-_FILE_LIST = StructType([StructField("file_path", StringType())])
+class Batch(NamedTuple):
+    receipt: Receipt
+    bronze: DataFrame
+    silver: Silver
 
 
 class FileLoader:
-    """Loads new booking files in numbered batches.
+    """Adds new booking files to a lake, batch by batch, beside whatever other loads have stored there.
 
-    A batch first claims its files, then stores bronze, passenger and flight rows under its number, and
-    last enters its files in the ledger. A step that has been completed is skipped when it is repeated,
-    and readers see only the batches in the ledger. Silver rows carry the name of their file.
+    A batch first claims its files, then writes its bronze, passenger and flight rows where no reader sees them.
+    Closing it brings all three in and enters its files in the ledger. A step that has been completed is skipped
+    when it is repeated. The landing folder is listed once per run.
     """
 
-    def __init__(self, spark: SparkSession, input_uri: str, output_uri: str, files_per_batch: int = 5_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_uri: str,
+        output_uri: str,
+        feed: FeedFormat = FeedFormat(),
+        files_per_batch: int = 5_000,
+    ):
         self.spark = spark
         self.input_uri = input_uri
+        self.feed = feed
         self.files_per_batch = files_per_batch
-        self._claims = VersionedTable(spark, f"{output_uri}/ledger/claimed", _FILE_LIST)
-        self._ledger = VersionedTable(spark, f"{output_uri}/ledger/loaded", _FILE_LIST)
-        self._bronze = VersionedTable(spark, f"{output_uri}/bronze", BRONZE_SCHEMA)
-        self._passengers = VersionedTable(
-            spark, f"{output_uri}/silver/passengers", StructType([*PASSENGERS_SCHEMA, _FILE_NAME])
-        )
-        self._flights = VersionedTable(
-            spark, f"{output_uri}/silver/flights", StructType([*FLIGHTS_SCHEMA, _FILE_NAME])
-        )
+        self._lake = lake_for_feed(spark, output_uri, feed)
+        self._claim = ParquetTable(spark, f"{output_uri}/claimed_files", _FILE_LIST)
+        self._ledger = ParquetTable(spark, f"{output_uri}/loaded_files", _FILE_LIST)
+        self._waiting: Iterator[str] | None = None
 
     def run(self) -> int:
         """Finish a stopped batch, load all new files, and return the number of batches completed."""
         completed = 0
         while (batch := self.open_batch()) is not None:
-            self.store_passengers(batch)
-            self.store_flights(batch)
             self.close_batch(batch)
             completed += 1
         return completed
 
-    def open_batch(self) -> int | None:
+    def open_batch(self) -> Batch | None:
         """Take up the unfinished batch or claim new files, and store their lines; ``None`` if idle."""
-        batch = self._ledger.next_version()
-        if batch not in self._claims.versions():
-            landed = list_booking_files(self.spark, self.input_uri)
-            waiting = landed.join(self.loaded_files(), "file_path", "anti")
-            if waiting.isEmpty():
-                return None
-            self._claims.append(waiting.orderBy("file_path").limit(self.files_per_batch), batch)
-        paths = [claim.file_path for claim in self._claims.read_version(batch).collect()]
-        self._bronze.append(with_event_time(read_bookings(self.spark, self.input_uri, only=paths)), batch)
-        return batch
-
-    def store_passengers(self, batch: int) -> None:
-        self._passengers.append(flatten_passengers(self._bronze.read_version(batch), ["file_name"]), batch)
-
-    def store_flights(self, batch: int) -> None:
-        self._flights.append(flatten_flights(self._bronze.read_version(batch), ["file_name"]), batch)
-
-    def close_batch(self, batch: int) -> None:
-        self._ledger.append(self._claims.read_version(batch), batch)
+        if (receipt := self._unfinished() or self._claim_files()) is None:
+            return None
+        paths = [escape_glob(unquote(claim.file_path)) for claim in self._claim.read().collect()]
+        bronze = self._lake.bronze_history.prepare(self.feed.decode(self.spark.read.text(paths)), receipt)
+        return Batch(receipt, bronze, self.feed.flatten(bronze))
+
+    def store_passengers(self, batch: Batch) -> None:
+        self._lake.passengers.prepare(batch.silver.passengers, batch.receipt)
+
+    def store_flights(self, batch: Batch) -> None:
+        self._lake.flights.prepare(batch.silver.flights, batch.receipt)
+
+    def close_batch(self, batch: Batch) -> None:
+        self.store_passengers(batch)
+        self.store_flights(batch)
+        self._lake.append_silver(batch.silver, batch.receipt)
+        self._lake.bronze_history.append(batch.bronze, batch.receipt)
+        self._ledger.append(self._claim.read(), batch.receipt)
+        self._ledger.compact(min_files=_MAX_SMALL_FILES)
 
     def loaded_files(self) -> DataFrame:
         """The ``file_path`` of every file that has been loaded in full."""
         return self._ledger.read()
 
     def read_bronze(self) -> DataFrame:
-        return self._bronze.read(before=self._ledger.next_version())
+        self._finish_closing()
+        return self._lake.bronze_history.read()
 
     def read_silver(self) -> Silver:
-        unfinished = self._ledger.next_version()
-        return Silver(self._passengers.read(before=unfinished), self._flights.read(before=unfinished))
+        self._finish_closing()
+        return self._lake.read_silver()
+
+    def _unfinished(self) -> Receipt | None:
+        claimed = self._claim.last_batch(_WRITER)
+        return Receipt(_WRITER, claimed) if claimed not in (None, self._ledger.last_batch(_WRITER)) else None
+
+    def _claim_files(self) -> Receipt | None:
+        if self._waiting is None:
+            waiting = list_booking_files(self.spark, self.input_uri).join(self.loaded_files(), "file_path", "anti")
+            self._waiting = (file.file_path for file in materialize(waiting, "waiting").toLocalIterator())
+        if not (paths := list(islice(self._waiting, self.files_per_batch))):
+            self._waiting = None
+            return None
+        receipt = Receipt(_WRITER, uuid4().hex)
+        self._claim.replace(self.spark.createDataFrame(pa.table({"file_path": paths})).coalesce(1), receipt=receipt)
+        return receipt
+
+    def _finish_closing(self) -> None:
+        """Complete a batch that was stopped when only some of its tables had been brought in."""
+        receipt = self._unfinished()
+        if receipt and receipt.batch in (table.last_batch(_WRITER) for table in (self._lake.passengers, self._lake.flights)):
+            self.close_batch(self.open_batch())

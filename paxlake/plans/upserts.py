@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paxlake.operators.aggregates import passenger_count, stack
 from paxlake.operators.dedupe import dedupe_by_key
-from paxlake.operators.joins import restrict_to
+from paxlake.operators.enrich import COUNTRY, airport_role
 from paxlake.operators.versions import newest
-from paxlake.plans.gold import GoldRules, current_seats, select_gold
+from paxlake.plans.gold import GoldRules, build_gold, current_seats, locate_seats, select_gold
 from paxlake.schema import ENVELOPE_KEY, Silver
 from paxlake.sources.airports import AIRPORT_FIELDS, read_airport_lines
+from paxlake.sources.keyed import KeyedTable
+from paxlake.sources.parquet_table import Months, ParquetTable
 from paxlake.sources.scratch import materialize
-from paxlake.sources.tables import overwrite_table
-from paxlake.sources.versioned import KeyedTable, VersionedTable
+from paxlake.sources.tables import overwrite_table, read_table
 
 
 class GoldTable:
-    """Stored gold that takes in a batch by shuffling and writing only what the batch touches.
+    """Stored gold that takes in a batch by reading, shuffling and writing only what the batch touches.
 
     Passenger-legs that dropped out of gold keep their newest version here, hidden from readers, so an old
     version that arrives late cannot revive a cancelled booking. Other rules or airports need a rebuild.
@@ -28,39 +30,68 @@ class GoldTable:
     def __init__(self, spark: SparkSession, uri: str, airports: DataFrame, rules: GoldRules = GoldRules()):
         self.airports = airports
         self.rules = rules
-        self._seats = KeyedTable(spark, uri, rules.keys)
+        self.seats = KeyedTable(spark, uri, rules.keys, months=Months.of_departure())
 
-    def read(self) -> DataFrame:
-        return select_gold(self._seats.read(), self.rules)
-
-    def next_version(self) -> int:
-        return self._seats.next_version()
+    def read(self, departure_months: Collection[str] | None = None) -> DataFrame:
+        return select_gold(self.seats.read(departure_months), self.rules)
 
     def rebuild(self, silver: Silver, version: int | None = None) -> None:
-        self._seats.replace(current_seats(silver, self.airports, self.rules), version)
+        self.seats.replace(current_seats(silver, self.airports, self.rules), version)
 
-    def upsert(self, history: Silver, batch: Silver, version: int | None = None) -> DataFrame:
-        """Bring gold to what a rebuild from ``history`` and ``batch`` would give.
+    def upsert(self, history: Callable[[list[str]], Silver], batch: Silver, version: int | None = None) -> DataFrame:
+        """Bring gold to what a rebuild from the history and ``batch`` would give.
 
-        ``history`` may or may not hold the batch already. It is needed because a row of the batch also
-        pairs with the rows that its envelope got earlier. Returns the gold rows that changed, with
-        ``change`` as insert, update or delete.
+        ``history`` reads some event months, and may or may not hold the batch already. It is needed because a
+        row of the batch also pairs with the rows that its envelope got earlier. Returns the gold rows that
+        changed, with ``change`` as insert, update or delete.
         """
         keys = self.rules.keys
         envelopes = batch.passengers.select(*ENVELOPE_KEY).union(batch.flights.select(*ENVELOPE_KEY))
         envelopes = materialize(envelopes.dropna().distinct(), "envelopes")
-        partners = Silver(*(rows.join(envelopes, list(ENVELOPE_KEY), "semi") for rows in history))
+        touched = sorted(set(Months.of_instant().found_in(envelopes)) & set(self.rules.months))
+        partners = Silver(*(materialize(rows.join(envelopes, [*ENVELOPE_KEY], "semi")) for rows in history(touched)))
 
         offered = materialize(current_seats(partners.union(batch), self.airports, self.rules), "offered")
-        old = materialize(restrict_to(self._seats.read(), offered, keys), "replaced")
+        old = materialize(self.seats.look_up(offered, Months.of_departure().found_in(offered)), "replaced")
         new = newest(old.unionByName(offered), keys=keys)
-        self._seats.upsert(new, version=version)
+        self.seats.upsert(new, version=version)
 
         changes = compare_by_key(select_gold(old, self.rules), select_gold(new, self.rules), keys, only_old="delete")
         return changes.where(F.col("change") != "unchanged")
 
 
-def upsert_airports(directory: VersionedTable, file_uri: str, quarantine_uri: str) -> DataFrame:
+def restate_gold(gold_uri: str, silver: Silver, airports: DataFrame, rules: GoldRules = GoldRules()) -> DataFrame:
+    """Correct stored gold to what a rebuild with another airport directory would give.
+
+    Stored rows are merely looked up again. Only home airports of which gold has no rows are built from silver.
+    Returns the ``num_passengers`` per ``old_country`` and ``new_country`` of destination, with ``change`` as
+    insert, delete, moved or unchanged.
+    """
+    old = read_table(airports.sparkSession, gold_uri).drop(Months.of_departure().name)
+    home = airport_role(airports, "origin", COUNTRY).where(F.col("origin_country") == rules.country)
+    staying = old.join(home, "origin_airport", "semi").drop("destination_country")
+    added = materialize(home.join(old.select("origin_airport").distinct(), "origin_airport", "anti"), "origins")
+    new = locate_seats(staying, airports, rules).select(*old.columns)
+    if not added.isEmpty():
+        flights = silver.flights.join(added, "origin_airport", "semi")
+        new = new.unionByName(build_gold(Silver(silver.passengers, flights), airports, rules))
+    new = materialize(new, "gold")
+
+    is_new, country = F.col("is_new"), F.col("destination_country")
+    both = stack("is_new", {False: old, True: new}).groupBy(*rules.keys)
+    both = both.agg(
+        F.when(F.bool_and(is_new), "insert").when(~F.bool_or(is_new), "delete").alias("change"),
+        F.max(F.when(~is_new, country)).alias("old_country"),
+        F.max(F.when(is_new, country)).alias("new_country"),
+    )
+    in_both = F.when(F.col("old_country").eqNullSafe(F.col("new_country")), "unchanged").otherwise("moved")
+    changes = both.groupBy(F.coalesce("change", in_both).alias("change"), "old_country", "new_country")
+    changes = materialize(changes.agg(passenger_count()), "changes")
+    overwrite_table(new, gold_uri)
+    return changes
+
+
+def upsert_airports(directory: ParquetTable, file_uri: str, quarantine_uri: str) -> DataFrame:
     """Merge a new edition of the airport file into the stored directory.
 
     Of several lines with one id the last counts, lines without an id go to the quarantine table, and

@@ -12,6 +12,7 @@ from paxlake.operators.dedupe import dedupe_rows
 from paxlake.operators.enrich import COUNTRY, join_origin
 from paxlake.operators.filters import in_event_dates
 from paxlake.operators.joins import join_passenger_legs
+from paxlake.operators.skew import measure_skew
 from paxlake.operators.versions import newest
 from paxlake.plans.gold import GoldRules, versions_in_scope
 from paxlake.schema import ENVELOPE_KEY, MAX_AGE, ROUTE, STATUSES, Silver
@@ -159,7 +160,7 @@ def gold_row_funnel(silver: Silver, airports: DataFrame, rules: GoldRules = Gold
         "confirmed": F.count_if(rules.is_wanted()),
         "with_age": F.count_if(rules.is_wanted() & F.col("age").isNotNull()),
     }
-    early = _stage_rows(join_passenger_legs(legs, people), pair_stages, 1)
+    early = _stage_rows(join_passenger_legs(legs, people, measure_skew(silver)), pair_stages, 1)
     return early.union(_stage_rows(newest(history, keys=rules.keys), leg_stages, 1 + len(pair_stages)))
 
 

@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -48,6 +47,9 @@ ENVELOPE_NUMBER = f"{TRAVEL_RECORD}.envelopNumber"
 PASSENGER_LIST = f"{TRAVEL_RECORD}.passengersList"
 PRODUCT_LIST = f"{TRAVEL_RECORD}.productsList"
 
+# Where a whole line and a whole travel record are kept as JSON text, for the fields that no schema lists.
+LINE_JSON, RECORD_JSON = "line_json", "record_json"
+
 _TEXT, _LONG, _DOUBLE, _INSTANT = StringType(), LongType(), DoubleType(), TimestampType()
 
 
@@ -76,14 +78,6 @@ _EVENT = _struct(DataElement=_struct(travelrecord=_TRAVEL_RECORD))
 
 BOOKING_SCHEMA = _struct(timestamp=_TEXT, event=_EVENT)
 DELIVERY_SCHEMA = _struct(record_id=_LONG, landed_at=_INSTANT, timestamp=_TEXT, event=_EVENT)
-BRONZE_SCHEMA = _struct(
-    file_name=_TEXT,
-    is_corrupt=BooleanType(),
-    corrupt_line=_TEXT,
-    timestamp=_TEXT,
-    event=_EVENT,
-    formatted_timestamp=_INSTANT,
-)
 
 TRAVEL_RECORDS_SCHEMA = StructType([*_TRAVEL_RECORD, StructField(EVENT_TIME, _INSTANT)])
 PASSENGERS_SCHEMA = _struct(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.sources.typed_csv import ColumnSpec, read_csv_lines
@@ -13,6 +16,10 @@ AIRPORT_COLUMNS: ColumnSpec = load_spec("airport_columns")
 AIRPORT_FIELDS = tuple(column["name"] for column in AIRPORT_COLUMNS)
 NULL_MARKER = r"\N"
 
+_REQUIRED_FIELDS = ("airport_id", "iata", "country")
+# Other names that airport lists commonly give these fields.
+_SYNONYMS = {"id": "airport_id", "timezone": "utc_offset", "tz_database_time_zone": "zone_name"}
+
 
 def read_airport_lines(spark: SparkSession, uri: str, spec: ColumnSpec = AIRPORT_COLUMNS) -> DataFrame:
     """One typed row per non-empty line, with its ``line_text`` and ``line_order``."""
@@ -25,6 +32,22 @@ def read_airports(spark: SparkSession, uri: str, spec: ColumnSpec = AIRPORT_COLU
 
 
 def read_directory(spark: SparkSession, uri: str, spec: ColumnSpec = AIRPORT_COLUMNS) -> DataFrame:
-    """The file as a directory to look codes up in. Of several lines with one id and code the last counts."""
-    lines = read_airport_lines(spark, uri, spec).drop("line_text")
-    return dedupe_by_key(lines, ["airport_id", "iata"], ["line_order"]).drop("line_order")
+    """The file as a directory to look codes up in. Of several lines with one id and code the last counts.
+
+    The list may name its columns freely and in any order. A column is recognised by its name, whatever its case and
+    punctuation (``Airport ID``), or by an ``alias`` in its entry. Id, code and country must be among them, else
+    ``ValueError``; other fields that the list lacks are null.
+    """
+    names = [_directory_field(column.get("alias", column["name"])) for column in spec]
+    if missing := [name for name in _REQUIRED_FIELDS if name not in names]:
+        raise ValueError(f"the airport column list has no {' or '.join(missing)}; give its entry that name or alias")
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"the airport column list names {' and '.join(repeated)} more than once")
+    lines = read_airport_lines(spark, uri, spec).drop("line_text").toDF(*names, "line_order")
+    absent = {column["name"]: F.lit(None).cast(column["type"]) for column in AIRPORT_COLUMNS if column["name"] not in names}
+    return dedupe_by_key(lines, ["airport_id", "iata"], ["line_order"]).drop("line_order").withColumns(absent)
+
+
+def _directory_field(name: str) -> str:
+    plain = re.sub(r"\W+", "_", name.lower()).strip("_")
+    return _SYNONYMS.get(plain, plain)

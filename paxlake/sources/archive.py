@@ -51,6 +51,12 @@ def split_by_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(is_first), lines.where(~is_first)
 
 
+def split_at_file(lines: DataFrame, first_later_name: str) -> tuple[DataFrame, DataFrame]:
+    """All archived booking lines as two deliveries: the files whose names sort before a name, and the others."""
+    is_first = F.col("file_name") < first_later_name
+    return lines.where(is_first), lines.where(~is_first)
+
+
 def restore_text_file(lines: DataFrame) -> str:
     """Write ``line_text`` in order of ``line_number`` to scratch space and return the URI."""
     uri = scratch_uri(lines.sparkSession, "text")

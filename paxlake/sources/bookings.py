@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from paxlake.schema import BOOKING_SCHEMA, ENVELOPE_NUMBER, PASSENGER_LIST, PRODUCT_LIST
+from paxlake.functions.casts import cast_text
+from paxlake.functions.values import computed_once
+from paxlake.schema import BOOKING_SCHEMA, ENVELOPE_NUMBER, LINE_JSON, PASSENGER_LIST, PRODUCT_LIST
 
 # Files that are still being written carry another ending, such as .json.tmp.
 BOOKING_SUFFIX = ".json"
@@ -21,20 +22,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _MARK = f"mark_{uuid4().hex}"
 
 
-def read_bookings(
-    spark: SparkSession,
-    uri: str,
-    schema: StructType = BOOKING_SCHEMA,
-    only: Sequence[str] | None = None,
-) -> DataFrame:
-    """One row per non-blank line of the ``*.json`` files in a folder; see :func:`decode_files`.
+def read_bookings(spark: SparkSession, uri: str, schema: StructType = BOOKING_SCHEMA) -> DataFrame:
+    """One row per non-blank line of the ``*.json`` files in a folder; see :func:`decode_files`."""
+    return decode_files(read_booking_lines(spark, uri), schema)
 
-    ``only`` narrows the read to some of the paths that :func:`list_booking_files` gives.
-    """
-    lines = spark.read.text(uri, pathGlobFilter=BOOKING_FILES)
-    if only is not None:
-        lines = lines.where(F.col("_metadata.file_path").isin(*only))
-    return decode_files(lines, schema)
+
+def read_booking_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """A text scan of the ``*.json`` files in a folder."""
+    return spark.read.text(uri, pathGlobFilter=BOOKING_FILES)
 
 
 def list_booking_files(spark: SparkSession, uri: str) -> DataFrame:
@@ -49,11 +44,12 @@ def infer_schema(spark: SparkSession, uri: str) -> StructType:
     return _widen(BOOKING_SCHEMA, found)
 
 
-def decode_files(lines: DataFrame, schema: StructType = BOOKING_SCHEMA) -> DataFrame:
+def decode_files(lines: DataFrame, schema: StructType = BOOKING_SCHEMA, keep_unlisted: bool = False) -> DataFrame:
     """Decode a text scan, batch or streaming, of booking files.
 
     Gives ``file_name``, ``is_corrupt``, the text of a corrupt line as ``corrupt_line``, and the
-    fields of ``schema``. Blank lines are skipped.
+    fields of ``schema``. With ``keep_unlisted`` the text of the other lines is ``line_json``.
+    Blank lines are skipped.
     """
     text = F.col("value")
     # Spark reports file names percent-encoded, but leaves a plus sign as it is.
@@ -65,6 +61,7 @@ def decode_files(lines: DataFrame, schema: StructType = BOOKING_SCHEMA) -> DataF
         is_corrupt.alias("is_corrupt"),
         F.when(is_corrupt, text).alias("corrupt_line"),
         "envelope.*",
+        *([F.when(~is_corrupt, text).alias(LINE_JSON)] if keep_unlisted else []),
     )
 
 
@@ -79,10 +76,9 @@ def with_envelope(lines: DataFrame, text: Column, schema: StructType = BOOKING_S
     frame = F.col("_frame")
     parsed = F.get(frame[_MARK], 0).dropFields(_MARK)
     is_well_formed = _is_intact(_parse_framed(text, StructType()))
-    salvaged = F.coalesce(F.try_parse_json(text).try_cast(leaves), parsed)
-    envelope = F.when(_is_intact(frame), parsed).when(is_well_formed, salvaged)
-    framed = lines.withColumn("_frame", _parse_framed(text, leaves))
-    return framed.withColumn("envelope", envelope.try_cast(schema)).drop("_frame")
+    envelope = F.when(_is_intact(frame), parsed).when(is_well_formed, _salvage(text, leaves))
+    framed = lines.withColumn("_frame", _parse_framed(text, leaves)).withColumn("envelope", envelope)
+    return framed.withColumn("envelope", cast_text(F.col("envelope"), schema)).drop("_frame")
 
 
 def describe_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -118,6 +114,34 @@ def _is_intact(frame: Column) -> Column:
     return frame["error"].isNull() & F.get(frame[_MARK], 1)[_MARK]
 
 
+def _salvage(text: Column, kind: DataType) -> Column:
+    """Parse JSON that is known to be of ``kind`` one level at a time, so that a misfit spoils only itself."""
+    if isinstance(kind, ArrayType):
+        return _salvage_elements(text, kind.elementType)
+    if not isinstance(kind, StructType):
+        return text
+
+    def member(texts: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, StringType):
+            return texts[field.name]
+        outline = ArrayType(StringType()) if isinstance(field.dataType, ArrayType) else StructType().add(_MARK, "string")
+        fits = F.from_json(text, StructType().add(field.name, outline))[field.name].isNotNull()
+        return F.when(fits, _salvage(texts[field.name], field.dataType))
+
+    members = F.from_json(text, StructType([StructField(name, StringType()) for name in kind.names]))
+    return computed_once(members, lambda texts: F.struct(*(member(texts, field).alias(field.name) for field in kind)))
+
+
+def _salvage_elements(text: Column, kind: DataType) -> Column:
+    elements = F.from_json(text, "array<string>")
+    if isinstance(kind, StringType):
+        return elements
+    # As text, a string that spells out a list or an object looks like one. In this copy it starts otherwise.
+    marked = F.from_json(F.regexp_replace(text, r'"(?=[\[{]|\\u00[57][bB])', '"_'), "array<string>")
+    opening = "[" if isinstance(kind, ArrayType) else "{"
+    return F.zip_with(elements, marked, lambda element, mark: F.when(mark.startswith(opening), _salvage(element, kind)))
+
+
 def _with_text_leaves(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in kind])

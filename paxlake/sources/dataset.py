@@ -5,6 +5,7 @@ The root of a lake serves as one too. It has the silver tables and the airports,
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,8 +15,8 @@ from pyspark.sql.types import StructType
 from paxlake.schema import DELIVERY_SCHEMA, FLIGHTS_SCHEMA, PASSENGERS_SCHEMA, Silver
 from paxlake.sources.airports import AIRPORT_COLUMNS
 from paxlake.sources.filesystem import Folder
+from paxlake.sources.parquet_table import Months, ParquetTable
 from paxlake.sources.tables import read_table
-from paxlake.sources.versioned import VersionedTable
 
 _AIRPORTS_SCHEMA = ", ".join(f"{column['name']} {column['type']}" for column in AIRPORT_COLUMNS)
 
@@ -59,16 +60,23 @@ class Dataset:
         """A newer edition of the airport file, one row per line."""
         return self._read("airport_lines", "line_number bigint, line_text string")
 
+    def silver_covering(self, months: Collection[str]) -> Silver:
+        """At least the history of these event months; of a lake, no other months are read."""
+        return Silver(
+            self._read_silver("passengers", PASSENGERS_SCHEMA, months), self._read_silver("flights", FLIGHTS_SCHEMA, months)
+        )
+
     def uri(self, table: str) -> str:
-        return f"{self.folder}/{table}" if self._is_lake else f"{self.folder}/{table}.parquet"
+        name = table.replace("silver_", "silver/") if self._is_lake else f"{table}.parquet"
+        return f"{self.folder}/{name}"
 
     @cached_property
     def _is_lake(self) -> bool:
         return Folder(self.spark, self.folder).exists("silver")
 
-    def _read_silver(self, table: str, schema: StructType) -> DataFrame:
+    def _read_silver(self, table: str, schema: StructType, months: Collection[str] | None = None) -> DataFrame:
         if self._is_lake:
-            return VersionedTable(self.spark, self.uri(f"silver/{table}"), schema).read()
+            return ParquetTable(self.spark, self.uri(f"silver_{table}"), schema, Months.of_instant()).read(months)
         return self._read(f"silver_{table}", schema)
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on any file system that the cluster's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path(uri)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,17 +30,25 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to it and sorted."""
-        depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        if not (matches := self._fs.globStatus(self._child(pattern))):
+            return []
+        # All names come over from the JVM in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listing.split("\0"))
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._child(name)).isFile()
+
+    def size(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def is_within(self, other: Folder) -> bool:
         """Whether this is the other folder or lies below it, however the two URIs are spelled."""
-        own, outer = (f"{folder._fs.makeQualified(folder._root).toString()}/" for folder in (self, other))
-        return own.startswith(outer)
+        return f"{self.qualified_uri}/".startswith(f"{other.qualified_uri}/")
 
     def create(self, name: str = ".") -> None:
         """Create this folder, or one below it."""
@@ -43,6 +59,26 @@ class Folder:
         if not self._fs.rename(self._child(source), self._child(target)):
             raise OSError(f"cannot rename {source} to {target} in {self._root}")
 
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        self._fs.setTimes(self._child(name), epoch_millis, -1)
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, which appears whole or not at all. The name must be free."""
+        draft = f".draft-{uuid4().hex}"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
+            stream.write(text.encode())
+        if self.exists(name):
+            raise FileExistsError(f"{name} is already in {self._root}")
+        self.rename(draft, name)
+
+    def remove_own(self, name: str = ".") -> None:
+        """Remove a file or folder. Only for what the caller has itself made in this run, under a name of its choice."""
+        self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._path(self._root, name)
 
@@ -57,5 +93,5 @@ class TemporaryFolder(Folder):
         self._fs.deleteOnExit(self._root)
 
     def remove(self) -> None:
-        self._fs.delete(self._root, True)
+        self.remove_own()
         self._fs.cancelDeleteOnExit(self._root)

@@ -9,6 +9,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paxlake.sources.filesystem import Folder
+from paxlake.sources.parquet_table import MONTH, Months, ParquetTable
+
 
 def read_table(spark: SparkSession, uri: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan a stored table. Giving the schema saves the job that reads it from a file footer."""
@@ -17,15 +20,22 @@ def read_table(spark: SparkSession, uri: str, schema: StructType | str | None =
 
 
 def overwrite_table(rows: DataFrame, uri: str) -> DataFrame:
-    """Replace a table and return it as stored, so that later steps do not compute it again."""
-    rows.write.parquet(uri, mode="overwrite")
+    """Replace a table and return it as stored, so that later steps do not compute it again.
+
+    The old rows stay readable until the new ones are complete, so these may also be derived from them.
+    """
+    ParquetTable(rows.sparkSession, uri).replace(rows)
     return read_table(rows.sparkSession, uri, rows.schema)
 
 
 def append_table(rows: DataFrame, uri: str) -> DataFrame:
-    """Add rows to a table, creating it if need be, and return the whole table."""
-    rows.write.parquet(uri, mode="append")
-    return read_table(rows.sparkSession, uri, rows.schema)
+    """Add rows to a table, creating it if need be, and return the whole table. One kept by event month stays so."""
+    spark = rows.sparkSession
+    if Folder(spark, uri).glob(f"{MONTH}=*"):
+        ParquetTable(spark, uri, months=Months.of_instant()).append(rows.drop(MONTH))
+    else:
+        rows.write.parquet(uri, mode="append")
+    return read_table(spark, uri, rows.schema)
 
 
 def query_layer(spark: SparkSession, sql: str, /, **tables: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructField, StructType
 
+from paxlake.functions.casts import cast_text
+
 ColumnSpec = Sequence[Mapping[str, str]]
 
 # Standard CSV quoting: a quote inside a quoted field is doubled, and a backslash is plain text.
@@ -61,7 +63,7 @@ def read_csv_lines(spark: SparkSession, uri: str, spec: ColumnSpec, null_marker:
         "fields", F.from_csv("line_text", as_text, {**_QUOTING, "nullValue": null_marker})
     )
     typed = [
-        F.nullif(F.col(f"fields.field_{at}"), F.lit("")).try_cast(field.dataType).alias(field.name)
+        cast_text(F.nullif(F.col(f"fields.field_{at}"), F.lit("")), field.dataType).alias(field.name)
         for at, field in enumerate(schema)
     ]
     return split.select(*typed, "line_text", "line_order")

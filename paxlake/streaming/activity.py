@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from paxlake.functions.times import MINUTE, micros, shift
+from paxlake.functions.times import MINUTE, micros, month_label, month_number, shift, utc_date, utc_month
 from paxlake.functions.values import has_status, is_customer
 from paxlake.operators.aggregates import stack
 from paxlake.operators.enrich import COUNTRY, join_origin
 from paxlake.operators.flatten import flatten_flights, with_event_time
-from paxlake.operators.joins import restrict_to
+from paxlake.operators.joins import join_summary
 from paxlake.operators.ordered import Scan, by_ordered_group, greatest
 from paxlake.schema import CANCELLED, CONFIRMED, EVENT_TIME, PASSENGER_LIST, WAITLISTED
-from paxlake.sources.versioned import KeyedTable
+from paxlake.sources.keyed import KeyedTable
+from paxlake.sources.parquet_table import MONTH, Months
+from paxlake.sources.scratch import materialize
 from paxlake.streaming.job import StreamJob
 
 
@@ -31,7 +33,8 @@ class HourlyActivity(StreamJob):
             "window_start timestamp, origin_country string, "
             "num_legs long, num_confirmed long, num_cancelled long, num_waitlisted long"
         )
-        self._table = KeyedTable(spark, f"{uri}/hours", ["window_start", "origin_country"], schema)
+        keys = ["window_start", "origin_country"]
+        self._table = KeyedTable(spark, f"{uri}/hours", keys, schema, Months.of_instant("window_start"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -53,7 +56,8 @@ class CancellationAlerts(StreamJob):
         self.length = length
         self.slide = slide
         schema = StructType.fromDDL("origin_airport string, window_start timestamp, num_seats long, num_cancelled long")
-        self._table = KeyedTable(spark, f"{uri}/windows", ["origin_airport", "window_start"], schema)
+        keys = ["origin_airport", "window_start"]
+        self._table = KeyedTable(spark, f"{uri}/windows", keys, schema, Months.of_instant("window_start"))
 
     def read(self, min_cancelled: int = 4, min_share: float = 0.25) -> DataFrame:
         """The windows that are alarming now. Late confirmed seats can take an alert back."""
@@ -74,17 +78,19 @@ class BookingSessions(StreamJob):
     """Groups each customer's bursts of booking changes into sessions, which a longer ``gap`` ends.
 
     Spark's session windows can only close behind a watermark. Here a batch is merged with its customers'
-    stored sessions instead, so a record of any lateness can still join two of them.
+    stored sessions instead, so a record of any lateness can still join two of them. A session is filed under
+    every month that it overlaps, so a batch reads only the months within one gap of its own activity.
     """
 
     def __init__(self, spark: SparkSession, uri: str, gap: timedelta = 30 * MINUTE):
         super().__init__(spark, uri)
         self.gap = gap
         schema = StructType.fromDDL("crid string, session_start timestamp, session_end timestamp, num_records long")
-        self._table = KeyedTable(spark, f"{uri}/sessions", ["crid", "session_start"], schema)
+        keys, months = ["crid", "session_start", "month"], Months(MONTH, F.col("month"))
+        self._table = KeyedTable(spark, f"{uri}/sessions", keys, schema.add("month", "string"), months)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where(F.col("month") == utc_month("session_start")).drop("month")
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         customers = F.explode(F.array_distinct(f"{PASSENGER_LIST}.crid")).alias("crid")
@@ -92,6 +98,8 @@ class BookingSessions(StreamJob):
         return self._per_batch(activities.where(is_customer()), self._absorb)
 
     def _absorb(self, activities: DataFrame, batch: int) -> None:
+        if batch < self._table.next_version():
+            return
         # Activities within one stretch as long as the gap always share a session, so they travel as one.
         stretches = activities.groupBy("crid", F.floor(F.unix_micros(EVENT_TIME) / micros(self.gap)).alias("stretch"))
         fresh = stretches.agg(
@@ -99,9 +107,20 @@ class BookingSessions(StreamJob):
             F.max(EVENT_TIME).alias("session_end"),
             F.count("*").alias("num_records"),
         )
-        stored = restrict_to(self._table.read(before=batch), activities, ["crid"])
-        spans = stack("is_stored", {True: stored, False: fresh.drop("stretch")})
-        self._table.upsert(by_ordered_group(spans, ["crid"], self._changes), F.col("_is_absorbed"), batch)
+        fresh = materialize(fresh.drop("stretch"), "stretches")
+        spans = stack("is_stored", {True: self._sessions_near(fresh), False: fresh})
+        changes = by_ordered_group(spans, ["crid"], self._changes)
+        filed = changes.withColumn("month", _each_month("session_start", "session_end"))
+        self._table.upsert(filed, F.col("_is_absorbed"), batch)
+
+    def _sessions_near(self, fresh: DataFrame) -> DataFrame:
+        """The stored sessions within one gap of the time for which a customer is newly active in some month."""
+        reach = fresh.withColumns({"since": shift("session_start", -self.gap), "until": shift("session_end", self.gap)})
+        reach = reach.withColumn("month", _each_month("since", "until")).groupBy("crid", "month")
+        reach = materialize(reach.agg(F.min("since").alias("since"), F.max("until").alias("until")), "reach")
+        stored = self._table.look_up(reach, Months(MONTH, F.col("month")).found_in(reach))
+        near = join_summary(stored, reach, ["crid", "month"]).where("session_end >= since AND session_start <= until")
+        return near.select(*fresh.columns).distinct()
 
     def _changes(self, spans: DataFrame, scan: Scan) -> DataFrame:
         """The sessions that gained a span, and the stored ones that an earlier start has absorbed."""
@@ -120,5 +139,10 @@ class BookingSessions(StreamJob):
         return stack("_is_absorbed", {False: grown, True: absorbed})
 
 
+def _each_month(first: str, last: str) -> Column:
+    """A row for every UTC month from one instant through another."""
+    return F.explode(F.transform(F.sequence(*(month_number(utc_date(end)) for end in (first, last))), month_label))
+
+
 def _by_window_start(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")

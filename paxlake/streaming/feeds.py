@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paxlake.sources.bookings import BOOKING_FILES, decode_files
+from paxlake.sources.bookings import BOOKING_FILES
+from paxlake.sources.filesystem import Folder
 
 BATCH_BYTES = 8 << 30
 
 
-def stream_bookings(spark: SparkSession, uri: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The decoded lines of the ``*.json`` files that land in a folder."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return decode_files(reader.text(uri, pathGlobFilter=BOOKING_FILES))
+def stream_booking_lines(spark: SparkSession, uri: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of the ``*.json`` files that land in a folder."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(uri, pathGlobFilter=BOOKING_FILES)
 
 
-def stream_table(spark: SparkSession, uri: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """The rows of a Parquet table as it grows. Without ``batch_bytes`` a batch takes all new files."""
-    reader = spark.readStream.schema(schema)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+def stream_table(spark: SparkSession, uri: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of a Parquet table that only ever gains files, the oldest files first."""
     # Spark streams a table that is a single file only if the path is a pattern.
     folder, _, name = uri.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{name}}}")
+
+
+def append_in_order(rows: DataFrame, uri: str, order: Sequence[str]) -> None:
+    """Add rows to a table such that :func:`stream_table` hands them out in ``order``, however small its batches.
+
+    Each file gets one range of the rows, and is dated a millisecond after the one before it.
+    """
+    folder = Folder(rows.sparkSession, uri)
+    known = set(folder.glob("part-*"))
+    rows.repartitionByRange(*order).write.parquet(uri, mode="append")
+    added = sorted(set(folder.glob("part-*")) - known, key=lambda name: int(name.split("-")[1]))
+    for millis, name in enumerate(added, time.time_ns() // 1_000_000):
+        folder.set_modified(name, millis)

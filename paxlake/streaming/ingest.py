@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,45 +11,38 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from paxlake.functions.times import DAY, shift
-from paxlake.operators.flatten import flatten_flights, flatten_passengers, travel_records, with_event_time
+from paxlake.functions.values import has_envelope_key
+from paxlake.operators.flatten import travel_records, with_event_time
+from paxlake.operators.joins import join_passenger_legs, restrict_to
 from paxlake.operators.ordered import by_ordered_group, greatest
-from paxlake.schema import (
-    BRONZE_SCHEMA,
-    DELIVERY_SCHEMA,
-    ENVELOPE_KEY,
-    EVENT_TIME,
-    FLIGHTS_SCHEMA,
-    LEG,
-    PASSENGERS_SCHEMA,
-    TRAVEL_RECORDS_SCHEMA,
-    silver_schema,
-)
+from paxlake.operators.skew import measure_skew
+from paxlake.plans.layers import FeedFormat, lake_for_feed
+from paxlake.schema import DELIVERY_SCHEMA, ENVELOPE_KEY, EVENT_TIME, LEG, TRAVEL_RECORDS_SCHEMA, Silver, silver_schema
+from paxlake.sources.parquet_table import Months, ParquetTable, Receipt
 from paxlake.sources.scratch import materialize
 from paxlake.sources.tables import read_table, run_together
-from paxlake.sources.versioned import VersionedTable
 from paxlake.streaming.job import StreamJob
 
+# A month that has gathered this many small files is compacted.
+MAX_SMALL_FILES = 32
+
 
 class FileIngest(StreamJob):
-    """Appends a stream of decoded booking lines to the ``bronze``, ``passengers`` and ``flights`` tables."""
+    """Adds a stream of booking lines to the lake at ``uri``, beside whatever other loads have stored there."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, feed: FeedFormat = FeedFormat()):
         super().__init__(spark, uri)
-        self.bronze = VersionedTable(spark, f"{uri}/bronze", BRONZE_SCHEMA)
-        self.passengers = VersionedTable(spark, f"{uri}/silver/passengers", PASSENGERS_SCHEMA)
-        self.flights = VersionedTable(spark, f"{uri}/silver/flights", FLIGHTS_SCHEMA)
+        self.feed = feed
+        lake = lake_for_feed(spark, uri, feed)
+        self.bronze, self.passengers, self.flights = lake.bronze_history, lake.passengers, lake.flights
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return self._per_batch(with_event_time(lines), self._store)
+        return self._per_batch(self.feed.decode(lines), self._store)
 
-    def _store(self, lines: DataFrame, batch: int) -> None:
-        self.bronze.append(lines, batch)
-        stored = self.bronze.read_version(batch)
-        run_together(
-            self.spark,
-            lambda: self.passengers.append(flatten_passengers(stored), batch),
-            lambda: self.flights.append(flatten_flights(stored), batch),
-        )
+    def _store(self, decoded: DataFrame, batch: int) -> None:
+        bronze = materialize(decoded, "bronze")
+        writes = zip((self.bronze, self.passengers, self.flights), (bronze, *self.feed.flatten(bronze)))
+        run_together(self.spark, *(partial(_append, table, rows, self._receipt(batch)) for table, rows in writes))
 
 
 class EnvelopeDeduplicator(StreamJob):
@@ -85,58 +79,86 @@ class EnvelopeDeduplicator(StreamJob):
 class PassengerLegJoin(StreamJob):
     """Pairs a stream of passenger rows with one of flight rows, whichever side of an envelope comes first.
 
-    The state holds all rows of both. A ``horizon`` such as ``"90 days"`` bounds it, by giving up on the
-    envelopes whose event time lies that far behind the newest of both streams.
+    Both sides are kept as tables by event month rather than as stream state. A batch is paired with the stored rows
+    of its own months by the batch join, which spreads a wide envelope over many tasks.
     """
 
     PASSENGER_COLUMNS = (*ENVELOPE_KEY, "crid", "age")
     FLIGHT_COLUMNS = (*ENVELOPE_KEY, *LEG, "booking_status")
 
-    def __init__(self, spark: SparkSession, uri: str, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, uri: str):
         super().__init__(spark, uri)
-        self.horizon = horizon
+        self._sides = [
+            ParquetTable(spark, f"{uri}/{name}", silver_schema(*columns), Months.of_instant())
+            for name, columns in zip(Silver._fields, (self.PASSENGER_COLUMNS, self.FLIGHT_COLUMNS))
+        ]
+        paired = silver_schema(*dict.fromkeys(self.PASSENGER_COLUMNS + self.FLIGHT_COLUMNS))
+        self._pairs = ParquetTable(spark, f"{uri}/pairs", paired)
 
     def read(self) -> DataFrame:
         """The pairs so far."""
-        schema = silver_schema(*dict.fromkeys(self.PASSENGER_COLUMNS + self.FLIGHT_COLUMNS))
-        return read_table(self.spark, f"{self.uri}/pairs", schema)
+        return self._pairs.read()
 
     def _writer(self, passengers: DataFrame, flights: DataFrame) -> DataStreamWriter:
-        people, legs = passengers.select(*self.PASSENGER_COLUMNS), flights.select(*self.FLIGHT_COLUMNS)
-        if self.horizon:
-            people, legs = (side.withWatermark(EVENT_TIME, self.horizon) for side in (people, legs))
-        return people.join(legs, list(ENVELOPE_KEY)).writeStream.format("parquet").option("path", f"{self.uri}/pairs")
+        people = passengers.select(*self.PASSENGER_COLUMNS, F.lit(True).alias("is_passenger"))
+        legs = flights.select(*self.FLIGHT_COLUMNS, F.lit(False).alias("is_passenger"))
+        return self._per_batch(people.unionByName(legs, allowMissingColumns=True).where(has_envelope_key()), self._pair)
+
+    def _pair(self, rows: DataFrame, batch: int) -> None:
+        rows, receipt = materialize(rows, "batch"), self._receipt(batch)
+        new = Silver(
+            rows.where("is_passenger").select(*self.PASSENGER_COLUMNS),
+            rows.where("NOT is_passenger").select(*self.FLIGHT_COLUMNS),
+        )
+        months = Months.of_instant().found_in(rows)
+        stored = Silver(*(side.read(months) for side in self._sides))
+        skew = measure_skew(stored.union(new))
+        legs = restrict_to(stored.flights, new.passengers, ENVELOPE_KEY).unionByName(new.flights)
+        people = restrict_to(stored.passengers, new.flights, ENVELOPE_KEY)
+        pairs = join_passenger_legs(legs, new.passengers, skew).union(join_passenger_legs(new.flights, people, skew))
+
+        # The pairs go first: once a side holds the batch, a replay could not form them again.
+        _append(self._pairs, pairs, receipt)
+        run_together(self.spark, *(partial(_append, side, added, receipt) for side, added in zip(self._sides, new)))
 
 
 class LateEnvelopeRouter(StreamJob):
     """Diverts deliveries that lag far behind the feed to the ``late`` table, and the rest to ``main``.
 
     A record's ``high_mark`` is the greatest event time among the records that landed before it, not
-    counting those stamped after their own landing. Batches must follow each other in landing order.
+    counting those stamped after their own landing. Batches must follow each other in landing order, and
+    one that does not stops the job before anything of it is stored; see :func:`paxlake.streaming.feeds.append_in_order`.
     """
 
     def __init__(self, spark: SparkSession, uri: str, max_lag: timedelta = DAY):
         super().__init__(spark, uri)
         self.max_lag = max_lag
         routed = StructType([*DELIVERY_SCHEMA]).add(EVENT_TIME, "timestamp").add("high_mark", "timestamp")
-        self.main = VersionedTable(spark, f"{uri}/main", routed)
-        self.late = VersionedTable(spark, f"{uri}/late", routed)
+        self.main = ParquetTable(spark, f"{uri}/main", routed)
+        self.late = ParquetTable(spark, f"{uri}/late", routed)
         last_landing = StructType.fromDDL("landed_at timestamp, newest_event timestamp, high_mark timestamp")
-        self._progress = VersionedTable(spark, f"{uri}/progress", last_landing)
+        self._progress = ParquetTable(spark, f"{uri}/progress", last_landing)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return self._per_batch(with_event_time(deliveries), self._route)
 
     def _route(self, records: DataFrame, batch: int) -> None:
-        marks = materialize(self._high_marks(records, self._progress.read(before=batch)), "marks")
-        marked = records.join(marks, "landed_at").select(*self.main.schema.names)
+        receipt, progress = self._receipt(batch), self._progress.read()
+        if self._progress.has_stored(receipt):
+            return
+        records = materialize(records, "batch")
+        if not records.where(F.col("landed_at") < progress.select("landed_at").scalar()).isEmpty():
+            raise ValueError(f"batch {batch} holds records that landed before some of an earlier batch")
+
+        marks = materialize(self._high_marks(records.dropna(subset="landed_at"), progress), "marks")
+        marked = records.join(marks, "landed_at", "left").select(*self.main.schema.names)
         is_late = (F.col(EVENT_TIME) < shift("high_mark", -self.max_lag)).eqNullSafe(True)
         run_together(
             self.spark,
-            lambda: self.late.append(marked.where(is_late), batch),
-            lambda: self.main.append(marked.where(~is_late), batch),
-            lambda: self._progress.replace(marks.orderBy(F.desc("landed_at")).limit(1), batch),
+            partial(_append, self.late, marked.where(is_late), receipt),
+            partial(_append, self.main, marked.where(~is_late), receipt),
         )
+        self._progress.replace(marks.orderBy(F.desc("landed_at")).limit(1), receipt=receipt)
 
     @staticmethod
     def _high_marks(records: DataFrame, progress: DataFrame) -> DataFrame:
@@ -151,3 +173,9 @@ class LateEnvelopeRouter(StreamJob):
             ["feed"],
             lambda rows, scan: scan(rows, ["landed_at"], high_mark=greatest(F.col("newest_event"))),
         ).drop("feed")
+
+
+def _append(table: ParquetTable, rows: DataFrame, receipt: Receipt) -> None:
+    """Store a batch once, and keep a long-running stream from piling up small files."""
+    table.append(rows, receipt)
+    table.compact(min_files=MAX_SMALL_FILES)

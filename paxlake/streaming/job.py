@@ -2,8 +2,8 @@
 
 The feed delivers envelopes weeks late, and no job may drop them, so none sets a watermark unless asked
 to. Their state therefore keeps growing, and is held in RocksDB on disk rather than on the executors'
-heaps. Results go to tables whose writes are numbered by micro-batch, so a batch that is replayed after
-a stop is not stored twice.
+heaps. Results go to tables that remember the last micro-batch, so one that is replayed after a stop
+is not stored twice.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paxlake.session import is_local
+from paxlake.sources.filesystem import Folder
+from paxlake.sources.keyed import KeyedTable
+from paxlake.sources.parquet_table import Receipt
 from paxlake.sources.scratch import scratch_scope
-from paxlake.sources.versioned import KeyedTable
 
 # Applied to a job's own stream, unless the session has made a choice.
 STATE_SETTINGS = {
@@ -33,6 +35,7 @@ STATE_SETTINGS = {
 }
 
 _starting = Lock()
+_STREAM_ID = "_stream_id"
 
 
 class StreamJob(ABC):
@@ -61,11 +64,24 @@ class StreamJob(ABC):
         """A sink that hands each batch and its number to ``store``, and clears the scratch space it used."""
 
         def scoped(batch_rows: DataFrame, batch: int) -> None:
+            self._check_checkpoint()
             with scratch_scope(self.spark):
                 store(batch_rows, batch)
 
         return rows.writeStream.foreachBatch(scoped)
 
+    def _receipt(self, batch: int) -> Receipt:
+        return Receipt(type(self).__name__, str(batch))
+
+    def _check_checkpoint(self) -> None:
+        """Refuse to go on from a new checkpoint, which would count batches from 0 again and mistake them for replays."""
+        folder = Folder(self.spark, self.uri)
+        stream_id = folder.read_text("checkpoint/metadata")
+        if not folder.exists(_STREAM_ID):
+            folder.write_text(_STREAM_ID, stream_id)
+        elif folder.read_text(_STREAM_ID) != stream_id:
+            raise RuntimeError(f"the tables below {self.uri} were filled from another checkpoint")
+
     def _upserting(self, aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
         """A sink that upserts the groups that each batch has changed."""
         return self._per_batch(aggregated, partial(self._upsert, table)).outputMode("update")

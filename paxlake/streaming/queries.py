@@ -6,6 +6,7 @@ job is. Tables and checkpoints go below ``output`` or to scratch space.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -21,7 +22,7 @@ from paxlake.sources.dataset import Dataset
 from paxlake.sources.scratch import scratch_uri
 from paxlake.sources.tables import append_table, run_together
 from paxlake.streaming.activity import BookingSessions, CancellationAlerts, HourlyActivity
-from paxlake.streaming.feeds import BATCH_BYTES, stream_bookings, stream_table
+from paxlake.streaming.feeds import BATCH_BYTES, append_in_order, stream_booking_lines, stream_table
 from paxlake.streaming.ingest import EnvelopeDeduplicator, FileIngest, LateEnvelopeRouter, PassengerLegJoin
 from paxlake.streaming.job import StreamJob
 from paxlake.streaming.status import CurrentStatus, LiveCountryStats
@@ -34,7 +35,7 @@ def stream_ingest_files(spark: SparkSession, folder: str, output: str | None = N
     job, landing = FileIngest(spark, _root(spark, output)), LandingFolder(spark)
     for lines in split_by_file(Dataset(spark, folder).booking_lines):
         landing.land(lines)
-        job.catch_up(stream_bookings(spark, landing.uri))
+        job.catch_up(stream_booking_lines(spark, landing.uri))
 
     bronze, passengers, flights = (
         table.read().withColumn("event_date", utc_date(EVENT_TIME))
@@ -63,11 +64,13 @@ def stream_join_passenger_legs(spark: SparkSession, folder: str, output: str | N
     return job.read()
 
 
-def stream_late_envelopes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_late_envelopes(
+    spark: SparkSession, folder: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Divert the envelopes that arrive far behind the feed's progress, and return them."""
     job = LateEnvelopeRouter(spark, _root(spark, output))
-    # The files of one delivery are not in landing order, so each delivery has to be one batch.
-    _replay(job, "landed_at", Dataset(spark, folder).booking_events, batch_bytes=None)
+    in_landing_order = partial(append_in_order, order=("landed_at", "record_id"))
+    _replay(job, "landed_at", Dataset(spark, folder).booking_events, append=in_landing_order, batch_bytes=batch_bytes)
     return job.late.read().select("record_id", "landed_at", EVENT_TIME, "high_mark")
 
 
@@ -116,10 +119,12 @@ def _deliveries(data: Dataset) -> DataFrame:
     return stream_table(data.spark, data.uri("booking_events"), DELIVERY_SCHEMA)
 
 
-def _replay(job: StreamJob, time_column: str, *tables: DataFrame, batch_bytes: int | None = BATCH_BYTES) -> None:
+def _replay(
+    job: StreamJob, time_column: str, *tables: DataFrame, append: Callable = append_table, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Feed a job the rows from before the restart day, let it stop, then feed it all the others."""
     feeds = {scratch_uri(job.spark, "feed"): rows for rows in tables}
     comes_first = (F.col(time_column) < midnight(RESTART_DAY)).eqNullSafe(True)
     for delivery in (comes_first, ~comes_first):
-        run_together(job.spark, *(partial(append_table, rows.where(delivery), uri) for uri, rows in feeds.items()))
+        run_together(job.spark, *(partial(append, rows.where(delivery), uri) for uri, rows in feeds.items()))
         job.catch_up(*(stream_table(job.spark, uri, rows.schema, batch_bytes) for uri, rows in feeds.items()))

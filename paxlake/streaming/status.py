@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 from paxlake.operators.aggregates import age_bands
 from paxlake.operators.enrich import COUNTRY, join_destination
 from paxlake.operators.flatten import flatten_passenger_legs, with_event_time
-from paxlake.operators.joins import restrict_to
 from paxlake.operators.versions import narrow, newest, with_unconfirmed
 from paxlake.plans.gold import GoldRules, legs_in_scope
 from paxlake.schema import ENVELOPE_KEY, LEG, PASSENGER_LEG, silver_schema
-from paxlake.sources.versioned import KeyedTable, VersionedTable
+from paxlake.sources.keyed import KeyedTable
+from paxlake.sources.parquet_table import Months, ParquetTable
 from paxlake.streaming.job import StreamJob
 
 _COUNTRY = "destination_country"
@@ -33,7 +33,8 @@ class CurrentStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, uri: str):
         super().__init__(spark, uri)
-        self._table = KeyedTable(spark, f"{uri}/status", PASSENGER_LEG, silver_schema(*self.COLUMNS))
+        schema = silver_schema(*self.COLUMNS)
+        self._table = KeyedTable(spark, f"{uri}/status", PASSENGER_LEG, schema, Months.of_departure())
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -47,7 +48,7 @@ class LiveCountryStats(StreamJob):
     """Keeps the country statistics of gold up to date, so that they also fall when a passenger cancels.
 
     A batch subtracts what its passenger-legs contributed before and adds what they contribute now, so
-    gold is never aggregated as a whole.
+    gold is never aggregated as a whole. Only the departure months of those passenger-legs are read.
     """
 
     def __init__(self, spark: SparkSession, uri: str, airports: DataFrame, rules: GoldRules = GoldRules()):
@@ -55,9 +56,9 @@ class LiveCountryStats(StreamJob):
         self.airports = airports
         self.rules = rules
         self._seat_schema = silver_schema(*LEG, "age").add(rules.identity, "string").add(_COUNTRY, "string")
-        self._seats = KeyedTable(spark, f"{uri}/seats", rules.keys, self._seat_schema)
+        self._seats = KeyedTable(spark, f"{uri}/seats", rules.keys, self._seat_schema, Months.of_departure())
         statistics = f"{_COUNTRY} string, num_adults long, num_children long, age_sum {_EXACT}, avg_age double"
-        self._statistics = VersionedTable(spark, f"{uri}/country_stats", StructType.fromDDL(statistics))
+        self._statistics = ParquetTable(spark, f"{uri}/country_stats", StructType.fromDDL(statistics))
 
     def read(self) -> DataFrame:
         return self._statistics.read().drop("age_sum")
@@ -73,13 +74,16 @@ class LiveCountryStats(StreamJob):
         located = join_destination(current.withColumn("age", F.when(counts, F.col("age"))), self.airports, COUNTRY)
         self._upsert(self._seats, located.select(*self._seat_schema.names), batch)
 
-        added = self._seats.read_upserted(batch)
-        removed = restrict_to(self._seats.read(before=batch), added, self.rules.keys)
-        terms = self._statistics.read(before=batch).drop("avg_age").union(_sums(added, 1)).union(_sums(removed, -1))
+        receipt = self._receipt(batch)
+        if self._statistics.has_stored(receipt):
+            return
+        added = self._seats.read_upserted()
+        removed = self._seats.look_up(added, self._seats.months_upserted(), before=batch)
+        terms = self._statistics.read().drop("avg_age").union(_sums(added, 1)).union(_sums(removed, -1))
         totals = terms.groupBy(_COUNTRY).agg(*(F.sum(name).alias(name) for name in _SUMS))
         passengers = F.col("num_adults") + F.col("num_children")
         statistics = totals.where(passengers > 0).withColumn("avg_age", F.col("age_sum").cast("double") / passengers)
-        self._statistics.replace(statistics, batch)
+        self._statistics.replace(statistics, receipt=receipt)
 
 
 def _versions(deliveries: DataFrame) -> DataFrame:

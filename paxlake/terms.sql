@@ -63,10 +63,10 @@ SELECT
     line_number,
     try_cast(regexp_extract(f[1], '^\s*[-+]?\d+\s*$') AS BIGINT) AS airport_id,
     f[2] AS name, f[3] AS city, f[4] AS country, f[5] AS iata, f[6] AS icao,
-    try_cast(f[7] AS DOUBLE) AS latitude,
-    try_cast(f[8] AS DOUBLE) AS longitude,
+    try_cast(regexp_extract(f[7], '^[-+.\deE\s]+$') AS DOUBLE) AS latitude,
+    try_cast(regexp_extract(f[8], '^[-+.\deE\s]+$') AS DOUBLE) AS longitude,
     try_cast(regexp_extract(f[9], '^\s*[-+]?\d+\s*$') AS INTEGER) AS altitude,
-    try_cast(f[10] AS DOUBLE) AS utc_offset,
+    try_cast(regexp_extract(f[10], '^[-+.\deE\s]+$') AS DOUBLE) AS utc_offset,
     f[11] AS dst, f[12] AS zone_name, f[13] AS type, f[14] AS source
 FROM (
     SELECT line_number, list_transform(

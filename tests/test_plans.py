@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from paxlake.__main__ import main
 from paxlake.operators.flatten import PASSENGER_ROWS, flatten_envelopes, with_event_time
 from paxlake.plans import end_to_end, queries, reports
-from paxlake.plans.backfill import MonthlyTable
+from paxlake.plans.backfill import backfill
 from paxlake.plans.gold import GoldRules, build_gold
 from paxlake.plans.layers import Lake, clean_layer, merge_into_silver
 from paxlake.plans.resumable import FileLoader
 from paxlake.plans.upserts import GoldTable, upsert_airports
-from paxlake.schema import PASSENGERS_SCHEMA, Silver
+from paxlake.schema import Silver
 from paxlake.sources.dataset import Dataset
+from paxlake.sources.parquet_table import Months, ParquetTable
 from paxlake.sources.scratch import materialize
-from paxlake.sources.versioned import VersionedTable
 from tests.compare import assert_rows, rows_of
 from tests.rows import AIRPORTS, airport_line, at, envelope, frame, leg, person, silver_of, write_lines
 
@@ -87,15 +87,18 @@ class TestEndToEnd:
         assert_rows(stored["passengers_by_country"], [("United States", 4)])
 
     @pytest.mark.parametrize("incremental", [False, True])
-    def test_a_history_of_plain_parquet_is_taken_over_in_place(self, spark, locations, capsys, incremental):
+    @pytest.mark.parametrize("by_month", [False, True])
+    def test_a_history_of_plain_parquet_is_taken_over_in_place(self, spark, locations, capsys, incremental, by_month):
         history = silver_of(spark, [envelope(30, "2019-02-01T10:00", [person("earlier")], [leg("AMS-DEL")])])
         for name, rows in history._asdict().items():
-            rows.write.parquet(f"{locations[2]}/silver/{name}")
+            writer = rows.withColumn(*Months.of_instant()).write.partitionBy("event_month") if by_month else rows.write
+            writer.parquet(f"{locations[2]}/silver/{name}")
         stored = end_to_end.run(spark, *locations, *YEAR, reports=["passengers_by_country"], incremental=incremental)
         assert_rows(stored["passengers_by_country"], [("United States", 4), ("India", 2)])
 
         main(["superseded", locations[2]])
-        assert (f"{locations[2]}/silver/flights/*.parquet" in capsys.readouterr().out) == (not incremental)
+        assert f"{locations[2]}/silver/flights/_retired/" in capsys.readouterr().out
+        assert spark.read.parquet(f"{locations[2]}/silver/flights").where("envelop_number = 30").count() == 1
 
     def test_an_incremental_run_takes_in_what_a_stopped_one_left_and_rewrites_nothing(self, spark, locations):
         def passengers_by_country():
@@ -208,17 +211,17 @@ class TestGold:
         assert_rows(table.read(), build_gold(data.silver, data.airports, rules))
         rebuilt = rows_of(build_gold(data.silver.union(batch), data.airports, rules))
 
-        changes = table.upsert(data.silver, batch)
+        changes = table.upsert(data.silver_covering, batch)
         assert {row.change for row in changes.collect()} == {"insert", "update", "delete"}
         assert_rows(table.read(), rebuilt)
-        assert table.upsert(data.silver.union(batch), batch).isEmpty()
+        assert table.upsert(lambda _: data.silver.union(batch), batch).isEmpty()
         assert_rows(table.read(), rebuilt)
 
     def test_a_late_confirmation_does_not_revive_a_cancelled_booking(self, spark, tmp_path):
         confirmation, cancellation = (silver_of(spark, [sent]) for sent in WORKED_EXAMPLE[2:4])
         table = GoldTable(spark, str(tmp_path), frame(spark, "airports", AIRPORTS))
         table.rebuild(cancellation)
-        assert table.upsert(cancellation, confirmation).isEmpty()
+        assert table.upsert(lambda _: cancellation, confirmation).isEmpty()
         assert table.read().isEmpty()
 
 
@@ -241,12 +244,12 @@ class TestSilver:
         def other_files():
             return {path: path.stat().st_mtime_ns for path in tmp_path.glob("event_month=*[3n]/*.parquet")}
 
-        table = MonthlyTable(spark, str(tmp_path), PASSENGERS_SCHEMA)
+        table = ParquetTable(spark, str(tmp_path), months=Months.of_instant())
         table.append(passengers(*[("a", "2019-03-31 23:59"), ("b", "2019-04-01 00:00"), ("c", None)] * 2))
         untouched = other_files()
         delivery = passengers(("d", "2019-03-02"), ("e", "2019-04-02"), ("f", "2019-05-02"))
         for _ in range(2):
-            table.backfill(delivery, ["2019-04", "2019-05", "2019-06"])
+            backfill(table, delivery, ["2019-04", "2019-05", "2019-06"])
             assert "".join(sorted(row.crid for row in table.read().collect())) == "aabccef"
         assert untouched and other_files() == untouched
 
@@ -266,7 +269,16 @@ class TestFileLoader:
         assert restarted.run() == 2
         assert restarted.run() == 0
         for stored, expected in zip(restarted.read_silver(), silver_of(spark, [*WORKED_EXAMPLE, FAMILY])):
-            assert_rows(stored.drop("file_name"), expected)
+            assert_rows(stored, expected)
+
+    def test_a_batch_stopped_while_closing_is_completed_before_it_is_read(self, spark, locations):
+        stopped = FileLoader(spark, locations[0], locations[2])
+        batch = stopped.open_batch()
+        Lake(spark, locations[2]).passengers.append(batch.silver.passengers, batch.receipt)
+        restarted = FileLoader(spark, locations[0], locations[2])
+        for stored, expected in zip(restarted.read_silver(), silver_of(spark, WORKED_EXAMPLE)):
+            assert_rows(stored, expected)
+        assert restarted.run() == 0
 
     def test_files_beyond_one_batch_and_blank_files_are_all_finished(self, spark, locations, tmp_path):
         write_lines(tmp_path / "in" / "blank.json", ["  "])
@@ -277,7 +289,7 @@ class TestFileLoader:
 
 
 def test_merging_an_airport_file_twice_changes_nothing_more(spark, tmp_path):
-    directory = VersionedTable(spark, str(tmp_path / "directory"))
+    directory = ParquetTable(spark, str(tmp_path / "directory"))
     directory.replace(frame(spark, "airports", AIRPORTS[:3]))
     edition = [AIRPORTS[0], AIRPORTS[1], AIRPORTS[1] | {"city": "Rotterdam"}, AIRPORTS[3]]
     write_lines(tmp_path / "airports.dat", [*map(airport_line, edition), "", 'new,"No id"'])

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from paxlake.operators.flatten import flatten_flights, with_event_time
 from paxlake.operators.joins import join_passenger_legs, join_summary
-from paxlake.operators.versions import ALL_FIELDS, confirmed_legs, versions
-from paxlake.plans.bucketed import write_bucketed_silver
+from paxlake.operators.versions import ALL_FIELDS, confirmed_legs, rank_versions, versions
 from paxlake.plans.gold import build_gold
-from paxlake.schema import Silver
+from paxlake.schema import EVENT_TIME, Silver
 from paxlake.sources.dataset import Dataset
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.rows import envelope, leg, person, silver_of
+from tests.rows import at, envelope, leg, person, silver_of
 
 
 @pytest.fixture
@@ -66,18 +65,37 @@ def test_only_the_directory_is_broadcast_and_only_while_it_is_small(data, settin
     assert_rows(gold, expected)
 
 
-def test_even_envelopes_take_one_shuffle_per_side_for_the_same_versions(spark, awkward_data):
+def test_even_envelopes_take_one_shuffle_per_side_for_the_same_versions(spark, awkward_data, request):
     silver = Dataset(spark, awkward_data).silver
-    probed, cautious = (versions(silver, *ALL_FIELDS, probe=probe) for probe in (True, False))
-    assert [plan_of(rows).count("Exchange") for rows in (probed, cautious)] == [2, 4]
-    assert_rows(probed, cautious)
+    plain = versions(silver, *ALL_FIELDS)
+    assert plan_of(plain).count("Exchange") == 2
+    request.getfixturevalue("tiny_groups")
+    assert_rows(versions(silver, *ALL_FIELDS), plain)
 
 
-def test_bucketed_silver_is_paired_without_a_shuffle(spark, awkward_data, tmp_path):
-    silver = Dataset(spark, awkward_data).silver
-    confirmed = confirmed_legs(write_bucketed_silver(silver, "arranged", str(tmp_path), num_buckets=4), "age")
-    assert plan_of(confirmed).count("Exchange") == 1
-    assert_rows(confirmed, confirmed_legs(silver, "age"))
+def test_ranking_looks_at_each_table_once_before_it_starts(spark, data):
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = executions()
+    rank_versions(data.silver)
+    assert executions() == before + 1
+
+
+@pytest.mark.parametrize(("passengers", "legs", "different"), [(2_000, 2_000, 2_000), (3_000, 500, 1), (40, 30_000, 7)])
+def test_a_wide_envelope_is_paired_by_many_tasks(spark, passengers, legs, different):
+    def rows(count: int, name: str):
+        key = [F.floor(F.col("id") / count).alias("envelop_number"), F.lit(at("2019-03-01")).alias(EVENT_TIME)]
+        return spark.range(count + 1).select(*key, (F.col("id") % different).alias(name))
+
+    pairs = join_passenger_legs(rows(legs, "leg"), rows(passengers, "person"))
+    per_task = [task["count"] for task in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(per_task) == passengers * legs + 1
+    assert max(per_task) < sum(per_task) / 3
 
 
 def test_copies_on_both_sides_do_not_multiply(spark):
@@ -85,7 +103,7 @@ def test_copies_on_both_sides_do_not_multiply(spark):
     copy = F.explode(F.sequence(F.lit(1), F.lit(200_000)))
     flooded = Silver(*(rows.withColumn("copy", copy).drop("copy") for rows in silver))
     confirmed = confirmed_legs(flooded)
-    assert "Window" not in plan_of(confirmed)
+    assert "_lane" in plan_of(confirmed)
     assert_rows(confirmed, confirmed_legs(silver))
 
 
@@ -94,11 +112,3 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, small_partitions):
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
     assert len(rows_of(joined)) == 90_000
     assert "skew=true" in plan_of(joined)
-
-
-def test_an_outsized_envelope_is_split_when_paired(spark, small_partitions):
-    number = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
-    passengers = spark.range(0, 90_000, 1, 8).withColumn("number", number)
-    pairs = join_passenger_legs(spark.range(90_000).toDF("number"), passengers, ["number"])
-    assert len(rows_of(pairs)) == 90_000
-    assert "skew=true" in plan_of(pairs)

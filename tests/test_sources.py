@@ -6,28 +6,21 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from paxlake.schema import PASSENGER_LIST, TRAVEL_RECORD
-from paxlake.sources.airports import read_airport_lines, read_airports
+from paxlake.sources.airports import read_airport_lines, read_airports, read_directory
 from paxlake.sources.archive import restore_booking_files
 from paxlake.sources.bookings import describe_lines, infer_schema, read_bookings
 from paxlake.sources.scratch import materialize, scratch_scope
 from paxlake.sources.tables import overwrite_table, query_layer
 from paxlake.sources.typed_csv import read_typed_csv, schema_from_spec, write_typed_csv
-from paxlake.sources.versioned import KeyedTable, VersionedTable
 from tests.compare import assert_rows
 from tests.rows import at, envelope, frame, leg, person, write_lines
 
 TIME = "2019-03-01T10:00"
 
 
-def failing(rows):
-    """The same rows, except that computing the one with id 2 fails."""
-    return rows.where(F.assert_true(F.col("id") != 2).isNull())
-
-
 def is_json_object(line: str) -> bool:
     try:
         return isinstance(json.loads(line), dict)
@@ -74,6 +67,20 @@ class TestBookingFiles:
             [("quoted", 41, 80.5), ("words", None, None), (None, None, None), ("fraction", None, 20.0)],
         )
 
+    @pytest.mark.parametrize("neighbours", ["", ',"n":1,"n":2', ',"productsList":5', ',"productsList":{},"n":1,"n":2'])
+    def test_no_value_depends_on_its_neighbours(self, spark, tmp_path, neighbours):
+        weights = {'"80f"': None, '"inf"': None, '"0x1p3"': None, '"8e1"': 80.0, "80.50": 80.5}
+        cases = {
+            '"envelopNumber":7.0': (None, None, None),
+            '"envelopNumber":"7","passengersList":"[{}]"': (7, None, None),
+            r'"passengersList":[{"age":3},5,"{\"age\":4}",[],null]': (None, [3, *[None] * 4], [None] * 5),
+            **{f'"passengersList":[{{"weight":{text}}}]': (None, [None], [value]) for text, value in weights.items()},
+        }
+        lines = ['{"event":{"DataElement":{"travelrecord":{' + fields + neighbours + "}}}}" for fields in cases]
+        write_lines(tmp_path / "a.json", lines)
+        records = read_bookings(spark, str(tmp_path)).select(f"{TRAVEL_RECORD}.*")
+        assert_rows(records.select("envelopNumber", "passengersList.age", "passengersList.weight"), cases.values())
+
     def test_unlisted_fields_are_kept_on_request(self, spark, tmp_path):
         write_lines(tmp_path / "a.json", [envelope("1", TIME, [person("a", seat="3F")], [leg()], relay=True), "text"])
         lines = read_bookings(spark, str(tmp_path), infer_schema(spark, str(tmp_path))).where("NOT is_corrupt")
@@ -120,6 +127,21 @@ class TestCsv:
             ],
         )
 
+    def test_only_decimal_numbers_count_as_coordinates(self, spark, tmp_path):
+        values = {**dict.fromkeys(["12f", "4d", "0x1p3", "inf", "nan", "-Infinity"]), "-.5": -0.5, "1E2": 100.0, "3.": 3.0}
+        write_lines(tmp_path / "airports.dat", [f"1,{text},,,,,{text}" for text in values])
+        assert_rows(read_airports(spark, str(tmp_path / "airports.dat")).select("name", "latitude"), values.items())
+
+    def test_a_directory_may_have_its_own_column_list(self, spark, tmp_path):
+        uri = str(tmp_path / "airports.dat")
+        write_lines(Path(uri), ["AMS,Netherlands,7"])
+        spec = [{"name": "IATA", "type": "string"}, {"name": "Land", "type": "string"}, {"name": "Airport ID", "type": "int"}]
+        with pytest.raises(ValueError, match="has no country"):
+            read_directory(spark, uri, spec)
+        spec[1]["alias"] = "country"
+        directory = read_directory(spark, uri, spec).select("airport_id", "iata", "country", "zone_name")
+        assert_rows(directory, [(7, "AMS", "Netherlands", None)])
+
     def test_line_order_holds_when_a_file_is_split(self, spark, tmp_path, settings):
         settings({"spark.sql.files.maxPartitionBytes": "50"})
         write_lines(tmp_path / "airports.dat", [str(number) for number in range(100)])
@@ -140,50 +162,6 @@ class TestQueryLayer:
             query_layer(spark, "SELECT 1", **{"a` b": "anywhere"})
 
 
-class TestVersionedTable:
-    def test_can_be_rewritten_from_itself(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path))
-        table.append(spark.range(3))
-        table.append(spark.range(2))
-        earlier = table.read()
-        table.replace(table.read().distinct())
-        assert_rows(VersionedTable(spark, str(tmp_path)).read(), [(0,), (1,), (2,)])
-        assert earlier.count() == 5
-        assert len(table.superseded()) == 2
-
-    def test_a_failed_write_is_invisible(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path))
-        table.append(spark.range(1))
-        for write in (table.replace, table.append):
-            with pytest.raises(PySparkException):
-                write(failing(spark.range(50)))
-            assert_rows(table.read(), [(0,)])
-        table.append(spark.range(5, 6))
-        assert_rows(table.read(), [(0,), (5,)])
-
-    def test_a_numbered_write_is_stored_once(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path))
-        for version in (0, 1, 1, 0):
-            table.append(spark.range(version, version + 1), version)
-        assert_rows(table.read(), [(0,), (1,)])
-
-    def test_an_append_cannot_change_the_schema(self, spark, tmp_path):
-        VersionedTable(spark, str(tmp_path)).append(spark.range(1))
-        with pytest.raises(ValueError, match="cannot append"):
-            VersionedTable(spark, str(tmp_path)).append(spark.range(1).select(F.col("id").cast("string")))
-
-
-@pytest.mark.parametrize("max_parts", [1, 32])
-def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, max_parts):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_parts=max_parts), {}
-    batches = [{"a": 1, None: 2, "b": 3}, {"a": None, None: 4}, {"c": 5, "x": None}, {"a": 6, "b": None}, {None: None}]
-    for version, batch in enumerate(batches):
-        table.upsert(spark.createDataFrame(batch.items(), "key string, value int"), delete=F.col("value").isNull())
-        expected = {key: value for key, value in (expected | batch).items() if value is not None}
-        assert_rows(table.read(), expected.items())
-        assert_rows(table.read_upserted(version), [item for item in batch.items() if item[1] is not None])
-
-
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

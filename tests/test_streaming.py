@@ -1,9 +1,11 @@
 """The streaming jobs under reordered input, many batches, restarts and replays."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from paxlake.catalog import sql_definition
 from paxlake.operators.flatten import envelope_sizes
@@ -11,7 +13,7 @@ from paxlake.schema import DELIVERY_SCHEMA, EVENT_TIME, FLIGHTS_SCHEMA, PASSENGE
 from paxlake.sources.dataset import Dataset
 from paxlake.streaming import queries
 from paxlake.streaming.activity import BookingSessions, CancellationAlerts, HourlyActivity
-from paxlake.streaming.feeds import stream_bookings, stream_table
+from paxlake.streaming.feeds import stream_booking_lines, stream_table
 from paxlake.streaming.ingest import EnvelopeDeduplicator, FileIngest, LateEnvelopeRouter, PassengerLegJoin
 from paxlake.streaming.job import STATE_SETTINGS
 from paxlake.streaming.status import CurrentStatus, LiveCountryStats
@@ -110,12 +112,12 @@ def test_late_envelopes_when_a_batch_ends_within_one_landing_time(spark, awkward
 def test_a_replayed_file_is_stored_once(spark, tmp_path, uri, forget_last_batch):
     booking = envelope(1, "2019-03-01T10:00", [person("a"), person("b")], [leg()])
     write_lines(tmp_path / "in" / "a.json", [booking, booking])
-    FileIngest(spark, uri).catch_up(stream_bookings(spark, str(tmp_path / "in")))
+    FileIngest(spark, uri).catch_up(stream_booking_lines(spark, str(tmp_path / "in")))
     forget_last_batch()
     write_lines(tmp_path / "in" / "b.json", [booking])
     write_lines(tmp_path / "in" / "c.json.tmp", [booking])
     job = FileIngest(spark, uri)
-    job.catch_up(stream_bookings(spark, str(tmp_path / "in")))
+    job.catch_up(stream_booking_lines(spark, str(tmp_path / "in")))
     assert [table.read().count() for table in (job.bronze, job.passengers, job.flights)] == [3, 6, 3]
 
 
@@ -175,15 +177,54 @@ def test_a_horizon_forgets_only_what_landed_long_ago(spark, uri, deliver):
     assert_rows(job.read().select("envelopNumber"), [(1,), (1,), (2,)])
 
 
-def test_a_horizon_gives_up_only_on_envelopes_far_behind(spark, uri, deliver):
-    def key(day: str) -> dict:
-        return {"envelop_number": 1, "formatted_timestamp": at(day)}
+@pytest.mark.parametrize("job_type", [LiveCountryStats, BookingSessions, PassengerLegJoin])
+def test_a_batch_reads_only_the_months_that_it_touches(spark, uri, deliver, job_type):
+    def feed(day: str):
+        if job_type is PassengerLegJoin:
+            row = {"envelop_number": 1, "formatted_timestamp": at(day)}
+            return deliver([row], "silver_passengers"), deliver([row], "silver_flights")
+        return [deliver([envelope(1, f"{day}T10:00", [person("a")], [leg(departure=f"{day}T12:00:00Z")])])]
 
-    old, recent, newest = key("2019-03-01"), key("2019-08-20"), key("2019-09-01")
-    job, passengers = PassengerLegJoin(spark, uri, "30 days"), deliver([old, recent, newest], "silver_passengers")
-    job.catch_up(passengers, deliver([newest], "silver_flights"))
-    job.catch_up(passengers, deliver([old, recent], "silver_flights"))
-    assert_rows(job.read().select(EVENT_TIME), [(at("2019-08-20"),), (at("2019-09-01"),)])
+    job = job_type(spark, uri, *([frame(spark, "airports", AIRPORTS)] if job_type is LiveCountryStats else []))
+    job.catch_up(*feed("2019-03-15"))
+    march = {path: path.read_bytes() for path in Path(uri).rglob("*month=2019-03/*.parquet")}
+    for path in march:
+        path.write_bytes(b"corrupted on purpose, so that reading it fails")
+    job.catch_up(*feed("2019-06-15"))
+    for path, content in march.items():
+        path.write_bytes(content)
+    assert march and len(rows := job.read().collect()) == (1 if job_type is LiveCountryStats else 2)
+    assert job_type is not LiveCountryStats or rows[0].num_adults == 2
+
+
+def test_a_session_may_span_months(spark, uri, deliver):
+    job = BookingSessions(spark, uri)
+    for times in (["2019-04-01T00:10", "2019-03-31T23:20"], ["2019-03-31T23:45"], ["2019-04-01T00:40"]):
+        job.catch_up(deliver([envelope(1, time, [person("a")], []) for time in times]))
+    assert_rows(job.read(), [("a", at("2019-03-31 23:20"), at("2019-04-01 00:40"), 4)])
+
+
+def test_late_envelopes_do_not_depend_on_the_size_of_a_batch(spark, awkward_data, uri, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    late = queries.stream_late_envelopes(spark, awkward_data, uri, batch_bytes=1)
+    assert_matches_sql(late, awkward_data, sql_definition(queries.stream_late_envelopes))
+    assert len(list(Path(uri).glob("checkpoint/commits/[0-9]*"))) == 6
+
+
+def test_a_batch_out_of_landing_order_stops_the_router(spark, uri, deliver):
+    job = LateEnvelopeRouter(spark, uri)
+    job.catch_up(deliver([envelope(1, "2019-03-05T10:00", [], [], landed_at=at("2019-03-06"))]))
+    with pytest.raises(StreamingQueryException, match="landed before"):
+        job.catch_up(deliver([envelope(2, "2019-03-01T10:00", [], [], landed_at=at("2019-03-02"))]))
+    assert job.main.read().union(job.late.read()).count() == 1
+
+
+def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, uri, deliver):
+    job = BookingSessions(spark, uri)
+    job.catch_up(deliver([envelope(1, "2019-03-01T10:00", [person("a")], [])]))
+    Path(uri, "checkpoint").rename(Path(uri, "lost-checkpoint"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.catch_up(deliver([envelope(2, "2019-03-02T10:00", [person("b")], [])]))
 
 
 @pytest.mark.parametrize("chosen", [None, "3"])
