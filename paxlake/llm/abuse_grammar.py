@@ -162,5 +162,5 @@ def _patterns(patterns: Mapping[tuple, float]) -> Transducer:
 
 
 def _single_match() -> Transducer:
-    arcs = [Arc("before", WORD, WORD, "before"), Arc("before", MATCH, MATCH, "after"), Arc("after", WORD, WORD, "after")]
-    return Transducer("before", arcs, ["after"])
+    arcs = [Arc(state, WORD, WORD, state) for state in ("before", "after")]
+    return Transducer("before", [*arcs, Arc("before", MATCH, MATCH, "after")], ["after"])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +28,7 @@ _LEAKS = "array<struct<item_id: long, edits: int, words: int>>"
 
 @dataclass(frozen=True)
 class LeakRules:
-    """A passage is a leak if word edits numbering at most ``max_edit_share`` of an item's words turn one into the other.
+    """A passage is a leak if editing at most ``max_edit_share`` of an item's words turns the item into it.
 
     Case and punctuation do not count. An item of over 64 words is cut into equal parts, any of which is a leak.
     Items of fewer than ``min_item_words`` occur anywhere by chance, and are not looked for. Unchanged items are always
@@ -92,15 +94,16 @@ class _ItemIndex(NamedTuple):
 
     def leaks(self, bodies: list[bytes], rules: LeakRules) -> list[list[tuple]]:
         texts = [plain_words(body) for body in bodies]
-        bounds = np.cumsum([0, *map(len, texts)])
-        codes = np.concatenate([*map(word_codes, texts), np.zeros(_MAX_PART_WORDS, np.uint32)])
+        # With padding after each text, no window sees two, and a result does not depend on the neighbouring rows.
+        padding = np.zeros(_MAX_PART_WORDS, np.uint32)
+        codes = np.concatenate([piece for words in texts for piece in (word_codes(words), padding)])
+        bounds = list(accumulate((len(words) + len(padding) for words in texts), initial=0))
 
         suspects = defaultdict(list)
         for start, part in self._collisions(codes, rules):
-            if (text := bounds.searchsorted(start, "right") - 1) < len(texts):
-                length, offset = len(self.parts[part][1]), start - bounds[text]
-                slack = rules.max_edits(length)
-                suspects[text, part].append((max(offset - 2 * slack, 0), offset + length + 2 * slack))
+            text, length = bisect_right(bounds, start) - 1, len(self.parts[part][1])
+            offset, slack = start - bounds[text], 2 * rules.max_edits(length)
+            suspects[text, part].append((max(offset - slack, 0), offset + length + slack))
 
         found = [set() for _ in texts]
         for (text, part), spans in suspects.items():
@@ -116,8 +119,9 @@ class _ItemIndex(NamedTuple):
         places = np.flatnonzero(lengths)
         lengths = lengths[places]
         for length, (walks, keys, owners) in self.tables.items():
-            starts = _possible_windows(places[lengths & np.uint64(1 << length - 1) != 0], length, rules.max_edits(length))
-            starts = starts[starts <= len(codes) - length]
+            known_pairs = places[lengths & np.uint64(1 << length - 1) != 0]
+            starts = _possible_windows(known_pairs, length, rules.max_edits(length))
+            starts = starts[codes[starts] != 0]
             for offset in range(0, len(starts), _WINDOWS_AT_ONCE):
                 some = starts[offset : offset + _WINDOWS_AT_ONCE]
                 probes = Walks(*walks).keys(sliding_window_view(codes, length)[some])

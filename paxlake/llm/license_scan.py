@@ -27,7 +27,7 @@ class _Match(NamedTuple):
         return stray_words - self.matched_words, -self.coverage, self.license, self.start
 
 
-_MATCHES = "array<struct<license: string, category: string, coverage: double, matched_words: int, start: int, end: int>>"
+_MATCH = "struct<license: string, category: string, coverage: double, matched_words: int, start: int, end: int>"
 
 
 def find_licenses(
@@ -54,7 +54,7 @@ def find_licenses(
             possible = (wording for wording in wordings if wording.could_match(present))
             yield _best([match for wording in possible for match in wording.matches(words)])
 
-    return docs.select("doc_id", map_texts("text", scan, _MATCHES).alias("licenses"))
+    return docs.select("doc_id", map_texts("text", scan, f"array<{_MATCH}>").alias("licenses"))
 
 
 class _Wording:

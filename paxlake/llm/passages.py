@@ -156,8 +156,8 @@ def _deal(texts: DataFrame, unit: Unit, window: int, anchor_size: int, block_siz
     homes = store(anchors.where("sightings > 1").drop("sightings"), "homes")
     homed = store(_listed_by_key(runs.join(homes, "anchor").select("key", "start", "windows", "home"), "runs"), "runs")
 
-    cuts = map_rows(texts.join(homed, "key"), cut, "key binary, offset int, home long, body binary, size int, copies long")
-    cuts = store(cuts.withColumn("passage", content_key("body")), "cuts")
+    schema = "key binary, offset int, home long, body binary, size int, copies long"
+    cuts = store(map_rows(texts.join(homed, "key"), cut, schema).withColumn("passage", content_key("body")), "cuts")
     distinct = cuts.groupBy("home", "passage", "body", "size").agg(F.sum("copies").alias("copies"))
     return Passages(store(distinct, "passages"), cuts.select("key", "offset", "home", "passage", "size"))
 

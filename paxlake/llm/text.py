@@ -35,5 +35,5 @@ def plain_words(body: bytes) -> list[bytes]:
 
 
 def word_codes(words: Sequence[bytes]) -> np.ndarray:
-    """A 32-bit hash of each word."""
-    return np.fromiter(map(crc32, words), np.uint32, len(words))
+    """A 32-bit hash of each word. None is 0, which is left to mean no word."""
+    return np.maximum(np.fromiter(map(crc32, words), np.uint32, len(words)), 1)

@@ -100,7 +100,8 @@ def _kth_bins(counts: DataFrame, k: int) -> DataFrame:
     """Per query ``row``, the highest ``bin`` that has at least ``k`` scores in or above it."""
     histograms = counts.groupBy("row", "bin").agg(F.sum("count").alias("count"))
     reached = F.sum("count").over(Window.partitionBy("row").orderBy(F.desc("bin")))
-    return histograms.withColumn("reached", reached).where(F.col("reached") >= k).groupBy("row").agg(F.max("bin").alias("bin"))
+    enough = histograms.withColumn("reached", reached).where(F.col("reached") >= k)
+    return enough.groupBy("row").agg(F.max("bin").alias("bin"))
 
 
 def _score_tiles(

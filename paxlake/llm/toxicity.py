@@ -83,11 +83,12 @@ def _assess(model: ToxicityModel) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts. Those that share their lowest word hashes count once, or a much copied one would teach its words."""
+    """Labelled texts. Those with the same lowest word hashes count once, lest a much copied one teach its words."""
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
     def sketch(bodies: list[bytes]) -> list[bytes]:
         return [np.unique(word_codes(body.split()))[:_SKETCH_WORDS].tobytes() for body in bodies]

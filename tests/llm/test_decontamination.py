@@ -83,7 +83,9 @@ def test_odd_documents_and_items_in_several_blocks(spark):
     for rules, partitions in ((LeakRules(), 1), (LeakRules(block_bytes=500), 10)):
         found = find_leaks(docs.repartition(partitions).sortWithinPartitions("doc_id"), benchmark, rules).collect()
         assert Counter((row.doc_id, *row.leaks) for row in found) == Counter((case[0], *case[2]) for case in cases)
-    assert Counter(drop_contaminated(docs, benchmark).collect()) == Counter(documents(spark, texts[4:], ids[4:]).collect())
+    assert Counter(drop_contaminated(docs, benchmark).collect()) == Counter(
+        documents(spark, texts[4:], ids[4:]).collect()
+    )
 
 
 def test_empty_tables(spark):
@@ -94,6 +96,8 @@ def test_empty_tables(spark):
 def test_the_query_finds_what_a_plain_search_does(spark, medium_data):
     corpus = Corpus(spark, medium_data)
     items, found = corpus.benchmark.collect(), by_id(queries.benchmark_decontamination(spark, medium_data))
-    verbatim = {doc.doc_id: {str(item.item_id) for item in items if item.text in doc.text} for doc in corpus.documents.collect()}
+    verbatim = {
+        doc.doc_id: {str(item.item_id) for item in items if item.text in doc.text} for doc in corpus.documents.collect()
+    }
     assert all(item_ids <= set(found[doc_id].item_ids.split(",")) for doc_id, item_ids in verbatim.items())
     assert 0 < sum(row.contaminated for row in found.values()) <= 1.2 * sum(map(bool, verbatim.values()))

@@ -24,7 +24,9 @@ NOTICES = {
 
 def licenses_of(spark, texts):
     found = by_id(find_licenses(documents(spark, texts)))
-    return [{match.license: round(match.coverage, 2) for match in found[number].licenses} for number in range(len(texts))]
+    return [
+        {match.license: round(match.coverage, 2) for match in found[number].licenses} for number in range(len(texts))
+    ]
 
 
 @given(st.permutations(range(8)))
@@ -80,7 +82,12 @@ def test_odd_rows_state_nothing(spark):
 
 
 def test_the_query_finds_what_a_plain_search_does(spark, large_data):
-    found = {(row.doc_id, name) for row in queries.license_scan(spark, large_data).collect() for name in row.licenses.split(",") if name}
+    found = {
+        (row.doc_id, name)
+        for row in queries.license_scan(spark, large_data).collect()
+        for name in row.licenses.split(",")
+        if name
+    }
     docs = Corpus(spark, large_data).documents.collect()
     verbatim = {(doc.doc_id, name) for doc in docs for notice, name in NOTICES.items() if notice in doc.text}
     assert verbatim and verbatim <= found and len(found) <= 1.05 * len(verbatim)

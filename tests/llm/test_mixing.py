@@ -82,10 +82,17 @@ def test_the_mixture_depends_on_the_seed_alone(spark, request):
 
 
 def test_odd_rows_are_mixed_like_others(spark):
-    kept = [(None, "a b", "web", "old"), (1, "c", "web", "old"), (1, "c", "web", "old"), (2, prose(0, 50_000), "web", "old")]
+    kept = [
+        (None, "a b", "web", "old"),
+        (1, "c", "web", "old"),
+        (1, "c", "web", "old"),
+        (2, prose(0, 50_000), "web", "old"),
+    ]
     docs = frame(spark, [*kept, (3, None, "web", "old"), (4, " ", "blank", "old")], SCHEMA)
     mixture = mix_sources(docs)
-    assert Counter(mixture.select("doc_id", "text", "epoch", "weight").collect()) == Counter((*row[:2], 0, 1.0) for row in kept)
+    assert Counter(
+        mixture.select("doc_id", "text", "epoch", "weight").collect()
+    ) == Counter((*row[:2], 0, 1.0) for row in kept)
     assert mixture.first()["odd.name"] == "odd.name"
 
 

@@ -60,4 +60,6 @@ def test_queries_match_their_sql(spark, medium_data, query):
 
 def test_the_rest_of_the_library_does_not_need_the_corpus_operators():
     root = Path(paxlake.__file__).parent
-    assert not [path for path in root.rglob("*.py") if root / "llm" not in path.parents and "paxlake.llm" in path.read_text()]
+    assert not [
+        path for path in root.rglob("*.py") if root / "llm" not in path.parents and "paxlake.llm" in path.read_text()
+    ]

@@ -42,7 +42,12 @@ def tangled_corpus():
     chance = random.Random(1)
     line, story = prose("line", 9), prose("story", 120).split()
     texts = [None, "", " \n\t", "short", "a" * 500, "ab " * 90, "é😀\0" * 30, "x y " * 3, prose("long", 16_000)]
-    texts += [texts[-1][70_000:70_400], prose("twice", 30), prose("twice", 30), prose("self", 20) + " - " + prose("self", 20)]
+    texts += [
+        texts[-1][70_000:70_400],
+        prose("twice", 30),
+        prose("twice", 30),
+        prose("self", 20) + " - " + prose("self", 20),
+    ]
     texts += [prose("spaced", 30), prose("spaced", 30).replace(" ", "\x0b\n"), prose("spaced", 30).upper()]
     texts += [f"{prose(seed, 8, 30)} {line} {prose(-seed, 8, 30)}" for seed in range(1, 40)]
     texts += [" ".join(prose(chance.random(), 1) if chance.random() < 0.04 else w for w in story) for _ in range(30)]
@@ -55,7 +60,14 @@ def tangled_corpus():
 @given(shards)
 def test_the_index_gives_the_longest_match_elsewhere(strings):
     expected = [
-        max((size for size in range(1, len(string) - start + 1) if occurrences(strings, string[start : start + size]) > 1), default=0)
+        max(
+            (
+                size
+                for size in range(1, len(string) - start + 1)
+                if occurrences(strings, string[start : start + size]) > 1
+            ),
+            default=0,
+        )
         for string in strings
         for start in range(len(string) + 1)
     ]

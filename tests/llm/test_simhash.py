@@ -33,7 +33,9 @@ def groups_of(nodes, links):
 
 
 def close_pairs(prints: dict, distance):
-    return [(a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance]
+    return [
+        (a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance
+    ]
 
 
 @pytest.mark.parametrize("distance, max_node_size", [(0, 8192), (1, 8192), (2, 8192), (2, 1), (3, 40)])
@@ -69,13 +71,24 @@ def test_odd_rows_get_fingerprints_and_groups(spark):
 
 def test_one_row_of_each_group_stays(spark):
     story = prose(1, 3000)
-    rows = [(2, story), (2, story), (None, story), (4, story + " more"), (2, "same id"), (None, "no id"), (6, None), (7, "")]
+    rows = [
+        (2, story),
+        (2, story),
+        (None, story),
+        (4, story + " more"),
+        (2, "same id"),
+        (None, "no id"),
+        (6, None),
+        (7, ""),
+    ]
     ids, texts = zip(*rows)
     docs = documents(spark, texts, ids)
 
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(2, story), (2, "same id"), (None, "no id"), (6, None)])
+    assert Counter(row[:2] for row in kept.collect()) == Counter(
+        [(2, story), (2, "same id"), (None, "no id"), (6, None)]
+    )
 
 
 def test_no_documents_give_no_groups(spark):

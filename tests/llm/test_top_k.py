@@ -30,7 +30,9 @@ def assert_exact(spark, rows, k, block_rows=16):
 @pytest.mark.parametrize("largest", [1, 300, 500_000_000], ids=["many ties", "two passes", "beyond doubles"])
 def test_histograms_locate_the_kth_score_across_tiles(spark, largest):
     chance = random.Random(largest)
-    assert_exact(spark, [(number, [chance.randint(-largest, largest) for _ in range(6)]) for number in range(-20, 100)], k=7)
+    assert_exact(
+        spark, [(number, [chance.randint(-largest, largest) for _ in range(6)]) for number in range(-20, 100)], k=7
+    )
 
 
 def test_a_third_of_the_rows_may_be_one_vector(spark):

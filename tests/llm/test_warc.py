@@ -84,7 +84,9 @@ def test_archives_from_elsewhere_are_deduplicated_with_new_ids(spark, tmp_path):
         (tmp_path / "old" / f"{name}.warc").write_bytes(foreign_record("request", b"GET /") + response)
 
     warc.deduplicate_archives(spark, str(tmp_path / "old"), str(tmp_path / "new"))
-    assert resolved(spark, tmp_path / "new") == Counter((None, kind, None, LARGE.encode()) for kind in ("response", "revisit"))
+    assert resolved(spark, tmp_path / "new") == Counter(
+        (None, kind, None, LARGE.encode()) for kind in ("response", "revisit")
+    )
     assert warc.read_archives(spark, str(tmp_path / "new")).where("record_id = '<urn:old>'").isEmpty()
 
 
