@@ -146,7 +146,7 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
 
     feed = run.add_argument_group("how the files are read")
     feed.add_argument("--keep-unlisted", action="store_true", help="also keep each line and travel record as JSON text")
-    feed.add_argument("--infer-schema", action="store_true", help="make columns of unlisted fields; costs one more scan")
+    feed.add_argument("--infer-schema", action="store_true", help="make columns of unlisted fields; costs a scan")
     feed.add_argument("--passenger-spec", type=_json_file, metavar="FILE", help="transform spec for passenger rows")
     feed.add_argument("--flight-spec", type=_json_file, metavar="FILE", help="transform spec for flight rows")
     feed.add_argument("--airport-spec", type=_json_file, metavar="FILE", help="names and types of the airport columns")

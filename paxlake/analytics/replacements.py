@@ -70,7 +70,8 @@ def rebooking_rates(silver: Silver, period: timedelta = REBOOKING_PERIOD) -> Dat
         keys=["traveller", *LEG],
     )
     at = F.when(is_live, F.col("booked_at")).otherwise(F.col(EVENT_TIME))
-    events = legs.where(is_live | has_status(CANCELLED)).select("traveller", *ROUTE, at.alias("at"), is_live.alias("is_live"))
+    events = legs.where(is_live | has_status(CANCELLED))
+    events = events.select("traveller", *ROUTE, at.alias("at"), is_live.alias("is_live"))
 
     def with_next_booking(rows: DataFrame, scan: Scan) -> DataFrame:
         booked_at = F.when(F.col("is_live"), F.col("at"))

@@ -14,7 +14,14 @@ MAX_OFFSET_HOURS = 18
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 
 # IANA ids that Java leaves out of its zone list, and what each stands for.
-_LEGACY_ZONES = {"EST": "-05:00", "GMT+0": "GMT", "GMT-0": "GMT", "HST": "-10:00", "MST": "-07:00", "ROC": "Asia/Taipei"}
+_LEGACY_ZONES = {
+    "EST": "-05:00",
+    "GMT+0": "GMT",
+    "GMT-0": "GMT",
+    "HST": "-10:00",
+    "MST": "-07:00",
+    "ROC": "Asia/Taipei",
+}
 
 
 @cache

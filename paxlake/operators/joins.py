@@ -80,7 +80,8 @@ def _pair_in_lanes(larger: DataFrame, smaller: DataFrame) -> DataFrame:
     """Deal the larger side out by a hash of its rows, which a repeated task does alike. Copies of a row share out."""
     partitions = shuffle_partitions(larger)
     lanes, keys = min(4 * partitions, _MAX_LANES), [*ENVELOPE_KEY, "_lane"]
-    shares = dedupe_rows(larger, "_copies").withColumn("_share", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(lanes)))))
+    each_share = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(lanes))))
+    shares = dedupe_rows(larger, "_copies").withColumn("_share", each_share)
     dealt = shares.withColumns(
         {
             "_lane": (F.pmod(F.xxhash64(*larger.columns), lanes) + F.col("_share")) % lanes,

@@ -92,9 +92,11 @@ def _erase_elements(table: ParquetTable, path: str, doomed: DataFrame) -> None:
         is_untouched = F.col("places").isNull()
         column, _, field = path.partition(".")
         kept = F.filter(path, lambda _, place: ~F.array_contains("places", place))
-        changes = {name: F.when(is_untouched, F.col(name)) for name in (column, LINE_JSON, RECORD_JSON) if name in records.columns}
+        holders = [name for name in (column, LINE_JSON, RECORD_JSON) if name in records.columns]
+        changes = {name: F.when(is_untouched, F.col(name)) for name in holders}
         changes[column] = changes[column].otherwise(F.col(column).withField(field, kept) if field else kept)
-        return join_summary(records.select("*", party), losses, ["party"], "left").withColumns(changes).select(*records.columns)
+        marked = join_summary(records.select("*", party), losses, ["party"], "left")
+        return marked.withColumns(changes).select(*records.columns)
 
     if not losses.isEmpty():
         table.rewrite(erase)

@@ -47,8 +47,9 @@ class FeedFormat(NamedTuple):
 
     def carrying(self, column: str) -> FeedFormat:
         """This format with a bronze column added to the passenger rows and the flight rows."""
-        specs = {name: getattr(self, name) for name in ("passenger_spec", "flight_spec")}
-        return self._replace(**{name: {**spec, "select": [*spec["select"], {"name": column}]} for name, spec in specs.items()})
+        specs = (self.passenger_spec, self.flight_spec)
+        passengers, flights = ({**spec, "select": [*spec["select"], {"name": column}]} for spec in specs)
+        return self._replace(passenger_spec=passengers, flight_spec=flights)
 
 
 class Lake:

@@ -152,7 +152,8 @@ def share_silver(spark: SparkSession, folder: str, output: str | None = None) ->
     FileIngest(spark, lake.root).catch_up(stream_booking_lines(spark, late_files))
 
     def counted(name: str) -> DataFrame:
-        return _silver_folders(lake).groupBy("table_name", utc_month(EVENT_TIME).alias(MONTH)).agg(F.count("*").alias(name))
+        months = _silver_folders(lake).groupBy("table_name", utc_month(EVENT_TIME).alias(MONTH))
+        return months.agg(F.count("*").alias(name))
 
     loaded = materialize(counted("rows_loaded"))
     layers.clean_layer(spark, lake.silver_uri)
@@ -166,11 +167,15 @@ def keep_unlisted_fields(
     lake, feed = _lake(spark, output), FeedFormat(keep_unlisted=True)
     for lines in split_at_file(Dataset(spark, folder).booking_lines, SECOND_DELIVERY_FROM):
         bronze = layers.build_bronze(lake, restore_booking_files(lines), feed)
-        run_together(spark, partial(lake.bronze_history.append, bronze), partial(layers.load_silver, lake, bronze, feed))
+        run_together(
+            spark, partial(lake.bronze_history.append, bronze), partial(layers.load_silver, lake, bronze, feed)
+        )
     return apply_transform_spec(lake.bronze_history.read().where(F.col(TRAVEL_RECORD).isNotNull()), spec)
 
 
-def erase_customers(spark: SparkSession, folder: str, output: str | None = None, active_since: date = MIDYEAR) -> DataFrame:
+def erase_customers(
+    spark: SparkSession, folder: str, output: str | None = None, active_since: date = MIDYEAR
+) -> DataFrame:
     """Erase the customers not seen since a day from bronze, silver and gold, and count what each month has left."""
     data, lake = Dataset(spark, folder), _lake(spark, output)
     run_together(
@@ -344,8 +349,9 @@ def _lake(spark: SparkSession, output: str | None) -> Lake:
 
 def _silver_folders(lake: Lake) -> DataFrame:
     """The envelope key and file of every flat silver row, as a reader finds them who knows only the folders."""
-    tables = {name: read_table(lake.spark, f"{lake.silver_uri}/{name}", silver_schema(*ENVELOPE_KEY)) for name in Silver._fields}
-    return stack("table_name", {name: rows.select(*ENVELOPE_KEY, "_metadata.file_path") for name, rows in tables.items()})
+    keys = silver_schema(*ENVELOPE_KEY)
+    tables = {name: read_table(lake.spark, f"{lake.silver_uri}/{name}", keys) for name in Silver._fields}
+    return stack("table_name", {name: rows.select(*keys.names, "_metadata.file_path") for name, rows in tables.items()})
 
 
 def _gold(data: Dataset, rules: GoldRules = GoldRules()) -> DataFrame:

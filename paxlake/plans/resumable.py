@@ -115,5 +115,5 @@ class FileLoader:
     def _finish_closing(self) -> None:
         """Complete a batch that was stopped when only some of its tables had been brought in."""
         receipt = self._unfinished()
-        if receipt and receipt.batch in (table.last_batch(_WRITER) for table in (self._lake.passengers, self._lake.flights)):
+        if receipt and (self._lake.passengers.has_stored(receipt) or self._lake.flights.has_stored(receipt)):
             self.close_batch(self.open_batch())

@@ -17,7 +17,7 @@ def json_fields(text: Column) -> Column:
     for such an object the keys are first made unique by numbering them.
     """
     tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_BETWEEN), 0)
-    numbered = F.transform(tokens, lambda token, number: F.regexp_replace(token, F.lit('^"'), F.format_string('"%d:', number)))
+    numbered = F.transform(tokens, lambda token, at: F.regexp_replace(token, '^"', F.format_string('"%d:', at)))
 
     def walk(plain: Column) -> Column:
         def key_of(member: Column) -> Column:
@@ -27,12 +27,13 @@ def json_fields(text: Column) -> Column:
             members = F.transform(
                 node["members"], lambda member: _node(F.concat_ws(".", node["path"], key_of(member)), member["value"])
             )
-            elements = F.transform(node["elements"], lambda element: _node(F.concat(node["path"], F.lit("[]")), element))
+            elements = F.transform(node["elements"], lambda item: _node(F.concat(node["path"], F.lit("[]")), item))
             return F.coalesce(members, elements, F.array())
 
         def descend(state: Column, _: Column) -> Column:
             def note(level: Column) -> Column:
-                return F.struct(level.alias("level"), F.concat(state["found"], F.transform(level, _label)).alias("found"))
+                found = F.concat(state["found"], F.transform(level, _label))
+                return F.struct(level.alias("level"), found.alias("found"))
 
             below = F.flatten(F.transform(state["level"], children))
             return F.when(F.size(state["level"]) == 0, state).otherwise(computed_once(below, note))

@@ -71,8 +71,8 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     fields = F.explode(F.array(F.when(F.col("envelope").isNotNull(), F.sort_array(json_fields(text)))))
     listed = decoded.select(parse_event_time(F.col("envelope.timestamp")).alias(EVENT_TIME), fields.alias("fields"))
     before = F.array_prepend(F.slice("fields", 1, F.greatest(F.size("fields") - 1, F.lit(0))), "")
-    values = listed.select(EVENT_TIME, F.inline(F.arrays_zip("fields", before)).alias("field", "before")).dropna(subset="field")
-    counts = values.groupBy("field").agg(
+    values = listed.select(EVENT_TIME, F.inline(F.arrays_zip("fields", before)).alias("field", "before"))
+    counts = values.dropna(subset="field").groupBy("field").agg(
         F.count("*").alias("num_values"),
         F.count_if(F.col("field") != F.col("before")).alias("num_lines"),
         F.min(EVENT_TIME).alias("first_seen"),

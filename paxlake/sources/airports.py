@@ -44,7 +44,8 @@ def read_directory(spark: SparkSession, uri: str, spec: ColumnSpec = AIRPORT_COL
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"the airport column list names {' and '.join(repeated)} more than once")
     lines = read_airport_lines(spark, uri, spec).drop("line_text").toDF(*names, "line_order")
-    absent = {column["name"]: F.lit(None).cast(column["type"]) for column in AIRPORT_COLUMNS if column["name"] not in names}
+    lacking = [column for column in AIRPORT_COLUMNS if column["name"] not in names]
+    absent = {column["name"]: F.lit(None).cast(column["type"]) for column in lacking}
     return dedupe_by_key(lines, ["airport_id", "iata"], ["line_order"]).drop("line_order").withColumns(absent)
 
 

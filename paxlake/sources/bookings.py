@@ -124,7 +124,8 @@ def _salvage(text: Column, kind: DataType) -> Column:
     def member(texts: Column, field: StructField) -> Column:
         if isinstance(field.dataType, StringType):
             return texts[field.name]
-        outline = ArrayType(StringType()) if isinstance(field.dataType, ArrayType) else StructType().add(_MARK, "string")
+        is_list = isinstance(field.dataType, ArrayType)
+        outline = ArrayType(StringType()) if is_list else StructType().add(_MARK, "string")
         fits = F.from_json(text, StructType().add(field.name, outline))[field.name].isNotNull()
         return F.when(fits, _salvage(texts[field.name], field.dataType))
 

@@ -63,7 +63,8 @@ class Dataset:
     def silver_covering(self, months: Collection[str]) -> Silver:
         """At least the history of these event months; of a lake, no other months are read."""
         return Silver(
-            self._read_silver("passengers", PASSENGERS_SCHEMA, months), self._read_silver("flights", FLIGHTS_SCHEMA, months)
+            self._read_silver("passengers", PASSENGERS_SCHEMA, months),
+            self._read_silver("flights", FLIGHTS_SCHEMA, months),
         )
 
     def uri(self, table: str) -> str:

@@ -173,7 +173,8 @@ class ParquetTable:
             numbers = [number for number, group in enumerate(groups) for _ in group]
             plan = pa.table({"_file": [file.path.rpartition("/")[2] for file in merged], "_group": numbers})
             rows = self.spark.read.schema(self._schema(entry)).parquet(*(f"{self.uri}/{file.path}" for file in merged))
-            grouped = rows.withColumn("_file", F.col("_metadata.file_name")).join(self.spark.createDataFrame(plan), "_file")
+            named = rows.withColumn("_file", F.col("_metadata.file_name"))
+            grouped = named.join(self.spark.createDataFrame(plan), "_file")
             with self._journal.staging() as staged:
                 self._write(grouped.drop("_file").repartition(len(groups), "_group"), staged, "_group")
             is_distinct = all(file.is_distinct for file in merged)
@@ -237,7 +238,9 @@ class ParquetTable:
             raise ValueError(f"cannot add {given.simpleString()} to {self.uri}, which holds {held.simpleString()}")
 
     def _scan(
-        self, entry: Entry, files: Sequence[DataFile], months: Collection[str] | None = None, whole_folders: bool = False
+        self, entry: Entry, files: Sequence[
+            DataFile
+        ], months: Collection[str] | None = None, whole_folders: bool = False
     ) -> DataFrame:
         schema, parts = self._schema(entry), []
         foreign = defaultdict(list)

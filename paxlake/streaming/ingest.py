@@ -127,7 +127,7 @@ class LateEnvelopeRouter(StreamJob):
 
     A record's ``high_mark`` is the greatest event time among the records that landed before it, not
     counting those stamped after their own landing. Batches must follow each other in landing order, and
-    one that does not stops the job before anything of it is stored; see :func:`paxlake.streaming.feeds.append_in_order`.
+    one that does not stops the job before it is stored; see :func:`paxlake.streaming.feeds.append_in_order`.
     """
 
     def __init__(self, spark: SparkSession, uri: str, max_lag: timedelta = DAY):

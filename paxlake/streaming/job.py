@@ -74,7 +74,7 @@ class StreamJob(ABC):
         return Receipt(type(self).__name__, str(batch))
 
     def _check_checkpoint(self) -> None:
-        """Refuse to go on from a new checkpoint, which would count batches from 0 again and mistake them for replays."""
+        """Refuse a new checkpoint, which would count batches from 0 again and mistake them for replays."""
         folder = Folder(self.spark, self.uri)
         stream_id = folder.read_text("checkpoint/metadata")
         if not folder.exists(_STREAM_ID):

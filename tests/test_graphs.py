@@ -79,7 +79,9 @@ class TestComponents:
         sql = """SELECT formatted_timestamp, envelop_number FROM passenger_rows WHERE tattoo IS NOT NULL
                  GROUP BY formatted_timestamp, envelop_number, tattoo HAVING count(DISTINCT uci) > 1"""
         mixed = set(sql_rows(folder, sql))
-        parties, envelopes = components_of((None if key in mixed else key, uci) for key, uci in members), defaultdict(set)
+        parties, envelopes = components_of(
+            (None if key in mixed else key, uci) for key, uci in members
+        ), defaultdict(set)
         for key, uci in members:
             envelopes[min(parties[uci])].add(key)
         expected = [(uci, len(parties[uci]), len(keys), min(keys)[0], max(keys)[0]) for uci, keys in envelopes.items()]

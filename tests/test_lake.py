@@ -57,7 +57,9 @@ def run(spark, lake, land, tmp_path):
 
 def test_all_kinds_of_load_share_one_lake_and_keep_unlisted_fields(spark, lake, land, run):
     channel = {"name": "get_json_object(line_json, '$.channel')", "alias": "channel"}
-    feed = FeedFormat(passenger_spec=PASSENGER_ROWS | {"select": [*PASSENGER_ROWS["select"], channel]}, keep_unlisted=True)
+    feed = FeedFormat(
+        passenger_spec=PASSENGER_ROWS | {"select": [*PASSENGER_ROWS["select"], channel]}, keep_unlisted=True
+    )
     by_loader, by_stream = land(JUNE | {"channel": "desk"}), land(JUNE | {"channel": "web"})
     run(MARCH, feed=feed)
     for _ in range(2):
@@ -118,13 +120,28 @@ def test_weekly_loads_are_compacted_without_changing_a_row(spark, small_data):
 def test_a_stopped_erasure_is_completed_and_leaves_no_trace(spark, lake, run, tmp_path, monkeypatch, capsys):
     party = [person("kept"), None, person("erased", uci="erased-uci"), person(None, uci="other"), person("kept")]
     before_the_id = envelope(3, "2019-02-01T10:00", [person("", uci="erased-uci")], [leg()])
-    run(envelope(4, "2019-03-01T10:00", party, [leg()]), before_the_id, feed=FeedFormat(keep_unlisted=True), incremental=True)
-    customers = overwrite_table(spark.createDataFrame([("erased",), (None,)], "crid string"), str(tmp_path / "customers"))
+    run(
+        envelope(4, "2019-03-01T10:00", party, [leg()]),
+        before_the_id,
+        feed=FeedFormat(keep_unlisted=True),
+        incremental=True,
+    )
+    customers = overwrite_table(
+        spark.createDataFrame([("erased",), (None,)], "crid string"), str(tmp_path / "customers")
+    )
 
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(erasure, "_erase_elements", lambda *_: 1 / 0)
         erasure.erase_customers(lake, customers, read_table(spark, lake.airports_uri))
-    main(["erase", lake.root, f"--customers={tmp_path / 'customers'}", f"--start-date={YEAR[0]}", f"--end-date={YEAR[1]}"])
+    main(
+        [
+            "erase",
+            lake.root,
+            f"--customers={tmp_path / 'customers'}",
+            f"--start-date={YEAR[0]}",
+            f"--end-date={YEAR[1]}",
+        ]
+    )
     main(["compact", lake.root])
 
     assert capsys.readouterr().out == ""
@@ -141,7 +158,11 @@ def test_restated_gold_equals_a_rebuild(spark, lake):
     redrawn = frame(spark, "airports", [airport | {"country": name} for airport, name in zip(AIRPORTS, countries)])
     overwrite_table(build_gold(silver, frame(spark, "airports", AIRPORTS)), lake.gold_uri)
 
-    changes = [("moved", "United States", "Canada", 1), ("delete", "India", None, 1), ("insert", None, "Netherlands", 1)]
+    changes = [
+        ("moved", "United States", "Canada", 1),
+        ("delete", "India", None, 1),
+        ("insert", None, "Netherlands", 1),
+    ]
     assert_rows(restate_gold(lake.gold_uri, silver, redrawn), changes)
     assert_rows(read_table(spark, lake.gold_uri), build_gold(silver, redrawn))
     assert {row.change for row in restate_gold(lake.gold_uri, silver, redrawn).collect()} == {"unchanged"}

@@ -175,7 +175,9 @@ class TestRecommendations:
 class TestUnusualBookings:
     def test_scores_every_envelope_with_passengers_and_legs(self, spark, awkward_data):
         result = queries.unusual_bookings(spark, awkward_data)
-        sql = " UNION ".join(f"SELECT envelop_number, {EVENT_TIME} FROM {side}_rows" for side in ("passenger", "flight"))
+        sql = " UNION ".join(
+            f"SELECT envelop_number, {EVENT_TIME} FROM {side}_rows" for side in ("passenger", "flight")
+        )
         keys = [key for key in sql_rows(awkward_data, sql) if None not in key]
         assert_rows(result.where("score >= 0").select("envelop_number", EVENT_TIME), keys)
 

@@ -93,7 +93,9 @@ def test_a_wide_envelope_is_paired_by_many_tasks(spark, passengers, legs, differ
         return spark.range(count + 1).select(*key, (F.col("id") % different).alias(name))
 
     pairs = join_passenger_legs(rows(legs, "leg"), rows(passengers, "person"))
-    per_task = [task["count"] for task in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    per_task = [
+        task["count"] for task in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    ]
     assert sum(per_task) == passengers * legs + 1
     assert max(per_task) < sum(per_task) / 3
 

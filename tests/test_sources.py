@@ -128,14 +128,23 @@ class TestCsv:
         )
 
     def test_only_decimal_numbers_count_as_coordinates(self, spark, tmp_path):
-        values = {**dict.fromkeys(["12f", "4d", "0x1p3", "inf", "nan", "-Infinity"]), "-.5": -0.5, "1E2": 100.0, "3.": 3.0}
+        values = {
+            **dict.fromkeys(["12f", "4d", "0x1p3", "inf", "nan", "-Infinity"]),
+            "-.5": -0.5,
+            "1E2": 100.0,
+            "3.": 3.0,
+        }
         write_lines(tmp_path / "airports.dat", [f"1,{text},,,,,{text}" for text in values])
         assert_rows(read_airports(spark, str(tmp_path / "airports.dat")).select("name", "latitude"), values.items())
 
     def test_a_directory_may_have_its_own_column_list(self, spark, tmp_path):
         uri = str(tmp_path / "airports.dat")
         write_lines(Path(uri), ["AMS,Netherlands,7"])
-        spec = [{"name": "IATA", "type": "string"}, {"name": "Land", "type": "string"}, {"name": "Airport ID", "type": "int"}]
+        spec = [
+            {"name": "IATA", "type": "string"},
+            {"name": "Land", "type": "string"},
+            {"name": "Airport ID", "type": "int"},
+        ]
         with pytest.raises(ValueError, match="has no country"):
             read_directory(spark, uri, spec)
         spec[1]["alias"] = "country"

@@ -83,7 +83,12 @@ def test_a_stop_between_any_two_renames_loses_and_doubles_no_row(spark, table, t
 
 
 def test_a_replay_is_stored_once_but_another_writers_batch_always_lands(spark, table, tmp_path):
-    for number, receipt in [(1, Receipt("a", "0")), (2, Receipt("b", "0")), (1, Receipt("a", "0")), (3, Receipt("a", "1"))]:
+    for number, receipt in [
+        (1, Receipt("a", "0")),
+        (2, Receipt("b", "0")),
+        (1, Receipt("a", "0")),
+        (3, Receipt("a", "1")),
+    ]:
         table.append(spark.range(number, number + 1), receipt)
         table.compact()
     assert plain_ids(tmp_path) == [1, 2, 3]
@@ -127,7 +132,9 @@ def test_unknown_content_and_other_columns_are_refused(spark, table, tmp_path):
 
 def test_compaction_merges_small_files_up_to_the_target_and_only_once(spark, table):
     def padded(ids, count):
-        return spark.range(count).select((F.col("id") % 10 + ids).alias("id"), F.sha1(F.col("id").cast("string")).alias("text"))
+        return spark.range(count).select(
+            (F.col("id") % 10 + ids).alias("id"), F.sha1(F.col("id").cast("string")).alias("text")
+        )
 
     rows = padded(0, 4_000).union(padded(10, 20)).union(padded(20, 1))
     table.append(rows.withColumn("load", F.substring("text", 1, 1)), split_by="load")

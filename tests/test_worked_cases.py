@@ -52,13 +52,20 @@ def history(*steps: tuple[str, str], crid="a") -> list[tuple]:
 
 
 CHANGE_OF_MIND = history(
-    ("03-01 10:00", "CONFIRMED"), ("03-01 12:00", "CONFIRMED"), ("03-02 12:00", "CANCELLED"), ("03-02 12:00", "CONFIRMED")
+    (
+        "03-01 10:00",
+        "CONFIRMED",
+    ), ("03-01 12:00", "CONFIRMED"), ("03-02 12:00", "CANCELLED"), ("03-02 12:00", "CONFIRMED")
 )
 # Layovers of exactly 24 hours, of a minute more, of nothing, and one before flying straight back.
 LAYOVERS = [
     ("03-01", [pax("a")], [timed("RTM-AMS", "01T08:00", "01T09:00"), timed("AMS-JFK", "02T09:00", "02T16:00")]),
     ("03-01", [pax("b")], [timed("RTM-AMS", "01T08:00", "01T09:00"), timed("AMS-JFK", "02T09:01", "02T16:01")]),
-    ("03-01", [pax("c")], [timed("RTM-AMS", "01T08:00", "01T09:00"), timed("AMS-JFK", "01T09:00", "01T16:00", airline="DL")]),
+    (
+        "03-01",
+        [pax("c")],
+        [timed("RTM-AMS", "01T08:00", "01T09:00"), timed("AMS-JFK", "01T09:00", "01T16:00", airline="DL")],
+    ),
     ("03-01", [pax("d")], [timed("RTM-AMS", "01T08:00", "01T09:00"), timed("AMS-RTM", "01T11:00", "01T12:00")]),
 ]
 
@@ -85,18 +92,26 @@ def status_transitions():
 @case
 def daily_net_bookings():
     never_confirmed = history(("03-03", "WAITLISTED"), ("03-04", "CANCELLED"), crid="b")
-    return sent(*CHANGE_OF_MIND, *never_confirmed), [("AMS", date(2019, 3, 1), 1, 0, 1), ("AMS", date(2019, 3, 2), 1, 1, 1)]
+    return sent(*CHANGE_OF_MIND, *never_confirmed), [
+        ("AMS", date(2019, 3, 1), 1, 0, 1),
+        ("AMS", date(2019, 3, 2), 1, 1, 1),
+    ]
 
 
 @case
 def leg_attribute_changes():
-    versions = [(f"03-0{day}", [pax("a")], [flight(booking_class=fare)]) for day, fare in enumerate(["Y", None, "C", "Y", "C"], 1)]
+    versions = [
+        (f"03-0{day}", [pax("a")], [flight(booking_class=fare)])
+        for day, fare in enumerate(["Y", None, "C", "Y", "C"], 1)
+    ]
     return sent(*versions), [("booking_class", "Y", "C", 2, 1), ("booking_class", "C", "Y", 1, 1)]
 
 
 @case
 def stale_legs():
-    tables = sent(("03-01", [pax("a")], [flight(), flight("JFK-AMS")]), ("03-05", [pax("a")], [flight("JFK-AMS", "CANCELLED")]))
+    tables = sent(
+        ("03-01", [pax("a")], [flight(), flight("JFK-AMS")]), ("03-05", [pax("a")], [flight("JFK-AMS", "CANCELLED")])
+    )
     return tables, [(*SEAT, "u-a", at("2019-03-01"), at("2019-03-05"))]
 
 
@@ -133,12 +148,18 @@ def rebooking_rates():
 def reconstruct_bookings():
     first, joined, stranger = pax("a", tattoo=1), pax("b", tattoo=2), pax("c", tattoo=1)
     tables = sent(("03-01", [first, stranger], []), ("03-02", [first, joined], []), ("03-03", [joined], []))
-    return tables, [("u-a", 2, 3, at("2019-03-01"), at("2019-03-03")), ("u-c", 1, 1, at("2019-03-01"), at("2019-03-01"))]
+    return tables, [
+        ("u-a", 2, 3, at("2019-03-01"), at("2019-03-03")),
+        ("u-c", 1, 1, at("2019-03-01"), at("2019-03-01")),
+    ]
 
 
 @case
 def month_end_snapshots():
-    tables = sent(*history(("09-30 23:59", "CONFIRMED"), ("11-01 00:00", "CANCELLED")), *history(("12-31 12:00", "CONFIRMED"), crid="b"))
+    tables = sent(
+        *history(("09-30 23:59", "CONFIRMED"), ("11-01 00:00", "CANCELLED")),
+        *history(("12-31 12:00", "CONFIRMED"), crid="b"),
+    )
     return tables, [(month, US, 1, 1) for month in ("2019-09", "2019-10", "2019-12")]
 
 
@@ -163,7 +184,10 @@ def cancellation_rates():
 
 @case
 def waitlist_clearance():
-    cleared = [history(("03-01 00:00", "WAITLISTED"), (f"03-01 {hour:02d}:00", "CONFIRMED"), crid=str(hour)) for hour in (1, 2, 5, 20)]
+    cleared = [
+        history(("03-01 00:00", "WAITLISTED"), (f"03-01 {hour:02d}:00", "CONFIRMED"), crid=str(hour))
+        for hour in (1, 2, 5, 20)
+    ]
     demoted = history(("03-01", "CONFIRMED"), ("03-02", "WAITLISTED"))
     return sent(*sum(cleared, demoted)), [("KL", None, 5, 4, 3.5)]
 
@@ -181,7 +205,10 @@ def booking_spikes():
 
 @case
 def age_bands_by_route():
-    tables = sent(("03-01", [pax("a", 18), pax("b", 17), pax("c", None)], [flight()]), ("03-01", [pax("c", None)], [flight("AMS-DEL")]))
+    tables = sent(
+        ("03-01", [pax("a", 18), pax("b", 17), pax("c", None)], [flight()]),
+        ("03-01", [pax("c", None)], [flight("AMS-DEL")]),
+    )
     return tables, [("KL", "AMS", "JFK", 3, 1, 1, 1, 17.5), ("KL", "AMS", "DEL", 1, 0, 0, 1, None)]
 
 
@@ -234,7 +261,11 @@ def journey_markets():
 @case
 def overlapping_bookings():
     # The first flight only touches the second.
-    flights = [timed("RTM-AMS", "01T09:00", "01T10:00"), timed("AMS-JFK", "01T10:00", "01T18:00"), timed("AMS-DEL", "01T17:59", "02T02:00")]
+    flights = [
+        timed("RTM-AMS", "01T09:00", "01T10:00"),
+        timed("AMS-JFK", "01T10:00", "01T18:00"),
+        timed("AMS-DEL", "01T17:59", "02T02:00"),
+    ]
     return sent(("03-01", [pax("a"), pax("")], flights)), [
         (*SEAT, "2019-08-01T18:00:00Z", 1),
         ("a", "2019-08-01T17:59:00Z", "AMS", "DEL", "2019-08-02T02:00:00Z", 1),
@@ -246,7 +277,10 @@ def traveller_profiles():
     return sent(
         ("03-01", [pax("a"), pax(None)], [flight(), flight("AMS-DEL"), flight("AMS-ZZZ")]),
         ("04-01", [pax("a"), pax("b")], [flight("RTM-JFK", "CANCELLED")]),
-    ), [("a", at("2019-03-01"), at("2019-04-01"), 4, 3, 1, 2, "DEL"), ("b", at("2019-04-01"), at("2019-04-01"), 1, 0, 1, 0, None)]
+    ), [
+        ("a", at("2019-03-01"), at("2019-04-01"), 4, 3, 1, 2, "DEL"),
+        ("b", at("2019-04-01"), at("2019-04-01"), 1, 0, 1, 0, None),
+    ]
 
 
 @case
@@ -288,13 +322,21 @@ def quarantine_booking_lines():
         "ok": envelope(7, time, [5], [None]),
     }
     tables = {"booking_lines": lines(*verdicts.values()) + lines("", file_name="a.json.tmp", first=8)}
-    return tables, [*((number, "a.json", verdict) for number, verdict in enumerate(verdicts)), (8, "a.json.tmp", "skipped_file")]
+    return tables, [
+        *((number, "a.json", verdict) for number, verdict in enumerate(verdicts)),
+        (8, "a.json.tmp", "skipped_file"),
+    ]
 
 
 @case
 def infer_booking_schema():
     deep = '{"d":' + "[" * 150 + "]" * 150 + "}"
-    texts = ['{"timestamp":"2019-03-01 10:00","a":[1,"1",null,2.5e400,{"7:b":true}]}', r'{"a":[3],"a":[":\"",{"7:b":false}]}', deep, "[1]"]
+    texts = [
+        '{"timestamp":"2019-03-01 10:00","a":[1,"1",null,2.5e400,{"7:b":true}]}',
+        r'{"a":[3],"a":[":\"",{"7:b":false}]}',
+        deep,
+        "[1]",
+    ]
     march = at("2019-03-01 10:00")
     return {"booking_lines": lines(*texts)}, [
         ("timestamp", "string", 1, 1, march),
@@ -311,12 +353,18 @@ def infer_booking_schema():
 @case
 def validate_silver_rows():
     tables = sent(
-        ("03-01", [pax("a", 0), pax("b", 120), pax("", 121)], [timed("AMS-JFK", "01T10:00", "01T10:00"), timed("AMS-jfk", "01T10:00", "01T09:59")]),
+        (
+            "03-01",
+            [pax("a", 0), pax("b", 120), pax("", 121)],
+            [timed("AMS-JFK", "01T10:00", "01T10:00"), timed("AMS-jfk", "01T10:00", "01T09:59")],
+        ),
         (None, [pax(None, None)], [flight("AMS-JFKX", "confirmed", "2019-02-30T10:00:00Z")]),
     )
     passengers = {"no_key": 1, "no_crid": 2, "no_age": 1, "age_range": 1}
     flights = {"no_key": 1, "bad_code": 2, "bad_departure": 1, "arrival_first": 1, "bad_status": 1}
-    return tables, [("passengers", rule, 4, n) for rule, n in passengers.items()] + [("flights", rule, 3, n) for rule, n in flights.items()]
+    return tables, [
+        ("passengers", rule, 4, n) for rule, n in passengers.items()
+    ] + [("flights", rule, 3, n) for rule, n in flights.items()]
 
 
 @case
@@ -327,7 +375,10 @@ def silver_column_profile():
         ("passengers", "crid", 3, 0, 0, 3, 2, "B", 1),
         ("passengers", "uci", 3, 1, 2, 1, 0, "", 2),
         *(("passengers", name, 3, 3, 0, 0, None, None, None) for name in ("category", "passenger_type")),
-        *(("flights", name, 0, 0, 0, 0, None, None, None) for name in (*unused.split(), "destination_airport", "origin_airport")),
+        *(
+            ("flights", name, 0, 0, 0, 0, None, None, None)
+            for name in (*unused.split(), "destination_airport", "origin_airport")
+        ),
     ]
 
 
@@ -369,7 +420,10 @@ def gold_row_funnel():
 @case
 def delivery_lateness():
     times = ["2019-03-01T10:00", "2019-03-01T10:00", "2019-03-01T09:59:59.500Z", "2019-03-02T10:01", "never"]
-    records = [envelope(1, time, [], [], record_id=number, landed_at=at("2019-03-02 10:00")) for number, time in enumerate(times)]
+    records = [
+        envelope(1, time, [], [], record_id=number, landed_at=at("2019-03-02 10:00"))
+        for number, time in enumerate(times)
+    ]
     return {"booking_events": records}, [(date(2019, 3, 2), 5, 1, 1, 1, 1, 86400.5)]
 
 
