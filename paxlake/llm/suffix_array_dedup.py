@@ -15,7 +15,10 @@ from paxlake.llm.tasks import map_rows
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 300_000, max_per_home: int = passages.MAX_PASSAGES_PER_HOME
+    docs: DataFrame,
+    min_bytes: int = 200,
+    shard_bytes: int = 300_000,
+    max_per_home: int = passages.MAX_PASSAGES_PER_HOME,
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
