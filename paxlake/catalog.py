@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -33,7 +34,7 @@ def all_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """DuckDB SQL over the dataset's tables that gives the query's result, if there is any."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_terms(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 

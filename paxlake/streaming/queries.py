@@ -120,7 +120,11 @@ def _deliveries(data: Dataset) -> DataFrame:
 
 
 def _replay(
-    job: StreamJob, time_column: str, *tables: DataFrame, append: Callable = append_table, batch_bytes: int = BATCH_BYTES
+    job: StreamJob,
+    time_column: str,
+    *tables: DataFrame,
+    append: Callable = append_table,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Feed a job the rows from before the restart day, let it stop, then feed it all the others."""
     feeds = {scratch_uri(job.spark, "feed"): rows for rows in tables}

@@ -11,6 +11,7 @@ from paxlake.operators.versions import ALL_FIELDS, confirmed_legs, rank_versions
 from paxlake.plans.gold import build_gold
 from paxlake.schema import EVENT_TIME, Silver
 from paxlake.sources.dataset import Dataset
+from paxlake.sources.scratch import materialize
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.rows import at, envelope, leg, person, silver_of
 
@@ -90,7 +91,7 @@ def test_ranking_looks_at_each_table_once_before_it_starts(spark, data):
 def test_a_wide_envelope_is_paired_by_many_tasks(spark, passengers, legs, different):
     def rows(count: int, name: str):
         key = [F.floor(F.col("id") / count).alias("envelop_number"), F.lit(at("2019-03-01")).alias(EVENT_TIME)]
-        return spark.range(count + 1).select(*key, (F.col("id") % different).alias(name))
+        return materialize(spark.range(count + 1).select(*key, (F.col("id") % different).alias(name)))
 
     pairs = join_passenger_legs(rows(legs, "leg"), rows(passengers, "person"))
     per_task = [

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from paxlake.catalog import all_queries
+from paxlake.schema import FLIGHT_FIELDS
 from tests.compare import assert_rows
 from tests.rows import AIRPORTS, DEPARTURE, at, envelope, leg, person, write_dataset
 
@@ -370,15 +371,11 @@ def validate_silver_rows():
 @case
 def silver_column_profile():
     people = [{"crid": crid, "uci": uci} for crid, uci in [("b", ""), ("B", ""), ("川😀", None)]]
-    unused = "aircraft_type booking_class booking_status operating_airline codeshare_agreement departure_date arrival_date"
     return {"silver_passengers": people}, [
         ("passengers", "crid", 3, 0, 0, 3, 2, "B", 1),
         ("passengers", "uci", 3, 1, 2, 1, 0, "", 2),
         *(("passengers", name, 3, 3, 0, 0, None, None, None) for name in ("category", "passenger_type")),
-        *(
-            ("flights", name, 0, 0, 0, 0, None, None, None)
-            for name in (*unused.split(), "destination_airport", "origin_airport")
-        ),
+        *(("flights", name, 0, 0, 0, 0, None, None, None) for name in FLIGHT_FIELDS),
     ]
 
 
