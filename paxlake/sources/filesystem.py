@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path, since Spark's readers take every path for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 class Folder:

@@ -31,6 +31,7 @@ class Entry(NamedTuple):
     version: int
     schema: dict | None
     receipts: dict[str, str]  # the last batch of each writer that may repeat one
+    months: list[str]  # those to which the change has added files
 
 
 class Journal:
@@ -38,17 +39,22 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._own_entry: str | None = None
 
     def latest(self) -> Entry:
         """The current state, after finishing a change that was stopped halfway."""
         if not (names := self._folder.glob("_journal-*")):
-            return Entry(-1, None, {})
+            return Entry(-1, None, {}, [])
         fields = json.loads(self._folder.read_text(names[-1]))
         renames = fields.pop("renames")
         if names[-1].endswith(_PENDING):
             self._carry_out(fields["version"], {old: new for old, new in renames.items() if self._folder.exists(old)})
         return Entry(**fields)
 
+    def finish_stopped_change(self) -> None:
+        if self._folder.glob(f"_journal-*.{_PENDING}"):
+            self.latest()
+
     @contextmanager
     def staging(self, label: str = "rows") -> Iterator[str]:
         """The name of a new hidden folder to write to. It is removed if the writing fails."""
@@ -77,10 +83,14 @@ class Journal:
         for name in (staged, *departures.values()):
             if _THIS_RUN in name:
                 self._folder.remove_own(name)
-        # Only the last entry is ever read, so the others move out of the way of the table's listing.
+        # Only the last entry is ever read.
         for name in earlier:
-            self._folder.create("_history")
-            self._folder.rename(name, f"_history/{name}")
+            if name == self._own_entry:
+                self._folder.remove_own(name)
+            else:
+                self._folder.create("_history")
+                self._folder.rename(name, f"_history/{name}")
+        self._own_entry = _entry_name(entry.version, _DONE)
 
     def _carry_out(self, version: int, renames: Mapping[str, str]) -> None:
         for parent in set(map(dirname, renames.values())) - {""}:

@@ -41,7 +41,7 @@ class KeyedTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows of all or some ``months``. Only the changes are shuffled."""
-        files = [file for file in self._stored.files() if months is None or file.month in months]
+        files = self._stored.files(months)
         settled = self._stored.read_files([file for file in files if file.is_distinct])
         if not (pending := [file for file in files if not file.is_distinct]):
             return _unstamp(settled)
@@ -59,12 +59,11 @@ class KeyedTable:
 
     def read_upserted(self) -> DataFrame:
         """The rows that the last upsert inserted or updated."""
-        return _unstamp(self._stored.read(since=self._stored.version()))
+        return _unstamp(self._stored.read(self.months_upserted(), since=self._stored.version()))
 
-    def months_upserted(self) -> set[str]:
+    def months_upserted(self) -> list[str] | None:
         """The months that the last upsert touched."""
-        last = self._stored.version()
-        return {file.month for file in self._stored.files() if file.version == last}
+        return self._stored.last_months()
 
     def next_version(self) -> int:
         return int(self._stored.last_batch(_WRITER) or -1) + 1
@@ -88,7 +87,8 @@ class KeyedTable:
             self._stored.append(_stamp(rows, version, delete), Receipt(_WRITER, str(version)))
 
     def _settle_crowded_months(self) -> None:
-        upserts = {(file.month, file.version) for file in self._stored.files() if not file.is_distinct}
+        files = self._stored.files(self.months_upserted())
+        upserts = {(file.month, file.version) for file in files if not file.is_distinct}
         parts = Counter(month for month, _ in upserts)
         if crowded := [month for month, count in parts.items() if count >= self.max_parts]:
             months = crowded if self._stored.months else None

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import reduce
 from hashlib import sha256
+from posixpath import basename
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from paxlake.functions.times import utc_month
 from paxlake.schema import EVENT_TIME
-from paxlake.sources.filesystem import Folder
+from paxlake.sources.filesystem import Folder, escape_glob
 from paxlake.sources.journal import RETIRED, Entry, Journal
 
 MONTH = "event_month"
@@ -66,7 +67,7 @@ class ParquetTable:
     """A folder whose visible files hold exactly the table's rows, partitioned by ``months`` if given.
 
     A change takes effect as a whole (see :mod:`paxlake.sources.journal`) and touches only the months it concerns.
-    Parquet files that another tool has put there are read too, and the next change files them under their months.
+    Parquet files that another tool has put there are read too, and are stored anew when it is next cleaned.
     Anything else in the folder raises ``ValueError``, as do rows with other columns than the table's.
     With a ``schema``, a table reads as empty before its first write.
     """
@@ -93,8 +94,12 @@ class ParquetTable:
     def has_stored(self, receipt: Receipt) -> bool:
         return self.last_batch(receipt.writer) == receipt.batch
 
-    def files(self) -> list[DataFile]:
-        return self._state()[1]
+    def last_months(self) -> list[str] | None:
+        """The months to which the last change added files; ``None`` if the table is not partitioned."""
+        return self._journal.latest().months if self.months else None
+
+    def files(self, months: Collection[str] | None = None) -> list[DataFile]:
+        return self._state(months)[1]
 
     def superseded(self) -> list[str]:
         """Replaced files that an earlier run or another tool wrote. No reader uses them any more."""
@@ -102,7 +107,7 @@ class ParquetTable:
 
     def read(self, months: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """The rows of all or some ``months``; ``since`` leaves out the files that earlier versions added."""
-        entry, files = self._state()
+        entry, files = self._state(months)
         if since:
             return self._scan(entry, [file for file in files if file.version is None or file.version >= since], months)
         return self._scan(entry, files, months, whole_folders=True)
@@ -123,14 +128,14 @@ class ParquetTable:
             self._check_fit(schema)
             # The rows are written first, because they may stem from the very files that are then taken over.
             staged = self._stage(rows, receipt, split_by)
-            self._commit(staged, schema, self._take_over()[0], receipt=receipt, distinct=distinct)
+            self._commit(staged, schema, self._take_over(months=())[0], receipt=receipt, distinct=distinct)
 
     def prepare(self, rows: DataFrame, receipt: Receipt) -> DataFrame:
         """Do the slow part of an :meth:`append` with this receipt, out of readers' sight, and give the stored rows."""
         if self.has_stored(receipt):
             return rows
         self._check_fit(rows.schema)
-        self._take_over()
+        self._take_over(months=())
         staged = f"{self.uri}/{self._stage(rows, receipt)}"
         return self.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{staged}/*")
 
@@ -146,7 +151,7 @@ class ParquetTable:
             entry, replaced = self._journal.latest()._replace(receipts={}), self._visible_paths()
         else:
             self._check_fit(rows.schema)
-            entry, files = self._take_over()
+            entry, files = self._take_over(months)
             replaced = [file.path for file in files if file.month in months]
         self._commit(self._stage(rows), rows.schema, entry, replaced, receipt, distinct)
 
@@ -154,7 +159,7 @@ class ParquetTable:
         self, change: Callable[[DataFrame], DataFrame], months: Collection[str] | None = None, distinct: bool = False
     ) -> None:
         """Replace all or some ``months`` by a function of their rows, which leaves each row in its month."""
-        entry, files = self._take_over()
+        entry, files = self._take_over(months)
         rows = change(self._scan(entry, files, months, whole_folders=True))
         replaced = [file.path for file in files if months is None or file.month in months]
         self._commit(self._stage(rows), rows.schema, entry, replaced, distinct=distinct)
@@ -164,14 +169,16 @@ class ParquetTable:
         if changed := {file.month for file in self._take_over()[1] if not file.is_distinct}:
             self.rewrite(DataFrame.distinct, changed if self.months else None, distinct=True)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 2) -> None:
+    def compact(
+        self, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 2, months: Collection[str] | None = None
+    ) -> None:
         """Merge files of under half ``target_bytes`` up to that size, in the months with ``min_files`` of them."""
-        entry, files = self._take_over()
+        entry, files = self._take_over(months)
         # Merged files are smaller than their parts together, so some may be worth merging again.
         while groups := list(self._merge_groups(files, target_bytes, min_files)):
             merged = [file for group in groups for file in group]
             numbers = [number for number, group in enumerate(groups) for _ in group]
-            plan = pa.table({"_file": [file.path.rpartition("/")[2] for file in merged], "_group": numbers})
+            plan = pa.table({"_file": [basename(file.path) for file in merged], "_group": numbers})
             rows = self.spark.read.schema(self._schema(entry)).parquet(*(f"{self.uri}/{file.path}" for file in merged))
             named = rows.withColumn("_file", F.col("_metadata.file_name"))
             grouped = named.join(self.spark.createDataFrame(plan), "_file")
@@ -179,7 +186,7 @@ class ParquetTable:
                 self._write(grouped.drop("_file").repartition(len(groups), "_group"), staged, "_group")
             is_distinct = all(file.is_distinct for file in merged)
             self._commit(staged, rows.schema, entry, [file.path for file in merged], distinct=is_distinct)
-            entry, files = self._state()
+            entry, files = self._state(months)
 
     def _merge_groups(self, files: Sequence[DataFile], target_bytes: int, min_files: int) -> Iterator[list[DataFile]]:
         by_month = defaultdict(list)
@@ -196,19 +203,27 @@ class ParquetTable:
                 room -= size
             yield from (group for group in groups if len(group) > 1)
 
-    def _visible_paths(self) -> list[str]:
-        paths, pattern = [], _VISIBLE
-        while names := self._folder.glob(pattern):
-            leaves = [name for name in names if "=" not in name.rpartition("/")[2]]
-            paths += leaves
-            if len(leaves) == len(names):
-                break
-            pattern = f"{_VISIBLE}=*/{pattern}"
+    def _visible_paths(self, months: Collection[str] | None = None) -> list[str]:
+        """All that lies in the folder and its partitions. The folders of other than these ``months`` are not listed."""
+
+        def is_wanted(partition: str) -> bool:
+            column, _, value = partition.partition("=")
+            return months is None or self.months is None or column != self.months.name or value in months
+
+        names = self._folder.glob(_VISIBLE)
+        paths = [name for name in names if "=" not in name]
+        partitions = [name for name in names if "=" in name and is_wanted(name)]
+        pattern = "{" + ",".join(map(escape_glob, partitions)) + "}"
+        while partitions:
+            names = self._folder.glob(f"{pattern}/{_VISIBLE}")
+            partitions = [name for name in names if "=" in basename(name)]
+            paths += [name for name in names if "=" not in basename(name)]
+            pattern += f"/{_VISIBLE}=*"
         return paths
 
-    def _state(self) -> tuple[Entry, list[DataFile]]:
+    def _state(self, months: Collection[str] | None = None) -> tuple[Entry, list[DataFile]]:
         entry, files = self._journal.latest(), []
-        for path in self._visible_paths():
+        for path in self._visible_paths(months if entry.schema else None):
             if (own := _OWN_FILE.fullmatch(path)) and int(own["version"]) <= entry.version:
                 files.append(DataFile(path, own["month"], int(own["version"]), own["kind"] == "distinct"))
             elif self._folder.is_file(path):
@@ -217,14 +232,14 @@ class ParquetTable:
                 raise ValueError(f"{self.uri} holds {path}, which is neither a Parquet file nor a partition")
         return entry, files
 
-    def _take_over(self) -> tuple[Entry, list[DataFile]]:
+    def _take_over(self, months: Collection[str] | None = None) -> tuple[Entry, list[DataFile]]:
         """The state once the rows of other tools' files have been stored anew."""
-        entry, files = self._state()
+        entry, files = self._state(months)
         if not (foreign := [file for file in files if file.version is None]):
             return entry, files
         rows = self._scan(entry, foreign)
         self._commit(self._stage(rows), rows.schema, entry, [file.path for file in foreign])
-        return self._state()
+        return self._state(months)
 
     def _check_fit(self, incoming: StructType) -> None:
         entry = self._journal.latest()
@@ -291,11 +306,12 @@ class ParquetTable:
         receipt: Receipt | None = None,
         distinct: bool = False,
     ) -> None:
-        entry = Entry(before.version + 1, schema.jsonValue(), before.receipts | dict([receipt] if receipt else []))
-        name = f"v{entry.version}-{'distinct' if distinct else 'rows'}"
+        name = f"v{before.version + 1}-{'distinct' if distinct else 'rows'}"
         written = next(filter(None, (self._folder.glob(f"{staged}/{'*=*/' * depth}part-*") for depth in range(3))), [])
         added = {
             path: f"{path.split('/')[1]}/{name}-{number}" if self.months else f"{name}-{number}"
             for number, path in enumerate(written)
         }
-        self._journal.commit(entry, staged, added, replaced)
+        receipts = before.receipts | dict([receipt] if receipt else [])
+        months = sorted({path.split("/")[0].partition("=")[2] for path in added.values()} - {""})
+        self._journal.commit(Entry(before.version + 1, schema.jsonValue(), receipts, months), staged, added, replaced)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paxlake.sources.filesystem import Folder
+from paxlake.sources.journal import Journal
 from paxlake.sources.parquet_table import MONTH, Months, ParquetTable
 
 
 def read_table(spark: SparkSession, uri: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan a stored table. Giving the schema saves the job that reads it from a file footer."""
+    Journal(Folder(spark, uri)).finish_stopped_change()
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(uri)
 

@@ -178,4 +178,4 @@ class LateEnvelopeRouter(StreamJob):
 def _append(table: ParquetTable, rows: DataFrame, receipt: Receipt) -> None:
     """Store a batch once, and keep a long-running stream from piling up small files."""
     table.append(rows, receipt)
-    table.compact(min_files=MAX_SMALL_FILES)
+    table.compact(min_files=MAX_SMALL_FILES, months=table.last_months())
