@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -19,7 +20,6 @@ THRESHOLD = 0.3
 _STEM_LENGTHS = range(3, 9)
 _MIN_STEM_SHARE = 0.01
 _MIN_STEM_PRECISION = 0.75
-_MIN_STEM_GAIN = 3
 _MAX_CANDIDATE_STEMS = 2000
 _SKETCH_WORDS = 4
 _PRIOR_STRENGTH = 0.1
@@ -59,9 +59,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     toxic counts. Unless there are examples of both kinds, the default model is returned.
     """
     examples = _examples(docs, labels, max_examples)
-    if examples.select("toxic").distinct().count() < 2:
+    sizes = [kind["count"] for kind in examples.groupBy("toxic").count().collect()]
+    if len(sizes) < 2:
         return ToxicityModel()
-    stems = _learn_stems(examples)
+    # The more examples there are, the more of them share some stem by chance.
+    stems = _learn_stems(examples, min_gain=max(2, round(math.log10(sum(sizes)))))
     assessed = examples.select("toxic", _assess(ToxicityModel(stems))["features"].alias("features"))
     toxic, features = map(np.array, zip(*sorted(assessed.collect())))
     return ToxicityModel(stems, _fit_coefficients(features, toxic))
@@ -97,14 +99,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return store(alike.agg(F.min(F.struct("doc_id", "text")).alias("one")).select("toxic", "one.*"), "examples")
 
 
-def _learn_stems(examples: DataFrame) -> dict[str, float]:
+def _learn_stems(examples: DataFrame, min_gain: int) -> dict[str, float]:
     """Beginnings of words on which toxic texts dwell and others do not, for the texts that the seed words miss.
 
-    Stems are taken greedily, each for the toxic texts that no earlier one explains, and weighted by their precision.
+    Stems are taken greedily, each for ``min_gain`` toxic texts that no earlier one explains, and weighted by precision.
     """
     stems = map_texts("text", lambda bodies: map(_frequent_stems, bodies), "array<string>")
-    scored = examples.withColumn("score", _assess(ToxicityModel())["score"])
-    unexplained = scored.where((F.col("toxic") == 0) | (F.col("score") < THRESHOLD))
+    missed = examples.where("toxic = 1").where(F.size(_assess(ToxicityModel())["clauses"]) == 0)
+    unexplained = missed.union(examples.where("toxic = 0"))
     uses = unexplained.select("doc_id", "toxic", stems.alias("stems")).withColumn("stem", F.explode("stems"))
     counts = uses.groupBy("stem").agg(
         F.collect_list(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("toxic_ids"),
@@ -112,7 +114,7 @@ def _learn_stems(examples: DataFrame) -> dict[str, float]:
         F.avg("toxic").alias("precision"),
     )
     support = F.size("toxic_ids") - F.col("clean")
-    telling = counts.where((support >= _MIN_STEM_GAIN) & (F.col("precision") >= _MIN_STEM_PRECISION))
+    telling = counts.where((support >= min_gain) & (F.col("precision") >= _MIN_STEM_PRECISION))
     candidates = {row.stem: row for row in telling.orderBy(support.desc(), "stem").take(_MAX_CANDIDATE_STEMS)}
 
     learned, open_ids = {}, {stem: set(row.toxic_ids) for stem, row in candidates.items()}
@@ -120,7 +122,7 @@ def _learn_stems(examples: DataFrame) -> dict[str, float]:
         best = max(open_ids, key=lambda stem: (len(open_ids[stem]) - candidates[stem].clean, len(stem), stem))
         learned[best] = candidates[best].precision
         left = {stem: ids - open_ids[best] for stem, ids in open_ids.items()}
-        open_ids = {stem: ids for stem, ids in left.items() if len(ids) - candidates[stem].clean >= _MIN_STEM_GAIN}
+        open_ids = {stem: ids for stem, ids in left.items() if len(ids) - candidates[stem].clean >= min_gain}
     return learned
 
 
