@@ -6,6 +6,8 @@ All but the last give the documents' own columns. Their operators say how nulls,
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paxlake.llm.corpus import Corpus
@@ -13,8 +15,10 @@ from paxlake.llm.decontamination import drop_contaminated
 from paxlake.llm.mixing import mix_sources
 from paxlake.llm.secret_scan import redact_secrets
 from paxlake.llm.simhash import drop_near_duplicates
-from paxlake.llm.tasks import store
 from paxlake.llm.toxicity import drop_toxic, fit_toxicity
+from paxlake.session import build_session
+from paxlake.sources.parquet_table import ParquetTable
+from paxlake.sources.scratch import scratch_scope, scratch_uri
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +55,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mixture of a corpus. Each stage is written to the shared scratch folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The training mixture of a corpus. Each stage is written as Parquet, and the next reads it from there.
+
+    The tables go to the shared scratch folder, or below ``output``. A run on an ``output`` that has finished stages
+    goes on from the last of them, so give each corpus a folder of its own.
+    """
+    output = output or scratch_uri(spark, "pipeline")
     docs = Corpus(spark, sf_dir).documents
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        table = ParquetTable(spark, f"{output}/{number}_{name}")
+        if not table.exists():
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into a training mixture.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus, options.output)
