@@ -49,6 +49,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert mixture == {None: prose(9, 50), 2: STORY, 5: f"{prose(5, 50)} password=<SECRET>", 6: prose(6, 50)}
 
 
+def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def keep_odd(spark, docs, folder):
+        return docs.where("doc_id % 2 = 1")
+
+    def fail(spark, docs, folder):
+        raise InterruptedError
+
+    folder, output = write_corpus(spark, tmp_path / "in", documents(spark, "abcd")), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_odd), ("second", fail)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", keep_odd)])
+    assert sorted(row.text for row in corpus_pipeline.run(spark, folder, output).collect()) == ["b", "d"]
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []))).collect() == []
 
