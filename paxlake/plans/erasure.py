@@ -14,6 +14,8 @@ from paxlake.operators.joins import join_summary
 from paxlake.plans.gold import GoldRules, build_gold
 from paxlake.plans.layers import Lake
 from paxlake.schema import EVENT_TIME, LINE_JSON, PASSENGER_LIST, RECORD_JSON
+from paxlake.sources.filesystem import Folder
+from paxlake.sources.journal import STAGED
 from paxlake.sources.parquet_table import ParquetTable
 from paxlake.sources.scratch import materialize
 from paxlake.sources.tables import overwrite_table, run_together
@@ -32,8 +34,8 @@ def erase_customers(lake: Lake, customers: DataFrame, airports: DataFrame, rules
     loses a passenger also loses its copy as JSON text. Corrupt lines name no customer and are not searched.
 
     The ids are noted in the lake until all is done, so the next call completes an erasure that was stopped.
-    Returns the replaced files that earlier runs wrote. The library does not remove those, and the erasure is only
-    complete once the caller has.
+    Returns what earlier runs have left: replaced files and unfinished writes. The library does not remove those, and
+    the erasure is only complete once the caller has.
     """
     crids = customers.select("crid").where(is_customer())
     linked = _appearances(lake).where(is_filled("uci")).join(crids, "crid", "semi").select("crid", "uci")
@@ -52,7 +54,9 @@ def erase_customers(lake: Lake, customers: DataFrame, airports: DataFrame, rules
         seats.replace(seats.read().limit(0))
     overwrite_table(build_gold(lake.read_silver(rules.months), airports, rules), lake.gold_uri)
     noted.replace(doomed.limit(0))
-    return lake.superseded()
+    root = Folder(lake.spark, lake.root)
+    unfinished = [f"{lake.root}/{name}" for tables in ("*", "*/*") for name in root.glob(f"{tables}/{STAGED}-*")]
+    return lake.superseded() + unfinished
 
 
 def _nested_tables(lake: Lake) -> list[tuple[ParquetTable, str]]:

@@ -18,7 +18,7 @@ from uuid import uuid4
 
 from paxlake.sources.filesystem import Folder
 
-RETIRED = "_retired"
+STAGED, RETIRED = "_staged", "_retired"
 
 _PENDING, _DONE = "pending", "done"
 # Marks the names of the files and folders that this run makes.
@@ -58,7 +58,7 @@ class Journal:
     @contextmanager
     def staging(self, label: str = "rows") -> Iterator[str]:
         """The name of a new hidden folder to write to. It is removed if the writing fails."""
-        name = f"_staged-{label}-{_THIS_RUN}-{uuid4().hex[:8]}"
+        name = f"{STAGED}-{label}-{_THIS_RUN}-{uuid4().hex[:8]}"
         try:
             yield name
         except Exception:
@@ -67,7 +67,7 @@ class Journal:
 
     def find_staged(self, label: str) -> str | None:
         """A staging folder with this label that was written in full, by this run or an earlier one."""
-        return next(map(dirname, self._folder.glob(f"_staged-{label}-*/_SUCCESS")), None)
+        return next(map(dirname, self._folder.glob(f"{STAGED}-{label}-*/_SUCCESS")), None)
 
     def commit(self, entry: Entry, staged: str, added: Mapping[str, str], replaced: Sequence[str]) -> None:
         """Make ``entry`` the state. ``added`` maps the files in ``staged`` to the beginnings of their final paths."""
