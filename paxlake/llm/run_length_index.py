@@ -7,6 +7,8 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+_KEY_BITS = 63
+
 
 class RunLengthIndex:
     """An index of some byte strings that keeps a few numbers per run of the transform, and none per byte.
@@ -44,38 +46,47 @@ class RunLengthIndex:
         All strings are streamed through the index side by side, from their ends. The best match is always in
         a neighbouring row: inside a run it grows by one symbol, and at a run's end it is taken from the samples.
         """
-        statistics = np.zeros(self.ends[-1] + 1, np.int32)
+        rows, runs = self._walk()
+        positions = np.arange(len(rows))
+        reaches = []
+        for edge_rows, samples in ((self.first_rows, self.match_above), (self.last_rows, self.match_below)):
+            # A match that grows at its front keeps its end, so that is carried back from the last sample met.
+            match_ends = np.where(rows == edge_rows[runs], positions + samples[runs], len(rows))
+            match_ends[self.ends] = self.ends
+            reaches.append(np.minimum.accumulate(match_ends[::-1])[::-1])
+        return np.maximum(*reaches) - positions
+
+    def _walk(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, the row and the run of the transform at which streaming reads its symbol."""
+        visited_rows, visited_runs = np.zeros((2, self.ends[-1] + 1), np.intp)
         rows = np.argsort(-self.lengths, kind="stable")
-        ends, lengths = self.ends[rows], self.lengths[rows]
-        above = below = np.zeros(len(rows), np.int32)
-        for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])), 1):
-            rows = rows[:unfinished]
-            runs = self.last_rows.searchsorted(rows)
-            above = np.where(rows == self.first_rows[runs], self.match_above[runs], above[:unfinished] + 1)
-            below = np.where(rows == self.last_rows[runs], self.match_below[runs], below[:unfinished] + 1)
-            statistics[ends[:unfinished] - step] = np.maximum(above, below)
-            rows = rows + self.shifts[runs]
-        return statistics
+        positions, lengths = self.ends[rows], self.lengths[rows]
+        for unfinished in np.searchsorted(-lengths, -np.arange(lengths[0])).tolist():
+            rows, positions = rows[:unfinished], positions[:unfinished] - 1
+            visited_rows[positions] = rows
+            visited_runs[positions] = runs = self.last_rows.searchsorted(rows)
+            rows += self.shifts[runs]
+        return visited_rows, visited_runs
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling. The last symbol must be unique."""
-    bits = max(int(symbols.max()).bit_length(), 1)
-    depth = 63 // bits
+    symbol_bits, row_bits = max(int(symbols.max()).bit_length(), 1), len(symbols).bit_length()
+    depth = (_KEY_BITS - row_bits) // symbol_bits
     keys = np.zeros(len(symbols), np.int64)
     for offset in range(depth):
-        keys <<= bits
+        keys <<= symbol_bits
         keys[: len(symbols[offset:])] |= symbols[offset:]
 
     ranks = np.empty(len(symbols), np.int32)
     suffixes = rows = np.arange(len(symbols))
     while rows.size:
-        order = np.argsort(keys)
-        suffixes, opens_group = suffixes[order], _differs_from_previous(keys[order])
+        keys, suffixes = _sort_together(keys, suffixes, row_bits)
+        opens_group = _differs_from_previous(keys)
         ranks[suffixes] = groups = np.maximum.accumulate(rows * opens_group)
         tied = np.flatnonzero(~(opens_group & np.append(opens_group[1:], True)))
         suffixes, rows = suffixes[tied], rows[tied]
-        keys = groups[tied] << 32 | ranks[suffixes + depth]
+        keys = groups[tied] << row_bits | ranks[depth:][suffixes]
         depth *= 2
 
     ordered = np.empty_like(ranks)
@@ -83,6 +94,16 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return ordered
 
 
+def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of the keys. Where a key and its value fit in one number, that sorts several times faster."""
+    if int(keys.max()).bit_length() + value_bits > _KEY_BITS:
+        order = np.argsort(keys)
+        return keys[order], values[order]
+    packed = keys << value_bits | values
+    packed.sort()
+    return packed >> value_bits, packed & (1 << value_bits) - 1
+
+
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])
 

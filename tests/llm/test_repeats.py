@@ -74,6 +74,12 @@ def test_the_index_gives_the_longest_match_elsewhere(strings):
     assert RunLengthIndex(strings).matching_statistics().tolist() == expected
 
 
+def test_a_shard_of_several_megabytes():
+    noise = random.Random(0).randbytes(2_200_000)
+    index = RunLengthIndex([*(noise[at : at + 1000] for at in range(0, len(noise), 1000)), noise[10:40]])
+    assert index.matching_statistics()[10:30].tolist() == list(range(30, 10, -1))
+
+
 def test_copies_add_almost_no_runs_to_the_index():
     text = prose(0, 300).encode()
     assert len(RunLengthIndex([text] * 20).first_rows) <= len(RunLengthIndex([text]).first_rows) + 20
