@@ -7,7 +7,8 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from paxlake.llm.edit_lsh import Walks, passage_distance, walks_for_recall
 from paxlake.llm.passages import merge_spans
-from paxlake.llm.tasks import map_texts, store
-from paxlake.llm.text import plain_words, utf8, word_codes
+from paxlake.llm.tasks import map_rows, map_texts, store
+from paxlake.llm.text import content_key, plain_words, utf8, word_codes
 
 _MAX_PART_WORDS = 64
 _PAIR_SLOT_BITS = 20
@@ -56,7 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     A window of each item length is laid on every word of a text. Windows are hashed by random walks (see
     :mod:`paxlake.llm.edit_lsh`), and those that collide with an item are verified, so no false leak is reported.
 
-    The corpus is never shuffled. The benchmark is broadcast in blocks of about ``rules.block_bytes``, one per pass.
+    The benchmark is broadcast in blocks of about ``rules.block_bytes``, and the corpus is read once for each. It is
+    never copied: a pass stores only the leaks it finds, and those of all passes are joined to the texts in the last.
+
     Null and empty texts hold no leak, nor are they one. Null ids are passed on, repeated documents stay repeated and
     repeated items count once. Further columns are ignored.
     """
@@ -69,21 +72,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    items = store(benchmark.select(F.col("item_id").cast("long"), utf8().alias("body")).distinct(), "items")
-    blocks = math.ceil((items.agg(F.sum(F.length("body") + 8)).first()[0] or 0) / rules.block_bytes)
+    *earlier, last = _blocks(benchmark, rules)
+    rows, leaks = docs.select(F.struct("*").alias("row")), _search(last, rules)
+    if earlier:
+        rows = rows.withColumn("key", content_key(utf8("row.text")))
+        rows = rows.join(_stored_leaks(rows, earlier, rules), "key", "left")
+        leaks = F.array_union(F.coalesce("leaks", F.array()), leaks)
+    return rows.select("row", F.sort_array(leaks).alias("leaks"))
+
+
+def _blocks(benchmark: DataFrame, rules: LeakRules) -> list[DataFrame]:
+    """The ``item_id`` and plain ``words`` of all parts. Items are cut first, so that a long one fills many blocks."""
+
+    def cut(items: Iterator[tuple]) -> Iterator[tuple]:
+        for item_id, body in items:
+            if len(words := plain_words(body)) >= rules.min_item_words:
+                cuts = np.linspace(0, len(words), math.ceil(len(words) / _MAX_PART_WORDS) + 1).astype(int).tolist()
+                yield from ((item_id, b" ".join(words[start:end])) for start, end in pairwise(cuts))
+
+    items = benchmark.select(F.col("item_id").cast("long"), utf8().alias("body"))
+    parts = store(map_rows(items, cut, "item_id long, words binary").distinct(), "parts")
+    count = math.ceil((parts.agg(F.sum(F.length("words") + 8)).first()[0] or 1) / rules.block_bytes)
+    return [parts.where(F.pmod(F.xxhash64("item_id", "words"), count) == block) for block in range(count)]
+
 
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for block in range(blocks):
-        if block:
-            # Ending the pass here leaves a task only one block to hold.
-            rows = store(rows, "searched")
-        found = _search(items.where(F.pmod(F.xxhash64("item_id", "body"), blocks) == block), rules)
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+def _stored_leaks(rows: DataFrame, blocks: Sequence[DataFrame], rules: LeakRules) -> DataFrame:
+    """The ``leaks`` under the ``key`` of each text that has any. With a pass for each, a task holds just one block."""
+    passes = (store(rows.select("key", F.explode(_search(block, rules)).alias("leak")), "leaks") for block in blocks)
+    return store(reduce(DataFrame.union, passes).groupBy("key").agg(F.collect_set("leak").alias("leaks")), "leaks")
 
 
-def _search(items: DataFrame, rules: LeakRules) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(tuple(_index(items.collect(), rules)))
+def _search(block: DataFrame, rules: LeakRules) -> Column:
+    shared = block.sparkSession.sparkContext.broadcast(tuple(_index(block.collect(), rules)))
     return map_texts("row.text", lambda bodies: _ItemIndex(*shared.value).leaks(bodies, rules), _LEAKS)
 
 
@@ -132,14 +152,10 @@ class _ItemIndex(NamedTuple):
                 yield from set(zip(windows.tolist(), owners[_ranges(first, beyond)].tolist()))
 
 
-def _index(items: Sequence[tuple], rules: LeakRules) -> _ItemIndex:
-    parts, by_length = [], defaultdict(list)
-    for item_id, body in items:
-        if len(words := plain_words(body)) >= rules.min_item_words:
-            cuts = np.linspace(0, len(words), math.ceil(len(words) / _MAX_PART_WORDS) + 1).astype(int).tolist()
-            for start, end in zip(cuts, cuts[1:]):
-                by_length[end - start].append(len(parts))
-                parts.append((item_id, words[start:end]))
+def _index(block: Sequence[tuple], rules: LeakRules) -> _ItemIndex:
+    parts, by_length = [(item_id, bytes(words).split()) for item_id, words in block], defaultdict(list)
+    for number, (_, words) in enumerate(parts):
+        by_length[len(words)].append(number)
 
     index = _ItemIndex(parts, {}, np.zeros(1 << _PAIR_SLOT_BITS, np.uint64))
     for length, numbers in by_length.items():
