@@ -2,15 +2,18 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from paxlake.llm import queries
+from paxlake.llm import decontamination, queries
 from paxlake.llm.corpus import Corpus
 from paxlake.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 from paxlake.llm.edit_lsh import Walks, passage_distance
+from paxlake.sources.scratch import scratch_scope, scratch_uri
 from tests.llm.corpora import by_id, documents, frame, prose
 
 ITEMS = "item_id long, text string"
@@ -83,9 +86,29 @@ def test_odd_documents_and_items_in_several_blocks(spark):
     for rules, partitions in ((LeakRules(), 1), (LeakRules(block_bytes=500), 10)):
         found = find_leaks(docs.repartition(partitions).sortWithinPartitions("doc_id"), benchmark, rules).collect()
         assert Counter((row.doc_id, *row.leaks) for row in found) == Counter((case[0], *case[2]) for case in cases)
-    assert Counter(drop_contaminated(docs, benchmark).collect()) == Counter(
-        documents(spark, texts[4:], ids[4:]).collect()
-    )
+        kept = drop_contaminated(docs, benchmark, rules)
+        assert Counter(kept.collect()) == Counter(documents(spark, texts[4:], ids[4:]).collect())
+
+
+def test_a_long_item_fills_several_blocks_and_no_pass_copies_the_corpus(spark, monkeypatch):
+    block_sizes, index = [], decontamination._index
+
+    def measured(block, rules):
+        block_sizes.append(sum(len(words) for _, words in block))
+        return index(block, rules)
+
+    monkeypatch.setattr(decontamination, "_index", measured)
+    book = prose("book", 6400).split()
+    texts = [" ".join(book), " ".join(book[640:704]), *(prose(seed, 20_000) for seed in range(30))]
+    benchmark = frame(spark, [(7, texts[0])], ITEMS)
+    with scratch_scope(spark):
+        found = find_leaks(documents(spark, texts), benchmark, LeakRules(block_bytes=10_000)).collect()
+        scratch = Path(urlparse(scratch_uri(spark, "unused")).path).parent
+        stored_bytes = sum(path.stat().st_size for path in scratch.rglob("*.parquet"))
+
+    assert {row.doc_id: row.leaks for row in found if row.leaks} == {0: [(7, 0, 64)], 1: [(7, 0, 64)]}
+    assert len(block_sizes) == 4 and max(block_sizes) < 15_000
+    assert 0 < stored_bytes < sum(map(len, texts)) / 20
 
 
 def test_empty_tables(spark):
