@@ -10,17 +10,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
 
 from paxlake.llm.transducers import Arc, Transducer
 
-WORD, MATCH, QUOTE = "word", "match", "quote"
+WORD, MATCH, QUOTE, PAUSE, CONTRAST, WRITER = "word", "match", "quote", "pause", "contrast", "writer"
 NEGATION, SAYING, ADDRESSEE, OTHERS, TARGET = "negation", "saying", "addressee", "others", "target"
 INSULT, INTENT, HARM, PERISH = "insult", "intent", "harm", "perish"
 _ABUSIVE = (INSULT, HARM, PERISH)
-_SYMBOLS = (WORD, MATCH, QUOTE, NEGATION, SAYING, ADDRESSEE, OTHERS, TARGET, INTENT, *_ABUSIVE)
+_SCOPING = (QUOTE, PAUSE, CONTRAST, WRITER, NEGATION, SAYING)
+_SYMBOLS = (WORD, MATCH, ADDRESSEE, OTHERS, TARGET, INTENT, *_SCOPING, *_ABUSIVE)
 
 # English words by class and weight. Insults that also have a harmless meaning weigh less.
 SEED_WORDS = (
@@ -35,6 +37,10 @@ SEED_WORDS = (
     (OTHERS, 1.0, "he he's her him people she she's them they they're"),
     (NEGATION, 1.0, "ain't aren't can't didn't doesn't don't isn't never no nobody not wasn't weren't won't wouldn't"),
     (SAYING, 1.0, "according alleged called claimed claims quoted reported said says shouted told wrote yelled"),
+    (WRITER, 1.0, "i i've we we've"),
+    (CONTRAST, 1.0, "although but however whereas"),
+    (PAUSE, 1.0, ", :"),
+    (QUOTE, 1.0, '"'),
 )
 
 # Patterns and their weights. A number stands for up to that many words of any kind.
@@ -47,9 +53,10 @@ THREATS = {
 }
 _NEGATION_REACH, _NEGATED, _REPORTED, _ABOUT_OTHERS = 3, 0.1, 0.25, 0.6
 
-_CLAUSE = re.compile(r"[^.!?;\n]+|\n")
+_CLAUSE = re.compile(r"[^.!?;]+")
 _QUOTATION_MARK = re.compile('["“”„«»]')
-_TOKEN = re.compile(r"""\w+(?:'\w+)?|\"""")
+_WORD = re.compile(r"\w+(?:'\w+)?")
+_TOKEN = re.compile(f'{_WORD.pattern}|[",:]')
 _PLAIN = {WORD: 1.0}
 
 
@@ -58,9 +65,9 @@ class Clause(NamedTuple):
     weight: float
 
 
-def tokens(text: str) -> list[str]:
-    """The words and quotation marks that the grammar reads."""
-    return _TOKEN.findall(_normalized(text))
+def words_of(text: str) -> list[str]:
+    """The words of a text as the grammar reads them."""
+    return _WORD.findall(_normalized(text))
 
 
 class Grammar:
@@ -72,7 +79,6 @@ class Grammar:
         self._stems = dict(stems or {})
         self._stem_lengths = sorted({len(stem) for stem in self._stems}, reverse=True)
         self._words = {word: (kind, weight) for kind, weight, words in SEED_WORDS for word in words.split()}
-        self._words['"'] = (QUOTE, 1.0)
 
         # Every pattern has an abusive word, so a clause without one need not be read.
         self._cues = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -81,19 +87,16 @@ class Grammar:
         self._cues.make_automaton()
 
     def matched_clauses(self, text: str) -> Iterator[Clause]:
-        """The clauses of a text in which a pattern matches. A quotation may span clauses, but not lines."""
+        """The clauses of a text in which a pattern matches. A quotation may span clauses, but must end in its line."""
         text = _normalized(text)
         if not self._has_cue(text):
             return
-        number, is_quoted = 0, False
-        for clause in _CLAUSE.findall(text):
-            if clause == "\n":
-                is_quoted = False
-                continue
+        clauses = (clause for line in text.split("\n") for clause in _CLAUSE.findall(_without_stray_mark(line)))
+        is_quoted = False
+        for number, clause in enumerate(clauses):
             if self._has_cue(clause):
                 if weight := self._machine.weigh(map(self._read, _TOKEN.findall('"' * is_quoted + clause))):
                     yield Clause(number, weight)
-            number += 1
             is_quoted ^= clause.count('"') % 2 == 1
 
     def _has_cue(self, text: str) -> bool:
@@ -113,30 +116,39 @@ def _normalized(text: str) -> str:
     return _QUOTATION_MARK.sub('"', text.lower().replace("’", "'"))
 
 
+def _without_stray_mark(line: str) -> str:
+    return " ".join(line.rsplit('"', 1)) if line.count('"') % 2 else line
+
+
 def _negation() -> Transducer:
-    """The state is the number of words that the last negation still reaches."""
+    """The state is the number of words that the last negation still reaches. A pause or a contrast ends its reach."""
     scopes = range(_NEGATION_REACH + 1)
     arcs = [Arc(scope, NEGATION, WORD, _NEGATION_REACH) for scope in scopes]
+    arcs += [Arc(scope, symbol, symbol, 0) for scope in scopes for symbol in (PAUSE, CONTRAST)]
     arcs += [
         Arc(scope, symbol, symbol, max(scope - 1, 0), _NEGATED if scope and symbol in _ABUSIVE else 1.0)
         for scope in scopes
         for symbol in _SYMBOLS
-        if symbol != NEGATION
+        if symbol not in (NEGATION, PAUSE, CONTRAST)
     ]
     return Transducer(0, arcs, scopes)
 
 
 def _reported_speech() -> Transducer:
-    """What follows a verb of saying, or stands in quotation marks, is not the writer's own voice."""
-    voices = ("own", "reported", "quoted")
-    arcs = [Arc(voice, QUOTE, WORD, "own" if voice == "quoted" else "quoted") for voice in voices]
-    arcs += [Arc(voice, SAYING, WORD, "quoted" if voice == "quoted" else "reported") for voice in voices]
-    arcs += [
-        Arc(voice, symbol, symbol, voice, _REPORTED if voice != "own" and symbol in _ABUSIVE else 1.0)
-        for voice in voices
-        for symbol in _SYMBOLS
-        if symbol not in (QUOTE, SAYING)
-    ]
+    """What stands in quotation marks is not the writer's own voice, nor is what others say, up to a contrast."""
+    # Per voice, the one that each symbol leads to. A symbol that is not listed leads where a plain word does.
+    voices = {
+        "own": {WORD: "own", QUOTE: "quoted", SAYING: "reported", WRITER: "first person"},
+        "first person": {WORD: "own", QUOTE: "quoted"},
+        "reported": {WORD: "reported", QUOTE: "quoted", CONTRAST: "own"},
+        "quoted": {WORD: "quoted", QUOTE: "own"},
+    }
+    arcs = []
+    for (voice, moves), symbol in product(voices.items(), _SYMBOLS):
+        # A verb of saying stays one, so that no pattern reaches across it and takes the speaker for the target.
+        written = WORD if symbol in (QUOTE, WRITER, CONTRAST) else symbol
+        weight = _REPORTED if voice in ("reported", "quoted") and symbol in _ABUSIVE else 1.0
+        arcs.append(Arc(voice, symbol, written, moves.get(symbol, moves[WORD]), weight))
     return Transducer("own", arcs, voices)
 
 
@@ -156,11 +168,12 @@ def _patterns(patterns: Mapping[tuple, float]) -> Transducer:
             waiting = [(pattern, step, skipped) for skipped in range(gap + 1)]
             arcs += [Arc(source, symbol, WORD, waiting[0]) for source in sources]
             arcs += [Arc(source, WORD, WORD, target) for source, target in zip(waiting, waiting[1:])]
+            arcs += [Arc(state, PAUSE, PAUSE, state) for state in waiting]
             sources = waiting
         arcs += [Arc(source, pattern[-1], MATCH, "outside", weight) for source in sources]
     return Transducer("outside", arcs, ["outside"])
 
 
 def _single_match() -> Transducer:
-    arcs = [Arc(state, WORD, WORD, state) for state in ("before", "after")]
+    arcs = [Arc(state, symbol, symbol, state) for state in ("before", "after") for symbol in (WORD, PAUSE, SAYING)]
     return Transducer("before", [*arcs, Arc("before", MATCH, MATCH, "after")], ["after"])

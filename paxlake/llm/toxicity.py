@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxlake.llm.abuse_grammar import Grammar, tokens
+from paxlake.llm.abuse_grammar import Grammar, words_of
 from paxlake.llm.tasks import map_texts, store
 from paxlake.llm.text import word_codes
 
@@ -20,7 +20,6 @@ THRESHOLD = 0.3
 _STEM_LENGTHS = range(3, 9)
 _MIN_STEM_SHARE = 0.01
 _MIN_STEM_PRECISION = 0.75
-_MAX_CANDIDATE_STEMS = 2000
 _SKETCH_WORDS = 4
 _PRIOR_STRENGTH = 0.1
 _FIT_STEPS = 50
@@ -52,9 +51,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshol
     return docs.where(_assess(model)["score"] < threshold)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_stems: int = 2000
+) -> ToxicityModel:
     """Learn stems and coefficients from at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
+    The stems are picked among the ``max_stems`` that these examples support best, which bounds the model's size.
+
     ``labels`` has ``doc_id`` and ``toxic``. Labels with a null in either are ignored, and of contradicting ones the
     toxic counts. Unless there are examples of both kinds, the default model is returned.
     """
@@ -63,7 +66,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     if len(sizes) < 2:
         return ToxicityModel()
     # The more examples there are, the more of them share some stem by chance.
-    stems = _learn_stems(examples, min_gain=max(2, round(math.log10(sum(sizes)))))
+    stems = _learn_stems(examples, max_stems, min_gain=max(2, round(math.log10(sum(sizes)))))
     assessed = examples.select("toxic", _assess(ToxicityModel(stems))["features"].alias("features"))
     toxic, features = map(np.array, zip(*sorted(assessed.collect())))
     return ToxicityModel(stems, _fit_coefficients(features, toxic))
@@ -99,7 +102,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return store(alike.agg(F.min(F.struct("doc_id", "text")).alias("one")).select("toxic", "one.*"), "examples")
 
 
-def _learn_stems(examples: DataFrame, min_gain: int) -> dict[str, float]:
+def _learn_stems(examples: DataFrame, max_stems: int, min_gain: int) -> dict[str, float]:
     """Beginnings of words on which toxic texts dwell and others do not, for the texts that the seed words miss.
 
     Stems are taken greedily, each for ``min_gain`` toxic texts that no earlier one explains, and weighted by precision.
@@ -115,7 +118,7 @@ def _learn_stems(examples: DataFrame, min_gain: int) -> dict[str, float]:
     )
     support = F.size("toxic_ids") - F.col("clean")
     telling = counts.where((support >= min_gain) & (F.col("precision") >= _MIN_STEM_PRECISION))
-    candidates = {row.stem: row for row in telling.orderBy(support.desc(), "stem").take(_MAX_CANDIDATE_STEMS)}
+    candidates = {row.stem: row for row in telling.orderBy(support.desc(), "stem").take(max_stems)}
 
     learned, open_ids = {}, {stem: set(row.toxic_ids) for stem, row in candidates.items()}
     while open_ids:
@@ -127,7 +130,7 @@ def _learn_stems(examples: DataFrame, min_gain: int) -> dict[str, float]:
 
 
 def _frequent_stems(body: bytes) -> list[str]:
-    words = tokens(body.decode(errors="replace"))
+    words = words_of(body.decode(errors="replace"))
     needed, stems = _MIN_STEM_SHARE * len(words), []
     for length in _STEM_LENGTHS:
         counts = Counter([word[:length] for word in words if len(word) >= length])

@@ -40,6 +40,16 @@ def test_composition_multiplies_along_paths_and_adds_over_them():
         ('an open " mark\nyou are an idiot', 2),
         ("Thank you. What an idiot", 0.5),
         ("Not now. You are an idiot", 2),
+        ("No, you idiot", 2),
+        ("You, sir, are an idiot", 2),
+        ("not smart but stupid", 0.8 * 0.5),
+        ("I said you are an idiot", 2),
+        ("I was told you are an idiot", 0.25 * 2),
+        ("she wrote: you are an idiot", 0.25 * 2),
+        ("she claims I said you are an idiot", 0.25 * 2),
+        ("she said hello but you are an idiot", 2),
+        ('"Nice, but you are an idiot"', 0.25 * 2),
+        ('A 5" disk? You are an idiot', 2),
         ("I will kill you", 2 + 1.5),
         ("I will never kill you", 0.1 * 3.5),
         ("you should die", 2),
