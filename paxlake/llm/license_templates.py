@@ -59,7 +59,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
 
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "permissive", _MIT),
     Template("MIT", "permissive", "Released under the MIT License", ("MIT License",)),
     Template("ISC", "permissive", _ISC),
@@ -80,5 +80,13 @@ TEMPLATES = (
     ),
     Template("CC0-1.0", "public domain", "CC0 1.0 Universal Public Domain Dedication", ("CC0",)),
     Template("Unlicense", "public domain", "This is free and unencumbered software released into the public domain"),
+)
+
+# In source files, a tag with the licence's name often takes the place of its notice.
+_TAGS = {f"SPDX-License-Identifier: {notice.license}": notice for notice in _NOTICES}
+
+TEMPLATES = (
+    *_NOTICES,
+    *(notice._replace(text=tag, marks=(tag,)) for tag, notice in _TAGS.items()),
     Template("All-Rights-Reserved", "restricted", "All rights reserved", ("All rights reserved",)),
 )

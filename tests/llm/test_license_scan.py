@@ -75,6 +75,15 @@ def test_edited_repeated_and_adjacent_notices(spark):
     ]
 
 
+def test_tags_in_source_files_name_their_licence(spark):
+    texts = [
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main(void);",
+        "# SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+        "# SPDX-License-Identifier: LicenseRef-Unknown, written at MIT",
+    ]
+    assert licenses_of(spark, texts) == [{"GPL-2.0": 1.0}, {"CC-BY-NC-SA-4.0": 1.0}, {}]
+
+
 def test_odd_rows_state_nothing(spark):
     found = find_licenses(documents(spark, [None, "", "", "..."], [None, 1, 1, 2])).collect()
     assert Counter((row.doc_id, len(row.licenses)) for row in found) == Counter([(None, 0), (1, 0), (1, 0), (2, 0)])
