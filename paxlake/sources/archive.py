@@ -30,12 +30,12 @@ class LandingFolder:
         ordered = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
         writer = ordered.select("file_name", "line_text").write.partitionBy("file_name")
         writer.mode("append").text(f"{self._root}/staged")
+        targets = {}
         for staged in self._folder.glob("staged/file_name=*/part-*"):
             name = unquote(staged.split("/")[1].removeprefix("file_name="))
             piece = self._pieces[name] = self._pieces.get(name, -1) + 1
-            if piece:
-                self._folder.create(f"landed-{piece}")
-            self._folder.rename(staged, f"landed-{piece}/{name}")
+            targets[staged] = f"landed-{piece}/{name}"
+        self._folder.rename_all(targets)
 
 
 def restore_booking_files(lines: DataFrame) -> str:

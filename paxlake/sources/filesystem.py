@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RENAMES_PER_THREAD, _MAX_RENAMING_THREADS = 16, 64
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path, since Spark's readers take every path for a pattern."""
@@ -59,6 +64,12 @@ class Folder:
         if not self._fs.rename(self._child(source), self._child(target)):
             raise OSError(f"cannot rename {source} to {target} in {self._root}")
 
+    def rename_all(self, targets: Mapping[str, str]) -> None:
+        """Move files to their ``targets``, many at a time, since on a remote store each rename is a long wait."""
+        with ThreadPoolExecutor(min(len(targets) // _RENAMES_PER_THREAD + 1, _MAX_RENAMING_THREADS)) as pool:
+            list(pool.map(self.create, set(map(dirname, targets.values())) - {""}))
+            list(pool.map(self.rename, targets.keys(), targets.values()))
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._child(name), epoch_millis, -1)
 

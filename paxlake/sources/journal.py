@@ -93,10 +93,7 @@ class Journal:
         self._own_entry = _entry_name(entry.version, _DONE)
 
     def _carry_out(self, version: int, renames: Mapping[str, str]) -> None:
-        for parent in set(map(dirname, renames.values())) - {""}:
-            self._folder.create(parent)
-        for old, new in renames.items():
-            self._folder.rename(old, new)
+        self._folder.rename_all(renames)
         self._folder.rename(_entry_name(version, _PENDING), _entry_name(version, _DONE))
 
 

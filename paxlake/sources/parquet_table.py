@@ -253,9 +253,11 @@ class ParquetTable:
             raise ValueError(f"cannot add {given.simpleString()} to {self.uri}, which holds {held.simpleString()}")
 
     def _scan(
-        self, entry: Entry, files: Sequence[
-            DataFile
-        ], months: Collection[str] | None = None, whole_folders: bool = False
+        self,
+        entry: Entry,
+        files: Sequence[DataFile],
+        months: Collection[str] | None = None,
+        whole_folders: bool = False,
     ) -> DataFrame:
         schema, parts = self._schema(entry), []
         foreign = defaultdict(list)

@@ -1,5 +1,7 @@
 """Stored tables under failures, stops, replays and other tools' files."""
 
+import threading
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -82,6 +84,25 @@ def test_a_stop_between_any_two_renames_loses_and_doubles_no_row(spark, table, t
     assert plain_ids(tmp_path) == expected
 
 
+def test_many_files_are_swapped_in_at_once_and_a_failed_rename_is_made_up_for(spark, tmp_path, monkeypatch):
+    table = ParquetTable(spark, str(tmp_path / "wide"))
+    table.append(spark.range(100, 140, numPartitions=20))
+    rename, threads = Folder.rename, set()
+
+    def slow_and_failing_rename(folder, source, target):
+        threads.add(threading.get_ident())
+        time.sleep(0.01)
+        if "part-00020" in source:
+            raise OSError("the store did not answer")
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "rename", slow_and_failing_rename)
+        table.replace(spark.range(40, numPartitions=40))
+    assert len(threads - {threading.get_ident()}) > 1
+    assert_rows(read_table(spark, table.uri), zip(range(40)))
+
+
 def test_a_replay_is_stored_once_but_another_writers_batch_always_lands(spark, table, tmp_path):
     for number, receipt in [
         (1, Receipt("a", "0")),
