@@ -6,8 +6,9 @@ import gzip
 import io
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
-from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
+from posixpath import basename
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem
@@ -19,9 +20,12 @@ from paxlake.llm.tasks import map_rows, store
 from paxlake.llm.text import utf8
 from paxlake.llm.warc_format import RECORD_SCHEMA, Record, format_file_info, format_record, parse_records
 from paxlake.operators.joins import join_summary
-from paxlake.sources.filesystem import Folder
+from paxlake.sources.filesystem import Folder, TemporaryFolder
 
 _ARCHIVES = "*.{warc,warc.gz}"
+_ARCHIVE_NAME = "part-{:06d}.warc.gz"
+_RECORD_START = b"WARC/1."
+_MEMBER_END = b"\0"
 _HTML_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _GZIP_LEVEL = 3
 _BUFFER_BYTES = 1 << 20
@@ -46,13 +50,14 @@ def write_archives(captures: DataFrame, uri: str, min_revisit_bytes: int = 1000)
     response and the others revisit it. Null ids rank lowest, and of repeated rows just one is the response. All
     records get new ids and digests. A null payload is empty, and no captures give no files.
 
-    Originals are chosen among the headers alone. Each task writes one file, which takes its final name only when
-    it is complete, so a task may be run again. A folder that already holds archives is refused.
+    Originals are chosen among the headers alone. Spark's own writer makes a file per task, on any file system that
+    the cluster reaches, and the files get their names once all are complete: a task may be run again, and a job that
+    fails before then leaves no archive. A folder that already holds archives is refused. The counts are read from
+    the files, and only if they are used.
     """
-    folder = Folder(captures.sparkSession, uri)
-    if folder.glob(_ARCHIVES):
+    spark = captures.sparkSession
+    if Folder(spark, uri).glob(_ARCHIVES):
         raise FileExistsError(f"{uri} already holds archives")
-    folder.create()
 
     nothing = F.lit(b"")
     captures = captures.select(
@@ -63,14 +68,17 @@ def write_archives(captures: DataFrame, uri: str, min_revisit_bytes: int = 1000)
         F.coalesce("payload", nothing).alias("payload"),
     )
     records = _deduplicated(captures.withColumn("payload_digest", F.sha1("payload")), min_revisit_bytes)
-    write = partial(_write_archive, folder.qualified_uri)
-    return store(map_rows(records.select(*Record._fields), write, "file string, records long"), "archives")
+    _write_files(records.select(*Record._fields), uri)
+    return _records_by_file(spark, uri).groupBy("file").agg(F.count("*").alias("records"))
 
 
 def read_archives(spark: SparkSession, uri: str) -> DataFrame:
-    """The responses and revisits of a folder's archives. Files are streamed, so they may have any size."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _ARCHIVES).load(uri)
-    return map_rows(files.select("_metadata.file_path"), _read_files, RECORD_SCHEMA)
+    """The responses and revisits of a folder's archives. Files are streamed, so they may have any size.
+
+    ``*.warc.gz`` files may lie wherever Spark can read. It would split a plain ``*.warc`` within a record, so tasks
+    open those themselves, which takes a file system that ``pyarrow.fs`` knows.
+    """
+    return _records_by_file(spark, uri).drop("file")
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
@@ -132,24 +140,70 @@ def _now() -> str:
     return f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
 
-def _write_archive(uri: str, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Write a partition as one file. Each record is a gzip member of its own, so that readers can seek to it."""
+def _write_files(records: DataFrame, uri: str) -> None:
+    """The text writer passes any bytes on as they are, and ends each row with the byte that its member lacks."""
+    spark = records.sparkSession
+    members = map_rows(records, _gzip_members, "member binary").select(F.col("member").cast("string"))
+    staged = TemporaryFolder(spark, uri)
+    try:
+        writer = members.write.option("maxRecordsPerFile", 0)
+        writer.text(f"{staged.uri}/parts", compression="none", lineSep=_MEMBER_END.decode())
+        folder = Folder(spark, uri)
+        parts = folder.glob(f"{basename(staged.uri)}/parts/part-*")
+        # The first task makes a file even if it has no rows.
+        filled = [part for index, part in enumerate(parts) if index or folder.size(part)]
+        folder.rename_all({part: _ARCHIVE_NAME.format(int(basename(part).split("-")[1])) for part in filled})
+    finally:
+        staged.remove()
+
+
+def _gzip_members(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """A partition's file as a gzip member per record, so that readers can seek to it. Each lacks its last byte."""
     if (first := next(rows, None)) is None:
         return
-    task = TaskContext.get()
-    files, folder = FileSystem.from_uri(uri)
-    name = f"part-{task.partitionId():06d}.warc.gz"
-    unfinished = f"{folder}/_{name}.attempt-{task.taskAttemptId()}"
-    with files.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        stream.write(gzip.compress(format_file_info(f"<{uuid4().urn}>", _now(), name), _GZIP_LEVEL))
-        for written, row in enumerate(chain([first], rows), 1):
-            stream.write(gzip.compress(format_record(Record(*row)), _GZIP_LEVEL))
-    files.move(unfinished, f"{folder}/{name}")
-    yield name, written
-
-
-def _read_files(rows: Iterator[tuple]) -> Iterator[Record]:
+    info = format_file_info(f"<{uuid4().urn}>", _now(), _ARCHIVE_NAME.format(TaskContext.get().partitionId()))
+    for record in chain([info], (format_record(Record(*row)) for row in chain([first], rows))):
+        member = gzip.compress(record, _GZIP_LEVEL)
+        # A member ends with the top byte of its record's size. From 16 MiB on, an empty member supplies the zero.
+        if not member.endswith(_MEMBER_END):
+            member += gzip.compress(b"")
+        yield (member[:-1],)
+
+
+def _records_by_file(spark: SparkSession, uri: str) -> DataFrame:
+    """Spark never splits a gzip file, so its pieces reach one task, in order."""
+    schema = f"file string, {RECORD_SCHEMA}"
+    pieces = spark.read.text(uri, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz")
+    packed = map_rows(pieces.select("_metadata.file_path", F.col("value").cast("binary")), _parse_pieces, schema)
+    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(uri)
+    return packed.union(map_rows(plain.select("_metadata.file_path"), _parse_files, schema))
+
+
+def _parse_pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for uri, pieces in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(map(itemgetter(1), pieces)), _BUFFER_BYTES)
+        yield from ((basename(uri), *record) for record in parse_records(stream))
+
+
+def _parse_files(rows: Iterator[tuple]) -> Iterator[tuple]:
     for (uri,) in rows:
         files, path = FileSystem.from_uri(uri)
-        with files.open_input_stream(path, compression="detect") as stream:
-            yield from parse_records(io.BufferedReader(stream, _BUFFER_BYTES))
+        with files.open_input_stream(path) as stream:
+            yield from ((basename(uri), *record) for record in parse_records(io.BufferedReader(stream, _BUFFER_BYTES)))
+
+
+class _Rejoined(io.RawIOBase):
+    """A file's bytes again. It was cut wherever a record seems to start, which may also be within a payload."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, memoryview(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._rest and (piece := next(self._pieces, None)) is not None:
+            self._rest = memoryview(_RECORD_START + piece)
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size

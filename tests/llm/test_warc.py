@@ -2,10 +2,12 @@
 
 import gzip
 import io
+import random
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from paxlake.llm import warc
 from paxlake.llm.warc_format import parse_records
@@ -54,12 +56,14 @@ def test_every_page_reads_back_and_large_copies_revisit_the_highest_id(spark, tm
 
 def test_files_hold_a_gzip_member_per_record_and_each_payload_once(spark, tmp_path):
     files = write(spark, [(number, f"http://a.example/{number}", LARGE) for number in range(300)], tmp_path)
-    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(file.file for file in files.collect())
+    names = [file.file for file in files.collect()]
+    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(names + [f".{name}.crc" for name in names])
 
     members = []
-    for path in tmp_path.iterdir():
-        rest = path.read_bytes()
+    for name in names:
+        rest = (tmp_path / name).read_bytes()
         assert b"WARC-Type: warcinfo" in gzip.decompress(rest)[:40]
+        assert f"WARC-Filename: {name}".encode() in gzip.decompress(rest)
         while rest:
             member = zlib.decompressobj(wbits=31)
             members.append(member.decompress(rest))
@@ -75,6 +79,39 @@ def test_files_hold_a_gzip_member_per_record_and_each_payload_once(spark, tmp_pa
     }
 
 
+def test_archives_go_to_a_file_system_that_only_spark_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./store", tmp_path.as_uri())
+    folder = "viewfs://crawls/store/archives"
+    write(spark, [(1, "http://a.example/", LARGE), (2, "http://b.example/", LARGE)], folder)
+    payload = LARGE.encode()
+    assert resolved(spark, folder) == Counter([(1, "revisit", 2, payload), (2, "response", None, payload)])
+
+
+def test_payloads_of_any_bytes_and_size_read_back(spark, tmp_path):
+    chance = random.Random(0)
+    fragments = [b"WARC/1."[:length] for length in range(1, 8)] + [b"\0", b"\xff", b"\r\n"]
+    payloads = [b"".join(chance.choices(fragments, k=size)) for size in (1, 10, 1000, 100_000)]
+    payloads += [chance.randbytes(5000), bytes(range(256)) * 70_000, b"after one of over 16 MiB"]
+    rows = [(number, None, None, b"HTTP/1.1 200 OK\r\n\r\n", payload) for number, payload in enumerate(payloads)]
+    schema = "page_id long, url string, date string, http_headers binary, payload binary"
+    warc.write_archives(frame(spark, rows, schema, partitions=1), str(tmp_path))
+
+    expected = Counter((number, "response", None, payload) for number, payload in enumerate(payloads))
+    assert resolved(spark, tmp_path) == expected
+    unpacked = io.BytesIO(b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz")))
+    assert Counter(record.payload for record in parse_records(unpacked)) == Counter(payloads)
+
+
+def test_a_failed_job_leaves_no_archive_and_can_be_run_again(spark, tmp_path):
+    pages = [(number, "http://a.example/", "x") for number in range(30)]
+    captures = warc.page_captures(frame(spark, pages, SCHEMA))
+    failing = captures.withColumn("url", F.when(F.col("page_id") == 7, F.raise_error("lost")).otherwise(F.col("url")))
+    with pytest.raises(Exception, match="lost"):
+        warc.write_archives(failing, str(tmp_path))
+    assert not resolved(spark, tmp_path)
+    assert sum(file.records for file in write(spark, pages, tmp_path).collect()) == len(pages)
+
+
 def test_archives_from_elsewhere_are_deduplicated_with_new_ids(spark, tmp_path):
     http = b"HTTP/1.1 200 OK\r\n\r\n" + LARGE.encode()
     fields = ("Content-Type: application/http;", " msgtype=response", "WARC-Record-ID: <urn:old>")
