@@ -85,9 +85,12 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     """All records, each revisit with the ``inherited`` columns of the response that has its payload digest.
 
     ``refers_to`` is that response's ``page_id``, the largest if there are several; for responses it is null.
-    A revisit whose response is missing stays, with nulls in those columns.
+    A revisit whose response is missing stays, with nulls in those columns. Digests may be of any algorithm, and a
+    response that states none goes by the SHA-1 of its ``payload``, if the records have that column.
     """
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    if "payload" in records.columns:
+        responses = responses.withColumn("payload_digest", F.coalesce("payload_digest", F.sha1("payload")))
     originals = responses.dropna(subset="payload_digest").groupBy("payload_digest")
     originals = originals.agg(F.max(F.struct(F.col("page_id").alias("refers_to"), *inherited)).alias("original"))
     resolved = join_summary(

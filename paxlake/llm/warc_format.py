@@ -11,6 +11,8 @@ from urllib.parse import quote
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _BREAKS_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
+# The length of each algorithm's digest in base 32, without padding.
+_BASE32_LENGTHS = {"md5": 26, "sha1": 32, "sha256": 52, "sha512": 103}
 
 
 class Record(NamedTuple):
@@ -21,7 +23,7 @@ class Record(NamedTuple):
     page_id: int | None
     url: str | None
     date: str
-    payload_digest: str | None  # SHA-1 in lower-case hexadecimal
+    payload_digest: str | None  # in lower-case hexadecimal; other algorithms than SHA-1 keep their label
     original_id: str | None
     original_url: str | None
     original_date: str | None
@@ -84,7 +86,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
             int(fields["warc-page-number"]) if "warc-page-number" in fields else None,
             fields.get("warc-target-uri"),
             fields.get("warc-date"),
-            _sha1_in_hex(fields.get("warc-payload-digest", "")),
+            _digest_in_hex(fields.get("warc-payload-digest", "")),
             fields.get("warc-refers-to"),
             fields.get("warc-refers-to-target-uri"),
             fields.get("warc-refers-to-date"),
@@ -114,8 +116,11 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return {name.lower().decode(errors="replace"): value.strip().decode(errors="replace") for name, _, value in pairs}
 
 
-def _sha1_in_hex(labelled: str) -> str | None:
-    algorithm, _, digest = labelled.lower().partition(":")
-    if algorithm not in ("sha1", "sha-1"):
+def _digest_in_hex(labelled: str) -> str | None:
+    algorithm, _, digest = labelled.lower().rstrip("=").partition(":")
+    algorithm = algorithm.replace("-", "")
+    if not digest:
         return None
-    return b32decode(digest, casefold=True).hex() if len(digest) == 32 else digest
+    if len(digest) == _BASE32_LENGTHS.get(algorithm):
+        digest = b32decode(digest + "=" * (-len(digest) % 8), casefold=True).hex()
+    return digest if algorithm == "sha1" else f"{algorithm}:{digest}"

@@ -1,9 +1,11 @@
 """Web archives: round trips, the files themselves, and archives from elsewhere. All pages are made up."""
 
 import gzip
+import hashlib
 import io
 import random
 import zlib
+from base64 import b32encode
 from collections import Counter
 
 import pytest
@@ -127,6 +129,20 @@ def test_archives_from_elsewhere_are_deduplicated_with_new_ids(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "new")).where("record_id = '<urn:old>'").isEmpty()
 
 
+def test_revisits_resolve_by_other_algorithms_and_without_a_stated_digest(spark, tmp_path):
+    strong, field = hashlib.sha256(b"first"), "WARC-Payload-Digest:"
+    records = [
+        foreign_record("response", b"first", f"{field} SHA-256:{b32encode(strong.digest()).decode()}"),
+        foreign_record("revisit", b"", f"{field} sha256:{strong.hexdigest()}"),
+        foreign_record("response", b"second"),
+        foreign_record("revisit", b"", f"{field} sha1:{hashlib.sha1(b'second').hexdigest()}"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    assert resolved(spark, tmp_path) == Counter(
+        (None, kind, None, payload) for kind in ("response", "revisit") for payload in (b"first", b"second")
+    )
+
+
 def test_a_revisit_without_its_response_is_never_passed_off_as_empty(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(foreign_record("revisit", b"", "WARC-Payload-Digest: sha1:" + "A" * 32))
     assert resolved(spark, tmp_path) == Counter([(None, "revisit", None, None)])
