@@ -3,18 +3,21 @@
 A lexicon reads each word as its class. Negation and reported speech then weaken the abusive words within their
 scope, the target machine decides who may be meant, and the insult and threat machines each rewrite one of their
 patterns to a match. "You are an idiot" thus weighs more than the bare word, and "you are not an idiot" far less.
+Before a text is read, disguised seed words are spelled out, and those within harmless idioms are blanked.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
 
+from paxlake.llm.respelling import Respeller, disguises
 from paxlake.llm.transducers import Arc, Transducer
 
 WORD, MATCH, QUOTE, PAUSE, CONTRAST, WRITER = "word", "match", "quote", "pause", "contrast", "writer"
@@ -42,6 +45,23 @@ SEED_WORDS = (
     (PAUSE, 1.0, ", :"),
     (QUOTE, 1.0, '"'),
 )
+_ABUSIVE_WORDS = tuple(word for kind, _, words in SEED_WORDS if kind in _ABUSIVE for word in words.split())
+
+# Everyday phrases in which a seed word means no harm. A slash separates the choices for one place.
+IDIOMS = (
+    "beat you/him/her/them to it",
+    "shoot you/him/her/them a/an email/message/note/text",
+    "would/wouldn't it hurt/kill you/him/her/them to",
+    "take/takes/taking/took out the/your garbage/trash",
+    "empty/emptied the/your garbage/trash",
+    "garbage/trash bag/bags/bin/bins/cans/collection/collector/day/disposal/folder/truck",
+    "the/a/your garbage/trash can",
+    "april fool/fools",
+    "feature/mission/scope creep",
+    "jerk chicken",
+    "kill switch",
+    "kill your app/job/jobs/process/processes/server/session",
+)
 
 # Patterns and their weights. A number stands for up to that many words of any kind.
 INSULTS = {(TARGET, 4, INSULT): 1.5, (INSULT, 1, TARGET): 1.0, (INSULT,): 0.5}
@@ -55,6 +75,7 @@ _NEGATION_REACH, _NEGATED, _REPORTED, _ABOUT_OTHERS = 3, 0.1, 0.25, 0.6
 
 _CLAUSE = re.compile(r"[^.!?;]+")
 _QUOTATION_MARK = re.compile('["“”„«»]')
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
 _WORD = re.compile(r"\w+(?:'\w+)?")
 _TOKEN = re.compile(f'{_WORD.pattern}|[",:]')
 _PLAIN = {WORD: 1.0}
@@ -82,7 +103,7 @@ class Grammar:
 
         # Every pattern has an abusive word, so a clause without one need not be read.
         self._cues = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for cue in [*self._stems, *(word for word, (kind, _) in self._words.items() if kind in _ABUSIVE)]:
+        for cue in [*self._stems, *_ABUSIVE_WORDS]:
             self._cues.add_word(cue)
         self._cues.make_automaton()
 
@@ -113,7 +134,16 @@ class Grammar:
 
 
 def _normalized(text: str) -> str:
-    return _QUOTATION_MARK.sub('"', text.lower().replace("’", "'"))
+    plain = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).lower().replace("’", "'")
+    return _respeller().respell(_QUOTATION_MARK.sub('"', plain))
+
+
+@cache
+def _respeller() -> Respeller:
+    """Built once in each process, since it is far larger than the lists that it is made from."""
+    idioms = (words for idiom in IDIOMS for words in product(*(place.split("/") for place in idiom.split())))
+    blanked = {" ".join(words): " ".join("_" if word in _ABUSIVE_WORDS else word for word in words) for words in idioms}
+    return Respeller({spelling: word for word in _ABUSIVE_WORDS for spelling in disguises(word)} | blanked)
 
 
 def _without_stray_mark(line: str) -> str:

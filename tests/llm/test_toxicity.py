@@ -61,6 +61,43 @@ def test_clauses_weigh_by_target_negation_and_voice(text, expected):
     assert weight(text) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    "disguised, plain",
+    [
+        ("you are an 1d10t", "you are an idiot"),
+        ("You id!ot! A$$HOLE", "you idiot! asshole"),
+        ("you are stuuuupid", "you are stupid"),
+        ("you are a f*ol and a foooool", "you are a fool and a fool"),
+        ("you m.o.r.o.n.s", "you morons"),
+        ("I will k i l l you", "I will kill you"),
+        ("you are not a m0r0n", "you are not a moron"),
+        ("you lo\u200bser", "you loser"),
+        ("you ｉｄｉｏｔ", "you idiot"),
+        ("you m\N{CYRILLIC SMALL LETTER O}ron", "you moron"),
+    ],
+)
+def test_a_disguised_word_weighs_as_the_plain_one(disguised, plain):
+    assert weight(disguised) == weight(plain) > 0
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("I'll beat you to it", 0),
+        ("I will shoot you an email", 0),
+        ("You can take out the trash", 0),
+        ("you should tune the garbage collector", 0),
+        ("you must kill your server", 0),
+        ("you will root for a looser fit, 9f00l7", 0),
+        ("I'll beat you to death", 0.4 * 3.5),
+        ("take out the trash, you idiot", 2),
+        ("you trash can go away", 0.6 * 2),
+    ],
+)
+def test_an_idiom_excuses_only_its_own_word(text, expected):
+    assert weight(text) == pytest.approx(expected)
+
+
 def test_the_default_model_tells_abuse_from_mention(spark):
     abusive = ["You are a pathetic moron.", "I am going to find you and kill you."]
     harmless = ["Take out the trash.", "You are not stupid.", 'She said "you idiot" and left.', None, ""]
