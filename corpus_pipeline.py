@@ -17,7 +17,8 @@ from paxlake.llm.secret_scan import redact_secrets
 from paxlake.llm.simhash import drop_near_duplicates
 from paxlake.llm.toxicity import drop_toxic, fit_toxicity
 from paxlake.session import build_session
-from paxlake.sources.parquet_table import ParquetTable
+from paxlake.sources.filesystem import Folder
+from paxlake.sources.parquet_table import ParquetTable, Receipt
 from paxlake.sources.scratch import scratch_scope, scratch_uri
 
 
@@ -59,15 +60,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """The training mixture of a corpus. Each stage is written as Parquet, and the next reads it from there.
 
     The tables go to the shared scratch folder, or below ``output``. A run on an ``output`` that has finished stages
-    goes on from the last of them, so give each corpus a folder of its own.
+    goes on from the last of them. It raises ``ValueError`` if they were not made from this corpus folder; changes
+    within that folder go unnoticed.
     """
     output = output or scratch_uri(spark, "pipeline")
-    docs = Corpus(spark, sf_dir).documents
+    docs, origin = Corpus(spark, sf_dir).documents, Receipt("corpus", Folder(spark, sf_dir).qualified_uri)
     for number, (name, stage) in enumerate(STAGES, 1):
         table = ParquetTable(spark, f"{output}/{number}_{name}")
         if not table.exists():
             with scratch_scope(spark):
-                table.replace(stage(spark, docs, sf_dir))
+                table.replace(stage(spark, docs, sf_dir), receipt=origin)
+        elif not table.has_stored(origin):
+            raise ValueError(f"{table.uri} was not made from {sf_dir}")
         docs = table.read()
     return docs
 
