@@ -62,6 +62,9 @@ def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, tmp_path, mon
         corpus_pipeline.run(spark, folder, output)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", keep_odd)])
     assert sorted(row.text for row in corpus_pipeline.run(spark, folder, output).collect()) == ["b", "d"]
+    assert corpus_pipeline.run(spark, f"{Path(folder).as_uri()}/", output).count() == 2
+    with pytest.raises(ValueError, match="not made from"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", documents(spark, "wxyz")), output)
 
 
 def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):
