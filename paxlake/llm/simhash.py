@@ -13,6 +13,7 @@ from paxlake.graphs.components import connected_components
 from paxlake.llm.hamming_join import spanning_links
 from paxlake.llm.tasks import map_texts, store
 from paxlake.llm.text import content_key
+from paxlake.operators.joins import join_summary
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
@@ -46,13 +47,24 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     That is the row with the smallest ``doc_id``, null ids coming last. Among rows with one id, a hash of their
     values decides, so the choice does not depend on their order.
+
+    The choice is made among keys alone, and those of the rows to drop are stored. Where Spark finds them small enough
+    to broadcast, no text is shuffled; otherwise each is, once. Only a chosen row that is repeated as a whole takes a
+    further pass.
     """
     rows = docs.select(F.struct("*").alias("row")).withColumn("row_key", content_key(F.to_json("row")))
     prints = rows.select("row.doc_id", "row_key", fingerprint("row.text", shingle_words).alias("fingerprint"))
-    preference = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", "fingerprint")
-    chosen = _least_of_component(store(prints, "fingerprints"), preference, max_distance)
-    survivors = chosen.where(F.col("fingerprint") == F.col("least.fingerprint")).select("least.row_key")
-    return rows.dropDuplicates(["row_key"]).join(survivors, "row_key", "semi").select("row.*")
+    prints = store(prints, "fingerprints")
+    preference = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
+    chosen = _least_of_component(prints, preference, max_distance)
+
+    judged = join_summary(prints.groupBy("fingerprint", "row_key").count(), chosen, ["fingerprint"])
+    judged = judged.withColumn("is_chosen", F.col("row_key") == F.col("least.row_key"))
+    surplus = store(judged.where("count > 1 OR NOT is_chosen").select("row_key", "is_chosen"), "surplus")
+    kept = join_summary(rows, surplus, ["row_key"], "anti")
+    if not (repeated := surplus.where("is_chosen")).isEmpty():
+        kept = kept.union(join_summary(rows, repeated, ["row_key"], "semi").dropDuplicates(["row_key"]))
+    return kept.select("row.*")
 
 
 def _least_of_component(prints: DataFrame, value: Column, max_distance: int) -> DataFrame:

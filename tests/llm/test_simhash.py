@@ -11,6 +11,7 @@ from paxlake.llm import queries
 from paxlake.llm.corpus import Corpus
 from paxlake.llm.hamming_join import spanning_links
 from paxlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from paxlake.llm.tasks import store
 from tests.llm.corpora import documents, frame, prose
 
 ALL_BITS = 2**64 - 1
@@ -69,7 +70,9 @@ def test_odd_rows_get_fingerprints_and_groups(spark):
     )
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_row_of_each_group_stays(spark, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     story = prose(1, 3000)
     rows = [
         (2, story),
@@ -91,6 +94,12 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(store(documents(spark, [prose(seed % 20, 50) for seed in range(25)]), "documents"))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
