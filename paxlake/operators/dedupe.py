@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of repeated hashes has at most this many 64-bit words, whatever the size of the table.
+_BITMAP_WORDS = 1 << 20
+
 
 def dedupe_rows(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     """The distinct rows, nested columns included, optionally with the number of copies of each."""
@@ -15,6 +18,24 @@ def dedupe_rows(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(count_as))
 
 
+def dedupe_in_two_parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows: those that surely occur once, which are not shuffled, and the others.
+
+    This suits a table with few repeats that is cheap to read three times. Only hashes are counted, and a bitmap marks
+    the repeated ones. Marked rows are then compared in full, so a row that is marked by chance is never lost.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64("*"))
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+    looked_up = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    single, marked = (looked_up.where(part).drop("_hash", "_word", "_bits") for part in (~is_marked, is_marked))
+    return single, dedupe_rows(marked)
+
+
 def dedupe_by_key(
     rows: DataFrame,
     keys: Sequence[str],

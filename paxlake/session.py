@@ -25,6 +25,14 @@ def build_session(name: str = "paxlake", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, so that jobs running beside it keep theirs."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paxlake.functions.times import utc_month
+from paxlake.operators.dedupe import dedupe_in_two_parts
 from paxlake.schema import EVENT_TIME
+from paxlake.session import with_settings
 from paxlake.sources.filesystem import Folder, escape_glob
 from paxlake.sources.journal import RETIRED, Entry, Journal
 
@@ -27,6 +29,8 @@ TARGET_FILE_BYTES = 128 << 20
 # A file's name tells the change that added it, and whether its rows are known to repeat in no such file.
 _OWN_FILE = re.compile(r"(?:\w+=(?P<month>[^/]+)/)?v(?P<version>\d+)-(?P<kind>rows|distinct)-\d+-\w+\.parquet")
 _VISIBLE = "[!_.]*"
+# A task keeps a file open for each of this many months, and sorts its rows only if it meets more.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class Months(NamedTuple):
@@ -166,8 +170,13 @@ class ParquetTable:
 
     def deduplicate(self) -> None:
         """Remove repeated rows. Months to which nothing has been appended since the last time are left alone."""
-        if changed := {file.month for file in self._take_over()[1] if not file.is_distinct}:
-            self.rewrite(DataFrame.distinct, changed if self.months else None, distinct=True)
+        entry, files = self._take_over()
+        if changed := {file.month for file in files if not file.is_distinct}:
+            files = [file for file in files if file.month in changed]
+            rows = self._scan_to_copy(entry, files)
+            single, others = dedupe_in_two_parts(rows)
+            staged = self._stage_unshuffled(single.unionByName(self._by_month(others)))
+            self._commit(staged, rows.schema, entry, [file.path for file in files], distinct=True)
 
     def compact(
         self, target_bytes: int = TARGET_FILE_BYTES, min_files: int = 2, months: Collection[str] | None = None
@@ -237,8 +246,8 @@ class ParquetTable:
         entry, files = self._state(months)
         if not (foreign := [file for file in files if file.version is None]):
             return entry, files
-        rows = self._scan(entry, foreign)
-        self._commit(self._stage(rows), rows.schema, entry, [file.path for file in foreign])
+        rows = self._scan_to_copy(entry, foreign)
+        self._commit(self._stage_unshuffled(rows), rows.schema, entry, [file.path for file in foreign])
         return self._state(months)
 
     def _check_fit(self, incoming: StructType) -> None:
@@ -281,17 +290,30 @@ class ParquetTable:
             own = own.where(F.col(self.months.name).isin(*months))
         return reduce(DataFrame.unionByName, parts, own.drop(self.months.name) if self.months else own)
 
+    def _scan_to_copy(self, entry: Entry, files: Sequence[DataFile]) -> DataFrame:
+        """Whole months or other tools' files, read such that each task can write its rows without sorting them."""
+        spark = with_settings(self.spark, _OPEN_FILES) if self.months else self.spark
+        return ParquetTable(spark, self.uri, self.schema, self.months)._scan(entry, files, whole_folders=True)
+
+    def _stage_unshuffled(self, rows: DataFrame) -> str:
+        with self._journal.staging() as staged:
+            self._write(rows, staged, None)
+        return staged
+
     def _stage(self, rows: DataFrame, receipt: Receipt | None = None, split_by: str | None = None) -> str:
         label = sha256(repr(receipt).encode()).hexdigest()[:32] if receipt else "rows"
         if receipt and (prepared := self._journal.find_staged(label)):
             return prepared
-        if self.months:
-            # Adaptive execution gives small months a task together, and a large one as many as it needs.
-            rows = rows.withColumn(*self.months).hint("rebalance", self.months.name)
         with self._journal.staging(label) as staged:
-            self._write(rows, staged, split_by)
+            self._write(self._by_month(rows), staged, split_by)
         return staged
 
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        """Adaptive execution gives small months a task together, and a large one as many as it needs."""
+        if self.months is None:
+            return rows
+        return rows.withColumn(*self.months).hint("rebalance", self.months.name).drop(self.months.name)
+
     def _write(self, rows: DataFrame, staged: str, split_by: str | None) -> None:
         folders = [split_by] if split_by else []
         if self.months:
