@@ -83,3 +83,13 @@ def test_cleaning_keeps_different_rows_that_share_a_hash_or_a_bit(spark, tmp_pat
     table.append(spark.createDataFrame(rows + rows[2:20], "`odd.name` string, count string"))
     table.deduplicate()
     assert_rows(table.read(), rows)
+
+
+def test_a_run_does_not_shuffle_the_history_that_it_cleans(spark, data, lake, tmp_path):
+    lake.append_silver(data.silver)
+    late = [envelope(-month, f"2018-{month:02d}-02T10:00", [person("a")], [leg()]) for month in range(1, 8)]
+    write_lines(tmp_path / "landing" / "late.json", late)
+    write_lines(tmp_path / "airports.dat", [airport_line(airport) for airport in AIRPORTS])
+    arguments = (str(tmp_path / "landing"), str(tmp_path / "airports.dat"), lake.root, "2019-01-01", "2019-12-31")
+    assert rows_shuffled(spark, lambda: end_to_end.run(spark, *arguments, reports=[])) < 2.2 * BOOKINGS
+    assert [rows.count() for rows in lake.read_silver()] == [BOOKINGS + 7] * 2
