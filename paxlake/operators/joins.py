@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_envelope_key
 from paxlake.operators.dedupe import dedupe_rows
-from paxlake.operators.skew import Skew, measure_skew, shuffle_partitions
+from paxlake.operators.skew import Skew, measure_skew, shuffle_partitions, spread_envelopes
 from paxlake.schema import ENVELOPE_KEY, Silver
 
 # A wide envelope is paired in this many lanes at most, each of which gets a copy of its smaller side.
@@ -67,7 +67,8 @@ def _pair(silver: Silver, skew: Skew | None, prepare_ordinary: _Step, prepare_wi
     keyed = [rows.where(has_envelope_key()) for rows in silver]
     envelope, wide = F.xxhash64(*ENVELOPE_KEY), skew.many_passengers + skew.many_flights
 
-    passengers, flights = (prepare_ordinary(rows.where(~envelope.isin(wide)) if wide else rows) for rows in keyed)
+    ordinary = (rows.where(~envelope.isin(wide)) if wide else rows for rows in keyed)
+    passengers, flights = (prepare_ordinary(spread_envelopes(rows, skew)) for rows in ordinary)
     pairs = passengers.hint("merge").join(flights, [*ENVELOPE_KEY])
     for envelopes, larger_first in ((skew.many_passengers, keyed), (skew.many_flights, keyed[::-1])):
         if envelopes:

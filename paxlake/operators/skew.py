@@ -1,10 +1,11 @@
 """Finding the groups that are too large for one task, from a sample of their keys.
 
-The answers only decide which groups are spread over several tasks, so an estimate is good enough.
+The answers only decide how rows are spread over tasks, so an estimate is good enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from paxlake.schema import ENVELOPE_KEY, LEG, Silver
 
 MAX_GROUP_ROWS = "spark.paxlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 25_000
+PAIRING_ROWS = "spark.paxlake.pairingRowsPerTask"
+DEFAULT_PAIRING_ROWS = 1_200_000
 
 # How many rows of a group at the size limit the sample is expected to hold.
 _SAMPLED_ROWS = 400
@@ -29,6 +32,7 @@ class Skew(NamedTuple):
     many_passengers: list[int]  # envelopes with too many pairs, and at least as many passenger rows as flight rows
     many_flights: list[int]  # the other envelopes with too many pairs
     busy_legs: list[int]  # legs with too many flight rows
+    num_rows: int  # about how many keyed rows both tables have; 0 if they are no larger than one group may be
 
 
 def measure_skew(silver: Silver, legs: bool = False) -> Skew:
@@ -44,15 +48,17 @@ def measure_skew(silver: Silver, legs: bool = False) -> Skew:
     keys = keys.union(_sample(flights.select(*ENVELOPE_KEY, *(LEG if legs else ()))).select(F.explode(flight_keys)))
 
     kinds = ("passengers", "flights", "leg")
-    sizes = keys.groupBy("key").agg(*((F.count_if(F.col("kind") == kind) / _share(keys)).alias(kind) for kind in kinds))
+    sizes = keys.rollup("key").agg(*((F.count_if(F.col("kind") == kind) / _share(keys)).alias(kind) for kind in kinds))
     # A side that the sample has missed may still have as many rows as one sampled row stands for.
     pairs = F.greatest("passengers", "flights") * F.greatest(F.least("passengers", "flights"), F.lit(1 / _share(keys)))
     load = F.greatest(pairs / _PAIRS_PER_ROW, *kinds)
-    outsized = sizes.where(load > limit).orderBy(load.desc()).take((1 + legs) * shuffle_partitions(keys))
+    largest = sizes.where(load > limit).orderBy(load.desc()).take(1 + (1 + legs) * shuffle_partitions(keys))
+    outsized = [group for group in largest if group.key is not None]
     return Skew(
         [group.key for group in outsized if group.passengers and group.passengers >= group.flights],
         [group.key for group in outsized if group.flights > group.passengers],
         [group.key for group in outsized if group.leg],
+        sum(round(total.passengers + total.flights) for total in largest if total.key is None),
     )
 
 
@@ -67,6 +73,17 @@ def outsized_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [group.key for group in largest.take(shuffle_partitions(rows))]
 
 
+def spread_envelopes(rows: DataFrame, skew: Skew) -> DataFrame:
+    """One side of the pairing, shuffled by envelope into as many partitions as the rows of both sides need.
+
+    Adaptive execution would fill each task by compressed bytes, blind to its three sorts and the pairs that it makes.
+    """
+    spark = rows.sparkSession
+    tasks = skew.num_rows / int(spark.conf.get(PAIRING_ROWS, str(DEFAULT_PAIRING_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *ENVELOPE_KEY) if tasks > 1 else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -93,3 +93,19 @@ def test_a_run_does_not_shuffle_the_history_that_it_cleans(spark, data, lake, tm
     arguments = (str(tmp_path / "landing"), str(tmp_path / "airports.dat"), lake.root, "2019-01-01", "2019-12-31")
     assert rows_shuffled(spark, lambda: end_to_end.run(spark, *arguments, reports=[])) < 2.2 * BOOKINGS
     assert [rows.count() for rows in lake.read_silver()] == [BOOKINGS + 7] * 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "predict_cancellation",
+    ],
+)
+def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings, name):
+    query = all_queries()[name]
+    expected = rows_of(query(spark, data.folder))
+    settings({PAIRING_ROWS: "2000"})
+    stages = stages_of(spark, lambda: assert_rows(query(spark, data.folder), expected))
+    pairing = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert pairing.shuffleReadRecords() >= 2 * BOOKINGS
+    assert pairing.shuffleReadRecords() / pairing.numTasks() < 2_500
