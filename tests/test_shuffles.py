@@ -100,6 +100,7 @@ def test_a_run_does_not_shuffle_the_history_that_it_cleans(spark, data, lake, tm
     [
         "predict_cancellation",
         "traveller_profiles",
+        "booking_spikes",
     ],
 )
 def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings, name):
