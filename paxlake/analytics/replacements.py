@@ -15,7 +15,7 @@ from paxlake.functions.times import DAY, HOUR, MINUTE, elapsed, utc_date
 from paxlake.functions.values import has_envelope_key, has_plausible_age, has_status, is_customer, is_filled
 from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.operators.filters import with_departure
-from paxlake.operators.joins import join_null_safe, join_summary
+from paxlake.operators.joins import join_summary, restrict_to
 from paxlake.operators.ordered import Scan, by_ordered_group, latest
 from paxlake.operators.skew import measure_skew
 from paxlake.operators.versions import confirmed_legs, newest, versions
@@ -40,14 +40,17 @@ def retimed_legs(silver: Silver) -> DataFrame:
     one was last confirmed, and is confirmed now. Of several, the nearest departure counts.
     """
     confirmed = materialize(_confirmed(silver), "confirmed")
-    first_seen = versions(silver.where_passengers(is_filled("uci")), identity="uci").groupBy("uci", *LEG)
-    successors = confirmed.select("uci", *LEG, *ENVELOPE_KEY).distinct()
+    stale = materialize(with_departure(_stale(silver, confirmed)), "stale")
+    same_trip = ["uci", *ENVELOPE_KEY, *ROUTE]
+    # Only passengers with a stale leg can have been moved, so only their histories are paired a second time.
+    affected = silver._replace(passengers=restrict_to(silver.passengers.where(is_filled("uci")), stale, ["uci"]))
+    first_seen = versions(affected, identity="uci", skew=measure_skew(silver)).groupBy("uci", *LEG)
+    successors = restrict_to(confirmed, stale, same_trip).select("uci", *LEG, *ENVELOPE_KEY).distinct()
     successors = successors.join(first_seen.agg(F.min(EVENT_TIME).alias("booked_at")), ["uci", *LEG])
     successors = with_departure(successors).withColumnsRenamed(
         {"departure_date": "new_departure_date", "departure": "new_departure"}
     )
-    candidates = with_departure(_stale(silver, confirmed)).join(successors, ["uci", *ENVELOPE_KEY, *ROUTE])
-    candidates = candidates.where(F.col("booked_at") > F.col("confirmed_at"))
+    candidates = stale.join(successors, same_trip).where(F.col("booked_at") > F.col("confirmed_at"))
     shift = elapsed("departure", "new_departure", MINUTE)
     moves = candidates.select(
         *PASSENGER_LEG, "new_departure_date", shift.alias("shift_minutes"), F.abs(shift).alias("distance")
@@ -118,8 +121,9 @@ def _stale(silver: Silver, confirmed: DataFrame) -> DataFrame:
     confirmed = confirmed.withColumnsRenamed({"envelop_number": "confirmed_in", EVENT_TIME: "confirmed_at"})
     was_sent_again = (F.col("confirmed_at") != F.col(EVENT_TIME)) | (F.col("confirmed_in") != F.col("envelop_number"))
     suspects = join_summary(confirmed, last_envelopes, ["uci"]).where(was_sent_again)
-    return join_null_safe(suspects, _listed_legs(silver), [*ENVELOPE_KEY, *LEG], "anti")
+    return suspects.join(_listed_legs(silver), F.struct(*ENVELOPE_KEY, *LEG) == F.col("listed"), "anti")
 
 
 def _listed_legs(silver: Silver) -> DataFrame:
-    return silver.flights.select(*ENVELOPE_KEY, *LEG).distinct().hint("merge")
+    """Within a struct null equals null, and unlike null-safe keys it lets a join reuse the shuffle made here."""
+    return silver.flights.select(F.struct(*ENVELOPE_KEY, *LEG).alias("listed")).distinct().hint("merge")

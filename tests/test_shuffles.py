@@ -95,6 +95,14 @@ def test_a_run_does_not_shuffle_the_history_that_it_cleans(spark, data, lake, tm
     assert [rows.count() for rows in lake.read_silver()] == [BOOKINGS + 7] * 2
 
 
+def test_retimings_pair_only_the_passengers_with_a_stale_leg_again(spark, data):
+    moved = envelope(BOOKINGS, "2019-01-01T10:00", [person("c50")], [leg(departure="2019-08-01T11:00:00Z")])
+    silver = data.silver.union(silver_of(spark, [moved]))
+    expected = [("c50", DEPARTURE, "AMS", "JFK", "2019-08-01T11:00:00Z", 60.0)]
+    shuffled = rows_shuffled(spark, lambda: assert_rows(retimed_legs(silver), expected))
+    assert shuffled < rows_shuffled(spark, lambda: rows_of(stale_legs(silver))) + 2 * BOOKINGS
+
+
 @pytest.mark.parametrize(
     "name",
     [
