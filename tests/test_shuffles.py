@@ -109,6 +109,7 @@ def test_retimings_pair_only_the_passengers_with_a_stale_leg_again(spark, data):
         "predict_cancellation",
         "traveller_profiles",
         "booking_spikes",
+        "age_bands_by_route",
     ],
 )
 def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings, name):
