@@ -112,6 +112,7 @@ def test_retimings_pair_only_the_passengers_with_a_stale_leg_again(spark, data):
         "age_bands_by_route",
         "average_age",
         "cancellation_rates",
+        "latest_confirmed",
     ],
 )
 def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings, name):
