@@ -7,13 +7,11 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paxlake.operators.aggregates import stack
-from paxlake.operators.dedupe import dedupe_rows
+from paxlake.operators.dedupe import dedupe_in_two_parts
 from paxlake.operators.flatten import FLIGHT_ROWS, PASSENGER_ROWS, flatten_envelopes, travel_records, with_event_time
-from paxlake.operators.joins import restrict_to
+from paxlake.operators.joins import join_null_safe, restrict_to
 from paxlake.schema import BOOKING_SCHEMA, ENVELOPE_KEY, EVENT_TIME, Silver
 from paxlake.sources.airports import AIRPORT_COLUMNS
 from paxlake.sources.bookings import decode_files, read_booking_lines
@@ -165,7 +163,11 @@ def merge_into_silver(lake: Lake, batch: Silver) -> None:
     """
 
     def merge(table: ParquetTable, rows: DataFrame) -> None:
-        missing = _missing_rows(table.read(table.months.found_in(rows)), rows) if table.exists() else dedupe_rows(rows)
+        single, others = dedupe_in_two_parts(rows)
+        missing = single.unionByName(others)
+        if table.exists():
+            stored = restrict_to(table.read(table.months.found_in(rows)), rows, ENVELOPE_KEY)
+            missing = join_null_safe(missing, stored, stored.columns, "anti")
         table.append(missing, distinct=True)
 
     run_together(
@@ -185,9 +187,3 @@ def _layer_tables(spark: SparkSession, uri: str, names: Sequence[str] | None = N
                 table.months = None
             tables.append(table)
     return tables
-
-
-def _missing_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
-    both = stack("is_stored", {True: restrict_to(history, batch, ENVELOPE_KEY), False: batch})
-    distinct = both.groupBy(*history.columns).agg(F.max("is_stored").alias("is_stored"))
-    return distinct.where(~F.col("is_stored")).drop("is_stored")

@@ -85,6 +85,16 @@ def test_cleaning_keeps_different_rows_that_share_a_hash_or_a_bit(spark, tmp_pat
     assert_rows(table.read(), rows)
 
 
+def test_merging_groups_only_the_repeated_rows(spark, data, lake, monkeypatch):
+    grouped, dedupe_rows = [], dedupe.dedupe_rows
+    monkeypatch.setattr(dedupe, "dedupe_rows", lambda rows: grouped.append(rows.count()) or dedupe_rows(rows))
+    for _ in range(2):
+        merge_into_silver(lake, data.silver)
+    assert grouped == [20] * 4
+    for stored, given in zip(lake.read_silver(), data.silver):
+        assert_rows(stored, given.distinct())
+
+
 def test_a_run_does_not_shuffle_the_history_that_it_cleans(spark, data, lake, tmp_path):
     lake.append_silver(data.silver)
     late = [envelope(-month, f"2018-{month:02d}-02T10:00", [person("a")], [leg()]) for month in range(1, 8)]
