@@ -124,6 +124,7 @@ def test_retimings_pair_only_the_passengers_with_a_stale_leg_again(spark, data):
         "cancellation_rates",
         "latest_confirmed",
         "approx_lead_time_quantiles",
+        "cohort_retention",
     ],
 )
 def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings, name):
