@@ -107,11 +107,11 @@ class Lake:
         folders = (self.root, self.silver_uri, self.seats_uri, self.reports_uri)
         return [uri for folder in folders for table in self.tables_below(folder) for uri in table.superseded()]
 
-    def append_silver(self, rows: Silver, receipt: Receipt | None = None) -> None:
+    def append_silver(self, rows: Silver, receipt: Receipt | None = None, bulk: bool = False) -> None:
         run_together(
             self.spark,
-            partial(self.passengers.append, rows.passengers, receipt),
-            partial(self.flights.append, rows.flights, receipt),
+            partial(self.passengers.append, rows.passengers, receipt, bulk=bulk),
+            partial(self.flights.append, rows.flights, receipt, bulk=bulk),
         )
 
 

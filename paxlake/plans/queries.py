@@ -55,7 +55,7 @@ def run_end_to_end(
         spark,
         lambda: restore_booking_files(data.booking_lines),
         lambda: restore_text_file(data.airport_lines),
-        lambda: lake.append_silver(data.silver),
+        lambda: lake.append_silver(data.silver, bulk=True),
     )
     locations = (bookings_uri, airports_uri, lake.root)
     return end_to_end.run(spark, *locations, start_date, end_date, reports=["country_stats"])["country_stats"]
@@ -64,7 +64,7 @@ def run_end_to_end(
 def run_incremental(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the raw booking files in two incremental runs, and return the stored country statistics."""
     data, lake = Dataset(spark, folder), _lake(spark, output)
-    lake.append_silver(data.silver)
+    lake.append_silver(data.silver, bulk=True)
     airports_uri = restore_text_file(data.airport_lines)
     for lines in split_by_file(data.booking_lines):
         locations = (restore_booking_files(lines), airports_uri, lake.root)
@@ -81,7 +81,7 @@ def build_bronze(spark: SparkSession, folder: str, output: str | None = None) ->
 def load_silver(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the delivered events as two batches, and count each silver table per event month."""
     data, lake = Dataset(spark, folder), _lake(spark, output)
-    lake.append_silver(data.silver)
+    lake.append_silver(data.silver, bulk=True)
     is_first = F.col("landed_at") < midnight(MIDYEAR)
     for in_batch in (is_first, ~is_first):
         layers.load_silver(lake, layers.store_bronze(lake, data.booking_events.where(in_batch)))
@@ -99,7 +99,7 @@ def load_silver(spark: SparkSession, folder: str, output: str | None = None) ->
 def clean_layer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Remove repeated rows from the stored silver tables, and count them per day before and after."""
     lake = _lake(spark, output)
-    lake.append_silver(Dataset(spark, folder).silver)
+    lake.append_silver(Dataset(spark, folder).silver, bulk=True)
 
     def event_dates() -> DataFrame:
         day = utc_date(EVENT_TIME).alias("event_date")
@@ -181,7 +181,7 @@ def erase_customers(
     run_together(
         spark,
         lambda: layers.store_bronze(lake, data.booking_events),
-        lambda: lake.append_silver(data.silver),
+        lambda: lake.append_silver(data.silver, bulk=True),
         lambda: overwrite_table(_gold(data), lake.gold_uri),
     )
 

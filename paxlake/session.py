@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +34,17 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return session
 
 
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session :func:`with_settings`."""
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    # Dropping a view uncaches its very plan; the filter keeps that from being the caller's.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return with_settings(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

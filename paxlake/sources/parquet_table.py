@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from paxlake.functions.times import utc_month
 from paxlake.operators.dedupe import dedupe_in_two_parts
 from paxlake.schema import EVENT_TIME
-from paxlake.session import with_settings
+from paxlake.session import under_settings, with_settings
 from paxlake.sources.filesystem import Folder, escape_glob
 from paxlake.sources.journal import RETIRED, Entry, Journal
 
@@ -120,18 +120,24 @@ class ParquetTable:
         return self._scan(self._journal.latest(), files)
 
     def append(
-        self, rows: DataFrame, receipt: Receipt | None = None, distinct: bool = False, split_by: str | None = None
+        self,
+        rows: DataFrame,
+        receipt: Receipt | None = None,
+        distinct: bool = False,
+        split_by: str | None = None,
+        bulk: bool = False,
     ) -> None:
         """Add rows, unless the write with this ``receipt`` has been made already.
 
         ``distinct`` promises that they repeat neither each other nor stored rows. Each value of the column
-        ``split_by``, which is not stored, gets files of its own.
+        ``split_by``, which is not stored, gets files of its own. A ``bulk`` load is not shuffled by month: each task
+        writes a file for every month that it meets, which suits rows that come straight from a large table.
         """
         if receipt is None or not self.has_stored(receipt):
             schema = rows.drop(split_by).schema if split_by else rows.schema
             self._check_fit(schema)
             # The rows are written first, because they may stem from the very files that are then taken over.
-            staged = self._stage(rows, receipt, split_by)
+            staged = self._stage(rows, receipt, split_by, bulk)
             self._commit(staged, schema, self._take_over(months=())[0], receipt=receipt, distinct=distinct)
 
     def prepare(self, rows: DataFrame, receipt: Receipt) -> DataFrame:
@@ -300,12 +306,14 @@ class ParquetTable:
             self._write(rows, staged, None)
         return staged
 
-    def _stage(self, rows: DataFrame, receipt: Receipt | None = None, split_by: str | None = None) -> str:
+    def _stage(
+        self, rows: DataFrame, receipt: Receipt | None = None, split_by: str | None = None, bulk: bool = False
+    ) -> str:
         label = sha256(repr(receipt).encode()).hexdigest()[:32] if receipt else "rows"
         if receipt and (prepared := self._journal.find_staged(label)):
             return prepared
         with self._journal.staging(label) as staged:
-            self._write(self._by_month(rows), staged, split_by)
+            self._write(under_settings(rows, _OPEN_FILES) if bulk else self._by_month(rows), staged, split_by)
         return staged
 
     def _by_month(self, rows: DataFrame) -> DataFrame:

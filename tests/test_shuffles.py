@@ -105,6 +105,28 @@ def test_a_run_does_not_shuffle_the_history_that_it_cleans(spark, data, lake, tm
     assert [rows.count() for rows in lake.read_silver()] == [BOOKINGS + 7] * 2
 
 
+def test_a_run_on_a_dataset_stores_its_history_without_a_shuffle(spark, data, lake):
+    query = all_queries()["run_end_to_end"]
+    assert rows_shuffled(spark, lambda: query(spark, data.folder, lake.root)) < 2.2 * BOOKINGS
+    for stored, given in zip(lake.read_silver(), data.silver):
+        assert_rows(stored, given.distinct())
+
+
+def test_a_bulk_load_keeps_every_row_in_its_month_without_shuffling_or_sorting(spark, data, lake):
+    stages = stages_of(spark, lambda: lake.append_silver(data.silver, bulk=True))
+    assert {(stage.shuffleWriteRecords(), stage.peakExecutionMemory()) for stage in stages} == {(0, 0)}
+    assert_rows(lake.passengers.read(), data.passengers)
+    assert_rows(lake.flights.read(["2018-03"]), data.flights.where("envelop_number % 7 = 2"))
+    assert not spark.catalog.listTables("global_temp", "rows_*")
+
+
+def test_a_bulk_load_leaves_cached_rows_cached(data, lake):
+    rows = data.flights.limit(5).cache()
+    lake.flights.append(rows, bulk=True)
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+
+
 def test_retimings_pair_only_the_passengers_with_a_stale_leg_again(spark, data):
     moved = envelope(BOOKINGS, "2019-01-01T10:00", [person("c50")], [leg(departure="2019-08-01T11:00:00Z")])
     silver = data.silver.union(silver_of(spark, [moved]))
