@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_envelope_key
-from paxlake.schema import ENVELOPE_KEY, LEG, Silver
+from paxlake.schema import ENVELOPE_KEY, LEG, PASSENGER_LEG, Silver
 
 MAX_GROUP_ROWS = "spark.paxlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 25_000
@@ -33,6 +33,7 @@ class Skew(NamedTuple):
     many_flights: list[int]  # the other envelopes with too many pairs
     busy_legs: list[int]  # legs with too many flight rows
     num_rows: int  # about how many keyed rows both tables have; 0 if they are no larger than one group may be
+    max_leg_rows: int  # about how many flight rows the busiest leg has; 0 if none is busy
 
 
 def measure_skew(silver: Silver, legs: bool = False) -> Skew:
@@ -59,6 +60,7 @@ def measure_skew(silver: Silver, legs: bool = False) -> Skew:
         [group.key for group in outsized if group.flights > group.passengers],
         [group.key for group in outsized if group.leg],
         sum(round(total.passengers + total.flights) for total in largest if total.key is None),
+        round(max((group.leg for group in outsized), default=0)),
     )
 
 
@@ -76,18 +78,35 @@ def outsized_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def spread_envelopes(rows: DataFrame, skew: Skew) -> DataFrame:
     """One side of the pairing, shuffled by envelope into as many partitions as the rows of both sides need.
 
-    Adaptive execution would fill each task by compressed bytes, blind to its three sorts and the pairs that it makes.
+    Adaptive execution would fill each task by compressed bytes, blind to its sorts and the pairs that it makes.
     """
-    spark = rows.sparkSession
-    tasks = skew.num_rows / int(spark.conf.get(PAIRING_ROWS, str(DEFAULT_PAIRING_ROWS)))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(tasks / cores) * cores, *ENVELOPE_KEY) if tasks > 1 else rows
+    return _spread(rows, ENVELOPE_KEY, skew)
+
+
+def spread_passenger_legs(pairs: DataFrame, skew: Skew) -> DataFrame:
+    """The pairs, shuffled by passenger-leg into as many partitions as their pairing had.
+
+    They stay put if a wide envelope or a leg with more rows than a task should get could overload one partition.
+    """
+    if skew.many_passengers or skew.many_flights or skew.max_leg_rows > _rows_per_task(pairs):
+        return pairs
+    return _spread(pairs, PASSENGER_LEG, skew)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _spread(rows: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
+    tasks = skew.num_rows / _rows_per_task(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else rows
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PAIRING_ROWS, str(DEFAULT_PAIRING_ROWS)))
+
+
 def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(_share(rows), seed=0)
 

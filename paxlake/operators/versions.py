@@ -19,7 +19,7 @@ from paxlake.functions.values import has_status, is_customer
 from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.operators.joins import join_distinct_passenger_legs
 from paxlake.operators.ordered import Scan, by_ordered_group, total
-from paxlake.operators.skew import Skew, measure_skew
+from paxlake.operators.skew import Skew, measure_skew, spread_passenger_legs
 from paxlake.schema import (
     CONFIRMED,
     ENVELOPE_KEY,
@@ -59,6 +59,16 @@ def versions(silver: Silver, *columns: str, identity: str = "crid", skew: Skew |
     return join_distinct_passenger_legs(flights, silver.passengers.select(*ENVELOPE_KEY, *person), skew)
 
 
+def histories(silver: Silver, *columns: str) -> DataFrame:
+    """The :func:`versions`, laid out to be grouped by passenger-leg in tasks whose size does not grow with the feed.
+
+    A passenger-leg's envelopes are paired in different tasks, so grouping there first takes a further sort and saves
+    hardly a row. That is still done where a history may be too long for one task, since it shortens just those.
+    """
+    skew = measure_skew(silver, legs=True)
+    return spread_passenger_legs(versions(silver, *columns, skew=skew), skew)
+
+
 def narrow(pairs: DataFrame, *columns: str, keys: Sequence[str] = PASSENGER_LEG) -> DataFrame:
     """Versions that are paired already, cut down to ``columns`` and those that take precedence over them."""
     return pairs.select(*keys, *_deciding(version_order(pairs, keys), (UNCONFIRMED, *columns)))

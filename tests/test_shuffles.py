@@ -4,11 +4,13 @@ from collections.abc import Callable
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from paxlake.analytics.replacements import retimed_legs, stale_legs
 from paxlake.catalog import all_queries
 from paxlake.operators import dedupe
-from paxlake.operators.skew import PAIRING_ROWS
+from paxlake.operators.skew import MAX_GROUP_ROWS, PAIRING_ROWS
+from paxlake.operators.versions import histories, newest
 from paxlake.plans import end_to_end
 from paxlake.plans.layers import Lake, clean_layer, merge_into_silver
 from paxlake.sources.dataset import Dataset
@@ -157,3 +159,33 @@ def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings,
     pairing = max(stages, key=lambda stage: stage.shuffleReadRecords())
     assert pairing.shuffleReadRecords() >= 2 * BOOKINGS
     assert pairing.shuffleReadRecords() / pairing.numTasks() < 2_500
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "traveller_profiles",
+    ],
+)
+def test_the_grouping_takes_as_many_tasks_as_the_pairing(spark, data, settings, name):
+    query = all_queries()[name]
+    expected = rows_of(query(spark, data.folder))
+    settings({PAIRING_ROWS: "2000"})
+    stages = stages_of(spark, lambda: assert_rows(query(spark, data.folder), expected))
+    large = (stage for stage in stages if stage.shuffleReadRecords() >= BOOKINGS)
+    pairing, grouping, *_ = sorted(large, key=lambda stage: stage.stageId())
+    assert grouping.numTasks() == pairing.numTasks() > BOOKINGS / 2_000
+
+
+def test_a_busy_leg_that_fits_in_a_task_does_not_stop_the_spreading(data, settings):
+    settings({PAIRING_ROWS: "30000", MAX_GROUP_ROWS: "2000"})
+    customer = (F.col("envelop_number") % 1_000).cast("string")
+    pairs = histories(data.silver._replace(passengers=data.passengers.withColumn("crid", customer)))
+    assert pairs.select("crid", F.spark_partition_id()).distinct().count() == 1_000
+
+
+def test_one_long_history_is_shortened_before_it_is_shuffled(spark, data, settings):
+    settings({PAIRING_ROWS: "2000", MAX_GROUP_ROWS: "2000"})
+    silver = data.silver._replace(passengers=data.passengers.withColumn("crid", F.lit("agency")))
+    counted = newest(histories(silver), F.count("*").alias("num_versions")).select("crid", "num_versions")
+    assert rows_shuffled(spark, lambda: assert_rows(counted, [("agency", BOOKINGS)])) < 2.1 * BOOKINGS
