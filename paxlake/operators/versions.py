@@ -91,7 +91,7 @@ def latest_confirmed(rows: DataFrame) -> DataFrame:
 
 def confirmed_legs(silver: Silver, *columns: str) -> DataFrame:
     """The passenger-legs that are confirmed now, with ``columns`` of their current version."""
-    return latest_confirmed(versions(silver, *columns)).select(*PASSENGER_LEG, *columns)
+    return latest_confirmed(histories(silver, *columns)).select(*PASSENGER_LEG, *columns)
 
 
 def customer_legs(silver: Silver, *columns: str) -> DataFrame:
