@@ -167,6 +167,7 @@ def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings,
         "traveller_profiles",
         "booking_spikes",
         "age_bands_by_route",
+        "average_age",
     ],
 )
 def test_the_grouping_takes_as_many_tasks_as_the_pairing(spark, data, settings, name):
