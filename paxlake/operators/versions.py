@@ -106,7 +106,7 @@ def first_bookings(silver: Silver) -> DataFrame:
 
 def outcomes(silver: Silver, *columns: str) -> DataFrame:
     """The oldest version of every passenger-leg, with the ``current_status`` it has ended up in."""
-    history = versions(silver, "booking_status", *columns)
+    history = histories(silver, "booking_status", *columns)
     return oldest(history, F.max(F.struct(*version_order(history)))["booking_status"].alias("current_status"))
 
 
