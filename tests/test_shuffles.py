@@ -171,6 +171,7 @@ def test_the_pairing_takes_as_many_tasks_as_its_rows_need(spark, data, settings,
         "cancellation_rates",
         "approx_lead_time_quantiles",
         "latest_confirmed",
+        "cohort_retention",
     ],
 )
 def test_the_grouping_takes_as_many_tasks_as_the_pairing(spark, data, settings, name):
