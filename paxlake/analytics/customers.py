@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paxlake.functions.times import month_label, month_number, utc_date
 from paxlake.functions.values import has_status, is_customer
 from paxlake.operators.enrich import COUNTRY, join_destination
-from paxlake.operators.versions import customer_legs, first_bookings, histories, newest
+from paxlake.operators.versions import customer_legs, first_bookings, histories, newest, oldest_and_newest
 from paxlake.schema import CANCELLED, CONFIRMED, EVENT_TIME, HOME_COUNTRY, Silver
 from paxlake.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ MAX_ITEMS_PER_TASK = 1_000_000
 
 def traveller_profiles(silver: Silver, airports: DataFrame) -> DataFrame:
     """One row per customer: when they were active, their legs, countries and favourite destination."""
-    history = histories(silver.where_passengers(is_customer()), "booking_status")
+    history = histories(silver.where_passengers(is_customer()), "booking_status", shorten=oldest_and_newest)
     legs = newest(history, F.min(EVENT_TIME).alias("booked_at"))
     destinations = legs.groupBy("crid", "destination_airport").agg(
         F.min("booked_at").alias("first_seen"),

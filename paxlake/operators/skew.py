@@ -6,7 +6,7 @@ The answers only decide how rows are spread over tasks, so an estimate is good e
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ _SAMPLED_ROWS = 400
 # Forming a pair is far cheaper than sorting a row, so a task may form this many for each row it may hold.
 _PAIRS_PER_ROW = 20
 
+Shorten = Callable[[DataFrame], DataFrame]
+
 
 class Skew(NamedTuple):
     """The outsized groups of silver, each as the ``xxhash64`` of its key."""
@@ -83,13 +85,19 @@ def spread_envelopes(rows: DataFrame, skew: Skew) -> DataFrame:
     return _spread(rows, ENVELOPE_KEY, skew)
 
 
-def spread_passenger_legs(pairs: DataFrame, skew: Skew) -> DataFrame:
+def spread_passenger_legs(pairs: DataFrame, skew: Skew, shorten: Shorten | None = None) -> DataFrame:
     """The pairs, shuffled by passenger-leg into as many partitions as their pairing had.
 
-    They stay put if a wide envelope or a leg with more rows than a task should get could overload one partition.
+    A wide envelope, or a leg with more rows than a task should get, could overload one partition. Its pairs first go
+    through ``shorten``, which keeps a few per passenger-leg. If there is no such step, all pairs stay put instead.
     """
-    if skew.many_passengers or skew.many_flights or skew.max_leg_rows > _rows_per_task(pairs):
-        return pairs
+    envelopes = skew.many_passengers + skew.many_flights
+    legs = skew.busy_legs if skew.max_leg_rows > _rows_per_task(pairs) else []
+    if envelopes or legs:
+        if shorten is None:
+            return pairs
+        is_crowded = F.xxhash64(*ENVELOPE_KEY).isin(envelopes) | F.xxhash64(*LEG).isin(legs)
+        pairs = pairs.where(~is_crowded).unionByName(shorten(pairs.where(is_crowded)))
     return _spread(pairs, PASSENGER_LEG, skew)
 
 

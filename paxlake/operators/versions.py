@@ -19,7 +19,7 @@ from paxlake.functions.values import has_status, is_customer
 from paxlake.operators.dedupe import dedupe_by_key
 from paxlake.operators.joins import join_distinct_passenger_legs
 from paxlake.operators.ordered import Scan, by_ordered_group, total
-from paxlake.operators.skew import Skew, measure_skew, spread_passenger_legs
+from paxlake.operators.skew import Shorten, Skew, measure_skew, spread_passenger_legs
 from paxlake.schema import (
     CONFIRMED,
     ENVELOPE_KEY,
@@ -59,14 +59,15 @@ def versions(silver: Silver, *columns: str, identity: str = "crid", skew: Skew |
     return join_distinct_passenger_legs(flights, silver.passengers.select(*ENVELOPE_KEY, *person), skew)
 
 
-def histories(silver: Silver, *columns: str) -> DataFrame:
+def histories(silver: Silver, *columns: str, shorten: Shorten | None = None) -> DataFrame:
     """The :func:`versions`, laid out to be grouped by passenger-leg in tasks whose size does not grow with the feed.
 
     A passenger-leg's envelopes are paired in different tasks, so grouping there first takes a further sort and saves
-    hardly a row. That is still done where a history may be too long for one task, since it shortens just those.
+    hardly a row. Only a history that may be too long for one task needs it. ``shorten`` picks the versions that the
+    caller needs of those, such as the :func:`newest`; without it, one such history has all of them grouped there first.
     """
     skew = measure_skew(silver, legs=True)
-    return spread_passenger_legs(versions(silver, *columns, skew=skew), skew)
+    return spread_passenger_legs(versions(silver, *columns, skew=skew), skew, shorten)
 
 
 def narrow(pairs: DataFrame, *columns: str, keys: Sequence[str] = PASSENGER_LEG) -> DataFrame:
@@ -84,6 +85,13 @@ def oldest(rows: DataFrame, *summaries: Column, keys: Sequence[str] = PASSENGER_
     return dedupe_by_key(rows, keys, version_order(rows, keys), *summaries, lowest=True)
 
 
+def oldest_and_newest(rows: DataFrame) -> DataFrame:
+    """Two of the given versions per passenger-leg: its oldest and its newest, which may be the same."""
+    version = F.struct(*version_order(rows))
+    ends = rows.groupBy(*PASSENGER_LEG).agg(F.array(F.min(version), F.max(version)).alias("_ends"))
+    return ends.select(*PASSENGER_LEG, F.inline("_ends"))
+
+
 def latest_confirmed(rows: DataFrame) -> DataFrame:
     """The newest of the given versions per passenger-leg, where that version is CONFIRMED."""
     return newest(rows).where(~F.col(UNCONFIRMED)).drop(UNCONFIRMED)
@@ -91,7 +99,7 @@ def latest_confirmed(rows: DataFrame) -> DataFrame:
 
 def confirmed_legs(silver: Silver, *columns: str) -> DataFrame:
     """The passenger-legs that are confirmed now, with ``columns`` of their current version."""
-    return latest_confirmed(histories(silver, *columns)).select(*PASSENGER_LEG, *columns)
+    return latest_confirmed(histories(silver, *columns, shorten=newest)).select(*PASSENGER_LEG, *columns)
 
 
 def customer_legs(silver: Silver, *columns: str) -> DataFrame:
@@ -106,7 +114,7 @@ def first_bookings(silver: Silver) -> DataFrame:
 
 def outcomes(silver: Silver, *columns: str) -> DataFrame:
     """The oldest version of every passenger-leg, with the ``current_status`` it has ended up in."""
-    history = histories(silver, "booking_status", *columns)
+    history = histories(silver, "booking_status", *columns, shorten=oldest_and_newest)
     return oldest(history, F.max(F.struct(*version_order(history)))["booking_status"].alias("current_status"))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxlake.analytics.replacements import retimed_legs, stale_legs
-from paxlake.catalog import all_queries
+from paxlake.catalog import all_queries, sql_definition
 from paxlake.operators import dedupe
 from paxlake.operators.skew import MAX_GROUP_ROWS, PAIRING_ROWS
 from paxlake.operators.versions import histories, newest
@@ -15,7 +15,7 @@ from paxlake.plans import end_to_end
 from paxlake.plans.layers import Lake, clean_layer, merge_into_silver
 from paxlake.sources.dataset import Dataset
 from paxlake.sources.parquet_table import ParquetTable
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import (
     AIRPORTS,
     DEPARTURE,
@@ -47,11 +47,34 @@ def data(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, folder)
 
 
+@pytest.fixture(scope="module", params=["wide envelope", "busy leg"])
+def crowded(request, tmp_path_factory) -> str:
+    """Bookings spread over many legs, and beside them one group that is too large for a task."""
+    bookings = [([f"c{number}"], [f"D{number % 500}"]) for number in range(BOOKINGS)]
+    if request.param == "wide envelope":
+        bookings.insert(BOOKINGS // 2, ([f"c{number % 40 * 500}" for number in range(5_000)], ["D0"]))
+    else:
+        bookings += [(["c0"], ["D0"])] * 5_000
+    return write_bookings(tmp_path_factory.mktemp("crowded"), bookings)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+def write_bookings(folder, bookings: list[tuple[list[str], list[str]]]) -> str:
+    """A dataset with an envelope for each list of customers and their destinations. Every third is cancelled."""
+    passengers, flights = [], []
+    for number, (customers, destinations) in enumerate(bookings):
+        key = {"envelop_number": number, "formatted_timestamp": at(f"2018-{number % 7 + 1:02d}-01")}
+        status = "CONFIRMED" if number % 3 else "CANCELLED"
+        flight = key | {"departure_date": DEPARTURE, "origin_airport": "AMS", "booking_status": status}
+        passengers += [key | person(customer) | {"age": number % 90} for customer in customers]
+        flights += [flight | {"destination_airport": destination} for destination in destinations]
+    return write_dataset(folder, silver_passengers=passengers, silver_flights=flights, airports=AIRPORTS)
+
+
 def stages_of(spark, action: Callable[[], object]) -> list:
     """The metrics of the stages that an action runs."""
     context, tag = spark.sparkContext, uuid4().hex
@@ -70,6 +93,12 @@ def rows_shuffled(spark, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
+def rows_per_task(spark, action: Callable[[], object]) -> list[float]:
+    """How many rows a task reads in each stage that gets a row or more per booking, in the order of the stages."""
+    large = (stage for stage in stages_of(spark, action) if stage.shuffleReadRecords() >= BOOKINGS)
+    return [stage.shuffleReadRecords() / stage.numTasks() for stage in sorted(large, key=lambda one: one.stageId())]
+
+
 def test_taking_over_and_cleaning_shuffle_little_more_than_a_hash_per_row(spark, data, lake):
     data.flights.write.parquet(lake.flights.uri)
     assert BOOKINGS <= rows_shuffled(spark, lambda: clean_layer(spark, lake.silver_uri)) < 1.1 * BOOKINGS
@@ -196,3 +225,14 @@ def test_one_long_history_is_shortened_before_it_is_shuffled(spark, data, settin
     silver = data.silver._replace(passengers=data.passengers.withColumn("crid", F.lit("agency")))
     counted = newest(histories(silver), F.count("*").alias("num_versions")).select("crid", "num_versions")
     assert rows_shuffled(spark, lambda: assert_rows(counted, [("agency", BOOKINGS)])) < 2.1 * BOOKINGS
+
+
+@pytest.mark.parametrize(
+    ("name", "later_groupings"), [("average_age", 0), ("cancellation_rates", 0), ("traveller_profiles", 2)]
+)
+def test_one_crowded_group_leaves_the_tasks_that_group_versions_small(spark, crowded, settings, name, later_groupings):
+    settings({PAIRING_ROWS: "3000", MAX_GROUP_ROWS: "3000"})
+    query = all_queries()[name]
+    result = query(spark, crowded)
+    loads = rows_per_task(spark, lambda: assert_matches_sql(result, crowded, sql_definition(query)))
+    assert max(loads[: len(loads) - later_groupings]) < 3_500
