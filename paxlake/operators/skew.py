@@ -24,6 +24,8 @@ DEFAULT_PAIRING_ROWS = 1_200_000
 _SAMPLED_ROWS = 400
 # Forming a pair is far cheaper than sorting a row, so a task may form this many for each row it may hold.
 _PAIRS_PER_ROW = 20
+# Counting pairs takes independent samples of the two tables, and Spark adds each partition's number to the seed.
+_FLIGHTS_SEED = 1 << 32
 
 Shorten = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +38,7 @@ class Skew(NamedTuple):
     busy_legs: list[int]  # legs with too many flight rows
     num_rows: int  # about how many keyed rows both tables have; 0 if they are no larger than one group may be
     max_leg_rows: int  # about how many flight rows the busiest leg has; 0 if none is busy
+    num_pairs: int  # about how many pairs the rows make, copies included; 0 if they are few or legs were not asked for
 
 
 def measure_skew(silver: Silver, legs: bool = False) -> Skew:
@@ -48,10 +51,16 @@ def measure_skew(silver: Silver, legs: bool = False) -> Skew:
     envelope = F.xxhash64(*ENVELOPE_KEY)
     flight_keys = F.create_map(F.lit("flights"), envelope, *([F.lit("leg"), F.xxhash64(*LEG)] if legs else []))
     keys = _sample(passengers.select(*ENVELOPE_KEY)).select(F.lit("passengers").alias("kind"), envelope.alias("key"))
-    keys = keys.union(_sample(flights.select(*ENVELOPE_KEY, *(LEG if legs else ()))).select(F.explode(flight_keys)))
+    sampled_flights = _sample(flights.select(*ENVELOPE_KEY, *(LEG if legs else ())), _FLIGHTS_SEED)
+    keys = keys.union(sampled_flights.select(F.explode(flight_keys)))
 
     kinds = ("passengers", "flights", "leg")
-    sizes = keys.rollup("key").agg(*((F.count_if(F.col("kind") == kind) / _share(keys)).alias(kind) for kind in kinds))
+    counts = [(F.count_if(F.col("kind") == kind) / _share(keys)).alias(kind) for kind in kinds]
+    if legs:
+        groups = keys.groupBy("key").agg(*counts).withColumn("pairs", F.col("passengers") * F.col("flights"))
+        sizes = groups.rollup("key").agg(*(F.sum(name).alias(name) for name in (*kinds, "pairs")))
+    else:
+        sizes = keys.rollup("key").agg(*counts, F.lit(0).alias("pairs"))
     # A side that the sample has missed may still have as many rows as one sampled row stands for.
     pairs = F.greatest("passengers", "flights") * F.greatest(F.least("passengers", "flights"), F.lit(1 / _share(keys)))
     load = F.greatest(pairs / _PAIRS_PER_ROW, *kinds)
@@ -63,6 +72,7 @@ def measure_skew(silver: Silver, legs: bool = False) -> Skew:
         [group.key for group in outsized if group.leg],
         sum(round(total.passengers + total.flights) for total in largest if total.key is None),
         round(max((group.leg for group in outsized), default=0)),
+        sum(round(total.pairs) for total in largest if total.key is None),
     )
 
 
@@ -82,11 +92,11 @@ def spread_envelopes(rows: DataFrame, skew: Skew) -> DataFrame:
 
     Adaptive execution would fill each task by compressed bytes, blind to its sorts and the pairs that it makes.
     """
-    return _spread(rows, ENVELOPE_KEY, skew)
+    return _spread(rows, ENVELOPE_KEY, skew.num_rows / _rows_per_task(rows))
 
 
 def spread_passenger_legs(pairs: DataFrame, skew: Skew, shorten: Shorten | None = None) -> DataFrame:
-    """The pairs, shuffled by passenger-leg into as many partitions as their pairing had.
+    """The pairs, shuffled by passenger-leg into as many partitions as their number needs.
 
     A wide envelope, or a leg with more rows than a task should get, could overload one partition. Its pairs first go
     through ``shorten``, which keeps a few per passenger-leg. If there is no such step, all pairs stay put instead.
@@ -98,15 +108,21 @@ def spread_passenger_legs(pairs: DataFrame, skew: Skew, shorten: Shorten | None
             return pairs
         is_crowded = F.xxhash64(*ENVELOPE_KEY).isin(envelopes) | F.xxhash64(*LEG).isin(legs)
         pairs = pairs.where(~is_crowded).unionByName(shorten(pairs.where(is_crowded)))
-    return _spread(pairs, PASSENGER_LEG, skew)
+    return _spread(pairs, PASSENGER_LEG, _grouping_tasks(pairs, skew))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _spread(rows: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
-    tasks = skew.num_rows / _rows_per_task(rows)
+def _grouping_tasks(rows: DataFrame, skew: Skew) -> float:
+    """As many tasks as the pairing has, or more if large parties make more pairs than they have rows."""
+    pairing, grouping = (count / _rows_per_task(rows) for count in (skew.num_rows, skew.num_pairs))
+    # Copies multiply in the estimate but are dropped before pairing, so they must not ask for endless tasks.
+    return max(pairing, min(grouping, max(_PAIRS_PER_ROW * pairing, shuffle_partitions(rows))))
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], tasks: float) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else rows
 
@@ -115,8 +131,8 @@ def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(PAIRING_ROWS, str(DEFAULT_PAIRING_ROWS)))
 
 
-def _sample(rows: DataFrame) -> DataFrame:
-    return rows.sample(_share(rows), seed=0)
+def _sample(rows: DataFrame, seed: int = 0) -> DataFrame:
+    return rows.sample(_share(rows), seed=seed)
 
 
 def _share(rows: DataFrame) -> float:

@@ -236,3 +236,12 @@ def test_one_crowded_group_leaves_the_tasks_that_group_versions_small(spark, cro
     result = query(spark, crowded)
     loads = rows_per_task(spark, lambda: assert_matches_sql(result, crowded, sql_definition(query)))
     assert max(loads[: len(loads) - later_groupings]) < 3_500
+
+
+def test_large_parties_are_grouped_in_as_many_tasks_as_their_pairs_need(spark, tmp_path, settings):
+    tour = [f"D{stop}" for stop in range(10)]
+    folder = write_bookings(tmp_path, [([f"c{party}-{seat}" for seat in range(40)], tour) for party in range(150)])
+    settings({PAIRING_ROWS: "2000", MAX_GROUP_ROWS: "2000"})
+    query = all_queries()["latest_confirmed"]
+    result = query(spark, folder)
+    assert max(rows_per_task(spark, lambda: assert_matches_sql(result, folder, sql_definition(query)))) < 2_500
