@@ -109,7 +109,7 @@ def customer_legs(silver: Silver, *columns: str) -> DataFrame:
 
 def first_bookings(silver: Silver) -> DataFrame:
     """Every passenger-leg with ``booked_at``, the event time of its oldest version."""
-    return histories(silver).groupBy(*PASSENGER_LEG).agg(F.min(EVENT_TIME).alias("booked_at"))
+    return histories(silver, shorten=oldest).groupBy(*PASSENGER_LEG).agg(F.min(EVENT_TIME).alias("booked_at"))
 
 
 def outcomes(silver: Silver, *columns: str) -> DataFrame:

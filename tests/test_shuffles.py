@@ -10,7 +10,7 @@ from paxlake.analytics.replacements import retimed_legs, stale_legs
 from paxlake.catalog import all_queries, sql_definition
 from paxlake.operators import dedupe
 from paxlake.operators.skew import MAX_GROUP_ROWS, PAIRING_ROWS
-from paxlake.operators.versions import histories, newest
+from paxlake.operators.versions import first_bookings, histories, newest
 from paxlake.plans import end_to_end
 from paxlake.plans.layers import Lake, clean_layer, merge_into_silver
 from paxlake.sources.dataset import Dataset
@@ -245,3 +245,13 @@ def test_large_parties_are_grouped_in_as_many_tasks_as_their_pairs_need(spark, t
     query = all_queries()["latest_confirmed"]
     result = query(spark, folder)
     assert max(rows_per_task(spark, lambda: assert_matches_sql(result, folder, sql_definition(query)))) < 2_500
+
+
+def test_one_crowded_group_leaves_the_tasks_that_find_lead_times_small(spark, crowded, settings):
+    query = all_queries()["approx_lead_time_quantiles"]
+    silver = Dataset(spark, crowded).silver
+    quantiles, bookings = rows_of(query(spark, crowded)), rows_of(first_bookings(silver))
+    settings({PAIRING_ROWS: "3000", MAX_GROUP_ROWS: "3000"})
+    result = query(spark, crowded)
+    assert max(rows_per_task(spark, lambda: assert_rows(result, quantiles))) < 3_500
+    assert_rows(first_bookings(silver), bookings)
