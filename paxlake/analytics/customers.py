@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paxlake.functions.times import month_label, month_number, utc_date
 from paxlake.functions.values import has_status, is_customer
 from paxlake.operators.enrich import COUNTRY, join_destination
+from paxlake.operators.skew import measure_skew, spread_customers
 from paxlake.operators.versions import customer_legs, first_bookings, histories, newest, oldest_and_newest
 from paxlake.schema import CANCELLED, CONFIRMED, EVENT_TIME, HOME_COUNTRY, Silver
 from paxlake.sources.scratch import materialize
@@ -46,8 +47,11 @@ def traveller_profiles(silver: Silver, airports: DataFrame) -> DataFrame:
 
 def cohort_retention(silver: Silver) -> DataFrame:
     """The share of each month's new customers who book a new leg in each later month."""
-    bookings = first_bookings(silver.where_passengers(is_customer()))
-    customers = bookings.groupBy("crid").agg(F.collect_set(month_number(utc_date("booked_at"))).alias("months"))
+    identified = silver.where_passengers(is_customer())
+    skew = measure_skew(identified, legs=True)
+    bookings = first_bookings(identified, skew)
+    booked = spread_customers(bookings, skew, month_number(utc_date("booked_at")).alias("month"))
+    customers = booked.groupBy("crid").agg(F.collect_set("month").alias("months"))
     active = customers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
     counted = active.groupBy("cohort", "month").agg(F.count("*").alias("num_customers"))
     cohort_size = F.max("num_customers").over(Window.partitionBy("cohort"))

@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxlake.functions.values import has_envelope_key
@@ -111,6 +111,18 @@ def spread_passenger_legs(pairs: DataFrame, skew: Skew, shorten: Shorten | None
     return _spread(pairs, PASSENGER_LEG, _grouping_tasks(pairs, skew))
 
 
+def spread_customers(legs: DataFrame, skew: Skew, *values: Column) -> DataFrame:
+    """The ``crid`` and ``values`` of passenger-legs, shuffled by customer into as many partitions as they need.
+
+    This is for collecting sets: most repeats are dropped first, in lanes, so that no task gets all legs of an agency.
+    """
+    tasks = _grouping_tasks(legs, skew)
+    if tasks <= 1:
+        return legs.select("crid", *values)
+    dealt = legs.select("crid", *values, F.pmod(F.xxhash64(*LEG), math.ceil(tasks)).alias("_lane"))
+    return _spread(_spread(dealt, dealt.columns, tasks).distinct().drop("_lane"), ["crid"], tasks)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -59,14 +59,15 @@ def versions(silver: Silver, *columns: str, identity: str = "crid", skew: Skew |
     return join_distinct_passenger_legs(flights, silver.passengers.select(*ENVELOPE_KEY, *person), skew)
 
 
-def histories(silver: Silver, *columns: str, shorten: Shorten | None = None) -> DataFrame:
+def histories(silver: Silver, *columns: str, shorten: Shorten | None = None, skew: Skew | None = None) -> DataFrame:
     """The :func:`versions`, laid out to be grouped by passenger-leg in tasks whose size does not grow with the feed.
 
     A passenger-leg's envelopes are paired in different tasks, so grouping there first takes a further sort and saves
     hardly a row. Only a history that may be too long for one task needs it. ``shorten`` picks the versions that the
     caller needs of those, such as the :func:`newest`; without it, one such history has all of them grouped there first.
+    A given ``skew`` must have been measured with its legs.
     """
-    skew = measure_skew(silver, legs=True)
+    skew = skew or measure_skew(silver, legs=True)
     return spread_passenger_legs(versions(silver, *columns, skew=skew), skew, shorten)
 
 
@@ -107,9 +108,10 @@ def customer_legs(silver: Silver, *columns: str) -> DataFrame:
     return confirmed_legs(silver.where_passengers(is_customer()), *columns)
 
 
-def first_bookings(silver: Silver) -> DataFrame:
+def first_bookings(silver: Silver, skew: Skew | None = None) -> DataFrame:
     """Every passenger-leg with ``booked_at``, the event time of its oldest version."""
-    return histories(silver, shorten=oldest).groupBy(*PASSENGER_LEG).agg(F.min(EVENT_TIME).alias("booked_at"))
+    history = histories(silver, shorten=oldest, skew=skew)
+    return history.groupBy(*PASSENGER_LEG).agg(F.min(EVENT_TIME).alias("booked_at"))
 
 
 def outcomes(silver: Silver, *columns: str) -> DataFrame:

@@ -255,3 +255,19 @@ def test_one_crowded_group_leaves_the_tasks_that_find_lead_times_small(spark, cr
     result = query(spark, crowded)
     assert max(rows_per_task(spark, lambda: assert_rows(result, quantiles))) < 3_500
     assert_rows(first_bookings(silver), bookings)
+
+
+def test_cohorts_collect_the_months_of_customers_in_as_many_tasks_as_they_need(spark, data, settings):
+    settings({PAIRING_ROWS: "2000"})
+    query = all_queries()["cohort_retention"]
+    result = query(spark, data.folder)
+    assert max(rows_per_task(spark, lambda: assert_matches_sql(result, data.folder, sql_definition(query)))) < 2_500
+
+
+def test_the_legs_of_an_agency_do_not_meet_in_one_task(spark, tmp_path, settings):
+    folder = write_bookings(tmp_path, [(["agency"], [f"D{number}"]) for number in range(BOOKINGS)])
+    settings({PAIRING_ROWS: "2000"})
+    result = all_queries()["cohort_retention"](spark, folder)
+    expected = [("2018-01", later, 1, 1, 1.0) for later in range(7)]
+    # Both tables, their pairs and the lanes take a row per booking each; little is left to shuffle by customer.
+    assert rows_shuffled(spark, lambda: assert_rows(result, expected)) < 4.1 * BOOKINGS
